@@ -1,0 +1,56 @@
+"""Streams over daily bars and their corrections. The stored tables are the only state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterlens.functions.dates import quarter_label
+from quarterlens.operators.dedupe import keep_last
+from quarterlens.operators.prices import only_listed, with_index_close
+from quarterlens.operators.trends import latest_trends
+from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources import schemas
+from quarterlens.sources.storage import job_folder
+from quarterlens.sources.tables import read_table, read_universe
+from quarterlens.sources.versioned import VersionedTable, hash_buckets
+from quarterlens.streaming.runner import for_each_batch, stream_table
+
+
+def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep each listed ticker's last bar of every quarter current as bars and corrections arrive."""
+    folder = job_folder(spark, "stream_quarter_end_prices", settings)
+    bars = stream_table(spark, data_dir, "price_bars", folder).selectExpr(
+        "ticker", f"{quarter_label('date')} AS quarter", "date", "fetched_at", "adj_close AS close"
+    )
+    universe, index_bars = read_universe(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
+    keys, order = ["ticker", "quarter"], ["date", "fetched_at"]
+    table = VersionedTable(folder / "quarter_ends", with_index_close(bars, index_bars).schema, "year(date)")
+
+    def last_bars(arrived: DataFrame) -> DataFrame:
+        return with_index_close(only_listed(keep_last(arrived, keys, order), universe), index_bars)
+
+    for_each_batch(bars, folder, lambda batch, rows: table.upsert(batch, rows, keys, order), reduce=last_bars)
+    return table.read()
+
+
+def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep each ticker's latest moving averages and trend flags current under late and corrected bars.
+
+    A correction can withdraw a price and so pull an older one into an average. All current
+    ``quotes`` are therefore kept, and a batch recomputes the ``signals`` of its own tickers.
+    """
+    folder = job_folder(spark, "stream_trend_signals", settings)
+    bars = stream_table(spark, data_dir, "price_bars", folder).selectExpr(
+        "ticker", "date", "adj_close AS close", "fetched_at"
+    )
+    buckets = hash_buckets("ticker", settings.table_buckets)
+    quotes = VersionedTable(folder / "quotes", bars.schema, buckets)
+    signals = VersionedTable(folder / "signals", schemas.LATEST_TRENDS, buckets)
+
+    def update(batch: str, arrived: DataFrame) -> None:
+        quotes.upsert(batch, arrived, ["ticker", "date"], ["fetched_at"])
+        tickers = arrived.select("ticker").distinct()
+        signals.replace(batch, latest_trends(quotes.read_matching(tickers)), tickers)
+
+    for_each_batch(bars, folder, update)
+    return signals.read()

@@ -1,0 +1,17 @@
+"""A stream over the loads of the report store."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quarterlens.operators.reports import typed_loads
+from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources.storage import job_folder
+from quarterlens.streaming.runner import append_once, stream_table
+
+
+def stream_new_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Pass on each distinct report once, to ``reports``, as loads keep appending whole histories again."""
+    folder = job_folder(spark, "stream_new_reports", settings)
+    loads = typed_loads(stream_table(spark, data_dir, "fundamentals", folder))
+    return append_once(loads.drop("loaded_at").dropDuplicates(), folder, "reports")
