@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from quarterlens.columns import OUTCOMES
 from quarterlens.functions import derive, double, string, summarize
@@ -35,7 +36,7 @@ ACCURACY = share_or_zero("tp + tn", "tp + fp + fn + tn")
 PRECISION = share_or_zero("tp", "tp + fp")
 
 # A run's distinct scores are accumulated in this many slices of the range from 0 to 1.
-_SCORE_BLOCKS = 4096
+_SCORE_SLICES = 4096
 
 
 def distinct_scores(predictions: DataFrame) -> DataFrame:
@@ -100,20 +101,26 @@ def roc_areas(scored: DataFrame) -> DataFrame:
     """Per run, the exact area under the ROC curve of the hard classes and of the probabilities.
 
     The area is the share of positive-negative pairs in the right order, ties counting one half.
-    It is summed from running counts; the pairs are never formed.
+    The pairs are never formed: running counts give those within a slice of the score range, and
+    the slices' totals give those across slices.
     """
-
-    def area(score: str) -> str:
-        outranked = f"sum(negatives * (positives_so_far - positives / 2)) FILTER (WHERE score = '{score}')"
-        return f"try_divide({outranked}, double(max(positives_total)) * max(negatives_total))"
-
-    return summarize(
-        _score_steps(scored, ("prediction", "p1")),
-        ["run_id"],
-        positives="max(positives_total)",
-        negatives="max(negatives_total)",
-        auc_hard=area("prediction"),
-        auc_p1=area("p1"),
+    labelled = scored.where("label IS NOT NULL")
+    cell_sums = {cell: f"sum({cell})" for cell in CELL_COUNTS}
+
+    def count_pairs(groups: DataFrame, keys: list[str], score: str) -> DataFrame:
+        higher = Window.partitionBy(*keys).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = groups.withColumn("above", F.expr("sum(tp + fn)").over(higher))
+        return summarize(ranked, keys, **cell_sums, pairs="sum(pairs + coalesce(above, 0D) * (fp + tn))")
+
+    ties = summarize(labelled, ["run_id", "p1"], **CELL_COUNTS)
+    ties = derive(ties, pairs="(tp + fn) / 2 * (fp + tn)", slice=f"floor(p1 * {_SCORE_SLICES})")
+    runs = count_pairs(count_pairs(ties, ["run_id", "slice"], "p1"), ["run_id"], "slice")
+    return runs.selectExpr(
+        "run_id",
+        "tp + fn AS positives",
+        "fp + tn AS negatives",
+        f"{HARD_AUC} AS auc_hard",
+        "try_divide(pairs, double(tp + fn) * (fp + tn)) AS auc_p1",
     )
 
 
@@ -194,6 +201,6 @@ def _score_steps(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
         derive(steps, steps="1L"),
         keys=["run_id", "score"],
         order="-threshold",
-        block=f"floor(-threshold * {_SCORE_BLOCKS})",
+        block=f"floor(-threshold * {_SCORE_SLICES})",
         amounts=["steps", "positives", "negatives"],
     )

@@ -6,11 +6,11 @@ blocks, work within each block, and pass only one summary row per block along th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterlens.functions import derive, summarize
@@ -48,18 +48,16 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, block: str,
     """
     rows = derive(rows, _block=block)
     blocks = summarize(rows, [*keys, "_block"], **{name: f"sum({name})" for name in amounts})
-    across = Window.partitionBy(*keys).orderBy("_block")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = blocks.select(
-        *keys,
-        "_block",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_so_far") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
+    whole = _across_blocks(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = blocks.withColumns(
+        {
+            **{name: F.sum(name).over(_earlier_blocks(keys)) for name in amounts},
+            **{f"{name}_total": F.sum(name).over(whole) for name in amounts},
+        }
     )
-    within = Window.partitionBy(*keys, "_block").orderBy(F.expr(order)).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
-    return rows.join(offsets, [*keys, "_block"]).withColumns(totals).drop("_block")
+    so_far = {f"{name}_so_far": F.sum(name) for name in amounts}
+    totals = {f"{name}_total": F.first(f"{name}_total") for name in amounts}
+    return _within_blocks(rows, openings, keys, order, {**so_far, **totals})
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], order: str, block: str, column: str) -> DataFrame:
@@ -68,9 +66,26 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: str, block: str,
     ``order`` and ``block`` are SQL formulas; ``block`` must never fall as ``order`` rises.
     """
     rows = derive(rows, _block=block)
-    blocks = summarize(rows, [*keys, "_block"], _last=f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)")
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = blocks.withColumn("_last", F.last("_last", ignorenulls=True).over(earlier))
-    within = Window.partitionBy(*keys, "_block").orderBy(F.expr(order)).rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(within), "_last")
-    return rows.join(inherited, [*keys, "_block"]).withColumn(column, filled).drop("_block", "_last")
+    last = f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)"
+    latest = F.last(column, ignorenulls=True)
+    openings = summarize(rows, [*keys, "_block"], **{column: last}).withColumn(column, latest.over(_earlier_blocks(keys)))
+    return _within_blocks(rows, openings, keys, order, {column: latest})
+
+
+def _across_blocks(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_block")
+
+
+def _earlier_blocks(keys: Sequence[str]) -> WindowSpec:
+    return _across_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _within_blocks(
+    rows: DataFrame, openings: DataFrame, keys: Sequence[str], order: str, running: Mapping[str, Column]
+) -> DataFrame:
+    """Run aggregates down each block, starting from an opening row that stands for all earlier blocks."""
+    opened = derive(rows, _opening="false").unionByName(derive(openings, _opening="true"), allowMissingColumns=True)
+    block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_opening"), F.expr(order))
+    so_far = block.rowsBetween(Window.unboundedPreceding, 0)
+    finished = opened.withColumns({name: aggregate.over(so_far) for name, aggregate in running.items()})
+    return finished.where("NOT _opening").drop("_opening", "_block")

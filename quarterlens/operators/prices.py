@@ -42,7 +42,8 @@ def only_listed(rows: DataFrame, universe: DataFrame) -> DataFrame:
 
 def latest_quotes(bars: DataFrame) -> DataFrame:
     """The adjusted close of each ticker and date as fetched last, even if that is null."""
-    fetches = bars.selectExpr("ticker", "date", "adj_close AS close", "fetched_at")
+    # Later joins imply this filter. Stating it keeps their branches alike, so that they share the shuffle.
+    fetches = bars.where("ticker IS NOT NULL").selectExpr("ticker", "date", "adj_close AS close", "fetched_at")
     return keep_last(fetches, ["ticker", "date"], ["fetched_at"]).drop("fetched_at")
 
 
@@ -83,14 +84,28 @@ def daily_prices(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.join(F.broadcast(calendar.select("day", "date")), "day").select("ticker", "date", "close")
 
 
+def filled_days(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per priced ticker, how many trading days have a price of their own and how many a carried one."""
+    spans = derive(price_spans(quotes, calendar), carried="IF(close IS NULL, NULL, last_day - first_day)")
+    return summarize(
+        spans,
+        ["ticker"],
+        days_before_listing="min(first_day) FILTER (WHERE close IS NOT NULL)",
+        priced_days="int(count(close))",
+        zero_prices="int(count_if(close = 0))",
+        carried_days="int(sum(carried))",
+        longest_carry="max(carried)",
+        days_since_last_price="max_by(carried, first_day)",
+    )
+
+
 def quarterly_closes(quotes: DataFrame, first_quarter: str, last_quarter: str) -> DataFrame:
     """The closes of every priced ticker for every quarter in a range of labels.
 
     A close is null before the first price, and the last price persists after a delisting.
     """
     priced = derive(quotes.where("close IS NOT NULL"), number=quarter_number("date"))
-    # Quotes are unique per day, so one shuffle by ticker is balanced and serves both steps.
-    latest = summarize(priced.repartition("ticker"), ["ticker", "number"], close="max_by(close, date)")
+    latest = summarize(priced, ["ticker", "number"], close="max_by(close, date)")
     spans = _spans(latest, "number", number_of_quarter(string(first_quarter)), number_of_quarter(string(last_quarter)))
     quarters = spans.selectExpr("ticker", "explode(sequence(first, last)) AS number", "close")
     return quarters.selectExpr("ticker", f"{label_of_quarter('number')} AS quarter", "close")

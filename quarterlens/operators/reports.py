@@ -37,10 +37,12 @@ def company_history() -> WindowSpec:
     return Window.partitionBy("source_name").orderBy("date", "loaded_at")
 
 
-def typed_loads(store: DataFrame) -> DataFrame:
-    """Split the company off the store's key and turn metric text into numbers, or null."""
-    metrics = (f"{number(name)} AS {name}" for name in METRICS)
-    return store.selectExpr(f"{source_name_of('date_ticker')} AS source_name", "date", "loaded_at", *metrics)
+def typed_loads(store: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Split the company off the store's key and turn the text of ``metrics`` into numbers, or null."""
+    # One loop over an array runs about twice as fast as generated code with a parser per column.
+    figures = f"transform(array({', '.join(metrics)}), text -> {number('text')}) AS figures"
+    parsed = store.selectExpr(f"{source_name_of('date_ticker')} AS source_name", "date", "loaded_at", figures)
+    return parsed.selectExpr(*REPORT_KEY, "loaded_at", *(f"figures[{i}] AS {name}" for i, name in enumerate(metrics)))
 
 
 def split_loads(loads: DataFrame, since: date) -> tuple[DataFrame, DataFrame]:

@@ -74,10 +74,8 @@ def rolling_means(rows: DataFrame, column: str, lengths: Mapping[str, int], seri
     Nulls count as 0, and a mean is null until the series is long enough. Each mean is the
     difference of two running sums, so a long average costs no more than a short one.
     """
-    so_far = series.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns(
-        {"_total": F.coalesce(F.sum(column).over(so_far), F.lit(0.0)), "_rows": F.row_number().over(series)}
-    )
-    rows = rows.withColumns({name: F.lag("_total", length, 0.0).over(series) for name, length in lengths.items()})
+    ends = {"_total": 0, **{name: -length for name, length in lengths.items()}}
+    sums = {name: F.sum(column).over(series.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+    summed = rows.withColumns({**sums, "_rows": F.row_number().over(series)}).fillna(0.0, list(sums))
     means = {name: f"IF(_rows >= {length}, (_total - {name}) / {length}, NULL)" for name, length in lengths.items()}
-    return derive(rows, **means).drop("_total", "_rows")
+    return derive(summed, **means).drop("_total", "_rows")

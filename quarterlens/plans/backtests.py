@@ -13,7 +13,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlens.columns import BACKTEST_FEATURES, FEATURES
+from quarterlens.columns import BACKTEST_FEATURES, FEATURES, INTUITIVE_FEATURES, SELECTION_FEATURES
 from quarterlens.functions import derive, double, summarize
 from quarterlens.models import explain
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
@@ -23,7 +23,7 @@ from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, model_input, rea
 from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store, store_all
-from quarterlens.sources.storage import job_folder
+from quarterlens.sources.storage import Location, job_folder
 from quarterlens.sources.tables import small_table
 
 
@@ -63,6 +63,18 @@ STANDARD_SCENARIOS = {
     4: Scenario("quarters", LONG_TEST_SIZE, max_depth=5, min_leaf=2, min_split=5),
 }
 
+# One change at a time to scenario 1: a depth limit, fewer trees, larger leaves, other features.
+FOREST_VARIANTS = {
+    "depth 3": Scenario(max_depth=3),
+    "depth 4": Scenario(max_depth=4),
+    "depth 6": Scenario(max_depth=6),
+    "25 trees": Scenario(trees=25),
+    "leaves of 1%": Scenario(min_leaf=0.01),
+    "intuitive features, depth 5": Scenario(features=INTUITIVE_FEATURES, max_depth=5),
+    "intuitive features": Scenario(features=INTUITIVE_FEATURES),
+    "selection features": Scenario(features=SELECTION_FEATURES),
+}
+
 
 def backtest_forest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scenario: Scenario = STANDARD_SCENARIOS[4]
@@ -112,8 +124,27 @@ def compare_scenarios(
     Writes the ``predictions``, ``picks`` and ``ledger`` of all scenarios, numbered by ``run_id``.
     """
     folder = job_folder(spark, "compare_scenarios", settings)
+    return _run_scenarios(read_examples(spark, data_dir, settings), scenarios, settings, folder)
+
+
+def compare_forest_variants(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, variants: Mapping[str, Scenario] = FOREST_VARIANTS
+) -> DataFrame:
+    """Show what pruning and other feature sets do to the trades, quality and outperformance of a backtest.
+
+    Writes the same tables as :func:`compare_scenarios`, with the variants numbered from 1.
+    """
+    folder, numbered = job_folder(spark, "compare_forest_variants", settings), dict(enumerate(variants.values(), 1))
+    results = _run_scenarios(read_examples(spark, data_dir, settings), numbered, settings, folder)
+    return small_table(spark, enumerate(variants, 1), "scenario INT, variant STRING").join(results, "scenario")
+
+
+def _run_scenarios(
+    examples: DataFrame, scenarios: Mapping[int, Scenario], settings: Settings, folder: Location
+) -> DataFrame:
+    spark = examples.sparkSession
     used = [name for name in FEATURES if any(name in scenario.features for scenario in scenarios.values())]
-    examples = model_input(read_examples(spark, data_dir, settings), used)
+    examples = model_input(examples, used)
     fits = dict(zip(scenarios, concurrently(spark, lambda scenario: scenario.fit(examples, settings), scenarios.values())))
     runs = (derive(forest.score(test), run_id=f"{run_id}L") for run_id, (forest, test) in fits.items())
     scored = store(reduce(DataFrame.unionByName, runs), folder / "predictions")

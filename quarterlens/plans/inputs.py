@@ -33,7 +33,8 @@ class Market:
         self.universe = read_universe(spark, data_dir, settings)
         self.index_bars = read_index_bars(spark, data_dir, settings)
         # Refetches are merged first, so a much-fetched ticker cannot skew the join.
-        self.quotes = prices.only_listed(prices.latest_quotes(bars), self.universe)
+        self._all_quotes = prices.latest_quotes(bars)
+        self.quotes = prices.only_listed(self._all_quotes, self.universe)
         self.calendar = prices.trading_calendar(prices.only_listed(bars, self.universe))
         self.first_quarter = quarter_of(settings.price_start)
         self.last_quarter = quarter_of(settings.price_end - timedelta(days=1))
@@ -42,6 +43,10 @@ class Market:
         """Every priced ticker's gap-filled close on every trading day."""
         return prices.daily_prices(self.quotes, self.calendar)
 
+    def unpriced(self) -> DataFrame:
+        """The listed companies without any price, with the reason."""
+        return prices.unpriced_companies(self.universe, self._all_quotes)
+
     def closes(self) -> DataFrame:
         """Every priced ticker's latest price by the end of each quarter of the study period."""
         return prices.quarterly_closes(self.quotes, self.first_quarter, self.last_quarter)

@@ -22,7 +22,7 @@ from quarterlens.sources.exports import write_sheets
 from quarterlens.sources.stages import store, write_stage
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_index_bars, read_table
-from quarterlens.sources.versioned import VersionedTable
+from quarterlens.sources.versioned import KeyedTable, hash_buckets
 
 _START_OF_2023, _START_OF_2024 = utc_midnight(date(2023, 1, 1)), utc_midnight(date(2024, 1, 1))
 
@@ -53,14 +53,19 @@ def ingest_index_prices(spark: SparkSession, data_dir: str, settings: Settings =
 
 def missing_tickers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the companies for which the download brought no price, and why."""
+    return Market(spark, data_dir, settings).unpriced()
+
+
+def stale_price_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much of each daily series is filled in, since a halted or delisted stock looks like a flat one."""
     market = Market(spark, data_dir, settings)
-    return prices.unpriced_companies(market.universe, market.quotes)
+    return prices.filled_days(market.quotes, market.calendar)
 
 
 def stack_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stack every listed ticker's daily series into one table, with a placeholder for those without prices."""
     market = Market(spark, data_dir, settings)
-    return prices.with_placeholders(market.daily_prices(), prices.unpriced_companies(market.universe, market.quotes))
+    return prices.with_placeholders(market.daily_prices(), market.unpriced())
 
 
 def quarter_end_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,13 +106,13 @@ def upsert_price_bars(
     """Maintain the current daily bars from downloads that repeat, correct and arrive out of order.
 
     ``deliveries`` names each batch and gives the SQL condition that selects it. The latest fetch
-    of a bar wins whatever the order. The table is partitioned by year, and a batch rewrites only
-    the years that it has bars for.
+    of a bar wins whatever the order, and a rerun goes on with the first batch that is not committed.
     """
     bars, version = read_table(spark, data_dir, "price_bars"), input_version(spark, data_dir, "price_bars")
-    table = VersionedTable(job_folder(spark, "upsert_price_bars", settings) / "bars", bars.schema, "year(date)")
+    folder, buckets = job_folder(spark, "upsert_price_bars", settings), hash_buckets("ticker", settings.table_buckets)
+    table = KeyedTable(folder / "bars", bars.schema, buckets, keys=["ticker", "date"], order=["fetched_at"])
     for name, condition in deliveries.items():
-        table.upsert(f"{name}-{version}", bars.where(condition), ["ticker", "date"], ["fetched_at"])
+        table.upsert(f"{name}-{version}", bars.where(condition))
     return table.read()
 
 

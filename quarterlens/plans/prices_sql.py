@@ -46,6 +46,18 @@ FROM universe u LEFT JOIN ({LISTED_BARS}) b ON b.ticker = upper(u.ticker)
 GROUP BY 1, 2 HAVING count(b.adj_close) = 0
 """
 
+FILLED_DAYS = f"""
+WITH days AS (
+    SELECT ticker, date, close, adj_close, count(adj_close) OVER (PARTITION BY ticker ORDER BY date) AS prices_so_far
+    FROM ({DAILY_PRICES}) LEFT JOIN ({LISTED_BARS}) USING (ticker, date)
+)
+SELECT ticker, (count(*) - count(close))::INT AS days_before_listing, count(adj_close)::INT AS priced_days,
+       (count(*) FILTER (adj_close = 0))::INT AS zero_prices, (count(close) - count(adj_close))::INT AS carried_days,
+       (max(age) FILTER (close IS NOT NULL))::INT AS longest_carry, arg_max(age, date)::INT AS days_since_last_price
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, prices_so_far ORDER BY date) - 1 AS age FROM days)
+GROUP BY ticker
+"""
+
 STACKED_PRICES = f"""
 SELECT ticker, date, year(date)::INT AS year, year(date) || 'Q' || quarter(date) AS quarter, close, false AS placeholder
 FROM ({DAILY_PRICES})

@@ -27,6 +27,7 @@ from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import resume_stage
 from quarterlens.sources.storage import Location, job_folder
+from quarterlens.sources.tables import read_settings
 
 
 def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settings | str = DEFAULTS) -> DataFrame:
@@ -36,7 +37,7 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
     ``prices``, ``trends``, ``panel``, ``keystats`` and ``picks``.
     """
     if not isinstance(settings, Settings):
-        settings = Settings.from_json(Location(spark, str(settings)).read_text())
+        settings = read_settings(spark, settings)
     folder, market = job_folder(spark, "research_run", settings), Market(spark, data_dir, settings)
     digests = _stage_digests(spark, data_dir, settings)
 

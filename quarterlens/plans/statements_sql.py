@@ -93,6 +93,13 @@ LEFT JOIN (FROM ({CURRENT_REPORTS}) UNPIVOT INCLUDE NULLS (value FOR metric IN (
 WHERE s.value IS DISTINCT FROM c.value
 """
 
+STORE_WITH_CRAWL = f"""
+WITH crawl AS (SELECT source_name, date, {METRIC_LIST} FROM ({CRAWLED_REPORTS}))
+SELECT * FROM crawl
+UNION ALL
+SELECT source_name, date, {METRIC_LIST} FROM ({CURRENT_REPORTS}) ANTI JOIN crawl USING (source_name, date)
+"""
+
 FIGURES_BY_HEADER = """
 WITH cells AS (
     SELECT DISTINCT *, starts_with(token, '-') OR regexp_full_match(replace(token, '.', ''), '[0-9]+') AS is_figure

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from quarterlens.session import concurrently
 from quarterlens.sources.storage import Location
 
-# CSV that returns every value as it was written, and fails on a wrong header or row.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}}
+
+# Spark takes quoted empty text for null unless it is read as some other text.
+_EMPTY_TEXT = "\0"
 
 
 def write_stage(rows: DataFrame, stage: Location, file_format: str = "parquet") -> None:
@@ -24,8 +25,13 @@ def write_stage(rows: DataFrame, stage: Location, file_format: str = "parquet")
 
 
 def read_stage(stage: Location, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """Read a stage with a declared schema."""
-    return stage.spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(schema).load(stage.path)
+    """Read a stage with a declared schema. CSV keeps every value, and fails on a header or row that does not fit."""
+    reader = stage.spark.read.schema(schema)
+    if file_format != "csv":
+        return reader.load(stage.path, file_format)
+    rows = reader.csv(stage.path, **_CSV, enforceSchema=False, mode="FAILFAST", emptyValue=_EMPTY_TEXT)
+    # This filter drops nothing. It uses every column, so that every column is parsed and checked.
+    return rows.dropna(thresh=0).replace(_EMPTY_TEXT, "")
 
 
 def store(rows: DataFrame, stage: Location, file_format: str = "parquet") -> DataFrame:

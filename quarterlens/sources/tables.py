@@ -12,6 +12,12 @@ from pyspark.sql.types import StructType
 from quarterlens.functions.dates import date_literal
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.schemas import INPUT_TABLES
+from quarterlens.sources.storage import Location
+
+
+def read_settings(spark: SparkSession, path: str) -> Settings:
+    """Read and validate a JSON settings file."""
+    return Settings.from_json(Location(spark, str(path)).read_text())
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -1,9 +1,9 @@
-"""A Parquet table that is updated batch by batch, each batch wholly or not at all."""
+"""Parquet tables that are updated batch by batch, each batch wholly or not at all."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,7 +12,7 @@ from quarterlens.functions import derive
 from quarterlens.operators.dedupe import keep_last
 from quarterlens.sources.storage import Location, unique_name
 
-_PART = "table_part"
+PARTITION_COLUMN = "table_part"
 
 
 def hash_buckets(column: str, buckets: int) -> str:
@@ -23,10 +23,10 @@ def hash_buckets(column: str, buckets: int) -> str:
 class VersionedTable:
     """Partitioned Parquet folders, and one small commit file per batch that names the current ones.
 
-    A batch writes only the partitions it touches, into a new folder, and becomes visible when its
-    commit file appears. So a stop at any point leaves the earlier table readable, and a batch
-    whose name is already committed is skipped. A batch may bring new columns; older files show
-    them as null. Nothing is ever deleted, and there must be one writer at a time.
+    A batch writes into a new folder and becomes visible when its commit file appears. So a stop at
+    any point leaves the earlier table readable, and a batch whose name is already committed is
+    skipped. A batch may bring new columns; older files show them as null. Nothing is ever
+    deleted, and there must be one writer at a time.
 
     Args:
         folder: where the table lies.
@@ -37,70 +37,54 @@ class VersionedTable:
 
     def __init__(self, folder: Location, schema: StructType | str, partition: str):
         self._folder = folder
-        self._commits = (folder / "commits").names()
-        if self._commits:
-            self._state = self._load(self._commits[-1])
+        names = (folder / "commits").names()
+        self._commits = {name.removesuffix(".json").partition("-")[2]: name for name in names}
+        if names:
+            self._state = self._load(names[-1])
         else:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._state = {"schema": fields.jsonValue(), "partition": partition, "folders": {}}
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self._state, self._state["folders"])
+        return self._rows(self._state, self._state["folders"])
 
     def read_after(self, batch: str) -> DataFrame:
         """The rows as they stood right after a committed batch."""
-        commit = self._commit_of(batch)
-        if commit is None:
-            raise KeyError(f"{self._folder.path} has no batch {batch}")
-        state = self._load(commit)
-        return self._scan(state, state["folders"])
+        state = self._load(self._commits[batch])
+        return self._rows(state, state["folders"])
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, reading only their partitions."""
-        return self._scan(self._state, self._partitions_of(keys)).join(keys, keys.columns, "left_semi")
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name is committed."""
-        return self._commit_of(batch) is not None
+        return self._rows(self._state, self._partitions_of(keys)).join(keys, keys.columns, "left_semi")
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows, without reading or rewriting stored ones."""
-        self._apply(batch, None, lambda stored: stored.unionByName(rows, allowMissingColumns=True))
-
-    def upsert(self, batch: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        """Keep, per key, whichever of the stored and the new rows comes last in ``order``."""
-        self._apply(
-            batch, rows, lambda stored: keep_last(stored.unionByName(rows, allowMissingColumns=True), keys, order)
-        )
+        if batch not in self._commits:
+            self._commit(batch, self._joined_to(self._files(self._state, ()), rows), rewritten=())
 
     def replace(self, batch: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Drop the stored rows that match a row of ``keys`` and add ``rows``, which may be fewer."""
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return stored.join(keys, keys.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
-
-        self._apply(batch, keys, replaced)
-
-    def _apply(self, batch: str, touching: DataFrame | None, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        if self.has_batch(batch):
-            return
-        touched = set() if touching is None else self._partitions_of(touching)
-        rows = rewrite(self._scan(self._state, touched))
+        """Drop the stored rows that match a row of ``keys`` and add ``rows``; only their partitions are rewritten."""
+        if batch not in self._commits:
+            touched = self._partitions_of(keys)
+            kept = self._rows(self._state, touched)
+            kept = kept.join(keys, keys.columns, "left_anti") if touched else kept
+            self._commit(batch, self._joined_to(kept, rows), rewritten=touched)
+
+    def _commit(self, batch: str, rows: DataFrame, rewritten: Collection[str]) -> None:
         target = f"data/{unique_name()}"
         # Rebalancing splits a large partition over many tasks and merges small ones.
-        partitioned = derive(rows, **{_PART: self._state["partition"]}).hint("rebalance", _PART)
-        partitioned.write.partitionBy(_PART).parquet((self._folder / target).path)
+        partitioned = derive(rows, **{PARTITION_COLUMN: self._state["partition"]}).hint("rebalance", PARTITION_COLUMN)
+        partitioned.write.partitionBy(PARTITION_COLUMN).parquet((self._folder / target).path)
 
-        folders = {part: paths for part, paths in self._state["folders"].items() if part not in touched}
+        folders = {part: paths for part, paths in self._state["folders"].items() if part not in rewritten}
         for name in (self._folder / target).names():
-            part = name.removeprefix(f"{_PART}=")
+            part = name.removeprefix(f"{PARTITION_COLUMN}=")
             folders[part] = [*folders.get(part, []), f"{target}/{name}"]
         state = {**self._state, "schema": rows.schema.jsonValue(), "folders": folders}
         commit = f"{len(self._commits):010d}-{batch}.json"
         (self._folder / "commits" / commit).write_text(json.dumps(state))
-        self._commits.append(commit)
-        self._state = state
+        self._commits[batch], self._state = commit, state
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions that these rows fall in."""
@@ -109,12 +93,51 @@ class VersionedTable:
             return stored
         return stored & {str(part) for (part,) in rows.selectExpr(self._state["partition"]).distinct().collect()}
 
-    def _scan(self, state: dict, partitions: Iterable[str]) -> DataFrame:
+    def _rows(self, state: dict, partitions: Collection[str]) -> DataFrame:
+        return self._files(state, partitions)
+
+    def _files(self, state: dict, partitions: Collection[str]) -> DataFrame:
         paths = [(self._folder / path).path for part in sorted(partitions) for path in state["folders"][part]]
         return self._folder.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
 
-    def _commit_of(self, batch: str) -> str | None:
-        return next((name for name in self._commits if name.partition("-")[2] == f"{batch}.json"), None)
-
     def _load(self, commit: str) -> dict:
         return json.loads((self._folder / "commits" / commit).read_text())
+
+    @staticmethod
+    def _joined_to(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.unionByName(rows, allowMissingColumns=True)
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table that holds, for each value of ``keys``, the row that comes last in ``order``.
+
+    Rewriting a large table for every small batch would cost far more than the batch. A batch is
+    therefore stored beside the earlier ones and reads pick each key's winner. A partition that
+    has gathered ``max_layers`` batches is merged into one by the next upsert.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType | str,
+        partition: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        max_layers: int = 8,
+    ):
+        super().__init__(folder, schema, partition)
+        self._keys, self._order, self._max_layers = keys, order, max_layers
+
+    def upsert(self, batch: str, rows: DataFrame) -> None:
+        """Merge rows in. A row replaces the stored one wholly, and only if it comes later in ``order``."""
+        if batch not in self._commits:
+            crowded = [part for part, layers in self._state["folders"].items() if len(layers) >= self._max_layers]
+            merged = self._joined_to(self._files(self._state, crowded), rows)
+            self._commit(batch, keep_last(merged, self._keys, self._order), rewritten=crowded)
+
+    append = upsert
+
+    def _rows(self, state: dict, partitions: Collection[str]) -> DataFrame:
+        layered = {part for part in partitions if len(state["folders"][part]) > 1}
+        plain = self._files(state, set(partitions) - layered)
+        return plain.unionByName(keep_last(self._files(state, layered), self._keys, self._order)) if layered else plain

@@ -12,7 +12,7 @@ from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table, read_universe
-from quarterlens.sources.versioned import VersionedTable, hash_buckets
+from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
 from quarterlens.streaming.runner import for_each_batch, stream_table
 
 
@@ -24,12 +24,13 @@ def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Sett
     )
     universe, index_bars = read_universe(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
     keys, order = ["ticker", "quarter"], ["date", "fetched_at"]
-    table = VersionedTable(folder / "quarter_ends", with_index_close(bars, index_bars).schema, "year(date)")
+    buckets = hash_buckets("ticker", settings.table_buckets)
+    table = KeyedTable(folder / "quarter_ends", with_index_close(bars, index_bars).schema, buckets, keys, order)
 
     def last_bars(arrived: DataFrame) -> DataFrame:
         return with_index_close(only_listed(keep_last(arrived, keys, order), universe), index_bars)
 
-    for_each_batch(bars, folder, lambda batch, rows: table.upsert(batch, rows, keys, order), reduce=last_bars)
+    for_each_batch(bars, folder, table.upsert, reduce=last_bars)
     return table.read()
 
 
@@ -44,11 +45,11 @@ def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings
         "ticker", "date", "adj_close AS close", "fetched_at"
     )
     buckets = hash_buckets("ticker", settings.table_buckets)
-    quotes = VersionedTable(folder / "quotes", bars.schema, buckets)
+    quotes = KeyedTable(folder / "quotes", bars.schema, buckets, keys=["ticker", "date"], order=["fetched_at"])
     signals = VersionedTable(folder / "signals", schemas.LATEST_TRENDS, buckets)
 
     def update(batch: str, arrived: DataFrame) -> None:
-        quotes.upsert(batch, arrived, ["ticker", "date"], ["fetched_at"])
+        quotes.upsert(batch, arrived)
         tickers = arrived.select("ticker").distinct()
         signals.replace(batch, latest_trends(quotes.read_matching(tickers)), tickers)
 

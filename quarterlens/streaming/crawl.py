@@ -13,7 +13,7 @@ from quarterlens.sources import schemas
 from quarterlens.sources.stages import write_stage
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_universe
-from quarterlens.sources.versioned import VersionedTable, hash_buckets
+from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
 from quarterlens.streaming.runner import for_each_batch, stream_table
 
 
@@ -27,9 +27,10 @@ def stream_crawl_health(spark: SparkSession, data_dir: str, settings: Settings =
         pages="count(*)",
         **{state: f"count_if(state = '{state}')" for state in statements.PAGE_STATES},
     )
-    table = VersionedTable(folder / "health", hours.schema, quarter_number(utc_date("hour_start")))
+    quarter = quarter_number(utc_date("hour_start"))
     # An hour's page count only grows, so its latest version is the one with the most pages.
-    for_each_batch(hours, folder, lambda batch, updated: table.upsert(batch, updated, ["hour_start"], ["pages"]))
+    table = KeyedTable(folder / "health", hours.schema, quarter, keys=["hour_start"], order=["pages"])
+    for_each_batch(hours, folder, table.upsert)
     return table.read()
 
 
@@ -44,7 +45,8 @@ def stream_ingest_statements(spark: SparkSession, data_dir: str, settings: Setti
     universe = read_universe(spark, data_dir, settings)
     stream = statements.parse_pages(stream_table(spark, data_dir, "statement_pages", folder))
     buckets = hash_buckets("source_name", settings.table_buckets)
-    pages = VersionedTable(folder / "pages", statements.usable_pages(stream).schema, buckets)
+    page_schema = statements.usable_pages(stream).schema
+    pages = KeyedTable(folder / "pages", page_schema, buckets, statements.PAGE_KEY, statements.PAGE_ORDER)
     reports = VersionedTable(folder / "reports", schemas.CRAWLED_REPORTS, buckets)
 
     def set_aside(batch: str, arrived: DataFrame) -> None:
@@ -52,7 +54,7 @@ def stream_ingest_statements(spark: SparkSession, data_dir: str, settings: Setti
 
     def merge(batch: str, arrived: DataFrame) -> None:
         usable = statements.usable_pages(arrived).join(universe, "source_name", "left_semi")
-        pages.upsert(batch, usable, statements.PAGE_KEY, statements.PAGE_ORDER)
+        pages.upsert(batch, usable)
         companies = usable.select("source_name").distinct()
         rebuilt = statements.join_statements(statements.statement_rows(pages.read_matching(companies)))
         reports.replace(batch, rebuilt, companies)

@@ -13,7 +13,7 @@ from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table
-from quarterlens.sources.versioned import VersionedTable, hash_buckets
+from quarterlens.sources.versioned import KeyedTable, hash_buckets
 from quarterlens.streaming.runner import append_once, for_each_batch, stream_table
 
 
@@ -30,9 +30,10 @@ def stream_run_quality(spark: SparkSession, data_dir: str, settings: Settings =
         **CELL_COUNTS,
     )
     quality = derive(counts, accuracy=ACCURACY, precision=PRECISION)
-    table = VersionedTable(folder / "quality", quality.schema, hash_buckets("run_id", settings.table_buckets))
+    buckets = hash_buckets("run_id", settings.table_buckets)
     # A run's row count only grows, so its latest version is the one with the most rows.
-    for_each_batch(quality, folder, lambda batch, updated: table.upsert(batch, updated, ["run_id"], ["scored"]))
+    table = KeyedTable(folder / "quality", quality.schema, buckets, keys=["run_id"], order=["scored"])
+    for_each_batch(quality, folder, table.upsert)
     return table.read()
 
 

@@ -30,8 +30,15 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def samples() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def untidy_sample(sample) -> str:
+    """The sample's copy with extra nulls and repeated rows, where there is one."""
+    copy = Path(sample).with_name("odd")
+    return str(copy) if copy.exists() else sample
 
 
 @pytest.fixture

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarterlens.sources.schemas import INPUT_TABLES
+from quarterlens.sources.storage import Location
+from quarterlens.sources.versioned import VersionedTable
 
 INF = math.inf
 
@@ -47,6 +52,11 @@ def read_rows(path: Path | str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
+def read_versioned(folder: Location) -> DataFrame:
+    """The current rows of an existing versioned table."""
+    return VersionedTable(folder, StructType(), partition="0").read()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the input tables of a folder."""
     with duckdb.connect() as database:
@@ -95,6 +105,28 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(actual, _tuples(expected))
 
 
+def assert_quantiles(profile: Mapping, values: np.ndarray) -> None:
+    """The count ``n`` is exact, and each ``pNN`` is one of the values, within 0.1% of its rank."""
+    assert profile["n"] == len(values)
+    for name in filter(re.compile(r"p\d\d").fullmatch, profile):
+        rank, slack = int(name[1:]) / 100 * len(values), 0.001 * len(values) + 1
+        assert profile[name] in values
+        assert (values < profile[name]).sum() - slack <= rank <= (values <= profile[name]).sum() + slack
+
+
+@contextmanager
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in config}
+    for key, value in config.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))
 
@@ -104,6 +136,6 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
 
     def key(row: tuple) -> tuple[str, str]:
         exact = [str(value) for value in row if not isinstance(value, float | list) and value is not None]
-        return "|".join(exact), repr(row)
+        return "|".join(exact), repr(tuple(row))
 
     return sorted(rows, key=key)
