@@ -138,7 +138,7 @@ def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec =
     """
     spark = examples.sparkSession
     rows = examples.selectExpr(*EXAMPLE_KEY, *features, "double(label) AS _label")
-    count = rows.count()
+    count, positives = examples.selectExpr("count(*)", "count_if(label)").first()
     if not count:
         return Forest(tuple(features), spec, 0, ())
     laid_out = rows.repartition(_task_count(count, spec), *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
@@ -148,7 +148,8 @@ def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec =
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
         with _fit_slots:
-            return _estimator(spec, number, len(features)).fit(vectors)
+            # With one class there is nothing to resample, and a tree that drew no row would vote 0.
+            return _estimator(spec, number, len(features)).setBootstrap(0 < positives < count).fit(vectors)
 
     return Forest(tuple(features), spec, count, tuple(concurrently(spark, fit_grove, range(len(spec.grove_sizes)))))
 

@@ -190,9 +190,9 @@ def quality_by_settings(runs: DataFrame, scored: DataFrame) -> DataFrame:
 
 def _score_steps(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
     """One row per run, score column and distinct ``threshold``, with label counts from the top down."""
-    labelled = derive(scored.where("label IS NOT NULL"), **{name: f"double({name})" for name in scores})
+    pairs = ", ".join(f"struct({string(name)} AS score, double({name}) AS threshold)" for name in scores)
     steps = summarize(
-        labelled.unpivot(["run_id", "label"], list(scores), "score", "threshold"),
+        scored.where("label IS NOT NULL").selectExpr("run_id", "label", f"inline(array({pairs}))"),
         ["run_id", "score", "threshold"],
         positives="count_if(label)",
         negatives="count_if(NOT label)",

@@ -35,7 +35,9 @@ def probabilities(forest: Forest, rows) -> list[float]:
 
 def test_scores_and_importances_are_close_to_a_textbook_forest(split):
     train, test = (rows.orderBy("ticker", "quarter").toArrow().to_pandas() for rows in split)
-    expected, importances = exact_forest(train[FEATURES].to_numpy(), train["label"].to_numpy(), test[FEATURES].to_numpy())
+    # Two textbook forests of 100 trees already differ by 0.025, so the yardstick needs many more.
+    seen, unseen = train[FEATURES].to_numpy(), test[FEATURES].to_numpy()
+    expected, importances = exact_forest(seen, train["label"].to_numpy(), unseen, trees=1000)
     forest = fit_forest(split[0], FEATURES)
     actual = np.array(probabilities(forest, split[1]))
     assert np.abs(actual - expected).mean() < 0.03
