@@ -18,7 +18,8 @@ _DATE_SUFFIX_LENGTH = len("-YYYY-MM-DD")
 
 def number(text: str) -> str:
     """The value of a decimal numeral; any other text is null."""
-    return f"IF({text} RLIKE {string(_DECIMAL_NUMERAL)}, double({text}), NULL)"
+    # Adding 0 turns -0 into 0; streaming state compares bits and would tell them apart.
+    return f"IF({text} RLIKE {string(_DECIMAL_NUMERAL)}, double({text}) + 0D, NULL)"
 
 
 def cell_number(text: str) -> str:

@@ -173,8 +173,8 @@ def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _task_count(rows: int, spec: ForestSpec) -> int:
     """Balance the work on rows, which tasks share, against the histograms that each task sends per node."""
-    widest_level = min(2**spec.depth, rows / 32, MAX_LEAVES)
-    return max(int(math.sqrt(rows / (16 * widest_level))), math.ceil(rows / _MAX_ROWS_PER_TASK))
+    histogram_cost = 500 if spec.depth <= _SHALLOW_DEPTH else 10_000
+    return max(math.isqrt(rows // histogram_cost), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
 def _estimator(spec: ForestSpec, grove: int, feature_count: int) -> RandomForestRegressor:

@@ -1,16 +1,16 @@
-"""From priced reports to model features. All windows here share one shuffle and one sort by company."""
+"""From priced reports to model features. While histories are short, all windows here share one sort."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterlens.columns import KEYSTATS_COLUMNS, TREND_FLAGS, YEARLY_GROWTH_METRICS
 from quarterlens.functions import derive, double
 from quarterlens.functions.arithmetic import defined, quotient
-from quarterlens.operators.reports import company_history
+from quarterlens.operators.histories import Histories
 from quarterlens.operators.series import growth, latest_value, trailing_sums
 
 # What stands in for a metric that a company never reports. Later rules see the results of earlier ones.
@@ -33,24 +33,32 @@ _MILLION = double(1e6)
 _GRAHAM_FACTOR = double(22.5)
 
 
-def impute(reports: DataFrame, fallbacks: Mapping[str, str] = FALLBACKS) -> DataFrame:
+def impute(reports: DataFrame, histories: Histories, fallbacks: Mapping[str, str] = FALLBACKS) -> DataFrame:
     """Fill the gaps of the metrics named in ``fallbacks``, company by company.
 
     If the company ever reports the metric, a gap takes the latest earlier value, or 0. If it never
     does, every report gets the fallback, a SQL formula over its own figures or just ``"0"``.
     """
-    history = company_history()
-    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reported = {f"_reported_{name}": F.count(name).over(whole) for name in fallbacks}
-    rows = reports.withColumns({**reported, **{name: latest_value(name, history) for name in fallbacks}})
-    for name, fallback in fallbacks.items():
-        rows = derive(rows, **{name: f"IF(_reported_{name} > 0, coalesce({name}, 0D), {fallback})"})
-    return rows.drop(*reported)
 
+    def fill(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        reported = {f"_reported_{name}": F.count(name).over(whole) for name in fallbacks}
+        rows = rows.withColumns({**reported, **{name: latest_value(name, history) for name in fallbacks}})
+        for name, fallback in fallbacks.items():
+            rows = derive(rows, **{name: f"IF(_reported_{name} > 0, coalesce({name}, 0D), {fallback})"})
+        return rows.drop(*reported)
 
-def with_trailing_totals(reports: DataFrame) -> DataFrame:
+    return histories.apply(reports, fill, filled=list(fallbacks))
+
+
+def with_growth(reports: DataFrame, histories: Histories, metrics: Sequence[str]) -> DataFrame:
+    """Add each metric's growth over one report and over four."""
+    return histories.apply(reports, lambda rows, history: growth(rows, metrics, history), filled=metrics)
+
+
+def with_trailing_totals(reports: DataFrame, histories: Histories) -> DataFrame:
     """Add earnings per share, revenue and EBITDA over the company's last four reports."""
-    return trailing_sums(reports, TRAILING_TOTALS, company_history())
+    return histories.apply(reports, lambda rows, history: trailing_sums(rows, TRAILING_TOTALS, history))
 
 
 def enterprise_value(balance_scale: float) -> str:
@@ -84,19 +92,23 @@ def with_graham_number(priced: DataFrame) -> DataFrame:
     return derive(derive(priced, graham_number=number), graham_to_price=ratio)
 
 
-def first_report_per_quarter(panel: DataFrame) -> DataFrame:
+def first_report_per_quarter(panel: DataFrame, history: WindowSpec) -> DataFrame:
     """Drop a company's second and later reports within a calendar quarter."""
-    marked = panel.withColumn("_previous", F.lag("quarter").over(company_history()))
+    marked = panel.withColumn("_previous", F.lag("quarter").over(history))
     return marked.where("NOT (quarter <=> _previous)").drop("_previous")
 
 
-def key_statistics(panel: DataFrame, trends: DataFrame) -> DataFrame:
+def key_statistics(panel: DataFrame, histories: Histories, trends: DataFrame) -> DataFrame:
     """The model input: keys, outcomes and all features, one row per ticker and quarter.
 
     Extra reports within a quarter count in growth and trailing totals before they are dropped.
     """
-    rows = impute(panel.where("ticker IS NOT NULL"))
-    rows = with_trailing_totals(growth(rows, YEARLY_GROWTH_METRICS, company_history()))
-    rows = with_graham_number(with_valuation(first_report_per_quarter(rows)))
+
+    def look_back(rows: DataFrame, history: WindowSpec) -> DataFrame:
+        rows = trailing_sums(growth(rows, YEARLY_GROWTH_METRICS, history), TRAILING_TOTALS, history)
+        return first_report_per_quarter(rows, history)
+
+    rows = impute(panel.where("ticker IS NOT NULL"), histories)
+    rows = with_graham_number(with_valuation(histories.apply(rows, look_back, filled=YEARLY_GROWTH_METRICS)))
     flagged = rows.join(trends.select("ticker", "quarter", *TREND_FLAGS), ["ticker", "quarter"], "left")
     return flagged.selectExpr(*KEYSTATS_COLUMNS).fillna(0, list(TREND_FLAGS))

@@ -47,9 +47,22 @@ def latest_quotes(bars: DataFrame) -> DataFrame:
     return keep_last(fetches, ["ticker", "date"], ["fetched_at"]).drop("fetched_at")
 
 
-def trading_calendar(bars: DataFrame) -> DataFrame:
-    """The calendar of every date that has a bar; a quarter ends on the last of its dates."""
-    days = summarize(bars.select("date").distinct(), [], dates="sort_array(collect_list(date))")
+def trading_calendar(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """The calendar of every date on which a listed ticker has a bar; a quarter ends on the last of its dates.
+
+    Each ticker's dates are packed into 64-day bit masks first, so the join with the list is small.
+    """
+    masks = summarize(
+        derive(bars, word="shiftright(unix_date(date), 6)"),
+        ["ticker", "word"],
+        mask="bit_or(shiftleft(1L, unix_date(date) & 63))",
+    )
+    dates = (
+        summarize(only_listed(masks, universe), ["word"], mask="bit_or(mask)")
+        .selectExpr("word", "mask", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(mask, bit) = 1")
+    )
+    days = summarize(dates, [], dates="sort_array(collect_list(date_from_unix_date(64 * word + bit)))")
     return days.selectExpr("dates", "posexplode(dates) AS (day, date)").selectExpr(
         "date",
         "day",

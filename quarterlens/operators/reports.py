@@ -25,18 +25,17 @@ from quarterlens.functions.dates import (
 )
 from quarterlens.functions.text import number, source_name_of
 from quarterlens.operators.dedupe import keep_last
+from quarterlens.operators.histories import SHORT_HISTORY, Histories, longest_history
 
 REPORT_KEY = ["source_name", "date"]
 
+# Each company's reports in time order, a restatement right after the report it restates.
+COMPANY_HISTORIES = Histories(keys=("source_name",), order=("date", "loaded_at"))
+
 _FIGURES = f"array({', '.join(METRICS)})"
 _METRIC_NAMES = f"array({', '.join(map(string, METRICS))})"
 
 
-def company_history() -> WindowSpec:
-    """Each company's reports in time order, a restatement right after the report it restates."""
-    return Window.partitionBy("source_name").orderBy("date", "loaded_at")
-
-
 def typed_loads(store: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Split the company off the store's key and turn the text of ``metrics`` into numbers, or null."""
     # One loop over an array runs about twice as fast as generated code with a parser per column.
@@ -60,6 +59,18 @@ def distinct_reports(loads: DataFrame, count_loads: bool = False) -> DataFrame:
     return reports.selectExpr(*REPORT_KEY, "loaded_at", *counts, *METRICS)
 
 
+def company_histories(loads: DataFrame) -> Histories:
+    """The histories of the distinct reports in these loads, split into blocks if a company has very many.
+
+    Counting loads is cheap and nearly always settles it; figures are compared only if it does not.
+    """
+    longest = longest_history(loads, COMPANY_HISTORIES.keys)
+    if longest > SHORT_HISTORY:
+        versions = loads.selectExpr("source_name", f"xxhash64(date, {_FIGURES})").distinct()
+        longest = longest_history(versions, COMPANY_HISTORIES.keys)
+    return COMPANY_HISTORIES.sized_for(longest)
+
+
 def current_reports(loads: DataFrame) -> DataFrame:
     """The latest load of each company and report date."""
     return keep_last(loads, REPORT_KEY, ["loaded_at"])
@@ -77,10 +88,15 @@ def with_calendar_keys(rows: DataFrame) -> DataFrame:
 
 def restatements(loads: DataFrame) -> DataFrame:
     """One row per figure that a load changed against the load of that report just before it."""
-    reloads = Window.partitionBy(*REPORT_KEY).orderBy("loaded_at")
-    packed = loads.distinct().selectExpr(*REPORT_KEY, "loaded_at", f"{_FIGURES} AS new")
-    previous = {"old": F.lag("new").over(reloads), "previous_loaded_at": F.lag("loaded_at").over(reloads)}
-    changes = _changed_figures(packed.withColumns(previous).where("old IS NOT NULL"))
+
+    def with_previous(rows: DataFrame, reloads: WindowSpec) -> DataFrame:
+        return rows.withColumns({"old": F.lag("new").over(reloads), "previous_loaded_at": F.lag("loaded_at").over(reloads)})
+
+    histories = Histories(REPORT_KEY, ["loaded_at"]).sized_for(longest_history(loads, REPORT_KEY))
+    packed = loads.selectExpr(*REPORT_KEY, "loaded_at", f"{_FIGURES} AS new")
+    # Copies of a load follow each other and show no change, so they are worth merging only where they may be many.
+    paired = histories.apply(packed.distinct() if histories.block_rows else packed, with_previous)
+    changes = _changed_figures(paired.where("old IS NOT NULL"))
     return changes.select(*REPORT_KEY, "loaded_at", "metric", "previous_loaded_at", "old_value", "new_value")
 
 

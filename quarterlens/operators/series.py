@@ -1,8 +1,8 @@
 """Window operators over time series. Frames count rows, not calendar time.
 
-``series`` is a window that is partitioned by company or ticker and ordered in time. Apply these
-after de-duplication: a series then has one row per trading day or distinct report, so its length
-depends on the years covered and not on the size of the table.
+``series`` is a window that is partitioned by company or ticker and ordered in time. A ticker's
+de-duplicated prices have one row per trading day at most and can use a plain window. Reports have
+no such bound and get theirs from :class:`~quarterlens.operators.histories.Histories`.
 """
 
 from __future__ import annotations

@@ -13,8 +13,8 @@ from quarterlens.operators import features
 from quarterlens.operators.examples import split_by_cutoff
 from quarterlens.operators.panel import PANEL_KEY, panel_changes, quarterly_panel, with_prices
 from quarterlens.operators.prices import with_index_close
-from quarterlens.operators.reports import company_history, distinct_reports, split_loads, with_tickers
-from quarterlens.operators.series import GROWTH_LAGS, growth
+from quarterlens.operators.reports import company_histories, distinct_reports, split_loads, with_tickers
+from quarterlens.operators.series import GROWTH_LAGS
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, input_version, read_loads, read_reports
 from quarterlens.settings import DEFAULTS, Settings
@@ -30,9 +30,8 @@ PANEL_BUILT_ON = date(2024, 7, 1)
 def build_quarterly_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join reports to quarter-end stock and index prices, add the next year's returns and store the ``panel``."""
     market = Market(spark, data_dir, settings)
-    panel = quarterly_panel(
-        read_reports(spark, data_dir), market.universe, market.quarter_prices(), settings.outperformance
-    )
+    reports, histories = read_reports(spark, data_dir)
+    panel = quarterly_panel(reports, histories, market.universe, market.quarter_prices(), settings.outperformance)
     ordered = panel.orderBy("date", "source_name", "loaded_at")
     return store(ordered, job_folder(spark, "build_quarterly_panel", settings) / "panel")
 
@@ -46,10 +45,11 @@ def refresh_quarterly_panel(
     rebuilt. The table then equals a full rebuild.
     """
     market, loads = Market(spark, data_dir, settings), read_loads(spark, data_dir)
-    quarter_prices = checkpoint(market.quarter_prices())
+    histories, quarter_prices = company_histories(loads), checkpoint(market.quarter_prices())
 
     def panel_of(some_loads: DataFrame) -> DataFrame:
-        return quarterly_panel(distinct_reports(some_loads), market.universe, quarter_prices, settings.outperformance)
+        reports = distinct_reports(some_loads)
+        return quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
 
     folder = job_folder(spark, "refresh_quarterly_panel", settings)
     table = VersionedTable(folder / "panel", schemas.PANEL, hash_buckets("source_name", settings.table_buckets))
@@ -68,25 +68,26 @@ def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     # The trends already hold each quarter-end close, so the daily bars are reduced only once.
     trends = checkpoint(quarter_end_trends(market.quotes, market.calendar))
     quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
-    panel = quarterly_panel(read_reports(spark, data_dir), market.universe, quarter_prices, settings.outperformance)
-    keystats = checkpoint(features.key_statistics(panel, trends))
+    reports, histories = read_reports(spark, data_dir)
+    panel = quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
+    keystats = checkpoint(features.key_statistics(panel, histories, trends))
     return store_splits(split_by_cutoff(keystats, settings.cutoff), job_folder(spark, "build_keystats", settings))
 
 
 def impute_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps in seven key metrics per company, from its history or from related figures."""
-    return features.impute(read_reports(spark, data_dir)).select(*PANEL_KEY, *features.FALLBACKS)
+    return features.impute(*read_reports(spark, data_dir)).select(*PANEL_KEY, *features.FALLBACKS)
 
 
 def metric_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute quarter-on-quarter and year-on-year growth of every metric for each report."""
     rates = (f"{metric}_{suffix}" for metric in METRICS for suffix in GROWTH_LAGS)
-    return growth(read_reports(spark, data_dir), METRICS, company_history()).selectExpr(*PANEL_KEY, *rates)
+    return features.with_growth(*read_reports(spark, data_dir), METRICS).selectExpr(*PANEL_KEY, *rates)
 
 
 def trailing_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum earnings per share, revenue and EBITDA over each company's last four reports."""
-    return features.with_trailing_totals(read_reports(spark, data_dir)).select(*PANEL_KEY, *features.TRAILING_TOTALS)
+    return features.with_trailing_totals(*read_reports(spark, data_dir)).select(*PANEL_KEY, *features.TRAILING_TOTALS)
 
 
 def valuation_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,6 +112,6 @@ def graham_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def _priced_reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Reports with trailing totals and the latest ``close`` by their quarter's end, even after the study period."""
     market = Market(spark, data_dir, settings)
-    reports = features.with_trailing_totals(with_tickers(read_reports(spark, data_dir), market.universe))
+    reports = with_tickers(features.with_trailing_totals(*read_reports(spark, data_dir)), market.universe)
     priced_in = f"least({quarter_label('date')}, {string(market.last_quarter)})"
     return with_prices(derive(reports, quarter=priced_in), market.closes())

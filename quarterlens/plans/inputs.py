@@ -13,7 +13,8 @@ from quarterlens.models.forest import ForestSpec
 from quarterlens.operators import prices
 from quarterlens.operators.evaluation import distinct_scores
 from quarterlens.operators.examples import EXAMPLE_KEY, labelled_examples, zero_outliers
-from quarterlens.operators.reports import distinct_reports, typed_loads
+from quarterlens.operators.histories import Histories
+from quarterlens.operators.reports import company_histories, distinct_reports, typed_loads
 from quarterlens.operators.splits import split_chronologically, train_and_test
 from quarterlens.operators.statements import parse_pages
 from quarterlens.settings import Settings
@@ -35,7 +36,7 @@ class Market:
         # Refetches are merged first, so a much-fetched ticker cannot skew the join.
         self._all_quotes = prices.latest_quotes(bars)
         self.quotes = prices.only_listed(self._all_quotes, self.universe)
-        self.calendar = prices.trading_calendar(prices.only_listed(bars, self.universe))
+        self.calendar = prices.trading_calendar(bars, self.universe)
         self.first_quarter = quarter_of(settings.price_start)
         self.last_quarter = quarter_of(settings.price_end - timedelta(days=1))
 
@@ -71,9 +72,10 @@ def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_loads(read_table(spark, data_dir, "fundamentals"))
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct reports of the store, restatements included."""
-    return distinct_reports(read_loads(spark, data_dir))
+def read_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Histories]:
+    """The distinct reports of the store, restatements included, and the way to run windows over them."""
+    loads = read_loads(spark, data_dir)
+    return distinct_reports(loads), company_histories(loads)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from quarterlens.functions import derive
 from quarterlens.operators.examples import EXAMPLE_KEY, candidates
 from quarterlens.operators.features import key_statistics
+from quarterlens.operators.histories import longest_history
 from quarterlens.operators.panel import quarterly_panel
 from quarterlens.operators.prices import trading_calendar, with_index_close
-from quarterlens.operators.reports import distinct_reports
+from quarterlens.operators.reports import COMPANY_HISTORIES, distinct_reports
 from quarterlens.operators.statements import crawled_reports
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, input_version, latest_quarters, read_loads, read_pages
@@ -49,14 +50,18 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
 
     def price_branch() -> DataFrame:
         prices = stage("prices", schemas.QUOTES, lambda: market.quotes)
-        return stage("trends", schemas.TRENDS, lambda: quarter_end_trends(prices, trading_calendar(prices)))
+        calendar = trading_calendar(prices, market.universe)
+        return stage("trends", schemas.TRENDS, lambda: quarter_end_trends(prices, calendar))
 
     reports, trends = concurrently(spark, lambda branch: branch(), (report_branch, price_branch))
-    quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
-    panel = stage(
-        "panel", schemas.PANEL, lambda: quarterly_panel(reports, market.universe, quarter_prices, settings.outperformance)
-    )
-    keystats = stage("keystats", schemas.KEYSTATS, lambda: key_statistics(panel, trends))
+    histories = COMPANY_HISTORIES.sized_for(longest_history(reports, COMPANY_HISTORIES.keys))
+
+    def build_panel() -> DataFrame:
+        quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
+        return quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
+
+    panel = stage("panel", schemas.PANEL, build_panel)
+    keystats = stage("keystats", schemas.KEYSTATS, lambda: key_statistics(panel, histories, trends))
     return stage("picks", schemas.PICKS, lambda: _picks(keystats, settings))
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,6 +44,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: Location
     return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
 
 
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, however far apart its copies arrive.
+
+    Streaming de-duplication merges nothing before its shuffle, so all copies of a row would reach
+    one task. Those within the same Arrow batch are therefore dropped first.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
+
+
 def for_each_batch(
     stream: DataFrame,
     folder: Location,

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.columns import OUTCOMES
 from quarterlens.functions import derive, summarize
 from quarterlens.models.forest import Forest
-from quarterlens.operators.evaluation import ACCURACY, CELL_COUNTS, PRECISION, SCORED_KEY, distinct_scores
+from quarterlens.operators.evaluation import ACCURACY, CELL_COUNTS, PRECISION, SCORED_KEY
 from quarterlens.operators.examples import EXAMPLE_KEY, is_complete, split_by_cutoff, zero_infinities
 from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table
 from quarterlens.sources.versioned import KeyedTable, hash_buckets
-from quarterlens.streaming.runner import append_once, for_each_batch, stream_table
+from quarterlens.streaming.runner import append_once, drop_copies, for_each_batch, stream_table
 
 
 def stream_run_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_run_quality(spark: SparkSession, data_dir: str, settings: Settings =
     folder = job_folder(spark, "stream_run_quality", settings)
     arriving = stream_table(spark, data_dir, "predictions", folder).select(*SCORED_KEY, "label", "prediction")
     counts = summarize(
-        distinct_scores(arriving),
+        drop_copies(arriving),
         ["run_id"],
         scored="count(*)",
         trades="count_if(prediction)",

@@ -13,7 +13,7 @@ from quarterlens.plans import selection
 from quarterlens.sources.schemas import INPUT_TABLES
 from quarterlens.sources.storage import Location
 from quarterlens.streaming import bars, crawl, loads, results_sql, scores
-from tests.builders import bar, company_pages, keystat, page, planted_keystats
+from tests.builders import bar, company_pages, keystat, load, page, planted_keystats
 from tests.support import INF, arrow_table, assert_matches_sql, assert_rows, column, day, records, write_tables
 
 STREAMS = {
@@ -72,6 +72,13 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sampl
         assert (folder / "stream_new_reports/progress/commits").names() == ["0", "1", "2"]
 
 
+def test_reports_that_are_equal_as_numbers_pass_once(spark, tmp_path):
+    spellings = [{"revenue": "0", "ebitda": "NaN"}, {"revenue": "-0.0", "ebitda": ""}, {"revenue": "0.00"}]
+    rows = [load("A", "2023-03-31", f"202{year}-06-01", **figures) for year, figures in enumerate(spellings, 3)]
+    passed = loads.stream_new_reports(spark, write_tables(tmp_path, fundamentals=rows))
+    assert_rows(passed.select("revenue", "ebitda"), [(0.0, None)])
+
+
 def test_corrections_can_withdraw_prices(spark, tmp_path, lasting):
     landing = Landing(tmp_path / "data", write_tables(tmp_path / "static"), "price_bars")
     prices = [bar("A", f"2020-01-{number:02d}", float(number)) for number in range(1, 17)]
