@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from quarterlens.functions import double, string
 
-# A plain cast would also take "NaN", "Infinity", "1d" and hexadecimal numerals.
-_DECIMAL_NUMERAL = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# The characters of a decimal numeral. A bare cast would also take "NaN", "Infinity", "1d" and "0x1p3".
+_NUMERAL_CHARACTERS = r"^[0-9.eE +-]++\z"
 
 # A grid cell that starts with a minus, or holds only digits and dots with at least one digit.
 _FIGURE = r"^(?:-|\.*+[0-9][0-9.]*+\z)"
@@ -19,7 +19,7 @@ _DATE_SUFFIX_LENGTH = len("-YYYY-MM-DD")
 def number(text: str) -> str:
     """The value of a decimal numeral; any other text is null."""
     # Adding 0 turns -0 into 0; streaming state compares bits and would tell them apart.
-    return f"IF({text} RLIKE {string(_DECIMAL_NUMERAL)}, double({text}) + 0D, NULL)"
+    return f"IF({text} RLIKE {string(_NUMERAL_CHARACTERS)}, try_cast({text} AS DOUBLE) + 0D, NULL)"
 
 
 def cell_number(text: str) -> str:

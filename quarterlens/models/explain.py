@@ -95,4 +95,5 @@ def measure_segments(forest: Forest, examples: DataFrame, trees: int = 10, depth
     totals = summarize(deepest, ["tree"], train_rows="sum(node_rows)")
     segments = small_table(spark, rules, "tree INT, path STRING, feature STRING, threshold DOUBLE")
     measured = segments.join(totals, "tree", "left").join(counts, ["tree", "path"], "left")
-    return derive(measured.fillna(0, ["train_rows", "node_rows", "positives"]), share="try_divide(node_rows, train_rows)")
+    measured = measured.fillna(0, ["train_rows", "node_rows", "positives"])
+    return derive(measured, share="try_divide(node_rows, train_rows)")

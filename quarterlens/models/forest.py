@@ -12,7 +12,7 @@ import json
 import math
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -31,10 +31,13 @@ _MAX_DEPTH = 30
 # one part in this many of the rows. That has no effect on smaller training sets.
 MAX_LEAVES = 2**15
 
-# MLlib handles a level's nodes in one place, which stalls on the wide levels of deep trees. Deep
-# forests are therefore fitted as several small groves side by side.
+# MLlib handles a level's nodes in one place, which stalls on the wide levels of large trees. A
+# large forest is therefore fitted as several groves side by side, each with about this many leaves.
+_GROVE_LEAVES = 400_000
+_MIN_GROVE_TREES = 25
+
+# Beyond this depth, nodes cost more than rows.
 _SHALLOW_DEPTH = 8
-_GROVE_TREES = 25
 
 # Every running fit caches its training rows.
 _fit_slots = threading.BoundedSemaphore(8)
@@ -64,11 +67,11 @@ class ForestSpec:
         """The depth limit in force."""
         return _MAX_DEPTH if self.max_depth is None else min(self.max_depth, _MAX_DEPTH)
 
-    @property
-    def grove_sizes(self) -> list[int]:
-        """The number of trees in each MLlib model."""
-        size = self.trees if self.depth <= _SHALLOW_DEPTH else _GROVE_TREES
-        return [min(size, self.trees - start) for start in range(0, self.trees, size)]
+    def grove_sizes(self, rows: int) -> list[int]:
+        """The number of trees in each MLlib model, for that many training rows."""
+        most_trees = max(_GROVE_LEAVES // min(2**self.depth, rows), _MIN_GROVE_TREES)
+        groves = math.ceil(self.trees / most_trees)
+        return [len(range(grove, self.trees, groves)) for grove in range(groves)]
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ class Forest:
         return cls(tuple(card["features"]), ForestSpec(**card["spec"]), card["train_rows"], tuple(groves))
 
     def _weighted_groves(self) -> list[tuple[RandomForestRegressionModel, float]]:
-        return [(grove, size / self.spec.trees) for grove, size in zip(self.groves, self.spec.grove_sizes)]
+        return [(grove, grove.getNumTrees / self.spec.trees) for grove in self.groves]
 
 
 def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec = ForestSpec()) -> Forest:
@@ -145,13 +148,17 @@ def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec =
     vectors = _with_vectors(laid_out, features).select("_vector", "_label")
     # MLlib checkpoints the row-to-node assignment of deep trees.
     shared_folder(spark)
+    sizes = spec.grove_sizes(count)
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
+        # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
+        estimator = _estimator(replace(spec, trees=sizes[number], seed=spec.seed + (number << 24)), len(features))
+        # With one class there is nothing to resample, and a tree that drew no row would vote 0.
+        estimator.setBootstrap(0 < positives < count)
         with _fit_slots:
-            # With one class there is nothing to resample, and a tree that drew no row would vote 0.
-            return _estimator(spec, number, len(features)).setBootstrap(0 < positives < count).fit(vectors)
+            return estimator.fit(vectors)
 
-    return Forest(tuple(features), spec, count, tuple(concurrently(spark, fit_grove, range(len(spec.grove_sizes)))))
+    return Forest(tuple(features), spec, count, tuple(concurrently(spark, fit_grove, range(len(sizes)))))
 
 
 def score_with_each(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
@@ -177,18 +184,17 @@ def _task_count(rows: int, spec: ForestSpec) -> int:
     return max(math.isqrt(rows // histogram_cost), math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def _estimator(spec: ForestSpec, grove: int, feature_count: int) -> RandomForestRegressor:
+def _estimator(spec: ForestSpec, feature_count: int) -> RandomForestRegressor:
     leaf_rows, leaf_share = (1, spec.min_leaf) if spec.min_leaf < 1 else (int(spec.min_leaf), 0.0)
     return RandomForestRegressor(
         featuresCol="_vector",
         labelCol="_label",
         predictionCol="_vote",
-        numTrees=spec.grove_sizes[grove],
+        numTrees=spec.trees,
         maxDepth=spec.depth,
         minInstancesPerNode=max(leaf_rows, math.ceil(spec.min_split / 2)),
         minWeightFractionPerNode=max(leaf_share, 1 / MAX_LEAVES if 2**spec.depth > MAX_LEAVES else 0.0),
         featureSubsetStrategy=str(math.isqrt(feature_count)),
         cacheNodeIds=spec.depth > _SHALLOW_DEPTH,
-        # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
-        seed=spec.seed + (grove << 24),
+        seed=spec.seed,
     )

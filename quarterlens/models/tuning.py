@@ -32,11 +32,16 @@ class Grid:
     min_leaf: tuple[int, ...] = (1, 2, 4)
     trees: tuple[int, ...] = (50, 100, 200)
 
+    def points(self, seed: int) -> list[ForestSpec]:
+        """Every combination, ordered by depth, leaf size, split size and trees."""
+        ordered = sorted(product(self.max_depth, self.min_leaf, self.min_split, self.trees))
+        return [ForestSpec(trees, depth, min_leaf, min_split, seed) for depth, min_leaf, min_split, trees in ordered]
+
 
 def search_grid(
     examples: DataFrame, features: Sequence[str], grid: Grid, seed: int, folds: int = 3
 ) -> dict[ForestSpec, float | None]:
-    """The mean accuracy over the folds of every grid point: the best first, ties to the simplest."""
+    """The mean accuracy over the folds of every grid point: the best first, ties in the grid's order."""
     folded = assign_folds(examples, folds)
 
     def validate(fit: tuple[int, int]) -> dict[ForestSpec, float]:
@@ -48,8 +53,7 @@ def search_grid(
 
     by_fit = concurrently(examples.sparkSession, validate, product(grid.min_leaf, range(folds)))
     means = {}
-    for max_depth, min_leaf, min_split, trees in sorted(product(grid.max_depth, grid.min_leaf, grid.min_split, grid.trees)):
-        spec = ForestSpec(trees, max_depth, min_leaf, min_split, seed)
+    for spec in grid.points(seed):
         accuracies = [fit[spec] for fit in by_fit if spec in fit]
         means[spec] = sum(accuracies) / len(accuracies) if accuracies else None
     return dict(sorted(means.items(), key=lambda point: -(point[1] or 0)))

@@ -26,7 +26,8 @@ def cross_validate(examples: DataFrame, features: Sequence[str], spec: ForestSpe
     def validate(fold: int) -> tuple:
         forest = fit_forest(folded.where(f"fold <> {fold}"), features, spec)
         scored = forest.score(folded.where(f"fold = {fold}"))
-        size, positives, correct = scored.selectExpr("count(*)", "count_if(label)", "count_if(prediction = label)").first()
+        tally = scored.selectExpr("count(*)", "count_if(label)", "count_if(prediction = label)")
+        size, positives, correct = tally.first()
         return fold, size, positives, correct, correct / size if size else None
 
     results = concurrently(spark, validate, range(folds))

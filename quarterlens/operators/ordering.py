@@ -67,8 +67,9 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], order: str, block: str,
     """
     rows = derive(rows, _block=block)
     last = f"max_by({column}, {order}) FILTER (WHERE {column} IS NOT NULL)"
+    blocks = summarize(rows, [*keys, "_block"], **{column: last})
     latest = F.last(column, ignorenulls=True)
-    openings = summarize(rows, [*keys, "_block"], **{column: last}).withColumn(column, latest.over(_earlier_blocks(keys)))
+    openings = blocks.withColumn(column, latest.over(_earlier_blocks(keys)))
     return _within_blocks(rows, openings, keys, order, {column: latest})
 
 

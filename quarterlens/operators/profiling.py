@@ -70,8 +70,10 @@ def price_coverage(bars: DataFrame) -> DataFrame:
         tickers=f"theta_sketch_agg(xxhash64(ticker), {_SKETCH_SIZE})",
         ticker_days=f"theta_sketch_agg(xxhash64(ticker, date), {_SKETCH_SIZE})",
     )
+    scopes = quarters.selectExpr("*", f"explode(array({label_of_quarter('number')}, 'all')) AS quarter")
+    no_bars = small_table(bars.sparkSession, [("all", 0)], "quarter STRING, bars BIGINT")
     return summarize(
-        quarters.selectExpr("*", f"explode(array({label_of_quarter('number')}, 'all')) AS quarter"),
+        scopes.unionByName(no_bars, allowMissingColumns=True),
         ["quarter"],
         bars="sum(bars)",
         tickers=f"theta_sketch_estimate(theta_union_agg(tickers, {_SKETCH_SIZE}))",

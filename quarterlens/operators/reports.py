@@ -59,15 +59,15 @@ def distinct_reports(loads: DataFrame, count_loads: bool = False) -> DataFrame:
     return reports.selectExpr(*REPORT_KEY, "loaded_at", *counts, *METRICS)
 
 
-def company_histories(loads: DataFrame) -> Histories:
-    """The histories of the distinct reports in these loads, split into blocks if a company has very many.
+def company_histories(store: DataFrame) -> Histories:
+    """The histories of the store's distinct reports, split into blocks if a company may have very many.
 
-    Counting loads is cheap and nearly always settles it; figures are compared only if it does not.
+    Counting rows is cheap and nearly always settles it; the texts are compared only if it does not.
     """
-    longest = longest_history(loads, COMPANY_HISTORIES.keys)
+    rows = store.selectExpr(f"{source_name_of('date_ticker')} AS source_name", f"xxhash64(date, string({_FIGURES}))")
+    longest = longest_history(rows, COMPANY_HISTORIES.keys)
     if longest > SHORT_HISTORY:
-        versions = loads.selectExpr("source_name", f"xxhash64(date, {_FIGURES})").distinct()
-        longest = longest_history(versions, COMPANY_HISTORIES.keys)
+        longest = longest_history(rows.distinct(), COMPANY_HISTORIES.keys)
     return COMPANY_HISTORIES.sized_for(longest)
 
 
@@ -90,7 +90,9 @@ def restatements(loads: DataFrame) -> DataFrame:
     """One row per figure that a load changed against the load of that report just before it."""
 
     def with_previous(rows: DataFrame, reloads: WindowSpec) -> DataFrame:
-        return rows.withColumns({"old": F.lag("new").over(reloads), "previous_loaded_at": F.lag("loaded_at").over(reloads)})
+        return rows.withColumns(
+            {"old": F.lag("new").over(reloads), "previous_loaded_at": F.lag("loaded_at").over(reloads)}
+        )
 
     histories = Histories(REPORT_KEY, ["loaded_at"]).sized_for(longest_history(loads, REPORT_KEY))
     packed = loads.selectExpr(*REPORT_KEY, "loaded_at", f"{_FIGURES} AS new")

@@ -128,7 +128,10 @@ def compare_scenarios(
 
 
 def compare_forest_variants(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, variants: Mapping[str, Scenario] = FOREST_VARIANTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    variants: Mapping[str, Scenario] = FOREST_VARIANTS,
 ) -> DataFrame:
     """Show what pruning and other feature sets do to the trades, quality and outperformance of a backtest.
 
@@ -145,7 +148,8 @@ def _run_scenarios(
     spark = examples.sparkSession
     used = [name for name in FEATURES if any(name in scenario.features for scenario in scenarios.values())]
     examples = model_input(examples, used)
-    fits = dict(zip(scenarios, concurrently(spark, lambda scenario: scenario.fit(examples, settings), scenarios.values())))
+    fitted = concurrently(spark, lambda scenario: scenario.fit(examples, settings), scenarios.values())
+    fits = dict(zip(scenarios, fitted))
     runs = (derive(forest.score(test), run_id=f"{run_id}L") for run_id, (forest, test) in fits.items())
     scored = store(reduce(DataFrame.unionByName, runs), folder / "predictions")
     returns = _returns_and_terms(scored, settings)

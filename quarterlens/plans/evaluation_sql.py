@@ -89,7 +89,8 @@ QUALITY_BY_SETTINGS = f"""
 SELECT split_mode, test_size, trees, coalesce(max_depth, -1) AS max_depth, min_leaf, min_split, count(*) AS runs,
        count(trades) AS scored_runs, avg(trades) AS mean_trades, avg(auc) AS mean_auc, avg(gain) AS mean_excess
 FROM backtest_runs LEFT JOIN (
-    SELECT run_id, count(*) FILTER (prediction) AS trades, {_MEAN_RECALL} AS auc, avg(excess) FILTER (prediction) AS gain
+    SELECT run_id, count(*) FILTER (prediction) AS trades, {_MEAN_RECALL} AS auc,
+           avg(excess) FILTER (prediction) AS gain
     FROM ({WITH_RETURNS}) WHERE label IS NOT NULL GROUP BY run_id
 ) USING (run_id)
 GROUP BY 1, 2, 3, 4, 5, 6

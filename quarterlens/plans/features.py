@@ -21,6 +21,7 @@ from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import store, store_splits
 from quarterlens.sources.storage import checkpoint, job_folder
+from quarterlens.sources.tables import read_table
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
 
 # The UTC date on which the stored panel was built.
@@ -45,7 +46,8 @@ def refresh_quarterly_panel(
     rebuilt. The table then equals a full rebuild.
     """
     market, loads = Market(spark, data_dir, settings), read_loads(spark, data_dir)
-    histories, quarter_prices = company_histories(loads), checkpoint(market.quarter_prices())
+    histories = company_histories(read_table(spark, data_dir, "fundamentals"))
+    quarter_prices = checkpoint(market.quarter_prices())
 
     def panel_of(some_loads: DataFrame) -> DataFrame:
         reports = distinct_reports(some_loads)

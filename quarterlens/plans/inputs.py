@@ -74,8 +74,8 @@ def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Histories]:
     """The distinct reports of the store, restatements included, and the way to run windows over them."""
-    loads = read_loads(spark, data_dir)
-    return distinct_reports(loads), company_histories(loads)
+    store = read_table(spark, data_dir, "fundamentals")
+    return distinct_reports(typed_loads(store)), company_histories(store)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from quarterlens.operators.examples import EXAMPLE_KEY
 from quarterlens.plans.inputs import model_input, read_examples, read_train_and_test, tuned_spec
 from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources import schemas
 from quarterlens.sources.stages import store, store_all
 from quarterlens.sources.storage import checkpoint, job_folder
 from quarterlens.sources.tables import small_table
@@ -35,7 +36,8 @@ def forest_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     train, test = read_train_and_test(spark, data_dir, settings, BACKTEST_FEATURES)
     fit_forest(train, BACKTEST_FEATURES, tuned_spec(settings)).save(folder / "model")
     scored = Forest.load(folder / "model").score(test)
-    return store(scored.select(*EXAMPLE_KEY, "date", "label", *OUTCOMES, "prediction", "p0", "p1"), folder / "predictions")
+    predictions = scored.select(*EXAMPLE_KEY, "date", "label", *OUTCOMES, "prediction", "p0", "p1")
+    return store(predictions, folder / "predictions")
 
 
 def cross_validate_forest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,9 +90,9 @@ def feature_sweep(
         confusion_matrix=lambda: confusion_cells(quality).withColumnRenamed("run_id", "n_features"),
         class_report=lambda: class_quality(quality).withColumnRenamed("run_id", "n_features"),
     )
-    lists = small_table(spark, [(count, ranking[:count]) for count in forests], "n_features INT, features ARRAY<STRING>")
+    lists = [(count, ranking[:count]) for count in forests]
     results = quality.select("n_features", "train_rows", "test_rows", "test_positives", "tp", "fp", "auc")
-    return lists.join(results, "n_features")
+    return small_table(spark, lists, "n_features INT, features ARRAY<STRING>").join(results, "n_features")
 
 
 def recursive_feature_elimination(
@@ -140,15 +142,11 @@ def grid_search_forest(
     winner = fit_forest(train, BACKTEST_FEATURES, next(iter(accuracies)))
     folder = job_folder(spark, "grid_search_forest", settings)
     winner.save(folder / "model")
-    results = small_table(
-        spark,
-        [
-            (spec.max_depth, spec.min_split, spec.min_leaf, spec.trees, winner.train_rows, accuracy, spec == winner.spec)
-            for spec, accuracy in accuracies.items()
-        ],
-        "max_depth INT, min_split INT, min_leaf INT, trees INT, train_rows BIGINT, mean_accuracy DOUBLE, is_best BOOLEAN",
-    )
-    return store(results, folder / "results")
+    points = [
+        (spec.max_depth, spec.min_split, spec.min_leaf, spec.trees, winner.train_rows, accuracy, spec == winner.spec)
+        for spec, accuracy in accuracies.items()
+    ]
+    return store(small_table(spark, points, schemas.GRID_RESULTS), folder / "results")
 
 
 def _test_quality(test: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:

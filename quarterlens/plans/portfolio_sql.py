@@ -3,7 +3,8 @@
 from quarterlens.plans.evaluation_sql import SCORED, WITH_RETURNS
 
 QUARTERLY_PICKS = f"""
-SELECT run_id, quarter, count(*) AS candidates, coalesce(list(ticker ORDER BY ticker) FILTER (prediction), []) AS tickers,
+SELECT run_id, quarter, count(*) AS candidates,
+       coalesce(list(ticker ORDER BY ticker) FILTER (prediction), []) AS tickers,
        coalesce(avg(fwd_return) FILTER (prediction), avg(index_fwd_return)) AS stock_return,
        avg(index_fwd_return) AS index_return
 FROM ({WITH_RETURNS}) GROUP BY run_id, quarter

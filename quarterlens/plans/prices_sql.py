@@ -17,7 +17,9 @@ def forward_return(price: str, window: str) -> str:
 
 BEATS_INDEX = "coalesce(nullif(fwd_return - index_fwd_return, 'nan'::DOUBLE) > 0.1::DOUBLE, false)::INT"
 LABEL = "coalesce(nullif(100 * fwd_return - 100 * index_fwd_return, 'nan'::DOUBLE) >= 10, false)"
-FLAGS = ", ".join(f"coalesce({x} - {y} > 1e-9 * abs({y}), false)::INT AS {flag}" for flag, (x, y) in TREND_FLAGS.items())
+FLAGS = ", ".join(
+    f"coalesce({x} - {y} > 1e-9 * abs({y}), false)::INT AS {flag}" for flag, (x, y) in TREND_FLAGS.items()
+)
 
 CURRENT_BARS = """
 SELECT * FROM price_bars QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) = 1
@@ -135,7 +137,8 @@ GROUP BY sheet, date
 
 SHEET_PRICES = """
 WITH sheets AS (
-    SELECT sheet_id, list_filter(string_split(replace(csv_text, chr(13), ''), chr(10)), lambda line: line <> '') AS lines
+    SELECT sheet_id,
+           list_filter(string_split(replace(csv_text, chr(13), ''), chr(10)), lambda line: line <> '') AS lines
     FROM price_sheets
 ), lines AS (
     SELECT sheet_id, string_split(lines[1], ',') AS header, string_split(unnest(lines[2:]), ',') AS cells FROM sheets

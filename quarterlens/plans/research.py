@@ -23,7 +23,7 @@ from quarterlens.operators.statements import crawled_reports
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, input_version, latest_quarters, read_loads, read_pages
 from quarterlens.plans.selection import fit_selection_forest
-from quarterlens.session import concurrently
+from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import resume_stage
@@ -53,7 +53,7 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
         calendar = trading_calendar(prices, market.universe)
         return stage("trends", schemas.TRENDS, lambda: quarter_end_trends(prices, calendar))
 
-    reports, trends = concurrently(spark, lambda branch: branch(), (report_branch, price_branch))
+    reports, trends = all_at_once(spark, report_branch, price_branch)
     histories = COMPANY_HISTORIES.sized_for(longest_history(reports, COMPANY_HISTORIES.keys))
 
     def build_panel() -> DataFrame:

@@ -54,7 +54,9 @@ def replay_selection(
     return chosen.join(earned, "quarter").select("quarter", "candidates", "tickers", "portfolio_return", "index_return")
 
 
-def fit_selection_forest(keystats: DataFrame, settings: Settings, features: Sequence[str] = SELECTION_FEATURES) -> Forest:
+def fit_selection_forest(
+    keystats: DataFrame, settings: Settings, features: Sequence[str] = SELECTION_FEATURES
+) -> Forest:
     """The tuned forest, fitted on every in-sample example of the key statistics."""
     examples = labelled_examples(keystats, settings.cutoff, settings.outperformance)
     return fit_forest(model_input(examples, features), features, tuned_spec(settings))

@@ -9,7 +9,7 @@ from quarterlens.functions.text import report_key
 from quarterlens.operators import statements, tokens
 from quarterlens.operators.reports import REPORT_KEY, changes_against, current_reports
 from quarterlens.plans.inputs import input_version, read_loads, read_pages
-from quarterlens.session import concurrently
+from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.exports import write_company_folders
 from quarterlens.sources.stages import resume_stage, write_stage
@@ -27,17 +27,16 @@ def ingest_statements(spark: SparkSession, data_dir: str, settings: Settings = D
     """
     folder, universe = job_folder(spark, "ingest_statements", settings), read_universe(spark, data_dir, settings)
     pages = checkpoint(read_pages(spark, data_dir))
-    key = f"{report_key(*REPORT_KEY)} AS date_ticker"
-    reports = checkpoint(statements.crawled_reports(pages, universe).selectExpr(*REPORT_KEY, key, *METRICS))
-    table = VersionedTable(folder / "fundamentals", reports.schema, hash_buckets("source_name", settings.table_buckets))
-    writes = (
-        lambda: table.append(_crawl_batch(spark, data_dir), reports),
-        lambda: write_company_folders(reports.drop("date_ticker"), folder / "companies"),
+    loads = checkpoint(statements.crawled_reports(pages, universe).withColumnRenamed("as_of", "loaded_at"))
+    table = VersionedTable(folder / "fundamentals", loads.schema, hash_buckets("source_name", settings.table_buckets))
+    all_at_once(
+        spark,
+        lambda: table.append(_crawl_batch(spark, data_dir), loads),
+        lambda: write_company_folders(loads.drop("loaded_at"), folder / "companies"),
         lambda: write_stage(statements.unreadable_pages(pages), folder / "unreadable_pages"),
         lambda: write_stage(statements.audit_companies(universe, pages), folder / "company_status"),
     )
-    concurrently(spark, lambda write: write(), writes)
-    return reports
+    return loads.selectExpr(*REPORT_KEY, f"{report_key(*REPORT_KEY)} AS date_ticker", *METRICS)
 
 
 def extract_statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:

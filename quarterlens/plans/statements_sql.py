@@ -7,7 +7,8 @@ PARSED_PAGES = r"""
 WITH cut AS (SELECT *, regexp_extract(regexp_extract(html, 'var originalData = (.*)', 1), '(.*);', 1) AS payload
              FROM statement_pages)
 SELECT * EXCLUDE (payload),
-       CASE WHEN json_valid(payload) AND starts_with(ltrim(payload), '[') THEN json_extract(payload, '$[*]') END AS objects,
+       CASE WHEN json_valid(payload) AND starts_with(ltrim(payload), '[')
+            THEN json_extract(payload, '$[*]') END AS objects,
        regexp_extract_all(regexp_extract(html, '(?s)datafields:.*?\[(.*?)\]', 1), '\d{4}-\d{2}-\d{2}') AS dates
 FROM cut
 """

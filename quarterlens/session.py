@@ -41,3 +41,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]
+
+
+def all_at_once(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different Spark actions side by side and return their results in order."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -49,3 +49,6 @@ PANEL = (
     f"index_close DOUBLE, fwd_return DOUBLE, index_fwd_return DOUBLE, beats_index INT, {_all_of('DOUBLE', METRICS)}"
 )
 PICKS = "ticker STRING, quarter STRING, date DATE, close DOUBLE, train_rows BIGINT, p1 DOUBLE, picked BOOLEAN"
+GRID_RESULTS = (
+    "max_depth INT, min_split INT, min_leaf INT, trees INT, train_rows BIGINT, mean_accuracy DOUBLE, is_best BOOLEAN"
+)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarterlens.functions import identifier
 from quarterlens.session import concurrently
 from quarterlens.sources.storage import Location
 
@@ -34,6 +35,12 @@ def read_stage(stage: Location, schema: StructType | str, file_format: str = "pa
     return rows.dropna(thresh=0).replace(_EMPTY_TEXT, "")
 
 
+def read_csv_by_header(stage: Location, schema: str) -> DataFrame:
+    """Read CSV from other tools: the declared columns are found by name, and others, such as row numbers, dropped."""
+    texts = stage.spark.read.csv(stage.path, **_CSV, enforceSchema=False, mode="FAILFAST")
+    return texts.select(*(F.col(identifier(field.name)).cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
 def store(rows: DataFrame, stage: Location, file_format: str = "parquet") -> DataFrame:
     """Replace the stage and go on from the written files, so that nothing is computed twice."""
     write_stage(rows, stage, file_format)
@@ -51,7 +58,8 @@ def store_splits(splits: Mapping[str, DataFrame], folder: Location, file_format:
 
 def store_all(folder: Location, /, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     """Build and store independent tables side by side, each under its name."""
-    return dict(zip(builders, concurrently(folder.spark, lambda name: store(builders[name](), folder / name), builders)))
+    stored = concurrently(folder.spark, lambda name: store(builders[name](), folder / name), builders)
+    return dict(zip(builders, stored))
 
 
 def is_finished(stage: Location) -> bool:

@@ -135,7 +135,9 @@ class KeyedTable(VersionedTable):
             merged = self._joined_to(self._files(self._state, crowded), rows)
             self._commit(batch, keep_last(merged, self._keys, self._order), rewritten=crowded)
 
-    append = upsert
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """The same as :meth:`upsert`, since keys must stay unique."""
+        self.upsert(batch, rows)
 
     def _rows(self, state: dict, partitions: Collection[str]) -> DataFrame:
         layered = {part for part in partitions if len(state["folders"][part]) > 1}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.functions import derive, summarize
 from quarterlens.functions.dates import quarter_number, utc_date, utc_hour
 from quarterlens.operators import statements
-from quarterlens.session import concurrently
+from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import write_stage
@@ -59,5 +59,8 @@ def stream_ingest_statements(spark: SparkSession, data_dir: str, settings: Setti
         rebuilt = statements.join_statements(statements.statement_rows(pages.read_matching(companies)))
         reports.replace(batch, rebuilt, companies)
 
-    for_each_batch(stream, folder, lambda *batch: concurrently(spark, lambda step: step(*batch), (merge, set_aside)))
+    def take_in(batch: str, arrived: DataFrame) -> None:
+        all_at_once(spark, lambda: merge(batch, arrived), lambda: set_aside(batch, arrived))
+
+    for_each_batch(stream, folder, take_in)
     return reports.read()

@@ -13,7 +13,8 @@ SELECT to_timestamp(3600 * floor(epoch(fetched_at) / 3600)) AS hour_start, count
        count(*) FILTER (NOT found) AS invalid, count(*) FILTER (found AND NOT marked) AS no_payload,
        count(*) FILTER (found AND marked AND NOT filled) AS broken, count(*) FILTER (found AND filled) AS readable
 FROM (
-    SELECT fetched_at, contains(url, 'stocks') AS found, coalesce(contains(html, 'var originalData = '), false) AS marked,
+    SELECT fetched_at, contains(url, 'stocks') AS found,
+           coalesce(contains(html, 'var originalData = '), false) AS marked,
            coalesce(len(objects), 0) > 0 AS filled
     FROM ({PARSED_PAGES})
 ) GROUP BY 1

@@ -41,7 +41,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: Location
             table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(source.path)
     files = len(read_stage(source, INPUT_TABLES[name]).inputFiles())
     files_per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source.path)
 
 
 def drop_copies(stream: DataFrame) -> DataFrame:

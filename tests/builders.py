@@ -50,8 +50,8 @@ def grid_html(dates: Sequence[str], lines: Mapping[str, Sequence]) -> str:
 
 
 def page(page_id: int, name: str, statement: str | None, html: str | None, fetched: str = "2024-11-01") -> tuple:
-    url = f"https://example.com/stocks/charts/SYM{page_id}/slug/{statement}" if statement else "https://example.com/find"
-    return page_id, name, statement, url, instant(fetched), html
+    path = f"stocks/charts/SYM{page_id}/slug/{statement}" if statement else "find"
+    return page_id, name, statement, f"https://example.com/{path}", instant(fetched), html
 
 
 def company_pages(first_id: int, name: str, dates: Sequence[str], fetched: str = "2024-11-01") -> list[tuple]:

@@ -15,7 +15,8 @@ def two_runs(tmp_path) -> str:
     """Run 1 has 2 true picks, 2 misses, 1 false pick and 3 right passes. Run 2 has one class."""
     cells = [(True, 0.9)] * 2 + [(True, 0.2)] * 2 + [(False, 1.0)] + [(False, 0.2)] * 3 + [(None, 0.9)]
     rows = [score(1, f"T{place}", 0, *cell) for place, cell in enumerate(cells)]
-    return write_tables(tmp_path, predictions=[*rows, *rows[:3], score(2, "A", 0, False, 0.0), score(3, "A", 0, None, 0.0)])
+    others = [score(2, "A", 0, False, 0.0), score(3, "A", 0, None, 0.0)]
+    return write_tables(tmp_path, predictions=[*rows, *rows[:3], *others])
 
 
 def test_class_report(spark, two_runs):
@@ -40,7 +41,8 @@ def test_roc_with_ties_and_with_one_class(spark, two_runs):
 
 def test_auc_equals_a_count_of_all_pairs(spark, tmp_path):
     draws = random.Random(3)
-    cells = [(draws.random() < 0.4, draws.choice([0.5 + draws.random() / 500, draws.random(), 0.5])) for _ in range(400)]
+    scores = [draws.choice([0.5 + draws.random() / 500, draws.random(), 0.5]) for _ in range(400)]
+    cells = [(draws.random() < 0.4, p1) for p1 in scores]
     data = write_tables(tmp_path, predictions=[score(1, f"T{place}", 0, *cell) for place, cell in enumerate(cells)])
     pairs = [(high > low) + (high == low) / 2 for won, high in cells if won for lost, low in cells if not lost]
     assert_same(column(evaluation.roc_auc(spark, data), "auc_p1"), [sum(pairs) / len(pairs)])
@@ -60,7 +62,8 @@ def test_excess_quantiles_are_near_the_exact_ranks(spark, untidy_sample):
 
 
 def test_a_quarter_without_picks_buys_the_index(spark, tmp_path):
-    rows = [score(1, "A", 0, True, 0.1, 9.0, 0.04), score(1, "B", 0, True, 0.1, 9.0, 0.06), score(1, "C", 0, None, 0.9, None)]
+    rows = [score(1, "A", 0, True, 0.1, 9.0, 0.04), score(1, "B", 0, True, 0.1, 9.0, 0.06)]
+    rows.append(score(1, "UNKNOWN", 0, None, 0.9, None))
     picks = portfolio.picks_by_quarter(spark, write_tables(tmp_path, predictions=rows))
     assert_rows(picks, [(1, "2015Q1", 2, [], 0.05, 0.05)])
 

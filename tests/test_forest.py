@@ -26,7 +26,10 @@ def split(spark, sample):
 
 @pytest.fixture(scope="module")
 def deep_forest(split) -> Forest:
-    return fit_forest(split[0], FEATURES, ForestSpec(trees=31, max_depth=9, min_leaf=1, min_split=2))
+    """A forest in two groves, as it would be fitted on many more rows."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("quarterlens.models.forest._GROVE_LEAVES", 1)
+        return fit_forest(split[0], FEATURES, ForestSpec(trees=31, max_depth=9, min_leaf=1, min_split=2))
 
 
 def probabilities(forest: Forest, rows) -> list[float]:

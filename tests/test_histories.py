@@ -12,10 +12,12 @@ from quarterlens.operators.histories import SHORT_HISTORY
 from quarterlens.operators.reports import COMPANY_HISTORIES, company_histories
 from quarterlens.operators.series import forward_returns
 from quarterlens.plans import features, features_sql, reports, reports_sql
-from quarterlens.plans.inputs import read_loads
+from quarterlens.sources.tables import read_table
 from tests.builders import bar, index_bar, load, quarter_end
 from tests.support import assert_matches_sql, assert_rows, instant, write_tables
 
+LOADED = instant("2024-01-01")
+
 
 @pytest.mark.parametrize("block_rows", [1, 3, 7, 20])
 def test_any_block_size_gives_the_result_of_whole_histories(frame, block_rows):
@@ -27,7 +29,7 @@ def test_any_block_size_gives_the_result_of_whole_histories(frame, block_rows):
     rows = frame(
         "source_name STRING, date DATE, loaded_at TIMESTAMP, dense DOUBLE, sparse DOUBLE, last_only DOUBLE",
         [
-            (f"C{length}", quarter_end(n), instant("2024-01-01"), sometimes(0.8), sometimes(0.06), sometimes(n == length))
+            (f"C{length}", quarter_end(n), LOADED, sometimes(0.8), sometimes(0.06), sometimes(n == length))
             for length in (0, 1, 2, 5, 17, 18, 19, 45, 70)
             for n in range(length + 1)
         ],
@@ -44,12 +46,13 @@ def test_any_block_size_gives_the_result_of_whole_histories(frame, block_rows):
 
 
 def hourly(number: int) -> str:
-    return (instant("2024-01-01") + timedelta(hours=number)).isoformat()
+    return (LOADED + timedelta(hours=number)).isoformat()
 
 
 def test_mere_reloads_are_no_reason_for_blocks(spark, tmp_path):
     loads = [load("A", "2023-03-31", hourly(number), revenue=1) for number in range(SHORT_HISTORY + 1)]
-    assert company_histories(read_loads(spark, write_tables(tmp_path, fundamentals=loads))).block_rows is None
+    data = write_tables(tmp_path, fundamentals=loads)
+    assert company_histories(read_table(spark, data, "fundamentals")).block_rows is None
 
 
 def test_jobs_on_a_company_that_restates_without_end(spark, tmp_path):
@@ -59,7 +62,8 @@ def test_jobs_on_a_company_that_restates_without_end(spark, tmp_path):
         figures = {metric: draws.randint(-2, 99) for metric in METRICS[:14] if draws.random() < 0.7}
         return load(name, str(quarter_end(draws.choice([0, 1, 3, 5, *[2] * 12]))), hourly(number), **figures)
 
-    loads = [restatement(name, number) for name, count in (("A", 9), ("B", 2 * SHORT_HISTORY)) for number in range(count)]
+    lengths = {"A": 9, "B": 2 * SHORT_HISTORY}
+    loads = [restatement(name, number) for name, count in lengths.items() for number in range(count)]
     data = write_tables(
         tmp_path,
         fundamentals=loads + loads[::3],
@@ -67,7 +71,7 @@ def test_jobs_on_a_company_that_restates_without_end(spark, tmp_path):
         price_bars=[bar(name, str(quarter_end(number)), 10.0 + number) for name in "AB" for number in (0, 1, 3)],
         index_bars=[index_bar(str(quarter_end(number)), 100.0 + number) for number in (0, 3)],
     )
-    assert company_histories(read_loads(spark, data)).block_rows == SHORT_HISTORY
+    assert company_histories(read_table(spark, data, "fundamentals")).block_rows == SHORT_HISTORY
     assert_matches_sql(features.build_quarterly_panel(spark, data), data, features_sql.QUARTERLY_PANEL)
     assert_matches_sql(features.build_keystats(spark, data), data, features_sql.KEY_STATISTICS)
     assert_matches_sql(features.valuation_metrics(spark, data), data, features_sql.VALUATIONS)

@@ -118,7 +118,8 @@ def test_grid_search_stores_the_winner(spark, planted, settings, folder):
     assert len(points) == 8 and best["mean_accuracy"] == max(point["mean_accuracy"] for point in points) > 0.95
     assert all(point["mean_accuracy"] < 0.6 for point in points if point["min_split"] == 10**6)
     stored = Forest.load(folder / "grid_search_forest/model")
-    assert (stored.spec.max_depth, stored.spec.trees, stored.train_rows) == (best["max_depth"], best["trees"], TRAIN_ROWS)
+    assert (stored.spec.max_depth, stored.spec.trees) == (best["max_depth"], best["trees"])
+    assert stored.train_rows == TRAIN_ROWS
 
 
 def test_backtest_keeps_the_ledger_of_its_own_predictions(spark, planted, settings, tmp_path):

@@ -55,6 +55,7 @@ def test_rows_are_numbered_across_partitions(spark, size):
 
 
 def test_the_chosen_row_is_kept_whole(frame):
-    rows = frame("key STRING, at INT, tie INT, x DOUBLE", [("A", 1, 5, 1.0), ("A", 2, 1, 2.0), *[("A", 2, 2, None)] * 2])
+    versions = [("A", 1, 5, 1.0), ("A", 2, 1, 2.0), ("A", 2, 2, None), ("A", 2, 2, None)]
+    rows = frame("key STRING, at INT, tie INT, x DOUBLE", versions)
     assert_rows(keep_last(rows, ["key"], ["at", "tie"]), [("A", 2, 2, None)])
     assert_rows(keep_first(rows, ["key"], ["at"]), [("A", 1, 5, 1.0)])

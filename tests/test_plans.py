@@ -55,7 +55,7 @@ def test_price_scans_are_filtered_and_pruned(spark, sample):
 
 def test_pages_are_parsed_once(spark, sample):
     plan = executed_plan(statements.extract_statement_facts(spark, sample))
-    assert (plan.count("from_json(ArrayType"), plan.count("from_json(MapType"), plan.count("transform(dates")) == (1, 1, 1)
+    assert [plan.count(step) for step in ("from_json(ArrayType", "from_json(MapType", "transform(dates")] == [1, 1, 1]
 
 
 def test_top_picks_are_trimmed_before_the_shuffle(spark, sample):

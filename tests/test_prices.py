@@ -151,6 +151,11 @@ def test_bar_upserts_resume_and_ignore_order_and_repeats(spark, tmp_path, lastin
     assert_rows(prices.upsert_price_bars(spark, data, lasting, {"everything-again": "true"}), [newest])
 
 
+def test_coverage_of_no_prices(spark, tmp_path):
+    data = write_tables(tmp_path, price_bars=[bar("A", "2020-01-02", None)])
+    assert_rows(prices.approx_price_coverage(spark, data), [("all", 0, 0, 0)])
+
+
 def test_coverage_estimates_are_close_and_ignore_repeats(spark, sample, tmp_path):
     exact = {row["quarter"]: row for row in run_sql(sample, prices_sql.EXACT_PRICE_COVERAGE).to_pylist()}
     coverage = prices.approx_price_coverage(spark, sample)

@@ -26,19 +26,19 @@ MARCH, JUNE = "2023-03-31", "2023-06-30"
 
 # A figure that is reloaded in another spelling, restated, and restated back.
 RESTATED = [
-    load("BRK-B", MARCH, "2023-05-01", revenue="1", ebitda="NaN"),
-    load("BRK-B", MARCH, "2023-05-01", revenue="1", ebitda="NaN"),
-    load("BRK-B", MARCH, "2023-06-01", revenue="1.0", ebitda=""),
-    load("BRK-B", MARCH, "2023-07-01", revenue="2"),
-    load("BRK-B", MARCH, "2023-08-01", revenue="1"),
+    load("AB-C", MARCH, "2023-05-01", revenue="1", ebitda="NaN"),
+    load("AB-C", MARCH, "2023-05-01", revenue="1", ebitda="NaN"),
+    load("AB-C", MARCH, "2023-06-01", revenue="1.0", ebitda=""),
+    load("AB-C", MARCH, "2023-07-01", revenue="2"),
+    load("AB-C", MARCH, "2023-08-01", revenue="1"),
 ]
 
 
 def test_reloads_merge_and_restatements_stay(spark, tmp_path):
-    data = write_tables(tmp_path, fundamentals=RESTATED, universe=[("brk", "BRK-B")])
+    data = write_tables(tmp_path, fundamentals=RESTATED, universe=[("abc", "AB-C")])
     assert_rows(
         reports.load_fundamentals(spark, data).select("source_name", "loaded_at", "loads", "row_label", "revenue"),
-        [("BRK-B", instant("2023-05-01"), 3, "2023Q1_BRK", 1.0), ("BRK-B", instant("2023-07-01"), 1, "2023Q1_BRK", 2.0)],
+        [("AB-C", instant("2023-05-01"), 3, "2023Q1_ABC", 1.0), ("AB-C", instant("2023-07-01"), 1, "2023Q1_ABC", 2.0)],
     )
     assert_rows(
         reports.restatement_history(spark, data).select("previous_loaded_at", "metric", "old_value", "new_value"),
@@ -56,7 +56,13 @@ def test_later_loads_never_change_what_was_known(spark, tmp_path):
     known = reports.point_in_time_reports(spark, write_tables(tmp_path, fundamentals=loads))
     assert_rows(
         known.where("source_name = 'A'").select("quarter", "age_days", "revenue"),
-        [("2023Q2", 91, 1.0), ("2023Q3", 183, 1.0), ("2023Q4", 184, None), ("2024Q1", 275, None), ("2024Q2", 366, None)],
+        [
+            ("2023Q2", 91, 1.0),
+            ("2023Q3", 183, 1.0),
+            ("2023Q4", 184, None),
+            ("2024Q1", 275, None),
+            ("2024Q2", 366, None),
+        ],
     )
 
 
@@ -98,7 +104,9 @@ def test_imputation(spark, tmp_path):
     assert column(imputed.where("source_name = 'NEVER'"), "debtequityratio", "date") == [2, None, 0.25]
 
 
-@pytest.mark.parametrize(("eps", "price", "graham"), [(0.5, 10.0, (15, 1.5)), (-0.5, 0.0, (0, 0)), (0.5, 0.0, (15, INF))])
+@pytest.mark.parametrize(
+    ("eps", "price", "graham"), [(0.5, 10.0, (15, 1.5)), (-0.5, 0.0, (0, 0)), (0.5, 0.0, (15, INF))]
+)
 def test_graham_number(spark, tmp_path, eps, price, graham):
     loads = history("A", epsearningspershare=[eps] * 4, bookvaluepershare=[5] * 4)
     data = write_tables(tmp_path, fundamentals=loads, universe=[("A", "A")], price_bars=[bar("A", "2015-01-02", price)])

@@ -56,7 +56,8 @@ def test_the_statement_stage_can_be_skipped(spark, sample, tmp_path):
     data.mkdir()
     for table in ("universe", "fundamentals", "price_bars", "index_bars"):
         (data / f"{table}.parquet").symlink_to(Path(sample, f"{table}.parquet"))
-    research.research_run_end_to_end(spark, str(data), Settings(output_dir=str(tmp_path), read_statements=False, trees=2))
+    settings = Settings(output_dir=str(tmp_path), read_statements=False, trees=2)
+    research.research_run_end_to_end(spark, str(data), settings)
     expected = f"SELECT * EXCLUDE (split) FROM ({features_sql.KEY_STATISTICS})"
     assert_matches_sql(stored_keystats(spark, tmp_path / "research_run"), sample, expected)
 

@@ -1,6 +1,7 @@
 """Settings files and the command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,12 @@ from tests.builders import keystat
 from tests.support import configured, day, read_rows, write_tables
 
 
+def test_the_example_file_shows_every_default():
+    text = (Path(__file__).parents[1] / "settings.example.json").read_text()
+    assert Settings.from_json(text) == Settings()
+    assert json.loads(text).keys() == vars(Settings()).keys()
+
+
 def test_absent_keys_keep_their_defaults():
     assert Settings.from_json('{"cutoff": "2020-12-31", "trees": 5}') == Settings(cutoff=day("2020-12-31"), trees=5)
 

@@ -7,7 +7,7 @@ import pytest
 
 from quarterlens.sources import database as database_module
 from quarterlens.sources.database import ReportDatabase, embedded_database
-from quarterlens.sources.stages import read_stage, resume_stage, store
+from quarterlens.sources.stages import read_csv_by_header, read_stage, resume_stage, store
 from quarterlens.sources.storage import checkpoint, job_folder, shared_folder
 from quarterlens.sources.versioned import KeyedTable, VersionedTable
 from tests.support import INF, assert_rows, column, day
@@ -37,6 +37,11 @@ def test_csv_stages_fail_on_a_misfit_even_in_an_unused_column(folder, text):
         read_stage(folder, "name STRING, x DOUBLE", "csv").select("name").collect()
 
 
+def test_foreign_csv_is_read_by_its_header(folder):
+    (folder / "export.csv").write_text(",x,key,version\n0,-inf,7,1\n1,,8,2\n")
+    assert_rows(read_csv_by_header(folder, ROWS), [(7, 1, -INF), (8, 2, None)])
+
+
 def test_only_finished_stages_are_reused(frame, folder):
     (folder / "part-0.parquet").write_text("left over from a stopped write")
     for value in (1.0, 2.0):
@@ -45,7 +50,9 @@ def test_only_finished_stages_are_reused(frame, folder):
 
 def test_a_failed_batch_leaves_the_table_as_it_was(frame, folder):
     keyed_table(folder).upsert("first", frame(ROWS, [(1, 1, 1.0)]))
-    failing = folder.spark.range(4).selectExpr("int(id) AS key", "2 AS version", "IF(id < 3, 2D, raise_error('stop')) AS x")
+    failing = folder.spark.range(4).selectExpr(
+        "int(id) AS key", "2 AS version", "IF(id < 3, 2D, raise_error('stop')) AS x"
+    )
     with pytest.raises(Exception, match="stop"):
         keyed_table(folder).upsert("second", failing)
     assert_rows(keyed_table(folder).read(), [(1, 1, 1.0)])
