@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -59,6 +60,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             command.add_argument("--settings", metavar="FILE", help="JSON settings file")
     options = parser.parse_args(arguments)
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quarterlens").setLevel(logging.INFO)
     spark = build_session()
     if options.save and Location(spark, options.save).exists():
         parser.error(f"{options.save} already exists")

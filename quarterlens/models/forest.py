@@ -9,6 +9,7 @@ probabilities.
 from __future__ import annotations
 
 import json
+import logging
 import math
 import threading
 from collections.abc import Mapping, Sequence
@@ -24,6 +25,8 @@ from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS
 from quarterlens.sources.storage import Location, shared_folder, unique_name
 
+_log = logging.getLogger(__name__)
+
 # The deepest tree that MLlib grows.
 _MAX_DEPTH = 30
 
@@ -149,6 +152,7 @@ def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec =
     # MLlib checkpoints the row-to-node assignment of deep trees.
     shared_folder(spark)
     sizes = spec.grove_sizes(count)
+    _log.info("fitting %s on %d rows and %d features", spec, count, len(features))
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
         # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.

@@ -42,7 +42,10 @@ _TREND_COLUMNS = f"date DATE, close DOUBLE, {_all_of('DOUBLE', MOVING_AVERAGES)}
 TRENDS = f"ticker STRING, quarter STRING, {_TREND_COLUMNS}"
 LATEST_TRENDS = f"ticker STRING, {_TREND_COLUMNS}"
 REPORTS = f"source_name STRING, date DATE, loaded_at TIMESTAMP, {_all_of('DOUBLE', METRICS)}"
-CRAWLED_REPORTS = f"source_name STRING, date DATE, as_of TIMESTAMP, {_all_of('DOUBLE', METRICS)}"
+REPORTS_BY_COMPANY = (
+    "source_name STRING, fetches ARRAY<STRUCT<fetched_at TIMESTAMP, page_id BIGINT>>, "
+    f"reports ARRAY<STRUCT<date DATE, as_of TIMESTAMP, {_all_of('DOUBLE', METRICS)}>>"
+)
 COMPANY_HISTORY = f"date DATE, {_all_of('DOUBLE', METRICS)}"
 PANEL = (
     "source_name STRING, date DATE, loaded_at TIMESTAMP, ticker STRING, year INT, quarter STRING, close DOUBLE, "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import reduce
 
@@ -13,6 +14,8 @@ from quarterlens.functions import identifier
 from quarterlens.session import concurrently
 from quarterlens.sources.storage import Location
 
+_log = logging.getLogger(__name__)
+
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
@@ -23,6 +26,7 @@ _EMPTY_TEXT = "\0"
 def write_stage(rows: DataFrame, stage: Location, file_format: str = "parquet") -> None:
     """Replace the stage with these rows."""
     rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).mode("overwrite").save(stage.path)
+    _log.info("wrote %s", stage.path)
 
 
 def read_stage(stage: Location, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
@@ -69,6 +73,8 @@ def is_finished(stage: Location) -> bool:
 
 def resume_stage(stage: Location, schema: StructType | str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read a stage, building it first unless an earlier run finished it."""
-    if not is_finished(stage):
+    if is_finished(stage):
+        _log.info("reusing %s", stage.path)
+    else:
         write_stage(build(), stage)
     return read_stage(stage, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from quarterlens.functions import derive
 from quarterlens.operators.dedupe import keep_last
 from quarterlens.sources.storage import Location, unique_name
 
+_log = logging.getLogger(__name__)
+
 PARTITION_COLUMN = "table_part"
 
 
@@ -85,6 +88,7 @@ class VersionedTable:
         commit = f"{len(self._commits):010d}-{batch}.json"
         (self._folder / "commits" / commit).write_text(json.dumps(state))
         self._commits[batch], self._state = commit, state
+        _log.info("committed %s to %s, rewriting %d partitions", batch, self._folder.path, len(rewritten))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions that these rows fall in."""

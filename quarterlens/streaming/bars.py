@@ -13,7 +13,7 @@ from quarterlens.sources import schemas
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
-from quarterlens.streaming.runner import for_each_batch, stream_table
+from quarterlens.streaming.runner import catch_up, for_each_batch, stream_table
 
 
 def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Sett
     def last_bars(arrived: DataFrame) -> DataFrame:
         return with_index_close(only_listed(keep_last(arrived, keys, order), universe), index_bars)
 
-    for_each_batch(bars, folder, table.upsert, reduce=last_bars)
+    catch_up(folder, quarter_ends=for_each_batch(bars, table.upsert, reduce=last_bars))
     return table.read()
 
 
@@ -53,5 +53,5 @@ def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings
         tickers = arrived.select("ticker").distinct()
         signals.replace(batch, latest_trends(quotes.read_matching(tickers)), tickers)
 
-    for_each_batch(bars, folder, update)
+    catch_up(folder, signals=for_each_batch(bars, update))
     return signals.read()

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlens.functions import derive, summarize
+from quarterlens.columns import METRICS, STATEMENTS
+from quarterlens.functions import derive, string, summarize
 from quarterlens.functions.dates import quarter_number, utc_date, utc_hour
 from quarterlens.operators import statements
-from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
-from quarterlens.sources.stages import write_stage
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_universe
-from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
-from quarterlens.streaming.runner import for_each_batch, stream_table
+from quarterlens.sources.versioned import KeyedTable, hash_buckets
+from quarterlens.streaming.runner import appending, catch_up, for_each_batch, stream_table
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,37 +29,44 @@ def stream_crawl_health(spark: SparkSession, data_dir: str, settings: Settings =
     quarter = quarter_number(utc_date("hour_start"))
     # An hour's page count only grows, so its latest version is the one with the most pages.
     table = KeyedTable(folder / "health", hours.schema, quarter, keys=["hour_start"], order=["pages"])
-    for_each_batch(hours, folder, table.upsert)
+    catch_up(folder, health=for_each_batch(hours, table.upsert))
     return table.read()
 
 
 def stream_ingest_statements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the joined ``reports`` current while a crawl delivers each company's four pages at different times.
 
-    The newest usable page per company and statement is kept in ``pages``. A batch rebuilds the
-    reports of the companies that it brought pages for, so a newer page can also remove a date.
-    Pages without figures are set aside under ``unreadable_pages``.
+    The stream's state holds each company's newest usable page per statement. A batch rebuilds
+    only the companies that it brought pages for. The table has one row per company with all its
+    reports, so a newer page can also remove a date. A second stream sets the pages without
+    figures aside as ``unreadable_pages``.
     """
     folder = job_folder(spark, "stream_ingest_statements", settings)
     universe = read_universe(spark, data_dir, settings)
-    stream = statements.parse_pages(stream_table(spark, data_dir, "statement_pages", folder))
+    pages = statements.parse_pages(stream_table(spark, data_dir, "statement_pages", folder))
+    page = f"struct({', '.join(statements.PAGE_ORDER)}, statement, objects, dates)"
+    newest = ", ".join(f"max(IF(statement = {string(name)}, {page}, NULL))" for name in STATEMENTS)
+    companies = summarize(statements.usable_pages(pages), ["source_name"], pages=f"array({newest})")
     buckets = hash_buckets("source_name", settings.table_buckets)
-    page_schema = statements.usable_pages(stream).schema
-    pages = KeyedTable(folder / "pages", page_schema, buckets, statements.PAGE_KEY, statements.PAGE_ORDER)
-    reports = VersionedTable(folder / "reports", schemas.CRAWLED_REPORTS, buckets)
+    table = KeyedTable(folder / "reports", schemas.REPORTS_BY_COMPANY, buckets, keys=["source_name"], order=["fetches"])
+
+    def complete_and_listed(updated: DataFrame) -> DataFrame:
+        return updated.where("forall(pages, page -> page IS NOT NULL)").join(universe, "source_name", "left_semi")
 
-    def set_aside(batch: str, arrived: DataFrame) -> None:
-        write_stage(statements.unreadable_pages(arrived), folder / "unreadable_pages" / f"batch={batch}")
+    def rebuild(batch: str, updated: DataFrame) -> None:
+        table.upsert(batch, _reports_by_company(updated))
 
-    def merge(batch: str, arrived: DataFrame) -> None:
-        usable = statements.usable_pages(arrived).join(universe, "source_name", "left_semi")
-        pages.upsert(batch, usable)
-        companies = usable.select("source_name").distinct()
-        rebuilt = statements.join_statements(statements.statement_rows(pages.read_matching(companies)))
-        reports.replace(batch, rebuilt, companies)
+    catch_up(
+        folder,
+        reports=for_each_batch(companies, rebuild, reduce=complete_and_listed),
+        unreadable_pages=appending(statements.unreadable_pages(pages), folder / "unreadable_pages"),
+    )
+    return table.read().selectExpr("source_name", "inline(reports)")
 
-    def take_in(batch: str, arrived: DataFrame) -> None:
-        all_at_once(spark, lambda: merge(batch, arrived), lambda: set_aside(batch, arrived))
 
-    for_each_batch(stream, folder, take_in)
-    return reports.read()
+def _reports_by_company(companies: DataFrame) -> DataFrame:
+    """Each company's joined ``reports``, and the ``fetches`` they come from, which only ever get newer."""
+    joined = statements.join_statements(statements.statement_rows(companies.selectExpr("source_name", "inline(pages)")))
+    reports = summarize(joined, ["source_name"], reports=f"collect_list(struct(date, as_of, {', '.join(METRICS)}))")
+    fetches = companies.selectExpr("source_name", "arrays_zip(pages.fetched_at, pages.page_id) AS fetches")
+    return fetches.join(reports, "source_name", "left")

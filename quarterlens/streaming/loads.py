@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators.reports import typed_loads
 from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources.stages import read_stage
 from quarterlens.sources.storage import job_folder
-from quarterlens.streaming.runner import append_once, drop_copies, stream_table
+from quarterlens.streaming.runner import appending, catch_up, drop_copies, stream_table
 
 
 def stream_new_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pass on each distinct report once, to ``reports``, as loads keep appending whole histories again."""
     folder = job_folder(spark, "stream_new_reports", settings)
     loads = typed_loads(stream_table(spark, data_dir, "fundamentals", folder))
-    return append_once(drop_copies(loads.drop("loaded_at")), folder, "reports")
+    reports = drop_copies(loads.drop("loaded_at"))
+    catch_up(folder, reports=appending(reports, folder / "reports"))
+    return read_stage(folder / "reports", reports.schema)

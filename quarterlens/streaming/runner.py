@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from quarterlens.sources.tables import read_table, table_path
 BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 
+# State grows with the data, so it is kept on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,11 +63,10 @@ def drop_copies(stream: DataFrame) -> DataFrame:
 
 def for_each_batch(
     stream: DataFrame,
-    folder: Location,
     apply: Callable[[str, DataFrame], object],
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Pass each batch's name and its new or updated rows, after ``reduce`` and cached, to ``apply``.
+) -> DataStreamWriter:
+    """A writer that passes each batch's name and its new or updated rows, after ``reduce``, to ``apply``.
 
     After a stop, the last batch may come again under the same name, which lets a table skip it.
     """
@@ -79,27 +80,35 @@ def for_each_batch(
         finally:
             rows.unpersist()
 
-    _catch_up(stream.writeStream.outputMode("update").foreachBatch(run_batch), folder)
+    return stream.writeStream.outputMode("update").foreachBatch(run_batch)
 
 
-def append_once(stream: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Append the stream to a Parquet table exactly once, and return the whole table."""
-    _catch_up(stream.writeStream.format("parquet").option("path", (folder / name).path), folder)
-    return read_stage(folder / name, stream.schema)
+def appending(stream: DataFrame, table: Location) -> DataStreamWriter:
+    """A writer that appends each row to a Parquet table exactly once."""
+    return stream.writeStream.format("parquet").option("path", table.path)
 
 
-def _catch_up(writer: DataStreamWriter, folder: Location) -> None:
-    """Process what has arrived. State grows with the data, so it is kept on disk unless the session says otherwise."""
-    config = folder.spark.conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if config.get(key, None) is None}
-    for key, value in defaults.items():
-        config.set(key, value)
-    try:
-        query = writer.option("checkpointLocation", (folder / "progress").path).trigger(availableNow=True).start()
-    finally:
-        for key in defaults:
-            config.unset(key)
+def catch_up(folder: Location, /, **writers: DataStreamWriter) -> None:
+    """Run the writers side by side over what has arrived; each keeps its ``progress`` under its name."""
+    with ExitStack() as running:
+        queries = []
+        for name, writer in writers.items():
+            with _session_defaults(folder.spark, _STATE_ON_DISK):
+                query = writer.trigger(availableNow=True).start(checkpointLocation=(folder / "progress" / name).path)
+            running.callback(query.stop)
+            queries.append(query)
+        for query in queries:
+            query.awaitTermination()
+
+
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves unset, for a while. A stream copies them when it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
-        query.awaitTermination()
+        yield
     finally:
-        query.stop()
+        for key in unset:
+            spark.conf.unset(key)

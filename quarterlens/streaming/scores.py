@@ -11,10 +11,11 @@ from quarterlens.operators.evaluation import ACCURACY, CELL_COUNTS, PRECISION, S
 from quarterlens.operators.examples import EXAMPLE_KEY, is_complete, split_by_cutoff, zero_infinities
 from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources.stages import read_stage
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table
 from quarterlens.sources.versioned import KeyedTable, hash_buckets
-from quarterlens.streaming.runner import append_once, drop_copies, for_each_batch, stream_table
+from quarterlens.streaming.runner import appending, catch_up, drop_copies, for_each_batch, stream_table
 
 
 def stream_run_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,7 +34,7 @@ def stream_run_quality(spark: SparkSession, data_dir: str, settings: Settings =
     buckets = hash_buckets("run_id", settings.table_buckets)
     # A run's row count only grows, so its latest version is the one with the most rows.
     table = KeyedTable(folder / "quality", quality.schema, buckets, keys=["run_id"], order=["scored"])
-    for_each_batch(quality, folder, table.upsert)
+    catch_up(folder, quality=for_each_batch(quality, table.upsert))
     return table.read()
 
 
@@ -55,4 +56,5 @@ def stream_stock_scores(spark: SparkSession, data_dir: str, settings: Settings =
     scores = forest.score(zero_infinities(rows).fillna(0, list(forest.features))).selectExpr(
         *EXAMPLE_KEY, "date", "complete", "IF(complete, p1, NULL) AS p1", "IF(complete, prediction, NULL) AS picked"
     )
-    return append_once(scores, folder, "scores")
+    catch_up(folder, scores=appending(scores, folder / "scores"))
+    return read_stage(folder / "scores", scores.schema)

@@ -44,9 +44,10 @@ class Landing:
 def test_shuffled_arrivals_with_a_crash_and_a_restart(spark, untidy_sample, tmp_path, lasting, monkeypatch, job):
     table, statement = STREAMS[job]
     rows = pq.read_table(Path(untidy_sample, f"{table}.parquet"))
-    first, *later = (rows.take(part) for part in np.array_split(np.random.default_rng(1).permutation(len(rows)), 3))
+    *early, last = (rows.take(part) for part in np.array_split(np.random.default_rng(1).permutation(len(rows)), 3))
     landing = Landing(tmp_path / "data", untidy_sample, table)
-    landing.deliver(first)
+    for part in early:
+        landing.deliver(part)
     write_text = Location.write_text
 
     def commit_then_crash(location: Location, text: str) -> None:
@@ -60,16 +61,21 @@ def test_shuffled_arrivals_with_a_crash_and_a_restart(spark, untidy_sample, tmp_
             patch.setattr(Location, "write_text", commit_then_crash)
             job(spark, landing.data_dir, lasting)
 
-    for part in later:
-        landing.deliver(part)
+    landing.deliver(last)
     assert_matches_sql(job(spark, landing.data_dir, lasting), untidy_sample, statement)
     assert not spark.streams.active
 
 
+def test_streams_of_empty_tables(spark, tmp_path):
+    empty = write_tables(tmp_path)
+    for job, (_, statement) in STREAMS.items():
+        assert_matches_sql(job(spark, empty), empty, statement)
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sample, lasting, folder):
     for _ in range(2):
         assert_matches_sql(loads.stream_new_reports(spark, sample, lasting), sample, results_sql.NEW_REPORTS)
-        assert (folder / "stream_new_reports/progress/commits").names() == ["0", "1", "2"]
+        assert (folder / "stream_new_reports/progress/reports/commits").names() == ["0", "1", "2"]
 
 
 def test_reports_that_are_equal_as_numbers_pass_once(spark, tmp_path):
@@ -96,10 +102,13 @@ def test_a_newer_page_can_remove_a_date_and_a_broken_one_cannot(spark, tmp_path,
     june, march = "2023-06-30", "2023-03-31"
     pages = company_pages(1, "A", [june, march])
     newer = [company_pages(5, "A", [june], "2025-01-01")[0], page(9, "A", "balance-sheet", None, "2025-01-01")]
-    for arrived, dates in ((pages[:3], []), (pages[3:], [march, june]), (newer, [june])):
+    disjoint = company_pages(10, "A", [march], "2025-01-01")[1:2]
+    for arrived, dates in ((pages[:3], []), (pages[3:], [march, june]), (newer, [june]), (disjoint, [])):
         landing.deliver(arrow_table("statement_pages", arrived))
         reports = crawl.stream_ingest_statements(spark, landing.data_dir, lasting)
         assert column(reports, "date", "date") == list(map(day, dates))
+    set_aside = spark.read.parquet(f"{lasting.output_dir}/stream_ingest_statements/unreadable_pages")
+    assert_rows(set_aside.select("page_id", "reason"), [(9, "no_payload")])
 
 
 def test_scores_come_from_the_same_model_after_a_restart(spark, tmp_path, lasting):
