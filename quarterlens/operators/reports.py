@@ -102,6 +102,12 @@ def restatements(loads: DataFrame) -> DataFrame:
     return changes.select(*REPORT_KEY, "loaded_at", "metric", "previous_loaded_at", "old_value", "new_value")
 
 
+def unstored_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming reports that are not stored with the same figures."""
+    known = stored.selectExpr(*REPORT_KEY, f"{_FIGURES} AS _figures")
+    return derive(incoming, _figures=_FIGURES).join(known, known.columns, "left_anti").drop("_figures")
+
+
 def changes_against(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per figure that incoming reports would add or change; each side has one row per key."""
     old = stored.selectExpr(*REPORT_KEY, f"{_FIGURES} AS old")

@@ -13,15 +13,14 @@ from quarterlens.operators import features
 from quarterlens.operators.examples import split_by_cutoff
 from quarterlens.operators.panel import PANEL_KEY, panel_changes, quarterly_panel, with_prices
 from quarterlens.operators.prices import with_index_close
-from quarterlens.operators.reports import company_histories, distinct_reports, split_loads, with_tickers
+from quarterlens.operators.reports import distinct_reports, split_loads, with_tickers
 from quarterlens.operators.series import GROWTH_LAGS
 from quarterlens.operators.trends import quarter_end_trends
-from quarterlens.plans.inputs import Market, input_version, read_loads, read_reports
+from quarterlens.plans.inputs import Market, digest, input_version, price_version, read_loads, read_reports
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import store, store_splits
 from quarterlens.sources.storage import checkpoint, job_folder
-from quarterlens.sources.tables import read_table
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
 
 # The UTC date on which the stored panel was built.
@@ -43,25 +42,25 @@ def refresh_quarterly_panel(
     """Bring the stored ``panel`` up to date with the loads since a date, and show the rows that changed.
 
     A new report moves the outcomes of its own company only, so only companies with new loads are
-    rebuilt. The table then equals a full rebuild.
+    rebuilt, and the table then equals a full rebuild. Other prices or settings affect every
+    company and start a new table beside the old one.
     """
     market, loads = Market(spark, data_dir, settings), read_loads(spark, data_dir)
-    histories = company_histories(read_table(spark, data_dir, "fundamentals"))
+    reports, histories = read_reports(spark, data_dir)
     quarter_prices = checkpoint(market.quarter_prices())
 
-    def panel_of(some_loads: DataFrame) -> DataFrame:
-        reports = distinct_reports(some_loads)
-        return quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
+    def panel_of(some_reports: DataFrame) -> DataFrame:
+        return quarterly_panel(some_reports, histories, market.universe, quarter_prices, settings.outperformance)
 
-    folder = job_folder(spark, "refresh_quarterly_panel", settings)
-    table = VersionedTable(folder / "panel", schemas.PANEL, hash_buckets("source_name", settings.table_buckets))
+    basis = digest(price_version(spark, data_dir, settings), settings.outperformance, since)
+    folder = job_folder(spark, "refresh_quarterly_panel", settings) / "panel" / basis
+    table = VersionedTable(folder, schemas.PANEL, hash_buckets("source_name", settings.table_buckets))
     earlier, later = split_loads(loads, since)
-    start = f"before-{since}"
-    table.replace(start, panel_of(earlier), loads.select("source_name").distinct())
+    table.append("start", panel_of(distinct_reports(earlier)))
     reloaded = later.select("source_name").distinct()
-    refresh = f"since-{since}-{input_version(spark, data_dir, 'fundamentals')}"
-    table.replace(refresh, panel_of(loads.join(reloaded, "source_name", "left_semi")), reloaded)
-    return panel_changes(table.read_after(start), table.read())
+    refresh = input_version(spark, data_dir, settings, "fundamentals")
+    table.replace(refresh, panel_of(reports.join(reloaded, "source_name", "left_semi")), reloaded)
+    return panel_changes(table.read_after("start"), table.read())
 
 
 def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

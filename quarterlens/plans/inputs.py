@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -57,9 +58,22 @@ class Market:
         return prices.with_index_close(prices.at_quarter_ends(self.closes(), self.calendar), self.index_bars)
 
 
-def input_version(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Text that changes with an input table. Batches named after it are applied once per version."""
-    return Location(spark, table_path(data_dir, name)).fingerprint()
+def digest(*parts: object) -> str:
+    """A short name for a combination of values."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
+def input_version(spark: SparkSession, data_dir: str, settings: Settings, *tables: str) -> str:
+    """A name that changes with the files of some input tables, so that work named after it is done once."""
+    overrides = {"universe": settings.ticker_file}
+    paths = (overrides.get(name) or table_path(data_dir, name) for name in tables)
+    return digest(*(Location(spark, path).fingerprint() for path in paths))
+
+
+def price_version(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    """A name that changes with anything that a :class:`Market` is made from."""
+    files = input_version(spark, data_dir, settings, "universe", "price_bars", "index_bars")
+    return digest(files, settings.price_start, settings.price_end)
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def upsert_price_bars(
     ``deliveries`` names each batch and gives the SQL condition that selects it. The latest fetch
     of a bar wins whatever the order, and a rerun goes on with the first batch that is not committed.
     """
-    bars, version = read_table(spark, data_dir, "price_bars"), input_version(spark, data_dir, "price_bars")
+    bars, version = read_table(spark, data_dir, "price_bars"), input_version(spark, data_dir, settings, "price_bars")
     folder, buckets = job_folder(spark, "upsert_price_bars", settings), hash_buckets("ticker", settings.table_buckets)
     table = KeyedTable(folder / "bars", bars.schema, buckets, keys=["ticker", "date"], order=["fetched_at"])
     for name, condition in deliveries.items():

@@ -6,7 +6,6 @@ finished stages that it finds, so it resumes after a stop and redoes only what a
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,21 @@ from quarterlens.operators.prices import trading_calendar, with_index_close
 from quarterlens.operators.reports import COMPANY_HISTORIES, distinct_reports
 from quarterlens.operators.statements import crawled_reports
 from quarterlens.operators.trends import quarter_end_trends
-from quarterlens.plans.inputs import Market, input_version, latest_quarters, read_loads, read_pages
+from quarterlens.plans.inputs import (
+    Market,
+    digest,
+    input_version,
+    latest_quarters,
+    price_version,
+    read_loads,
+    read_pages,
+)
 from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.stages import resume_stage
-from quarterlens.sources.storage import Location, job_folder
+from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_settings
 
 
@@ -83,15 +90,9 @@ def _picks(keystats: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _stage_digests(spark: SparkSession, data_dir: str, settings: Settings) -> dict[str, str]:
-    def version(table: str) -> str:
-        return input_version(spark, data_dir, table)
-
-    def digest(*parts: object) -> str:
-        return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
-
-    universe = Location(spark, settings.ticker_file).fingerprint() if settings.ticker_file else version("universe")
-    reports = digest(universe, version("fundamentals"), settings.read_statements and version("statement_pages"))
-    prices = digest(universe, version("price_bars"), settings.price_start, settings.price_end)
-    panel = digest(reports, prices, version("index_bars"), settings.outperformance)
+    crawl = ("statement_pages", "universe") if settings.read_statements else ()
+    reports = input_version(spark, data_dir, settings, "fundamentals", *crawl)
+    prices = price_version(spark, data_dir, settings)
+    panel = digest(reports, prices, settings.outperformance)
     picks = digest(panel, settings.cutoff, settings.trees, settings.seed)
     return {"reports": reports, "prices": prices, "trends": prices, "panel": panel, "keystats": panel, "picks": picks}

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.columns import METRICS
+from quarterlens.functions import derive
 from quarterlens.functions.text import report_key
 from quarterlens.operators import statements, tokens
-from quarterlens.operators.reports import REPORT_KEY, changes_against, current_reports
+from quarterlens.operators.reports import REPORT_KEY, changes_against, current_reports, unstored_reports
 from quarterlens.plans.inputs import input_version, read_loads, read_pages
 from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources import schemas
 from quarterlens.sources.exports import write_company_folders
 from quarterlens.sources.stages import resume_stage, write_stage
 from quarterlens.sources.storage import Location, checkpoint, job_folder
@@ -21,22 +23,25 @@ from quarterlens.sources.versioned import VersionedTable, hash_buckets
 def ingest_statements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the crawl into one numeric row per listed company and report date, and store the rows.
 
-    Appends to ``fundamentals`` in one commit per crawl, so a restart neither loses nor doubles a
-    company. Also writes the ``unreadable_pages``, a ``company_status`` and one CSV folder per
-    company under ``companies``.
+    The reports that are new or changed are appended to ``fundamentals`` in one commit, so a restart
+    neither loses nor doubles a company, even if the crawl has grown since. Also writes the
+    ``unreadable_pages``, a ``company_status`` and one CSV folder per company under ``companies``.
     """
     folder, universe = job_folder(spark, "ingest_statements", settings), read_universe(spark, data_dir, settings)
     pages = checkpoint(read_pages(spark, data_dir))
-    loads = checkpoint(statements.crawled_reports(pages, universe).withColumnRenamed("as_of", "loaded_at"))
-    table = VersionedTable(folder / "fundamentals", loads.schema, hash_buckets("source_name", settings.table_buckets))
+    crawl = checkpoint(statements.crawled_reports(pages, universe).drop("as_of"))
+    buckets = hash_buckets("source_name", settings.table_buckets)
+    table = VersionedTable(folder / "fundamentals", schemas.REPORTS, buckets)
+    keyed = crawl.selectExpr(*REPORT_KEY, f"{report_key(*REPORT_KEY)} AS date_ticker", *METRICS)
+    new_loads = derive(unstored_reports(current_reports(table.read()), keyed), loaded_at="current_timestamp()")
     all_at_once(
         spark,
-        lambda: table.append(_crawl_batch(spark, data_dir), loads),
-        lambda: write_company_folders(loads.drop("loaded_at"), folder / "companies"),
+        lambda: table.append(_crawl_batch(spark, data_dir, settings), new_loads),
+        lambda: write_company_folders(crawl, folder / "companies"),
         lambda: write_stage(statements.unreadable_pages(pages), folder / "unreadable_pages"),
         lambda: write_stage(statements.audit_companies(universe, pages), folder / "company_status"),
     )
-    return loads.selectExpr(*REPORT_KEY, f"{report_key(*REPORT_KEY)} AS date_ticker", *METRICS)
+    return keyed
 
 
 def extract_statement_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def merge_crawl_changes(spark: SparkSession, data_dir: str, settings: Settings =
     Each crawl's list is written under ``changes`` before the merge is committed. Merging the same
     crawl again changes nothing and returns that list.
     """
-    folder, batch = job_folder(spark, "merge_crawl_changes", settings), _crawl_batch(spark, data_dir)
+    folder, batch = job_folder(spark, "merge_crawl_changes", settings), _crawl_batch(spark, data_dir, settings)
     table = _current_report_table(spark, data_dir, folder, settings)
     crawl = statements.crawled_reports(read_pages(spark, data_dir), read_universe(spark, data_dir, settings))
     crawl = checkpoint(crawl.drop("as_of"))
@@ -86,7 +91,7 @@ def evolve_fundamentals_schema(spark: SparkSession, data_dir: str, settings: Set
     listed = pages.join(read_universe(spark, data_dir, settings), "source_name", "left_semi")
     rows = checkpoint(statements.statement_rows(listed).drop("titles"))
     crawl = checkpoint(statements.join_statements(rows, statements.metric_columns(rows)).drop("as_of"))
-    table.replace(_crawl_batch(spark, data_dir), crawl, crawl.select(*REPORT_KEY))
+    table.replace(_crawl_batch(spark, data_dir, settings), crawl, crawl.select(*REPORT_KEY))
     return table.read()
 
 
@@ -100,8 +105,8 @@ def parse_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.parse_figures(read_table(spark, data_dir, "grid_tokens").distinct())
 
 
-def _crawl_batch(spark: SparkSession, data_dir: str) -> str:
-    return f"crawl-{input_version(spark, data_dir, 'statement_pages')}"
+def _crawl_batch(spark: SparkSession, data_dir: str, settings: Settings) -> str:
+    return f"crawl-{input_version(spark, data_dir, settings, 'statement_pages', 'universe')}"
 
 
 def _current_report_table(spark: SparkSession, data_dir: str, folder: Location, settings: Settings) -> VersionedTable:

@@ -146,7 +146,20 @@ def test_a_second_report_in_a_quarter_counts_before_it_is_dropped(spark, tmp_pat
 
 
 def test_a_refreshed_panel_equals_a_rebuild_and_stays_so(spark, sample, lasting, folder):
+    panels = folder / "refresh_quarterly_panel/panel"
     for _ in range(2):
         features.refresh_quarterly_panel(spark, sample, lasting)
-        assert len((folder / "refresh_quarterly_panel/panel/commits").names()) == 2
-    assert_matches_sql(read_versioned(folder / "refresh_quarterly_panel/panel"), sample, features_sql.QUARTERLY_PANEL)
+        (basis,) = panels.names()
+        assert len((panels / basis / "commits").names()) == 2
+    assert_matches_sql(read_versioned(panels / basis), sample, features_sql.QUARTERLY_PANEL)
+
+
+def test_a_refresh_notices_corrected_prices(spark, tmp_path, lasting):
+    loads = [*history("A", revenue=[1] * 4), load("A", str(quarter_end(4)), "2024-08-01")]
+    for price in (15.0, 20.0):
+        bars = [bar("A", str(quarter_end(0)), 10.0), bar("A", str(quarter_end(4)), price)]
+        data = write_tables(tmp_path / "data", fundamentals=loads, universe=[("A", "A")], price_bars=bars)
+        assert_rows(
+            features.refresh_quarterly_panel(spark, data, lasting).select("date", "change", "fwd_return"),
+            [(quarter_end(0), "revised", price / 10 - 1), (quarter_end(4), "added", None)],
+        )
