@@ -52,7 +52,7 @@ def performance(returns: DataFrame) -> DataFrame:
         ["run_id"],
         trades=f"sum(trades) {of_model}",
         quarters=f"count(*) {of_model}",
-        capital="max(initial_capital + contribution * step)",
+        capital="max_by(initial_capital + contribution * step, step)",
         model_value=f"max_by(book_value, step) {of_model}",
         index_value=f"max_by(book_value, step) {of_index}",
         years=f"(max(number) - min(number)) / {QUARTERS_PER_YEAR} - 1",

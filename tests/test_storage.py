@@ -1,4 +1,4 @@
-"""Stages, updatable tables, the shared folder and the report database."""
+"""Stages, updatable tables, the shared folder and the report database. Corrupt texts are made up for the tests."""
 
 from pathlib import Path
 from types import SimpleNamespace
