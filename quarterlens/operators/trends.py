@@ -10,7 +10,7 @@ from quarterlens.functions import derive, summarize
 from quarterlens.functions.arithmetic import exceeds
 from quarterlens.operators.prices import price_spans
 
-_LONGEST = max(MOVING_AVERAGES.values())
+LONGEST_AVERAGE = max(MOVING_AVERAGES.values())
 
 # About a quarter of trading days. Spans and quarter ends meet in an equi-join on such stretches.
 _STRETCH_DAYS = 64
@@ -27,10 +27,10 @@ def quarter_end_trends(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     The daily series is never built. Each price span goes to the few quarter ends that look back
     over it and is weighted by the days it covers. Days before a listing count as 0.
     """
-    reach = f"sequence(first_day div {_STRETCH_DAYS}, (last_day + {_LONGEST - 1}) div {_STRETCH_DAYS})"
+    reach = f"sequence(first_day div {_STRETCH_DAYS}, (last_day + {LONGEST_AVERAGE - 1}) div {_STRETCH_DAYS})"
     spans = price_spans(quotes, calendar).selectExpr("*", f"explode({reach}) AS stretch")
     ends = calendar.where("is_quarter_end").selectExpr("quarter", "date", "day", f"day div {_STRETCH_DAYS} AS stretch")
-    seen = spans.join(F.broadcast(ends), "stretch").where(f"day >= first_day AND day - {_LONGEST} < last_day")
+    seen = spans.join(F.broadcast(ends), "stretch").where(f"day >= first_day AND day - {LONGEST_AVERAGE} < last_day")
 
     def average(length: int) -> str:
         covered = f"greatest(least(last_day, day) - greatest(first_day - 1, day - {length}), 0)"
@@ -50,7 +50,7 @@ def latest_trends(quotes: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))
     recent = quotes.where("close IS NOT NULL").withColumn("age", F.row_number().over(newest_first))
     averages = summarize(
-        recent.where(f"age <= {_LONGEST}"),
+        recent.where(f"age <= {LONGEST_AVERAGE}"),
         ["ticker"],
         date="max(date)",
         close="max_by(close, date)",

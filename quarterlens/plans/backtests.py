@@ -110,7 +110,8 @@ def backtest_forest(
         model_value="max(book_value) FILTER (WHERE strategy = 'model')",
         index_value="max(book_value) FILTER (WHERE strategy = 'index')",
     )
-    return reports["picks"].drop("run_id").withColumnRenamed("stock_return", "model_return").join(values, "quarter")
+    quarters = reports["picks"].drop("run_id").withColumnRenamed("stock_return", "model_return")
+    return quarters.join(values, "quarter").orderBy("quarter")
 
 
 def compare_scenarios(

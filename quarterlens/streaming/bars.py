@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarterlens.functions import summarize
 from quarterlens.functions.dates import quarter_label
 from quarterlens.operators.dedupe import keep_last
 from quarterlens.operators.prices import only_listed, with_index_close
-from quarterlens.operators.trends import latest_trends
+from quarterlens.operators.trends import LONGEST_AVERAGE, latest_trends
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
-from quarterlens.streaming.runner import catch_up, for_each_batch, stream_table
+from quarterlens.streaming.runner import cached, catch_up, for_each_batch, stream_table
+
+# How far back the longest average of a regularly traded stock reaches, with room for gaps.
+_USUAL_REACH = timedelta(days=365)
 
 
 def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +45,8 @@ def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings
     """Keep each ticker's latest moving averages and trend flags current under late and corrected bars.
 
     A correction can withdraw a price and so pull an older one into an average. All current
-    ``quotes`` are therefore kept, and a batch recomputes the ``signals`` of its own tickers.
+    ``quotes`` are therefore kept, and a batch recomputes the ``signals`` of its own tickers. The
+    last year settles most of them; older quotes are fetched only for the rest.
     """
     folder = job_folder(spark, "stream_trend_signals", settings)
     bars = stream_table(spark, data_dir, "price_bars", folder).selectExpr(
@@ -51,7 +59,12 @@ def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings
     def update(batch: str, arrived: DataFrame) -> None:
         quotes.upsert(batch, arrived)
         tickers = arrived.select("ticker").distinct()
-        signals.replace(batch, latest_trends(quotes.read_matching(tickers)), tickers)
+        horizon = arrived.agg(F.max("date")).first()[0] - _USUAL_REACH
+        with cached(quotes.read_matching(tickers).where(F.col("date") >= horizon)) as (recent, _):
+            settled = summarize(recent, ["ticker"], prices="count(close)").where(f"prices >= {LONGEST_AVERAGE}")
+            with cached(tickers.join(settled, "ticker", "left_anti")) as (unsettled, _):
+                older = quotes.read_matching(unsettled).where(F.col("date") < horizon)
+                signals.replace(batch, latest_trends(recent.unionByName(older)), tickers)
 
     catch_up(folder, signals=for_each_batch(bars, update))
     return signals.read()

@@ -61,6 +61,16 @@ def drop_copies(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """The rows, computed once and of a size that the optimizer knows, and their count."""
+    rows = rows.persist()
+    try:
+        yield rows, rows.count()
+    finally:
+        rows.unpersist()
+
+
 def for_each_batch(
     stream: DataFrame,
     apply: Callable[[str, DataFrame], object],
@@ -72,13 +82,10 @@ def for_each_batch(
     """
 
     def run_batch(arrived: DataFrame, number: int) -> None:
-        rows = reduce(arrived).persist()
-        try:
-            # Counting computes every partition, which a stateful stream needs even if the batch is skipped.
-            if rows.count():
+        # Caching computes every partition, which a stateful stream needs even if the batch is skipped.
+        with cached(reduce(arrived)) as (rows, size):
+            if size:
                 apply(f"batch-{number}", rows)
-        finally:
-            rows.unpersist()
 
     return stream.writeStream.outputMode("update").foreachBatch(run_batch)
 

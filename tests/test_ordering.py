@@ -54,6 +54,12 @@ def test_rows_are_numbered_across_partitions(spark, size):
     assert_rows(numbered, [(*row, index) for index, row in enumerate(sorted(rows.collect()))])
 
 
+def test_row_numbers_outlive_the_shuffle_that_made_them(spark):
+    numbered, _ = number_rows(spark.range(500).selectExpr("-id AS x"), ["x"])
+    lineage = numbered._jdf.queryExecution().toRdd().toDebugString()
+    assert "ReliableCheckpointRDD" in lineage and "ShuffledRowRDD" not in lineage
+
+
 def test_the_chosen_row_is_kept_whole(frame):
     versions = [("A", 1, 5, 1.0), ("A", 2, 1, 2.0), ("A", 2, 2, None), ("A", 2, 2, None)]
     rows = frame("key STRING, at INT, tie INT, x DOUBLE", versions)

@@ -93,6 +93,14 @@ def test_output_and_checkpoints_go_to_the_shared_folder(spark):
     assert len(set(Path(shared).glob("*/rdd-*")) - before) == 1
 
 
+def test_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert chosen == [folder.path] and Path(folder.path).parent == tmp_path
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

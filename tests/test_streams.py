@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, and across stops and restarts."""
 
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -97,6 +98,15 @@ def test_corrections_can_withdraw_prices(spark, tmp_path, lasting):
     assert_rows(signals.select("ticker", "date", "close", "ma15"), [("A", day("2020-01-15"), 15.0, 8.0)])
 
 
+def test_an_average_reaches_back_over_a_long_halt(spark, tmp_path, lasting):
+    landing = Landing(tmp_path / "data", write_tables(tmp_path / "static"), "price_bars")
+    days = [str(day("2020-01-01") + timedelta(days=number)) for number in range(200)]
+    landing.deliver(arrow_table("price_bars", [bar("A", "2005-01-03", 201.0), *(bar("A", on, 1.0) for on in days)]))
+    assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [1.0]
+    landing.deliver(arrow_table("price_bars", [bar("A", days[100], None, "2025-01-01")]))
+    assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [2.0]
+
+
 def test_a_newer_page_can_remove_a_date_and_a_broken_one_cannot(spark, tmp_path, lasting):
     landing = Landing(tmp_path / "data", write_tables(tmp_path / "static", universe=[("A", "A")]), "statement_pages")
     june, march = "2023-06-30", "2023-03-31"
