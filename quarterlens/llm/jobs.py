@@ -4,8 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlens.functions import derive, string
-from quarterlens.llm import mixing, packing, pii, sharding, tokens
+from quarterlens.functions import derive, double, string
+from quarterlens.llm import (
+    discriminant,
+    mixing,
+    packing,
+    pii,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+)
 from quarterlens.llm.formulas import utf8
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import table_path
@@ -13,6 +24,11 @@ from quarterlens.sources.tables import table_path
 SEQUENCE_TOKENS = 4096
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 24
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.3
+
+# A fixed quarter of the documents, whose labels no model sees.
+_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +69,49 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(evident)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a discriminant fitted on ``labels.quality``."""
+    scores = discriminant.score_quality(read_documents(spark, data_dir), _training_labels(spark, data_dir, "quality"))
+    return _with_decisions(scores, QUALITY_THRESHOLD)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity by a sparse logistic regression fitted on ``labels.toxic``."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return _with_decisions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id of its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
+    return derive(groups, fingerprint="lower(lpad(hex(fingerprint), 16, '0'))")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report what is left of every document without the passages of 50 bytes that an earlier one holds."""
+    return repeats.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).selectExpr(
+        "doc_id",
+        f"bigint(length({utf8('text')})) AS n_bytes",
+        "aggregate(removed, 0L, (so_far, run) -> so_far + run.end - run.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every document's words, symbols and repeats, and decide by them and its content lines whether it stays."""
+    docs = read_documents(spark, data_dir)
+    return quality_rules.judge_documents(docs, quality_rules.fit_line_model(docs)).drop("content_lines")
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return labels.where(f"NOT ({_HELD_OUT})").selectExpr("doc_id", f"{column} AS label")
+
+
+def _with_decisions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = f"int(score >= {double(threshold)}) AS predicted"
+    return scores.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", predicted)
