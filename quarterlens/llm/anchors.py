@@ -35,15 +35,15 @@ class Sieve:
 
     Attributes:
         window: bytes in a repeat, at least.
+        task_bytes: text that a task handles, on average.
         gram: bytes in an anchor. Longer grams are more exact, but there are more anchors to compare.
         stride: anchors per stretch, on average. With 1, all windows of a stretch have its ``anchor``.
-        task_bytes: text that a task handles, on average.
     """
 
     window: int
+    task_bytes: int
     gram: int
     stride: int
-    task_bytes: int = 4 << 20
 
     def send(self, rows: pa.Table, ranges: int) -> pa.Table:
         """This task's anchors, each once, or twice if two of its documents have it."""

@@ -24,27 +24,29 @@ from quarterlens.llm.tables import parts, settle, with_extremes
 
 # The first ranks come from sorting this many bytes of each suffix.
 _SEED_BYTES = 16
-_TASK_STRETCHES = 16_384
 
 _CLEANED = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, task_stretches: int = _TASK_STRETCHES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, task_bytes: int = 4 << 20, task_stretches: int = 16_384
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
     Adds or replaces ``removed``, the maximal runs as ``start`` and exclusive ``end`` in UTF-8 bytes, and
     ``kept``, the other bytes, which may be cut within a character. Strings are judged on the input and never
     cross documents. A null text is empty. Rows that share an id count as one document: they remove nothing from
     each other, and lose the same places. Rows without an id stay whole and remove nothing.
-    ``task_stretches`` sizes the sorting tasks and does not change the result.
+    The last two arguments size the tasks that sieve and sort, and do not change the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     whole = docs.selectExpr("bigint(doc_id) AS doc_id", "0L AS start", f"{utf8('text')} AS data")
     whole = whole.where(f"doc_id IS NOT NULL AND length(data) >= {min_bytes}")
-    coarse = reduce_stretches(whole, Sieve(min_bytes, gram=max(min_bytes // 2 - 1, 1), stride=4))
-    fine = reduce_stretches(coarse.where("data IS NOT NULL"), Sieve(min_bytes, max(min_bytes * 4 // 5, 1), stride=1))
+    coarse = reduce_stretches(whole, Sieve(min_bytes, task_bytes, gram=max(min_bytes // 2 - 1, 1), stride=4))
+    left = coarse.where("data IS NOT NULL")
+    fine = reduce_stretches(left, Sieve(min_bytes, task_bytes, gram=max(min_bytes * 4 // 5, 1), stride=1))
 
     copies = coarse.unionByName(fine).where("data IS NULL").select("doc_id", "start", "length")
     spans = copies.unionByName(_repeated_windows(fine.where("data IS NOT NULL"), min_bytes, task_stretches))
