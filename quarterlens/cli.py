@@ -14,6 +14,7 @@ from quarterlens.plans import (
     datasets,
     evaluation,
     features,
+    handovers,
     modelling,
     portfolio,
     prices,
@@ -29,7 +30,7 @@ from quarterlens.sources.tables import read_settings
 from quarterlens.streaming import bars, crawl, loads, scores
 
 _BATCH_MODULES = (statements, prices, reports, features, datasets, modelling, backtests, selection, research)
-_JOB_MODULES = (*_BATCH_MODULES, evaluation, portfolio, crawl, loads, bars, scores)
+_JOB_MODULES = (*_BATCH_MODULES, handovers, evaluation, portfolio, crawl, loads, bars, scores)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

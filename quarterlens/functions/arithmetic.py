@@ -28,6 +28,11 @@ def is_infinite(value: str) -> str:
     return f"(abs({value}) = {INFINITY})"
 
 
+def without_noise(value: str) -> str:
+    """The value, or exactly 0 where it is within noise of that."""
+    return f"IF(abs({value}) <= {NOISE}, 0D, {value})"
+
+
 def quotient(numerator: str, denominator: str) -> str:
     """Divide; nonzero over zero is infinity with the numerator's sign, and zero over zero is null.
 

@@ -68,8 +68,3 @@ def source_name_of(key: str) -> str:
 def row_label(quarter: str, ticker: str) -> str:
     """The label of a stock in a quarter, ``2023Q3_TICKER``; null without a ticker."""
     return f"concat({quarter}, '_', {ticker})"
-
-
-def split_row_label(label: str) -> str:
-    """A struct of the ``quarter`` and the ``ticker`` in a row label."""
-    return f"named_struct('quarter', left({label}, 6), 'ticker', substr({label}, 8))"

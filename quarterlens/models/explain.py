@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.functions import derive, double, string, summarize
 from quarterlens.models.forest import Forest
-from quarterlens.models.trees import LEAF, forest_nodes
+from quarterlens.models.node_tables import LEAF
+from quarterlens.models.trees import forest_nodes
 from quarterlens.operators.examples import EXAMPLE_KEY
 from quarterlens.operators.ordering import number_rows
 from quarterlens.sources.tables import small_table

@@ -18,24 +18,22 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterlens.functions import derive, double
+from quarterlens.models.node_tables import without_small_splits
 from quarterlens.operators.examples import EXAMPLE_KEY
 from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS
-from quarterlens.sources.storage import Location, shared_folder, unique_name
+from quarterlens.sources.storage import Location, checkpoint, shared_folder, unique_name
 
 _log = logging.getLogger(__name__)
 
 # The deepest tree that MLlib grows.
 _MAX_DEPTH = 30
 
-# A model is broadcast for scoring, so it must not grow with the data: every leaf holds at least
-# one part in this many of the rows. That has no effect on smaller training sets.
-MAX_LEAVES = 2**15
-
 # MLlib handles a level's nodes in one place, which stalls on the wide levels of large trees. A
-# large forest is therefore fitted as several groves side by side, each with about this many leaves.
+# deep forest is therefore fitted as several groves side by side, each with room for about this many leaves.
 _GROVE_LEAVES = 400_000
 _MIN_GROVE_TREES = 25
 
@@ -55,8 +53,9 @@ class ForestSpec:
     Attributes:
         max_depth: ``None`` for no limit.
         min_leaf: the fewest rows in a leaf, or their least share of all rows if below 1.
-        min_split: the fewest rows in a node that is split. MLlib has no such setting, so each
-            child must get half of them, which is slightly stricter.
+        min_split: the fewest rows in a node that is split.
+        max_train_rows: the most rows to learn from; beyond that, a seeded sample is taken.
+        partitions: tasks that share the fit, or ``None`` to choose by rows and depth.
     """
 
     trees: int = DEFAULTS.trees
@@ -64,15 +63,17 @@ class ForestSpec:
     min_leaf: float = 2
     min_split: int = 5
     seed: int = DEFAULTS.seed
+    max_train_rows: int = DEFAULTS.max_train_rows
+    partitions: int | None = DEFAULTS.fit_partitions
 
     @property
     def depth(self) -> int:
         """The depth limit in force."""
         return _MAX_DEPTH if self.max_depth is None else min(self.max_depth, _MAX_DEPTH)
 
-    def grove_sizes(self, rows: int) -> list[int]:
-        """The number of trees in each MLlib model, for that many training rows."""
-        most_trees = max(_GROVE_LEAVES // min(2**self.depth, rows), _MIN_GROVE_TREES)
+    def grove_sizes(self) -> list[int]:
+        """The number of trees in each MLlib model."""
+        most_trees = max(_GROVE_LEAVES // 2**self.depth, _MIN_GROVE_TREES)
         groves = math.ceil(self.trees / most_trees)
         return [len(range(grove, self.trees, groves)) for grove in range(groves)]
 
@@ -135,32 +136,46 @@ class Forest:
         return [(grove, grove.getNumTrees / self.spec.trees) for grove in self.groves]
 
 
-def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec = ForestSpec()) -> Forest:
+def fit_forest(
+    examples: DataFrame, features: Sequence[str], spec: ForestSpec = ForestSpec(), exact_split: bool = False
+) -> Forest:
     """Fit a forest to the ``label`` of rows that are unique in ``ticker`` and ``quarter``.
 
     MLlib draws its bootstrap samples by partition and position. The rows are laid out by key in a
-    way that depends only on their number, so the same rows and seed give the same forest on any
+    way that depends only on their number and ``spec``, so the same rows give the same forest on any
     cluster, and a task that is run again draws the same samples.
+
+    MLlib splits any node that can fill two leaves, so a larger ``min_split`` is met by cutting the
+    trees back, which takes a few seconds. Where it is larger by a single row, as in the tuned
+    settings, that is done only with ``exact_split``.
     """
     spark = examples.sparkSession
     rows = examples.selectExpr(*EXAMPLE_KEY, *features, "double(label) AS _label")
-    count, positives = examples.selectExpr("count(*)", "count_if(label)").first()
+    tally = ("count(*)", "min(_label) < max(_label)")
+    count, two_classes = rows.selectExpr(*tally).first()
     if not count:
         return Forest(tuple(features), spec, 0, ())
-    laid_out = rows.repartition(_task_count(count, spec), *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
+    used = count
+    if count > spec.max_train_rows:
+        rows = _sample(rows, count, spec)
+        used, two_classes = rows.selectExpr(*tally).first()
+    tasks = spec.partitions or _task_count(used, spec)
+    laid_out = rows.repartition(tasks, *EXAMPLE_KEY).sortWithinPartitions(*EXAMPLE_KEY)
     vectors = _with_vectors(laid_out, features).select("_vector", "_label")
     # MLlib checkpoints the row-to-node assignment of deep trees.
     shared_folder(spark)
-    sizes = spec.grove_sizes(count)
-    _log.info("fitting %s on %d rows and %d features", spec, count, len(features))
+    sizes = spec.grove_sizes()
+    needs_cut = spec.min_split > 2 * math.ceil(spec.min_leaf) + (0 if exact_split else 1)
+    _log.info("fitting %s on %d of %d rows and %d features", spec, used, count, len(features))
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
         # MLlib adds the partition number to the seed, so the groves' seeds must lie far apart.
         estimator = _estimator(replace(spec, trees=sizes[number], seed=spec.seed + (number << 24)), len(features))
         # With one class there is nothing to resample, and a tree that drew no row would vote 0.
-        estimator.setBootstrap(0 < positives < count)
+        estimator.setBootstrap(two_classes)
         with _fit_slots:
-            return estimator.fit(vectors)
+            grove = estimator.fit(vectors)
+        return without_small_splits(spark, grove, spec.min_split) if needs_cut else grove
 
     return Forest(tuple(features), spec, count, tuple(concurrently(spark, fit_grove, range(len(sizes)))))
 
@@ -182,6 +197,13 @@ def _with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows)
 
 
+def _sample(rows: DataFrame, count: int, spec: ForestSpec) -> DataFrame:
+    """The ``max_train_rows`` of ``count`` rows whose keys hash lowest. A generous filter spares sorting the rest."""
+    ticket = F.pmod(F.xxhash64(*EXAMPLE_KEY, F.lit(spec.seed)), F.lit(count))
+    likely = rows.where(ticket < 2 * spec.max_train_rows + 100)
+    return checkpoint(likely.orderBy(ticket, *EXAMPLE_KEY).limit(spec.max_train_rows))
+
+
 def _task_count(rows: int, spec: ForestSpec) -> int:
     """Balance the work on rows, which tasks share, against the histograms that each task sends per node."""
     histogram_cost = 500 if spec.depth <= _SHALLOW_DEPTH else 10_000
@@ -196,8 +218,8 @@ def _estimator(spec: ForestSpec, feature_count: int) -> RandomForestRegressor:
         predictionCol="_vote",
         numTrees=spec.trees,
         maxDepth=spec.depth,
-        minInstancesPerNode=max(leaf_rows, math.ceil(spec.min_split / 2)),
-        minWeightFractionPerNode=max(leaf_share, 1 / MAX_LEAVES if 2**spec.depth > MAX_LEAVES else 0.0),
+        minInstancesPerNode=leaf_rows,
+        minWeightFractionPerNode=leaf_share,
         featureSubsetStrategy=str(math.isqrt(feature_count)),
         cacheNodeIds=spec.depth > _SHALLOW_DEPTH,
         seed=spec.seed,

@@ -9,28 +9,14 @@ import pandas as pd
 from pyspark.sql import SparkSession
 
 from quarterlens.models.forest import Forest
+from quarterlens.models.node_tables import read_nodes
 from quarterlens.session import concurrently
-from quarterlens.sources.storage import job_folder
-
-LEAF = -1
-
-# Columns of the node table that MLlib saves with a model.
-_NODE_COLUMNS = (
-    "treeID AS tree",
-    "nodeData.id AS node",
-    "nodeData.split.featureIndex AS feature",
-    "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-    "nodeData.leftChild AS left",
-    "nodeData.rightChild AS right",
-    "nodeData.rawCount AS samples",
-    "nodeData.prediction AS p1",
-)
 
 
 class Nodes(NamedTuple):
     """``roots`` has one entry per tree and the others one per node; nodes are named by position.
 
-    Values up to the ``threshold`` of ``feature`` go ``left``. A leaf's feature is :data:`LEAF`.
+    Values up to the ``threshold`` of ``feature`` go ``left``. A leaf's feature is ``LEAF``.
     ``samples`` counts the bootstrap draws that reached the node and ``p1`` is their share of true labels.
     """
 
@@ -44,18 +30,10 @@ class Nodes(NamedTuple):
 
 
 def forest_nodes(spark: SparkSession, forest: Forest) -> Nodes:
-    """The nodes of all trees. They are as large as the model, which does not grow with the data."""
+    """The nodes of all trees. They are as large as the model, which ``max_train_rows`` bounds."""
     if not forest.groves:
         return Nodes(*(np.empty(0, dtype=int) for _ in Nodes._fields))
-    folder = job_folder(spark, "forest_nodes")
-
-    def read_grove(number: int) -> pd.DataFrame:
-        saved = folder / str(number)
-        forest.groves[number].save(saved.path)
-        table = spark.read.parquet((saved / "data").path).selectExpr(*_NODE_COLUMNS).toArrow()
-        return table.to_pandas().sort_values(["tree", "node"])
-
-    nodes = pd.concat(concurrently(spark, read_grove, range(len(forest.groves))), ignore_index=True)
+    nodes = pd.concat(concurrently(spark, lambda grove: read_nodes(spark, grove), forest.groves), ignore_index=True)
     root = nodes.index - nodes["node"]
     nodes = nodes.assign(left=root + nodes["left"], right=root + nodes["right"])
     return Nodes(np.flatnonzero(nodes["node"] == 0), *(nodes[name].to_numpy() for name in Nodes._fields[1:]))

@@ -8,8 +8,9 @@ grid point is read off it: 9 fits instead of 243 for the default grid.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -18,9 +19,16 @@ from pyspark.sql import DataFrame
 
 from quarterlens.functions import summarize
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
-from quarterlens.models.trees import LEAF, forest_nodes
+from quarterlens.models.node_tables import LEAF
+from quarterlens.models.trees import forest_nodes
 from quarterlens.operators.splits import assign_folds
 from quarterlens.session import concurrently
+from quarterlens.sources.tables import small_table
+
+TUNED_SETTINGS = ("max_depth", "min_split", "min_leaf", "trees")
+
+# Only one forest's nodes are held and broadcast at a time.
+_holding_nodes = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -32,28 +40,33 @@ class Grid:
     min_leaf: tuple[int, ...] = (1, 2, 4)
     trees: tuple[int, ...] = (50, 100, 200)
 
-    def points(self, seed: int) -> list[ForestSpec]:
-        """Every combination, ordered by depth, leaf size, split size and trees."""
-        ordered = sorted(product(self.max_depth, self.min_leaf, self.min_split, self.trees))
-        return [ForestSpec(trees, depth, min_leaf, min_split, seed) for depth, min_leaf, min_split, trees in ordered]
+    def points(self, base: ForestSpec) -> list[ForestSpec]:
+        """``base`` with every combination, ordered by depth, leaf size, split size and trees."""
+        return [
+            replace(base, max_depth=depth, min_leaf=leaf, min_split=split, trees=trees)
+            for depth, leaf, split, trees in sorted(product(self.max_depth, self.min_leaf, self.min_split, self.trees))
+        ]
 
 
 def search_grid(
-    examples: DataFrame, features: Sequence[str], grid: Grid, seed: int, folds: int = 3
+    examples: DataFrame, features: Sequence[str], grid: Grid, base: ForestSpec, folds: int = 3
 ) -> dict[ForestSpec, float | None]:
     """The mean accuracy over the folds of every grid point: the best first, ties in the grid's order."""
     folded = assign_folds(examples, folds)
 
     def validate(fit: tuple[int, int]) -> dict[ForestSpec, float]:
         min_leaf, fold = fit
-        loosest = ForestSpec(max(grid.trees), max(grid.max_depth), min_leaf, min_split=2, seed=seed)
+        loosest = replace(base, trees=max(grid.trees), max_depth=max(grid.max_depth), min_leaf=min_leaf, min_split=2)
         forest = fit_forest(folded.where(f"fold <> {fold}"), features, loosest)
         cuts = accuracy_of_cuts(forest, folded.where(f"fold = {fold}"), grid).collect()
-        return {ForestSpec(cut.trees, cut.max_depth, min_leaf, cut.min_split, seed): cut.accuracy for cut in cuts}
+        return {
+            replace(loosest, max_depth=depth, min_split=split, trees=trees): accuracy
+            for depth, split, trees, accuracy in cuts
+        }
 
     by_fit = concurrently(examples.sparkSession, validate, product(grid.min_leaf, range(folds)))
     means = {}
-    for spec in grid.points(seed):
+    for spec in grid.points(base):
         accuracies = [fit[spec] for fit in by_fit if spec in fit]
         means[spec] = sum(accuracies) / len(accuracies) if accuracies else None
     return dict(sorted(means.items(), key=lambda point: -(point[1] or 0)))
@@ -66,7 +79,6 @@ def accuracy_of_cuts(forest: Forest, test: DataFrame, grid: Grid) -> DataFrame:
     one level at a time, and emit a count for each cut.
     """
     spark = test.sparkSession
-    shared_nodes = spark.sparkContext.broadcast(tuple(forest_nodes(spark, forest)))
     features, depths, min_splits, sizes = list(forest.features), grid.max_depth, grid.min_split, grid.trees
 
     def count_correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,7 +96,12 @@ def accuracy_of_cuts(forest: Forest, test: DataFrame, grid: Grid) -> DataFrame:
                         counts.append((depth, min_split, trees, len(batch), (picked == labels).sum()))
             yield pd.DataFrame(counts, columns=["max_depth", "min_split", "trees", "size", "correct"])
 
-    counted = test.select("label", *features).mapInPandas(
-        count_correct, "max_depth INT, min_split INT, trees INT, size BIGINT, correct BIGINT"
-    )
-    return summarize(counted, ["max_depth", "min_split", "trees"], accuracy="sum(correct) / sum(size)")
+    cut = "max_depth INT, min_split INT, trees INT"
+    with _holding_nodes:
+        shared_nodes = spark.sparkContext.broadcast(tuple(forest_nodes(spark, forest)))
+        try:
+            counted = test.select("label", *features).mapInPandas(count_correct, f"{cut}, size BIGINT, correct BIGINT")
+            cuts = summarize(counted, counted.columns[:3], accuracy="sum(correct) / sum(size)").collect()
+        finally:
+            shared_nodes.destroy()
+    return small_table(spark, cuts, f"{cut}, accuracy DOUBLE")

@@ -1,6 +1,6 @@
 """One row per key.
 
-These are aggregations rather than ranking windows, so copies are merged before the shuffle and
+This is an aggregation rather than a ranking window, so copies are merged before the shuffle and
 a key with very many rows costs no more than any other.
 """
 
@@ -15,16 +15,7 @@ from quarterlens.functions import identifier, summarize
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``, nulls included. Rows tied in ``order`` must be copies."""
-    return _keep(rows, keys, order, "max_by")
-
-
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in ``order``, nulls included. Rows tied in ``order`` must be copies."""
-    return _keep(rows, keys, order, "min_by")
-
-
-def _keep(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chooser: str) -> DataFrame:
     # A bare column keeps the buffers fixed-width, which lets Spark hash instead of sort.
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    chosen = {name: f"{chooser}({identifier(name)}, {rank})" for name in rows.columns if name not in keys}
+    chosen = {name: f"max_by({identifier(name)}, {rank})" for name in rows.columns if name not in keys}
     return summarize(rows, list(keys), **chosen).selectExpr(*map(identifier, rows.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarterlens.columns import OUTCOMES
 from quarterlens.functions import derive, double, string, summarize
 from quarterlens.functions.arithmetic import share_or_zero
-from quarterlens.operators.ordering import running_totals
+from quarterlens.operators.ordering import in_range_blocks, running_totals
 
 SCORED_KEY = ["run_id", "ticker", "quarter"]
 RUN_SETTINGS = ["split_mode", "test_size", "trees", "max_depth", "min_leaf", "min_split"]
@@ -35,9 +35,6 @@ HARD_AUC = "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2"
 ACCURACY = share_or_zero("tp + tn", "tp + fp + fn + tn")
 PRECISION = share_or_zero("tp", "tp + fp")
 
-# A run's distinct scores are accumulated in this many slices of the range from 0 to 1.
-_SCORE_SLICES = 4096
-
 
 def distinct_scores(predictions: DataFrame) -> DataFrame:
     """Drop the copies that a retried write leaves."""
@@ -101,8 +98,8 @@ def roc_areas(scored: DataFrame) -> DataFrame:
     """Per run, the exact area under the ROC curve of the hard classes and of the probabilities.
 
     The area is the share of positive-negative pairs in the right order, ties counting one half.
-    The pairs are never formed: running counts give those within a slice of the score range, and
-    the slices' totals give those across slices.
+    The pairs are never formed: running counts give those within an even block of the distinct
+    scores, and the blocks' totals give those across blocks.
     """
     labelled = scored.where("label IS NOT NULL")
     cell_sums = {cell: f"sum({cell})" for cell in CELL_COUNTS}
@@ -113,8 +110,8 @@ def roc_areas(scored: DataFrame) -> DataFrame:
         return summarize(ranked, keys, **cell_sums, pairs="sum(pairs + coalesce(above, 0D) * (fp + tn))")
 
     ties = summarize(labelled, ["run_id", "p1"], **CELL_COUNTS)
-    ties = derive(ties, pairs="(tp + fn) / 2 * (fp + tn)", slice=f"floor(p1 * {_SCORE_SLICES})")
-    runs = count_pairs(count_pairs(ties, ["run_id", "slice"], "p1"), ["run_id"], "slice")
+    ties = derive(in_range_blocks(ties, ["run_id", "p1"]), pairs="(tp + fn) / 2 * (fp + tn)")
+    runs = count_pairs(count_pairs(ties, ["run_id", "block"], "p1"), ["run_id"], "block")
     return runs.selectExpr(
         "run_id",
         "tp + fn AS positives",
@@ -198,9 +195,9 @@ def _score_steps(scored: DataFrame, scores: Sequence[str]) -> DataFrame:
         negatives="count_if(NOT label)",
     )
     return running_totals(
-        derive(steps, steps="1L"),
+        derive(in_range_blocks(steps, ["run_id", "score", F.desc("threshold")]), steps="1L"),
         keys=["run_id", "score"],
         order="-threshold",
-        block=f"floor(-threshold * {_SCORE_SLICES})",
+        block="block",
         amounts=["steps", "positives", "negatives"],
     )

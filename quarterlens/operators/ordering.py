@@ -41,6 +41,14 @@ def number_rows(rows: DataFrame, order: Sequence[str]) -> Numbered:
     return Numbered(derive(shifted, row_index="_id + _shift").drop("_block", "_id", "_shift"), starts[-1])
 
 
+def in_range_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add ``block``, which never falls along ``order``. Its bounds are sampled quantiles, so blocks are even.
+
+    The rows are checkpointed, so that every later reader sees the same bounds.
+    """
+    return checkpoint(derive(rows.repartitionByRange(*order), block="spark_partition_id()"))
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: str, block: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, this row included, and ``<amount>_total`` within each group of ``keys``.
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlens.functions import derive, summarize
+from quarterlens.functions import derive, string, summarize
 from quarterlens.functions.arithmetic import defined, relative_change
-from quarterlens.functions.dates import QUARTERS_PER_YEAR, number_of_quarter, quarter_label, shift_quarter
+from quarterlens.functions.dates import QUARTERS_PER_YEAR, date_literal, number_of_quarter, quarter_label, shift_quarter
 from quarterlens.operators.evaluation import EXCESS_RETURN, with_known_returns
 from quarterlens.operators.prices import ticker_history
+from quarterlens.operators.skew import look_up
 
 PICKED_TICKERS = "sort_array(collect_list(IF(prediction, ticker, NULL)))"
 
@@ -82,7 +86,7 @@ def list_returns(lists: DataFrame, closes: DataFrame, index_bars: DataFrame, ind
     """
     picks = lists.selectExpr("list_id", "quarter", "explode_outer(array_distinct(array_compact(tickers))) AS ticker")
     earned = summarize(
-        picks.join(stock_year_returns(closes), ["ticker", "quarter"], "left"),
+        look_up(picks, stock_year_returns(closes), ["ticker", "quarter"], "list_id"),
         ["list_id", "quarter"],
         picks="count(ticker)",
         priced="count(stock_return)",
@@ -91,3 +95,15 @@ def list_returns(lists: DataFrame, closes: DataFrame, index_bars: DataFrame, ind
     # The index has one return per quarter.
     compared = earned.join(F.broadcast(index_year_returns(index_bars, index_column)), "quarter", "left")
     return compared.select("list_id", "quarter", "picks", "priced", "portfolio_return", "index_return")
+
+
+def returns_so_far(quotes: DataFrame, keys: Sequence[str], quarters: Sequence[str], today: date) -> DataFrame:
+    """Per series and quarter, the latest closes by the quarter's end and by ``today``, and the ``gain`` between."""
+    listed = ", ".join(map(string, sorted(set(quarters))))
+    held = summarize(
+        derive(quotes.where("close IS NOT NULL"), quarter=f"explode(array({listed}))"),
+        [*keys, "quarter"],
+        buy_price=f"max_by(close, date) FILTER (WHERE {quarter_label('date')} <= quarter)",
+        last_price=f"max_by(close, date) FILTER (WHERE date <= {date_literal(today)})",
+    )
+    return derive(held, gain="try_divide(last_price, buy_price) - 1")

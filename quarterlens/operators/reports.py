@@ -108,6 +108,13 @@ def unstored_reports(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return derive(incoming, _figures=_FIGURES).join(known, known.columns, "left_anti").drop("_figures")
 
 
+def changed_companies(stored: DataFrame, reports: DataFrame) -> DataFrame:
+    """The ``source_name`` of every company that has a report on one side only. Neither side repeats a report."""
+    identity = (*REPORT_KEY, "loaded_at", f"{_FIGURES} AS figures")
+    both = stored.selectExpr(*identity).union(reports.selectExpr(*identity))
+    return both.groupBy(both.columns).count().where("count = 1").select("source_name").distinct()
+
+
 def changes_against(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per figure that incoming reports would add or change; each side has one row per key."""
     old = stored.selectExpr(*REPORT_KEY, f"{_FIGURES} AS old")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarterlens.functions import derive
-from quarterlens.functions.arithmetic import NOISE, finite, relative_change
+from quarterlens.functions.arithmetic import finite, relative_change, without_noise
 from quarterlens.functions.dates import QUARTERS_PER_YEAR
 
 # Suffix of a growth column, and how many reports back its base lies.
@@ -65,7 +65,7 @@ def trailing_sums(
     recent = series.rowsBetween(1 - length, 0)
     rows = derive(rows, **{name: finite(column) for name, column in amounts.items()})
     sums = {name: F.when(F.count(name).over(recent) == length, F.sum(name).over(recent)) for name in amounts}
-    return derive(rows.withColumns(sums), **{name: f"IF(abs({name}) <= {NOISE}, 0D, {name})" for name in amounts})
+    return derive(rows.withColumns(sums), **{name: without_noise(name) for name in amounts})
 
 
 def rolling_means(rows: DataFrame, column: str, lengths: Mapping[str, int], series: WindowSpec) -> DataFrame:

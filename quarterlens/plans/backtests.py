@@ -7,7 +7,7 @@ outcomes reach into the test period. The results therefore flatter the model.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Literal
 
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.columns import BACKTEST_FEATURES, FEATURES, INTUITIVE_FEATURES, SELECTION_FEATURES
 from quarterlens.functions import derive, double, summarize
 from quarterlens.models import explain
-from quarterlens.models.forest import Forest, ForestSpec, fit_forest
+from quarterlens.models.forest import Forest, fit_forest
 from quarterlens.models.validation import cross_validate
 from quarterlens.operators import evaluation, ledger, picks, splits
-from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, model_input, read_examples
+from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, model_input, read_examples, tuned_spec
 from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store, store_all
@@ -52,7 +52,8 @@ class Scenario:
             "tail": lambda: splits.split_off_tail(examples, self.test_size),
         }
         train, test = splits.train_and_test(splitters[self.split]())
-        spec = ForestSpec(self.trees or settings.trees, self.max_depth, self.min_leaf, self.min_split, settings.seed)
+        pruning = {"max_depth": self.max_depth, "min_leaf": self.min_leaf, "min_split": self.min_split}
+        spec = replace(tuned_spec(settings), trees=self.trees or settings.trees, **pruning)
         return fit_forest(train, self.features, spec), test.select(*examples.columns)
 
 

@@ -10,29 +10,29 @@ from quarterlens.columns import BACKTEST_FEATURES, FEATURES, OUTCOMES, SELECTION
 from quarterlens.functions import derive
 from quarterlens.operators import splits
 from quarterlens.operators.examples import EXAMPLE_KEY, candidates, cleaning_report, split_by_cutoff
+from quarterlens.operators.factors import screen_factors
 from quarterlens.operators.profiling import profile_features, profile_nulls
-from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, latest_quarters, read_examples
+from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, latest_quarters, read_examples, read_keystats
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store_splits
 from quarterlens.sources.storage import job_folder
-from quarterlens.sources.tables import read_table
 
 
 def keystats_stage_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hand the key statistics on as date-ordered ``in_sample`` and ``out_of_sample`` CSV files, without loss."""
-    samples = split_by_cutoff(read_table(spark, data_dir, "keystats"), settings.cutoff)
+    samples = split_by_cutoff(read_keystats(spark, data_dir, settings), settings.cutoff)
     ordered = {name: rows.orderBy(*splits.TIME_ORDER) for name, rows in samples.items()}
     return store_splits(ordered, job_folder(spark, "keystats_stage_files", settings), "csv")
 
 
-def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count missing values per key-statistics column and mark the columns complete enough to keep."""
-    return profile_nulls(read_table(spark, data_dir, "keystats"))
+    return profile_nulls(read_keystats(spark, data_dir, settings))
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile the spread of all features to spot extreme values before training."""
-    return profile_features(read_table(spark, data_dir, "keystats"), FEATURES)
+    return profile_features(read_keystats(spark, data_dir, settings), FEATURES)
 
 
 def training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,17 +40,22 @@ def training_set(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return read_examples(spark, data_dir, settings)
 
 
+def factor_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Test each feature alone, quarter by quarter, for how well it ranks stocks by next year's excess return."""
+    return screen_factors(read_examples(spark, data_dir, settings), FEATURES)
+
+
 def scoring_slice(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, quarters: Sequence[str] | None = None
 ) -> DataFrame:
     """Prepare quarters whose outcomes are unknown for scoring; by default the four after the cutoff."""
-    rows = candidates(read_table(spark, data_dir, "keystats"), quarters or latest_quarters(settings))
+    rows = candidates(read_keystats(spark, data_dir, settings), quarters or latest_quarters(settings))
     return rows.select(*EXAMPLE_KEY, "date", *OUTCOMES, *SELECTION_FEATURES)
 
 
 def cleaning_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show per in-sample quarter how many rows cleaning drops or alters, and how the labels are balanced."""
-    in_sample = split_by_cutoff(read_table(spark, data_dir, "keystats"), settings.cutoff)["in_sample"]
+    in_sample = split_by_cutoff(read_keystats(spark, data_dir, settings), settings.cutoff)["in_sample"]
     return cleaning_report(in_sample, BACKTEST_FEATURES, settings.outperformance)
 
 

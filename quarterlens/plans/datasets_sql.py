@@ -1,7 +1,7 @@
 """The results of the cleaning and splitting jobs under default settings, stated plainly in DuckDB's SQL."""
 
-from quarterlens.columns import BACKTEST_FEATURES, KEYSTATS_COLUMNS, OUTCOMES, SELECTION_FEATURES, TREND_FLAGS
-from quarterlens.plans.prices_sql import LABEL
+from quarterlens.columns import BACKTEST_FEATURES, FEATURES, KEYSTATS_COLUMNS, OUTCOMES, SELECTION_FEATURES, TREND_FLAGS
+from quarterlens.plans.prices_sql import LABEL, snapped
 
 _DOUBLES = [name for name in KEYSTATS_COLUMNS if name not in ("date", "year", "quarter", "ticker", *TREND_FLAGS)]
 _WITHOUT_INFINITIES = ", ".join(f"CASE WHEN isinf({name}) THEN 0 ELSE {name} END AS {name}" for name in _DOUBLES)
@@ -72,3 +72,21 @@ SELECT ticker, quarter, label, fold
 FROM examples
 JOIN (SELECT *, row_number() OVER (PARTITION BY label ORDER BY fold) AS place FROM dealt) USING (label, place)
 """
+
+FACTOR_SCREEN = f"""
+WITH cells AS (
+    SELECT quarter, fwd_return - index_fwd_return AS excess, unnest({list(FEATURES)}) AS feature,
+           unnest([{", ".join(FEATURES)}]) AS value
+    FROM ({TRAINING_SET})
+), ranked AS (
+    SELECT *, ceil(count(*) OVER w / 5) AS k,
+           rank() OVER (w ORDER BY value) AS upwards, rank() OVER (w ORDER BY value DESC) AS downwards,
+           rank() OVER (w ORDER BY excess) - rank() OVER (w ORDER BY excess DESC) AS outcome
+    FROM cells WINDOW w AS (PARTITION BY quarter, feature)
+)
+SELECT quarter, feature, count(*) AS examples,
+       {snapped("nullif(corr(upwards - downwards, outcome), 'nan'::DOUBLE)")} AS rank_correlation,
+       count(*) FILTER (downwards <= k) AS top_rows, {snapped("avg(excess) FILTER (downwards <= k)")} AS top_excess,
+       count(*) FILTER (upwards <= k) AS bottom_rows, {snapped("avg(excess) FILTER (upwards <= k)")} AS bottom_excess
+FROM ranked GROUP BY quarter, feature
+"""

@@ -13,7 +13,7 @@ from quarterlens.operators import features
 from quarterlens.operators.examples import split_by_cutoff
 from quarterlens.operators.panel import PANEL_KEY, panel_changes, quarterly_panel, with_prices
 from quarterlens.operators.prices import with_index_close
-from quarterlens.operators.reports import distinct_reports, split_loads, with_tickers
+from quarterlens.operators.reports import changed_companies, distinct_reports, split_loads, with_tickers
 from quarterlens.operators.series import GROWTH_LAGS
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, digest, input_version, price_version, read_loads, read_reports
@@ -30,7 +30,7 @@ PANEL_BUILT_ON = date(2024, 7, 1)
 def build_quarterly_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join reports to quarter-end stock and index prices, add the next year's returns and store the ``panel``."""
     market = Market(spark, data_dir, settings)
-    reports, histories = read_reports(spark, data_dir)
+    reports, histories = read_reports(spark, data_dir, settings)
     panel = quarterly_panel(reports, histories, market.universe, market.quarter_prices(), settings.outperformance)
     ordered = panel.orderBy("date", "source_name", "loaded_at")
     return store(ordered, job_folder(spark, "build_quarterly_panel", settings) / "panel")
@@ -41,25 +41,25 @@ def refresh_quarterly_panel(
 ) -> DataFrame:
     """Bring the stored ``panel`` up to date with the loads since a date, and show the rows that changed.
 
-    A new report moves the outcomes of its own company only, so only companies with new loads are
-    rebuilt, and the table then equals a full rebuild. Other prices or settings affect every
+    A new report moves the outcomes of its own company only, so only companies whose reports differ
+    are rebuilt, and the table then equals a full rebuild. Other prices or settings affect every
     company and start a new table beside the old one.
     """
-    market, loads = Market(spark, data_dir, settings), read_loads(spark, data_dir)
-    reports, histories = read_reports(spark, data_dir)
-    quarter_prices = checkpoint(market.quarter_prices())
-
-    def panel_of(some_reports: DataFrame) -> DataFrame:
-        return quarterly_panel(some_reports, histories, market.universe, quarter_prices, settings.outperformance)
-
     basis = digest(price_version(spark, data_dir, settings), settings.outperformance, since)
     folder = job_folder(spark, "refresh_quarterly_panel", settings) / "panel" / basis
     table = VersionedTable(folder, schemas.PANEL, hash_buckets("source_name", settings.table_buckets))
-    earlier, later = split_loads(loads, since)
-    table.append("start", panel_of(distinct_reports(earlier)))
-    reloaded = later.select("source_name").distinct()
-    refresh = input_version(spark, data_dir, settings, "fundamentals")
-    table.replace(refresh, panel_of(reports.join(reloaded, "source_name", "left_semi")), reloaded)
+    version = input_version(spark, data_dir, settings, "fundamentals")
+    if not table.has(version):
+        market, (reports, histories) = Market(spark, data_dir, settings), read_reports(spark, data_dir)
+        quarter_prices = checkpoint(market.quarter_prices())
+
+        def panel_of(some_reports: DataFrame) -> DataFrame:
+            return quarterly_panel(some_reports, histories, market.universe, quarter_prices, settings.outperformance)
+
+        earlier, _ = split_loads(read_loads(spark, data_dir), since)
+        table.append("start", panel_of(distinct_reports(earlier)))
+        reloaded = checkpoint(changed_companies(table.read(), reports))
+        table.replace(version, panel_of(reports.join(reloaded, "source_name", "left_semi")), reloaded)
     return panel_changes(table.read_after("start"), table.read())
 
 
@@ -69,7 +69,7 @@ def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     # The trends already hold each quarter-end close, so the daily bars are reduced only once.
     trends = checkpoint(quarter_end_trends(market.quotes, market.calendar))
     quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
-    reports, histories = read_reports(spark, data_dir)
+    reports, histories = read_reports(spark, data_dir, settings)
     panel = quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
     keystats = checkpoint(features.key_statistics(panel, histories, trends))
     return store_splits(split_by_cutoff(keystats, settings.cutoff), job_folder(spark, "build_keystats", settings))

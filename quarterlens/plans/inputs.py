@@ -14,13 +14,19 @@ from quarterlens.models.forest import ForestSpec
 from quarterlens.operators import prices
 from quarterlens.operators.evaluation import distinct_scores
 from quarterlens.operators.examples import EXAMPLE_KEY, labelled_examples, zero_outliers
-from quarterlens.operators.histories import Histories
-from quarterlens.operators.reports import company_histories, distinct_reports, typed_loads
+from quarterlens.operators.histories import Histories, longest_history
+from quarterlens.operators.reports import COMPANY_HISTORIES, company_histories, distinct_reports, typed_loads
 from quarterlens.operators.splits import split_chronologically, train_and_test
 from quarterlens.operators.statements import parse_pages
-from quarterlens.settings import Settings
+from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources import schemas
+from quarterlens.sources.stages import read_stage
 from quarterlens.sources.storage import Location, checkpoint
 from quarterlens.sources.tables import read_index_bars, read_price_bars, read_table, read_universe, table_path
+from quarterlens.sources.versioned import VersionedTable, hash_buckets
+
+# The tables of crawled pages, oldest first.
+CRAWLS = ("statement_pages", "later_pages")
 
 # The share of quarters, or of rows, that is held out for testing.
 TEST_SIZE = 0.2
@@ -76,9 +82,14 @@ def price_version(spark: SparkSession, data_dir: str, settings: Settings) -> str
     return digest(files, settings.price_start, settings.price_end)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawled pages, parsed."""
-    return parse_pages(read_table(spark, data_dir, "statement_pages"))
+def read_pages(spark: SparkSession, data_dir: str, crawl: str = CRAWLS[0]) -> DataFrame:
+    """The pages of a crawl, parsed."""
+    return parse_pages(read_table(spark, data_dir, crawl))
+
+
+def ingested_reports(folder: Location, settings: Settings) -> VersionedTable:
+    """The table of loads that ``ingest_statements`` keeps in its folder."""
+    return VersionedTable(folder / "fundamentals", schemas.REPORTS, hash_buckets("source_name", settings.table_buckets))
 
 
 def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +97,29 @@ def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_loads(read_table(spark, data_dir, "fundamentals"))
 
 
-def read_reports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Histories]:
-    """The distinct reports of the store, restatements included, and the way to run windows over them."""
+def read_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, Histories]:
+    """The distinct reports, restatements included, and the way to run windows over them.
+
+    They are those of the store and, if the settings name a ``reports_dir``, those ingested there.
+    """
     store = read_table(spark, data_dir, "fundamentals")
-    return distinct_reports(typed_loads(store)), company_histories(store)
+    loads = typed_loads(store)
+    if not settings.reports_dir:
+        return distinct_reports(loads), company_histories(store)
+    folder = Location(spark, settings.reports_dir)
+    if not (folder / "fundamentals").exists():
+        raise FileNotFoundError(f"no reports were ingested into {folder.path}")
+    reports = checkpoint(distinct_reports(loads.union(ingested_reports(folder, settings).read().select(loads.columns))))
+    return reports, COMPANY_HISTORIES.sized_for(longest_history(reports, COMPANY_HISTORIES.keys))
+
+
+def read_keystats(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The key statistics: those in the settings' ``keystats_dir``, or else the input table."""
+    if not settings.keystats_dir:
+        return read_table(spark, data_dir, "keystats")
+    folder = Location(spark, settings.keystats_dir)
+    known, recent = (read_stage(folder / split, schemas.KEYSTATS) for split in ("in_sample", "out_of_sample"))
+    return known.unionByName(recent)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +129,7 @@ def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_examples(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The in-sample key statistics, cleaned and labelled."""
-    keystats = read_table(spark, data_dir, "keystats")
+    keystats = read_keystats(spark, data_dir, settings)
     return zero_outliers(labelled_examples(keystats, settings.cutoff, settings.outperformance))
 
 
@@ -117,8 +147,9 @@ def read_train_and_test(
 
 
 def tuned_spec(settings: Settings) -> ForestSpec:
-    """The shallow forest that did best in tuning, with the settings' size and seed."""
-    return ForestSpec(trees=settings.trees, seed=settings.seed)
+    """The shallow forest that did best in tuning, with the settings' size, seed and bounds."""
+    bounds = {"max_train_rows": settings.max_train_rows, "partitions": settings.fit_partitions}
+    return ForestSpec(trees=settings.trees, seed=settings.seed, **bounds)
 
 
 def latest_quarters(settings: Settings) -> list[str]:

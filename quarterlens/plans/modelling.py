@@ -7,14 +7,15 @@ latest fifth.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quarterlens.columns import BACKTEST_FEATURES, FEATURE_PRESETS, FEATURES, OUTCOMES
 from quarterlens.functions import derive
 from quarterlens.models import explain
-from quarterlens.models.forest import Forest, fit_forest, score_with_each
-from quarterlens.models.tuning import Grid, search_grid
+from quarterlens.models.forest import Forest, ForestSpec, fit_forest, score_with_each
+from quarterlens.models.tuning import TUNED_SETTINGS, Grid, search_grid
 from quarterlens.models.validation import cross_validate, walk_forward
 from quarterlens.operators.evaluation import CELL_COUNTS, class_quality, confusion_cells, outcome_counts
 from quarterlens.operators.examples import EXAMPLE_KEY
@@ -138,15 +139,26 @@ def grid_search_forest(
     The winner is refitted on all training rows and stored, with its settings, as ``model``.
     """
     train, _ = read_train_and_test(spark, data_dir, settings, BACKTEST_FEATURES)
-    accuracies = search_grid(train, BACKTEST_FEATURES, grid, settings.seed)
-    winner = fit_forest(train, BACKTEST_FEATURES, next(iter(accuracies)))
     folder = job_folder(spark, "grid_search_forest", settings)
-    winner.save(folder / "model")
+    results = store(grid_results(train, BACKTEST_FEATURES, grid, settings), folder / "results")
+    best = spec_of(results.where("is_best").first(), settings)
+    fit_forest(train, BACKTEST_FEATURES, best, exact_split=True).save(folder / "model")
+    return results
+
+
+def grid_results(train: DataFrame, features: Sequence[str], grid: Grid, settings: Settings) -> DataFrame:
+    """Every grid point with its cross-validated accuracy on these rows; exactly one ``is_best``."""
+    accuracies, rows = search_grid(train, features, grid, tuned_spec(settings)), train.count()
     points = [
-        (spec.max_depth, spec.min_split, spec.min_leaf, spec.trees, winner.train_rows, accuracy, spec == winner.spec)
-        for spec, accuracy in accuracies.items()
+        (*(getattr(spec, name) for name in TUNED_SETTINGS), rows, accuracy, place == 0)
+        for place, (spec, accuracy) in enumerate(accuracies.items())
     ]
-    return store(small_table(spark, points, schemas.GRID_RESULTS), folder / "results")
+    return small_table(train.sparkSession, points, schemas.GRID_RESULTS)
+
+
+def spec_of(point: Row, settings: Settings) -> ForestSpec:
+    """The forest that a row of :func:`grid_results` describes."""
+    return replace(tuned_spec(settings), **{name: point[name] for name in TUNED_SETTINGS})
 
 
 def _test_quality(test: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:

@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.columns import MOVING_AVERAGES
 from quarterlens.functions import derive
-from quarterlens.functions.dates import utc_midnight
+from quarterlens.functions.dates import quarter_number, utc_midnight
 from quarterlens.operators import prices, sheets
 from quarterlens.operators.panel import price_outcomes
 from quarterlens.operators.picks import list_returns
 from quarterlens.operators.profiling import price_coverage
+from quarterlens.operators.risk import list_risk
 from quarterlens.operators.series import rolling_means
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, input_version
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.exports import write_sheets
 from quarterlens.sources.stages import store, write_stage
-from quarterlens.sources.storage import job_folder
+from quarterlens.sources.storage import checkpoint, job_folder
 from quarterlens.sources.tables import read_index_bars, read_table
-from quarterlens.sources.versioned import KeyedTable, hash_buckets
+from quarterlens.sources.versioned import KeyedTable
 
 _START_OF_2023, _START_OF_2024 = utc_midnight(date(2023, 1, 1)), utc_midnight(date(2024, 1, 1))
 
@@ -95,9 +96,14 @@ def realized_returns(
 ) -> DataFrame:
     """Measure what each saved pick list earned over the following year against the index."""
     market = Market(spark, data_dir, settings)
-    lists = derive(read_table(spark, data_dir, "pick_lists"), tickers="transform(tickers, ticker -> upper(ticker))")
     closes = prices.at_quarter_ends(market.closes(), market.calendar)
-    return list_returns(lists, closes, market.index_bars, index_column)
+    return list_returns(_saved_lists(spark, data_dir), closes, market.index_bars, index_column)
+
+
+def pick_list_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Value every saved pick list daily through its holding year, and give its drawdown, volatility and beta."""
+    market, index_bars = Market(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
+    return list_risk(_saved_lists(spark, data_dir), market.quotes, checkpoint(market.calendar), index_bars)
 
 
 def upsert_price_bars(
@@ -107,10 +113,11 @@ def upsert_price_bars(
 
     ``deliveries`` names each batch and gives the SQL condition that selects it. The latest fetch
     of a bar wins whatever the order, and a rerun goes on with the first batch that is not committed.
+    The table is partitioned by quarter, so a batch reads and rewrites only quarters that it has bars for.
     """
     bars, version = read_table(spark, data_dir, "price_bars"), input_version(spark, data_dir, settings, "price_bars")
-    folder, buckets = job_folder(spark, "upsert_price_bars", settings), hash_buckets("ticker", settings.table_buckets)
-    table = KeyedTable(folder / "bars", bars.schema, buckets, keys=["ticker", "date"], order=["fetched_at"])
+    folder = job_folder(spark, "upsert_price_bars", settings) / "bars"
+    table = KeyedTable(folder, bars.schema, quarter_number("date"), keys=["ticker", "date"], order=["fetched_at"])
     for name, condition in deliveries.items():
         table.upsert(f"{name}-{version}", bars.where(condition))
     return table.read()
@@ -135,3 +142,7 @@ def unpivot_price_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many tickers and ticker-days the raw downloads cover, per quarter and overall."""
     return price_coverage(read_table(spark, data_dir, "price_bars"))
+
+
+def _saved_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return derive(read_table(spark, data_dir, "pick_lists"), tickers="transform(tickers, ticker -> upper(ticker))")

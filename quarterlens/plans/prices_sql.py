@@ -10,6 +10,11 @@ def ratio(numerator: str, denominator: str) -> str:
                            WHEN ({denominator}) = 0 AND ({numerator}) < 0 THEN '-inf'::DOUBLE END, 'nan'::DOUBLE)"""
 
 
+def snapped(value: str) -> str:
+    """The value, or 0 where it is within noise of that."""
+    return f"CASE WHEN abs({value}) <= 1e-9 THEN 0 ELSE {value} END"
+
+
 def forward_return(price: str, window: str) -> str:
     """The return over the next four rows of a named window."""
     return ratio(f"nullif(lead({price}, 4) OVER {window}, 0)", price) + " - 1"
@@ -157,3 +162,26 @@ SELECT coalesce(quarter, 'all') AS quarter, count(*) AS bars,
 FROM (SELECT *, year(date) || 'Q' || quarter(date) AS quarter FROM price_bars WHERE adj_close IS NOT NULL)
 GROUP BY ROLLUP (quarter)
 """
+
+LIST_RISK = f"""
+WITH prices AS (SELECT *, year(date) || 'Q' || quarter(date) AS quarter FROM ({DAILY_PRICES})),
+starts AS (SELECT * FROM prices QUALIFY date = max(date) OVER (PARTITION BY quarter) AND close > 0),
+held AS (SELECT DISTINCT list_id, quarter, upper(unnest(tickers)) AS ticker FROM pick_lists),
+daily AS (
+    SELECT list_id, s.quarter, p.date, count(*) AS holdings, avg(p.close / s.close) AS value
+    FROM held JOIN starts s USING (ticker, quarter)
+    JOIN prices p ON p.ticker = s.ticker AND p.date >= s.date
+                 AND p.date < date_trunc('quarter', s.date) + INTERVAL 15 MONTH
+    GROUP BY ALL
+), moves AS (
+    SELECT *, 1 - value / max(value) OVER w AS drawdown,
+           CASE WHEN lag(value) OVER w > 0 THEN value / lag(value) OVER w - 1 END AS own,
+           CASE WHEN lag(adj_close) OVER w > 0 THEN adj_close / lag(adj_close) OVER w - 1 END AS market
+    FROM daily ASOF LEFT JOIN (SELECT date, adj_close FROM index_bars WHERE adj_close IS NOT NULL) USING (date)
+    WINDOW w AS (PARTITION BY list_id ORDER BY date)
+)
+SELECT list_id, quarter, max(holdings) AS holdings, count(*) AS days, {snapped("arg_max(value, date)")} AS final_value,
+       {snapped("max(drawdown)")} AS max_drawdown, {snapped("stddev_samp(own) * sqrt(252)")} AS volatility,
+       {snapped("covar_samp(own, market) / nullif(var_samp(market) FILTER (own IS NOT NULL), 0)")} AS beta
+FROM moves GROUP BY list_id, quarter
+"""

@@ -28,6 +28,7 @@ from quarterlens.plans.inputs import (
     price_version,
     read_loads,
     read_pages,
+    tuned_spec,
 )
 from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.session import all_at_once
@@ -94,5 +95,5 @@ def _stage_digests(spark: SparkSession, data_dir: str, settings: Settings) -> di
     reports = input_version(spark, data_dir, settings, "fundamentals", *crawl)
     prices = price_version(spark, data_dir, settings)
     panel = digest(reports, prices, settings.outperformance)
-    picks = digest(panel, settings.cutoff, settings.trees, settings.seed)
+    picks = digest(panel, settings.cutoff, tuned_spec(settings))
     return {"reports": reports, "prices": prices, "trends": prices, "panel": panel, "keystats": panel, "picks": picks}

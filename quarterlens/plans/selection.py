@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.columns import SELECTION_FEATURES
-from quarterlens.functions import derive, summarize
+from quarterlens.functions import summarize
+from quarterlens.functions.arithmetic import defined
 from quarterlens.functions.dates import QUARTERS_PER_YEAR, first_day_of, quarter_of
 from quarterlens.models.forest import Forest, fit_forest
-from quarterlens.operators.examples import candidates, labelled_examples
-from quarterlens.operators.picks import PICKED_TICKERS, list_returns
+from quarterlens.operators.examples import EXAMPLE_KEY, candidates, labelled_examples
+from quarterlens.operators.picks import PICKED_TICKERS, index_year_returns, stock_year_returns
 from quarterlens.operators.prices import quarterly_closes
 from quarterlens.operators.sheets import unpivot_sheets
-from quarterlens.plans.inputs import latest_quarters, model_input, tuned_spec
+from quarterlens.plans.inputs import latest_quarters, model_input, read_keystats, tuned_spec
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store
-from quarterlens.sources.storage import checkpoint, job_folder
+from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_table, small_table
 
 
@@ -29,8 +30,9 @@ def select_stocks(
     features: Sequence[str] = SELECTION_FEATURES,
 ) -> DataFrame:
     """List the stocks to buy in some quarters, by default the four after the cutoff, as ``pick_lists``."""
-    keystats = read_table(spark, data_dir, "keystats")
-    lists = _pick_lists(keystats, settings, quarters or latest_quarters(settings), features)
+    keystats, quarters = read_keystats(spark, data_dir, settings), quarters or latest_quarters(settings)
+    forest = fit_selection_forest(keystats, settings, features)
+    lists = pick_lists(forest.score(candidates(keystats, quarters)), quarters, forest)
     return store(lists, job_folder(spark, "select_stocks", settings) / "pick_lists")
 
 
@@ -48,10 +50,13 @@ def replay_selection(
     """
     quarter = quarter or quarter_of(settings.cutoff)
     year_later = quarter_of(first_day_of(quarter), QUARTERS_PER_YEAR)
-    chosen = checkpoint(_pick_lists(read_table(spark, data_dir, "keystats"), settings, [quarter], features))
+    keystats = read_keystats(spark, data_dir, settings)
+    forest = fit_selection_forest(keystats, settings, features)
     closes = quarterly_closes(unpivot_sheets(read_table(spark, data_dir, "price_sheets")), quarter, year_later)
-    earned = list_returns(derive(chosen, list_id="0L"), closes, read_table(spark, data_dir, "index_bars"))
-    return chosen.join(earned, "quarter").select("quarter", "candidates", "tickers", "portfolio_return", "index_return")
+    priced = forest.score(candidates(keystats, [quarter])).join(stock_year_returns(closes), EXAMPLE_KEY, "left")
+    earned = pick_lists(priced, [quarter], forest, portfolio_return=defined("avg(IF(prediction, stock_return, NULL))"))
+    compared = earned.join(index_year_returns(read_table(spark, data_dir, "index_bars")), "quarter", "left")
+    return compared.select("quarter", "candidates", "tickers", "portfolio_return", "index_return")
 
 
 def fit_selection_forest(
@@ -62,14 +67,12 @@ def fit_selection_forest(
     return fit_forest(model_input(examples, features), features, tuned_spec(settings))
 
 
-def _pick_lists(keystats: DataFrame, settings: Settings, quarters: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per requested quarter, also if it has no candidates or no picks."""
-    forest = fit_selection_forest(keystats, settings, features)
-    scored = forest.score(candidates(keystats, quarters))
-    lists = summarize(scored, ["quarter"], candidates="count(*)", tickers=PICKED_TICKERS)
+def pick_lists(scored: DataFrame, quarters: Sequence[str], forest: Forest, **aggregates: str) -> DataFrame:
+    """The forest's picks and any further aggregates per requested quarter, also if it has no candidates."""
+    lists = summarize(scored, ["quarter"], candidates="count(*)", tickers=PICKED_TICKERS, **aggregates)
     requested = [(quarter, forest.train_rows) for quarter in sorted(set(quarters))]
     return (
-        small_table(keystats.sparkSession, requested, "quarter STRING, train_rows BIGINT")
+        small_table(scored.sparkSession, requested, "quarter STRING, train_rows BIGINT")
         .join(lists, "quarter", "left")
         .selectExpr(
             "quarter",
@@ -77,5 +80,6 @@ def _pick_lists(keystats: DataFrame, settings: Settings, quarters: Sequence[str]
             "coalesce(candidates, 0) AS candidates",
             "coalesce(array_size(tickers), 0L) AS picks",
             "coalesce(tickers, array()) AS tickers",
+            *aggregates,
         )
     )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.columns import METRICS
 from quarterlens.functions import derive
 from quarterlens.functions.text import report_key
-from quarterlens.operators import statements, tokens
+from quarterlens.operators import figures, statements, tokens
 from quarterlens.operators.reports import REPORT_KEY, changes_against, current_reports, unstored_reports
-from quarterlens.plans.inputs import input_version, read_loads, read_pages
+from quarterlens.plans.inputs import CRAWLS, ingested_reports, input_version, read_loads, read_pages
 from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
-from quarterlens.sources import schemas
 from quarterlens.sources.exports import write_company_folders
-from quarterlens.sources.stages import resume_stage, write_stage
+from quarterlens.sources.stages import resume_stage, store, write_stage
 from quarterlens.sources.storage import Location, checkpoint, job_folder
 from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
@@ -30,13 +31,12 @@ def ingest_statements(spark: SparkSession, data_dir: str, settings: Settings = D
     folder, universe = job_folder(spark, "ingest_statements", settings), read_universe(spark, data_dir, settings)
     pages = checkpoint(read_pages(spark, data_dir))
     crawl = checkpoint(statements.crawled_reports(pages, universe).drop("as_of"))
-    buckets = hash_buckets("source_name", settings.table_buckets)
-    table = VersionedTable(folder / "fundamentals", schemas.REPORTS, buckets)
+    table = ingested_reports(folder, settings)
     keyed = crawl.selectExpr(*REPORT_KEY, f"{report_key(*REPORT_KEY)} AS date_ticker", *METRICS)
     new_loads = derive(unstored_reports(current_reports(table.read()), keyed), loaded_at="current_timestamp()")
     all_at_once(
         spark,
-        lambda: table.append(_crawl_batch(spark, data_dir, settings), new_loads),
+        lambda: table.append(_crawl_batch(spark, data_dir, settings, CRAWLS[0]), new_loads),
         lambda: write_company_folders(crawl, folder / "companies"),
         lambda: write_stage(statements.unreadable_pages(pages), folder / "unreadable_pages"),
         lambda: write_stage(statements.audit_companies(universe, pages), folder / "company_status"),
@@ -68,10 +68,11 @@ def merge_crawl_changes(spark: SparkSession, data_dir: str, settings: Settings =
     """Merge the newest crawl into the current ``reports`` and list every figure it adds or changes.
 
     Each crawl's list is written under ``changes`` before the merge is committed. Merging the same
-    crawl again changes nothing and returns that list.
+    crawl into the same store again changes nothing and returns that list.
     """
-    folder, batch = job_folder(spark, "merge_crawl_changes", settings), _crawl_batch(spark, data_dir, settings)
-    table = _current_report_table(spark, data_dir, folder, settings)
+    folder = job_folder(spark, "merge_crawl_changes", settings)
+    batch = _crawl_batch(spark, data_dir, settings, "fundamentals", CRAWLS[0])
+    table = _table_with_store(_current_store(spark, data_dir), data_dir, folder / "reports", settings)
     crawl = statements.crawled_reports(read_pages(spark, data_dir), read_universe(spark, data_dir, settings))
     crawl = checkpoint(crawl.drop("as_of"))
     changes = changes_against(table.read(), crawl)
@@ -81,18 +82,25 @@ def merge_crawl_changes(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def evolve_fundamentals_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every metric that pages show as a column of one wide table of current ``reports``.
+    """Keep every metric that pages show as a column of one wide table of current reports.
 
     The table starts with the store's metrics. A crawl that brings new ones adds them as columns,
-    which are null for the companies and dates that do not report them.
+    which are null for the companies and dates that do not report them. It is a view of the stored
+    ``figures``, which hold any number of metrics without a change of schema.
     """
-    table = _current_report_table(spark, data_dir, job_folder(spark, "evolve_fundamentals_schema", settings), settings)
-    pages = statements.newest_pages(read_pages(spark, data_dir))
-    listed = pages.join(read_universe(spark, data_dir, settings), "source_name", "left_semi")
-    rows = checkpoint(statements.statement_rows(listed).drop("titles"))
-    crawl = checkpoint(statements.join_statements(rows, statements.metric_columns(rows)).drop("as_of"))
-    table.replace(_crawl_batch(spark, data_dir, settings), crawl, crawl.select(*REPORT_KEY))
-    return table.read()
+    folder = job_folder(spark, "evolve_fundamentals_schema", settings)
+    return figures.as_columns(_current_figures(spark, data_dir, folder, settings, CRAWLS[:1]))
+
+
+def crawled_metric_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the level and growth of every metric that the store or any crawl brought, as long ``features``.
+
+    Each crawl's reports replace the earlier ones of their dates. A metric's last value is carried on
+    after pages stop showing it, and growth counts reports, not calendar time.
+    """
+    folder = job_folder(spark, "crawled_metric_growth", settings)
+    reports = _current_figures(spark, data_dir, folder, settings, CRAWLS)
+    return store(figures.figure_growth(reports), folder / "features")
 
 
 def group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +113,31 @@ def parse_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.parse_figures(read_table(spark, data_dir, "grid_tokens").distinct())
 
 
-def _crawl_batch(spark: SparkSession, data_dir: str, settings: Settings) -> str:
-    return f"crawl-{input_version(spark, data_dir, settings, 'statement_pages', 'universe')}"
+def _crawl_batch(spark: SparkSession, data_dir: str, settings: Settings, *tables: str) -> str:
+    return f"crawl-{input_version(spark, data_dir, settings, *tables, 'universe')}"
 
 
-def _current_report_table(spark: SparkSession, data_dir: str, folder: Location, settings: Settings) -> VersionedTable:
-    """The table of one row per company and date, started from the store's latest loads if it is new."""
-    current = current_reports(read_loads(spark, data_dir)).drop("loaded_at")
-    table = VersionedTable(folder / "reports", current.schema, hash_buckets("source_name", settings.table_buckets))
-    table.append("store", current)
+def _current_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_reports(read_loads(spark, data_dir)).drop("loaded_at")
+
+
+def _table_with_store(current: DataFrame, data_dir: str, folder: Location, settings: Settings) -> VersionedTable:
+    """A table of one row per company and date, into which the store is merged whenever it has changed."""
+    table = VersionedTable(folder, current.schema, hash_buckets("source_name", settings.table_buckets))
+    version = input_version(folder.spark, data_dir, settings, "fundamentals")
+    table.replace(f"store-{version}", current, current.select(*REPORT_KEY))
     return table
+
+
+def _current_figures(
+    spark: SparkSession, data_dir: str, folder: Location, settings: Settings, crawls: Sequence[str]
+) -> DataFrame:
+    """The store with each crawl merged over it. A crawl is merged again when anything beneath it changes."""
+    table = _table_with_store(figures.as_figures(_current_store(spark, data_dir)), data_dir, folder / "figures", settings)
+    for merged, crawl in enumerate(crawls, start=1):
+        crawled = statements.crawled_figures(read_pages(spark, data_dir, crawl), read_universe(spark, data_dir, settings))
+        batch = _crawl_batch(spark, data_dir, settings, "fundamentals", *crawls[:merged])
+        if not table.has(batch):
+            crawled = checkpoint(crawled)
+            table.replace(batch, crawled, crawled.select(*REPORT_KEY))
+    return table.read()

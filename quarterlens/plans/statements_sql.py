@@ -1,8 +1,15 @@
 """The results of the page and grid jobs under default settings, stated plainly in DuckDB's SQL."""
 
 from quarterlens.columns import METRICS, STATEMENTS
+from quarterlens.plans.prices_sql import ratio
 from quarterlens.plans.reports_sql import CURRENT_REPORTS, METRIC_LIST, numeral
 
+
+def of_later_crawl(statement: str) -> str:
+    """The same statement over the follow-up crawl."""
+    return statement.replace("statement_pages", "later_pages")
+
+
 PARSED_PAGES = r"""
 WITH cut AS (SELECT *, regexp_extract(regexp_extract(html, 'var originalData = (.*)', 1), '(.*);', 1) AS payload
              FROM statement_pages)
@@ -20,7 +27,7 @@ WITH objects AS (
 )
 SELECT *, replace(regexp_extract(cells ->> 'field_name', '<(?:a|span)(?: [^>]*)?>([^<]*)', 1), '&amp;', '&') AS title,
        regexp_replace(lower(replace(title, '&', 'and')), '[ ,./()-]', '', 'g') AS metric
-FROM objects WHERE title <> ''
+FROM objects WHERE regexp_matches(cells ->> 'field_name', '<(a|span)[ >]')
 """
 
 _CELL = "replace(replace(replace(cells ->> day, '$', ''), ' ', ''), ',', '.')"
@@ -124,3 +131,30 @@ SELECT doc_id, position, token,
        CASE WHEN missing THEN 'missing' WHEN value IS NULL THEN 'invalid' ELSE 'number' END AS status
 FROM (SELECT DISTINCT *, coalesce(regexp_matches(token, 'N/A|NaN'), true) AS missing FROM grid_tokens)
 """
+
+_CRAWLED_FIGURES = f"""
+SELECT source_name, date, unnest(metrics) AS metric, unnest(figures) AS value
+FROM (
+    SELECT * FROM ({_NEWEST_COLUMNS}) WHERE NOT collapsed AND source_name IN (SELECT source_name FROM universe)
+    QUALIFY count(*) OVER (PARTITION BY source_name, date) = 4
+)
+"""
+
+GROWTH_OF_ALL_METRICS = f"""
+WITH loads AS (
+    SELECT 0 AS number, source_name, date, unnest({list(METRICS)}) AS metric, unnest([{METRIC_LIST}]) AS value
+    FROM ({CURRENT_REPORTS})
+    UNION ALL SELECT 1, * FROM ({_CRAWLED_FIGURES})
+    UNION ALL SELECT 2, * FROM ({of_later_crawl(_CRAWLED_FIGURES)})
+), cells AS (
+    SELECT source_name, date, metric, max(value) AS value
+    FROM (SELECT * FROM loads QUALIFY number = max(number) OVER (PARTITION BY source_name, date)) GROUP BY ALL
+), carried AS (
+    SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY source_name, metric ORDER BY date) AS filled
+    FROM (SELECT DISTINCT source_name, date FROM cells)
+    JOIN (SELECT DISTINCT source_name, metric FROM cells) USING (source_name)
+    LEFT JOIN cells USING (source_name, date, metric)
+)
+SELECT *, {ratio("filled", "lag(filled) OVER w")} - 1 AS qoq, {ratio("filled", "lag(filled, 4) OVER w")} - 1 AS yoy
+FROM carried WHERE filled IS NOT NULL WINDOW w AS (PARTITION BY source_name, metric ORDER BY date)
+"""

@@ -10,8 +10,8 @@ from datetime import date
 _DATES = ("price_start", "price_end", "cutoff")
 _AMOUNTS = ("outperformance", "initial_capital", "contribution", "commission", "tax_rate")
 _FRACTIONS = ("commission", "tax_rate")
-_COUNTS = ("trees", "table_buckets")
-_LOCATIONS = ("output_dir", "ticker_file", "database_url")
+_COUNTS = ("trees", "max_train_rows", "table_buckets")
+_LOCATIONS = ("output_dir", "ticker_file", "reports_dir", "keystats_dir", "database_url")
 
 
 @dataclass(frozen=True)
@@ -25,6 +25,9 @@ class Settings:
         outperformance: excess return over the index, as a fraction, that counts as beating it.
         trees: trees per forest.
         seed: seed of every random choice.
+        max_train_rows: a forest learns from at most this many of its training rows, a seeded sample.
+            It bounds the size of unpruned trees. All rows are still counted and scored.
+        fit_partitions: tasks that share one fit. If unset, it follows from the rows and the depth.
         initial_capital: money paid into a portfolio in its first quarter.
         contribution: money paid in every later quarter.
         commission: fraction lost on every purchase and sale.
@@ -33,6 +36,10 @@ class Settings:
         output_dir: where jobs keep tables, models and reports. A rerun with the same folder
             resumes. If unset, each run gets a new folder under ``spark.checkpoint.dir``.
         ticker_file: a two-column CSV ticker list to use in place of the ``universe`` table.
+        reports_dir: the output folder of ``ingest_statements``. The panel and the key statistics are
+            then built from its reports as well as from the ``fundamentals`` table.
+        keystats_dir: the output folder of ``build_keystats``, for batch jobs to read in place of
+            the ``keystats`` table.
         database_url: JDBC address of the report database; an embedded one is used if unset.
         table_buckets: hash buckets of tables that are updated in place. An update rewrites
             only the buckets it touches, so aim at a few gigabytes per bucket.
@@ -44,6 +51,8 @@ class Settings:
     outperformance: float = 0.1
     trees: int = 100
     seed: int = 137
+    max_train_rows: int = 200_000
+    fit_partitions: int | None = None
     initial_capital: float = 10000.0
     contribution: float = 3000.0
     commission: float = 0.0025
@@ -51,6 +60,8 @@ class Settings:
     read_statements: bool = True
     output_dir: str | None = None
     ticker_file: str | None = None
+    reports_dir: str | None = None
+    keystats_dir: str | None = None
     database_url: str | None = None
     table_buckets: int = 8
 
@@ -62,6 +73,7 @@ class Settings:
             (_FRACTIONS, "at most 1", lambda value: value <= 1),
             ((*_COUNTS, "seed"), "a whole number", lambda value: type(value) is int),
             (_COUNTS, "at least 1", lambda value: value >= 1),
+            (("fit_partitions",), "at least 1", lambda value: value is None or type(value) is int and value >= 1),
             (("read_statements",), "true or false", lambda value: type(value) is bool),
             (_LOCATIONS, "text", lambda value: value is None or isinstance(value, str)),
             (("price_end",), "after price_start", lambda value: value > self.price_start),

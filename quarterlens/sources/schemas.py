@@ -14,11 +14,12 @@ def _all_of(data_type: str, names: Iterable[str]) -> str:
 _KEY_TYPES = {"date": "DATE", "year": "INT", "quarter": "STRING", "ticker": "STRING"}
 _KEYSTATS_TYPES = {**_KEY_TYPES, **dict.fromkeys(TREND_FLAGS, "INT")}
 
+_PAGES = "page_id BIGINT, source_name STRING, statement STRING, url STRING, fetched_at TIMESTAMP, html STRING"
+
 INPUT_TABLES = {
     "universe": "ticker STRING, source_name STRING",
-    "statement_pages": (
-        "page_id BIGINT, source_name STRING, statement STRING, url STRING, fetched_at TIMESTAMP, html STRING"
-    ),
+    "statement_pages": _PAGES,
+    "later_pages": _PAGES,
     "grid_tokens": "doc_id BIGINT, position INT, token STRING",
     "fundamentals": f"date_ticker STRING, date DATE, loaded_at TIMESTAMP, {_all_of('STRING', METRICS)}",
     "price_bars": "ticker STRING, date DATE, close DOUBLE, adj_close DOUBLE, volume BIGINT, fetched_at TIMESTAMP",

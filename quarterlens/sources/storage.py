@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +47,12 @@ class Location:
     def fingerprint(self) -> str:
         """Text that changes when files are added here, removed or rewritten."""
         files, path = self._open()
-        content, status = files.getContentSummary(path), files.getFileStatus(path)
-        return f"{content.getFileCount()}-{content.getLength()}-{status.getModificationTime()}"
+        status = files.getFileStatus(path)
+        if not status.isDirectory():
+            return f"{self.path}-{status.getLen()}-{status.getModificationTime()}"
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+        return f"{count}-{digest}"
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -105,6 +111,17 @@ def job_folder(spark: SparkSession, job: str, settings: Settings = DEFAULTS) ->
     return shared_folder(spark) / f"{job}-{unique_name()}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """A new shared folder that is removed after use."""
+    folder = shared_folder(spark) / f"{purpose}-{unique_name()}"
+    files, path = folder._open()
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)

@@ -48,6 +48,10 @@ class VersionedTable:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._state = {"schema": fields.jsonValue(), "partition": partition, "folders": {}}
 
+    def has(self, batch: str) -> bool:
+        """Whether the batch is committed."""
+        return batch in self._commits
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self._rows(self._state, self._state["folders"])
@@ -117,7 +121,7 @@ class KeyedTable(VersionedTable):
 
     Rewriting a large table for every small batch would cost far more than the batch. A batch is
     therefore stored beside the earlier ones and reads pick each key's winner. A partition that
-    has gathered ``max_layers`` batches is merged into one by the next upsert.
+    has gathered ``max_layers`` batches is merged into one by the next upsert that touches it.
     """
 
     def __init__(
@@ -135,7 +139,8 @@ class KeyedTable(VersionedTable):
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Merge rows in. A row replaces the stored one wholly, and only if it comes later in ``order``."""
         if batch not in self._commits:
-            crowded = [part for part, layers in self._state["folders"].items() if len(layers) >= self._max_layers]
+            crowded = {part for part, layers in self._state["folders"].items() if len(layers) >= self._max_layers}
+            crowded = crowded and crowded & self._partitions_of(rows)
             merged = self._joined_to(self._files(self._state, crowded), rows)
             self._commit(batch, keep_last(merged, self._keys, self._order), rewritten=crowded)
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterlens.functions import summarize
-from quarterlens.functions.dates import quarter_label
+from quarterlens.functions import derive, summarize
+from quarterlens.functions.dates import quarter_label, quarter_number
 from quarterlens.operators.dedupe import keep_last
 from quarterlens.operators.prices import only_listed, with_index_close
 from quarterlens.operators.trends import LONGEST_AVERAGE, latest_trends
@@ -19,8 +16,11 @@ from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
 from quarterlens.streaming.runner import cached, catch_up, for_each_batch, stream_table
 
-# How far back the longest average of a regularly traded stock reaches, with room for gaps.
-_USUAL_REACH = timedelta(days=365)
+# Prices in a ticker's tail. Those beyond the longest average make up for withdrawn ones.
+_TAIL_PRICES = LONGEST_AVERAGE + 20
+
+_PER_TICKER = "OVER (PARTITION BY ticker)"
+_WITHIN_HORIZON = "horizon IS NULL OR date >= horizon"
 
 
 def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,27 +44,48 @@ def stream_quarter_end_prices(spark: SparkSession, data_dir: str, settings: Sett
 def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each ticker's latest moving averages and trend flags current under late and corrected bars.
 
-    A correction can withdraw a price and so pull an older one into an average. All current
-    ``quotes`` are therefore kept, and a batch recomputes the ``signals`` of its own tickers. The
-    last year settles most of them; older quotes are fetched only for the rest.
+    A batch updates the ``tails`` of recent quotes and the ``signals`` of its own tickers, and adds to
+    an ``archive`` that is partitioned by quarter. A correction can withdraw a price and so pull an
+    older one into an average; only when that leaves a tail too short is the archive searched.
     """
     folder = job_folder(spark, "stream_trend_signals", settings)
     bars = stream_table(spark, data_dir, "price_bars", folder).selectExpr(
         "ticker", "date", "adj_close AS close", "fetched_at"
     )
     buckets = hash_buckets("ticker", settings.table_buckets)
-    quotes = KeyedTable(folder / "quotes", bars.schema, buckets, keys=["ticker", "date"], order=["fetched_at"])
+    keys, order = ["ticker", "date"], ["fetched_at"]
+    archive = KeyedTable(folder / "archive", bars.schema, quarter_number("date"), keys, order)
+    tails = VersionedTable(folder / "tails", _uncut(bars).schema, buckets)
     signals = VersionedTable(folder / "signals", schemas.LATEST_TRENDS, buckets)
 
     def update(batch: str, arrived: DataFrame) -> None:
-        quotes.upsert(batch, arrived)
+        archive.upsert(batch, arrived)
         tickers = arrived.select("ticker").distinct()
-        horizon = arrived.agg(F.max("date")).first()[0] - _USUAL_REACH
-        with cached(quotes.read_matching(tickers).where(F.col("date") >= horizon)) as (recent, _):
-            settled = summarize(recent, ["ticker"], prices="count(close)").where(f"prices >= {LONGEST_AVERAGE}")
-            with cached(tickers.join(settled, "ticker", "left_anti")) as (unsettled, _):
-                older = quotes.read_matching(unsettled).where(F.col("date") < horizon)
-                signals.replace(batch, latest_trends(recent.unionByName(older)), tickers)
-
-    catch_up(folder, signals=for_each_batch(bars, update))
+        with cached(_extended(tails.read_matching(tickers), arrived)) as (recent, _):
+            sizes = summarize(recent.where("horizon IS NOT NULL"), ["ticker"], prices="count(close)")
+            with cached(sizes.where(f"prices < {LONGEST_AVERAGE}")) as (short, any_short):
+                if any_short:
+                    refilled = _uncut(archive.read().join(short, "ticker", "left_semi"))
+                    recent = recent.join(short, "ticker", "left_anti").unionByName(refilled)
+                tails.replace(batch, _trimmed(recent), tickers)
+        signals.replace(batch, latest_trends(tails.read_matching(tickers)), tickers)
+
+    catch_up(folder, tails=for_each_batch(bars, update, reduce=lambda rows: keep_last(rows, keys, order)))
     return signals.read()
+
+
+def _uncut(quotes: DataFrame) -> DataFrame:
+    """A tail holds all of a ticker's quotes from its ``horizon`` on, or all there are if that is null."""
+    return derive(quotes, horizon="date(NULL)")
+
+
+def _extended(tails: DataFrame, arrived: DataFrame) -> DataFrame:
+    latest = {"close": "max_by(close, fetched_at)", "fetched_at": "max(fetched_at)", "horizon": "max(horizon)"}
+    merged = summarize(tails.unionByName(_uncut(arrived)), ["ticker", "date"], **latest)
+    return derive(merged, horizon=f"max(horizon) {_PER_TICKER}").where(_WITHIN_HORIZON)
+
+
+def _trimmed(tails: DataFrame) -> DataFrame:
+    aged = derive(tails, age="count(close) OVER (PARTITION BY ticker ORDER BY date DESC)")
+    horizon = f"greatest(horizon, max(IF(age = {_TAIL_PRICES}, date, NULL)) {_PER_TICKER})"
+    return derive(aged, horizon=horizon).where(_WITHIN_HORIZON).drop("age")

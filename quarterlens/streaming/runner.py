@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarterlens.plans.inputs import digest
 from quarterlens.sources.schemas import INPUT_TABLES
 from quarterlens.sources.stages import is_finished, read_stage
 from quarterlens.sources.storage import Location
-from quarterlens.sources.tables import read_table, table_path
+from quarterlens.sources.tables import table_path
 
 # A backlog is taken in this many batches, or in more if they would exceed the file limit.
 BACKLOG_BATCHES = 3
@@ -32,15 +33,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: Location
     """Stream an input table with its declared schema, a bounded number of files per batch.
 
     A table that is a folder is watched in place. Spark cannot stream a single file, so that is
-    cut once into a few files under ``arrivals`` in the job's folder.
+    cut into a few files under ``arrivals`` in the job's folder, and later runs add the rows that
+    it has gained. A stream cannot take rows back, so a file that has lost some is an error.
     """
     source = Location(spark, table_path(data_dir, name))
     if not source.is_folder():
-        source = folder / "arrivals"
-        if not is_finished(source):
-            table = read_table(spark, data_dir, name)
-            rows_per_file = math.ceil(table.count() / BACKLOG_BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).mode("overwrite").parquet(source.path)
+        source = _deliver_file(source, INPUT_TABLES[name], folder)
     files = len(read_stage(source, INPUT_TABLES[name]).inputFiles())
     files_per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -108,6 +106,21 @@ def catch_up(folder: Location, /, **writers: DataStreamWriter) -> None:
             query.awaitTermination()
 
 
+def _deliver_file(file: Location, schema: str, folder: Location) -> Location:
+    arrivals, receipt = folder / "arrivals", folder / "delivered" / digest(file.fingerprint())
+    if receipt.exists():
+        return arrivals
+    rows, mode = read_stage(file, schema), "overwrite"
+    if is_finished(arrivals):
+        delivered = read_stage(arrivals, schema)
+        if not delivered.exceptAll(rows).isEmpty():
+            raise ValueError(f"{file.path} has lost rows that were already streamed; use a new output_dir")
+        rows, mode = rows.exceptAll(delivered), "append"
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(arrivals.path, mode)
+    receipt.write_text(file.path)
+    return arrivals
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings that the session leaves unset, for a while. A stream copies them when it starts."""

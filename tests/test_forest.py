@@ -8,10 +8,13 @@ import pytest
 from quarterlens.columns import BACKTEST_FEATURES
 from quarterlens.models.explain import with_shuffled_values
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
-from quarterlens.models.trees import LEAF, forest_nodes
+from quarterlens.models.node_tables import LEAF
+from quarterlens.models.trees import forest_nodes
 from quarterlens.models.tuning import Grid, accuracy_of_cuts
 from quarterlens.plans.inputs import read_train_and_test
+from quarterlens.plans.modelling import grid_search_forest
 from quarterlens.settings import DEFAULTS
+from quarterlens.sources.storage import shared_folder
 from tests.exact_forest import exact_forest
 from tests.support import assert_same, column, records
 
@@ -26,7 +29,7 @@ def split(spark, sample):
 
 @pytest.fixture(scope="module")
 def deep_forest(split) -> Forest:
-    """A forest in two groves, as it would be fitted on many more rows."""
+    """A forest in two groves, as a deeper one would be fitted."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("quarterlens.models.forest._GROVE_LEAVES", 1)
         return fit_forest(split[0], FEATURES, ForestSpec(trees=31, max_depth=9, min_leaf=1, min_split=2))
@@ -36,6 +39,17 @@ def probabilities(forest: Forest, rows) -> list[float]:
     return column(forest.score(rows), "p1", "ticker", "quarter")
 
 
+def walk(nodes, row: dict, max_depth: int, min_split: int, trees: int) -> float:
+    votes = []
+    for node in nodes.roots[:trees]:
+        for _ in range(max_depth):
+            if nodes.feature[node] != LEAF and nodes.samples[node] >= min_split:
+                goes_left = row[FEATURES[nodes.feature[node]]] <= nodes.threshold[node]
+                node = nodes.left[node] if goes_left else nodes.right[node]
+        votes.append(nodes.p1[node])
+    return float(np.mean(votes))
+
+
 def test_scores_and_importances_are_close_to_a_textbook_forest(split):
     train, test = (rows.orderBy("ticker", "quarter").toArrow().to_pandas() for rows in split)
     # Two textbook forests of 100 trees already differ by 0.025, so the yardstick needs many more.
@@ -68,6 +82,41 @@ def test_a_leaf_size_may_be_a_share_of_the_rows(spark, split):
     assert forest_nodes(spark, forest).samples.min() >= 0.1 * forest.train_rows
 
 
+def noisy_examples(spark, count: int):
+    features = (f"double(hash(id, {number})) AS {name}" for number, name in enumerate(FEATURES))
+    return spark.range(count).selectExpr("string(id) AS ticker", "'2020Q1' AS quarter", "id % 97 = 0 AS label", *features)
+
+
+def test_unpruned_trees_keep_their_one_row_leaves_on_many_rows(spark):
+    spec = ForestSpec(trees=1, max_depth=None, min_leaf=1, min_split=2, partitions=4)
+    assert forest_nodes(spark, fit_forest(noisy_examples(spark, 70_000), FEATURES, spec)).samples.min() == 1
+
+
+def test_a_bounded_fit_samples_alike_and_counts_and_scores_every_row(spark):
+    examples, spec = noisy_examples(spark, 20_000), ForestSpec(trees=3, max_train_rows=1000)
+    forest, again = (fit_forest(rows, FEATURES, spec) for rows in (examples, examples.repartition(3)))
+    nodes = forest_nodes(spark, forest)
+    assert forest.train_rows == 20_000 and list(nodes.samples[nodes.roots]) == pytest.approx([1000] * 3, rel=0.15)
+    scores = probabilities(forest, examples)
+    assert len(scores) == 20_000 and scores == probabilities(again, examples)
+
+
+def test_the_tuned_forest_has_leaves_of_two_rows(spark, split):
+    assert forest_nodes(spark, fit_forest(split[0], FEATURES, ForestSpec(trees=20))).samples.min() == 2
+
+
+def test_the_stored_winner_scores_like_the_cut_that_was_validated(spark, sample, split, lasting, folder):
+    grid = Grid(max_depth=(8,), min_split=(10,), min_leaf=(1,), trees=(9,))
+    grid_search_forest(spark, sample, lasting, grid)
+    stored = Forest.load(folder / "grid_search_forest/model")
+    loosest = forest_nodes(spark, fit_forest(split[0], FEATURES, ForestSpec(9, 8, min_leaf=1, min_split=2)))
+    rows = records(split[1], "ticker", "quarter")
+    cut, uncut = ([walk(loosest, row, 8, min_split, 9) for row in rows] for min_split in (10, 2))
+    assert_same(probabilities(stored, split[1]), cut)
+    assert cut != uncut and (stored.spec.min_split, stored.spec.min_leaf) == (10, 1)
+    assert not [name for name in shared_folder(spark).names() if name.startswith("nodes-")]
+
+
 def test_the_newest_saved_forest_loads_with_its_features(deep_forest, split, folder):
     assert not Forest.is_saved(folder)
     Forest(("other",), SMALL, 0, ()).save(folder)
@@ -79,22 +128,11 @@ def test_the_newest_saved_forest_loads_with_its_features(deep_forest, split, fol
 
 def test_cuts_of_a_forest_score_like_walking_each_tree(spark, deep_forest, split):
     nodes, rows = forest_nodes(spark, deep_forest), records(split[1], "ticker", "quarter")
-
-    def probability(row: dict, max_depth: int, min_split: int, trees: int) -> float:
-        votes = []
-        for node in nodes.roots[:trees]:
-            for _ in range(max_depth):
-                if nodes.feature[node] != LEAF and nodes.samples[node] >= min_split:
-                    goes_left = row[FEATURES[nodes.feature[node]]] <= nodes.threshold[node]
-                    node = nodes.left[node] if goes_left else nodes.right[node]
-            votes.append(nodes.p1[node])
-        return float(np.mean(votes))
-
-    assert_same([probability(row, 9, 2, 31) for row in rows], probabilities(deep_forest, split[1]))
+    assert_same([walk(nodes, row, 9, 2, 31) for row in rows], probabilities(deep_forest, split[1]))
     cuts = accuracy_of_cuts(deep_forest, split[1], Grid((2, 9), (2, 40), (1,), (7, 31))).collect()
     assert len(cuts) == 8
     for *cut, accuracy in cuts:
-        assert_same(accuracy, np.mean([(probability(row, *cut) > 0.5) == row["label"] for row in rows]))
+        assert_same(accuracy, np.mean([(walk(nodes, row, *cut) > 0.5) == row["label"] for row in rows]))
 
 
 def test_every_shuffle_is_a_different_permutation_of_all_rows(spark):

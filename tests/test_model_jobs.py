@@ -142,6 +142,16 @@ def test_standard_scenarios(spark, planted, settings):
     assert len(read_rows(Path(settings.output_dir, "compare_scenarios", "predictions"))) == 3 * 280 + 440
 
 
+def test_the_standard_variants_learn_the_signal_where_their_features_hold_it(spark, planted, settings):
+    results = {row["variant"]: row for row in records(backtests.compare_forest_variants(spark, planted, settings))}
+    assert results.keys() == backtests.FOREST_VARIANTS.keys()
+    for name, variant in backtests.FOREST_VARIANTS.items():
+        if "price_book" in variant.features:
+            assert results[name]["auc"] > 0.9 and results[name]["outperformance"] > 0
+        else:
+            assert results[name]["auc"] < 0.6
+
+
 def test_variants_may_differ_in_split_and_features(spark, planted, settings):
     variants = {
         "embargo": Scenario("quarters", embargo_quarters=4, max_depth=2, features=["price_book"]),

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from quarterlens.plans import datasets, evaluation, features, portfolio, prices, reports, statements
-from tests.support import configured
+from quarterlens.operators.ordering import in_range_blocks
+from quarterlens.plans import datasets, evaluation, features, portfolio, prices, reports, selection, statements
+from quarterlens.settings import Settings
+from tests.support import column, configured
 
 # The most shuffles that each job may need when no table is small enough to broadcast on its own.
 SHUFFLE_BUDGETS = {
@@ -16,7 +18,7 @@ SHUFFLE_BUDGETS = {
     prices.moving_averages: 7,
     prices.trend_flags: 7,
     prices.index_beaters: 7,
-    prices.unpivot_price_sheets: 3,
+    prices.unpivot_price_sheets: 0,
     reports.dashboard_series: 1,
     reports.restatement_history: 2,
     features.metric_growth: 2,
@@ -60,3 +62,13 @@ def test_pages_are_parsed_once(spark, sample):
 
 def test_top_picks_are_trimmed_before_the_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(portfolio.top_picks(spark, sample)))
+
+
+def test_crowded_scores_fall_into_even_blocks(spark):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocks = in_range_blocks(spark.range(8000).selectExpr("0.5D + id * 1e-12 AS p1"), ["p1"])
+    assert max(column(blocks.groupBy("block").count(), "count")) < 1500
+
+
+def test_a_replay_prices_its_picks_without_unpacking_their_list(spark, sample):
+    assert "explode(array_distinct" not in executed_plan(selection.replay_selection(spark, sample, Settings(trees=2)))

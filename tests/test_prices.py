@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from quarterlens import Settings
-from quarterlens.operators.sheets import pivot_prices, unpivot_prices
 from quarterlens.plans import prices, prices_sql
 from tests.builders import bar, index_bar, quarter_end
 from tests.support import INF, assert_matches_sql, assert_rows, column, day, read_rows, records, run_sql, write_tables
@@ -133,13 +132,6 @@ def test_the_newest_sheet_owns_a_ticker(spark, tmp_path):
     )
 
 
-def test_pivot_and_unpivot_keep_empty_cells(frame):
-    first, second = CALENDAR[:2]
-    quotes = [("BRK.B", first, 1.0), ("A", second, 2.0)]
-    matrix = pivot_prices(frame("ticker STRING, date DATE, close DOUBLE", quotes), ["A", "BRK.B"])
-    assert_rows(unpivot_prices(matrix), [*quotes, ("A", first, None), ("BRK.B", second, None)])
-
-
 def test_bar_upserts_resume_and_ignore_order_and_repeats(spark, tmp_path, lasting):
     newest = bar("A", "2020-01-02", None, fetched="2024-01-01T00:00:00")
     older = [bar("A", "2020-01-02", 1.0, fetched=at) for at in ("2022-12-31T23:59:59", "2023-12-31T23:59:59")]

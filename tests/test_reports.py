@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterlens import Settings
@@ -10,6 +11,7 @@ from quarterlens.plans import features, features_sql, reports
 from tests.builders import bar, history, index_bar, load, quarter_end
 from tests.support import (
     INF,
+    arrow_table,
     assert_matches_sql,
     assert_rows,
     assert_same,
@@ -163,3 +165,21 @@ def test_a_refresh_notices_corrected_prices(spark, tmp_path, lasting):
             features.refresh_quarterly_panel(spark, data, lasting).select("date", "change", "fwd_return"),
             [(quarter_end(0), "revised", price / 10 - 1), (quarter_end(4), "added", None)],
         )
+
+
+def test_reruns_see_loads_that_turn_up_with_an_old_stamp(spark, tmp_path, lasting):
+    data, loads = write_tables(tmp_path / "data"), []
+    for name in "AB":
+        loads.append(load(name, MARCH, "2023-05-01"))
+        pq.write_table(arrow_table("fundamentals", loads), Path(data, "fundamentals.parquet"))
+        merged = reports.upsert_fundamentals(spark, data, lasting)
+        changes = features.refresh_quarterly_panel(spark, data, lasting)
+    assert_rows(merged.select("source_name", "action"), [("A", "kept"), ("B", "inserted")])
+    assert_rows(changes.select("source_name", "change"), [("B", "added")])
+
+
+def test_a_refresh_with_nothing_new_reads_no_prices(spark, tmp_path, lasting, monkeypatch):
+    data = write_tables(tmp_path / "data", fundamentals=[load("A", MARCH, "2024-08-01")])
+    expected = features.refresh_quarterly_panel(spark, data, lasting).collect()
+    monkeypatch.setattr(features, "Market", None)
+    assert features.refresh_quarterly_panel(spark, data, lasting).collect() == expected != []

@@ -131,6 +131,33 @@ def test_a_refused_company_leaves_no_rows_and_is_reported(frame, database):
     assert_rows(database.read(), [report("BAD", "0"), *good])
 
 
+def test_any_number_of_companies_may_be_refused(frame, database):
+    good = [report(f"GOOD{number}", "1") for number in range(1500)]
+    database.append(frame(REPORTS, good[:1]))
+    database.execute("""ALTER TABLE fundamentals ADD CHECK ("revenue" <> 'junk')""")
+    names = [f"BAD{number}" for number in range(1001)]
+    refused = database.append(frame(REPORTS, [*good[1:], *(report(name, "junk") for name in names)]))
+    assert sorted(column(refused, "source_name")) == sorted(names)
+    assert_rows(database.read(), good)
+
+
+def test_a_stopped_append_goes_on_with_its_missing_buckets(spark, frame, monkeypatch):
+    rows = [report(f"C{number}", "1") for number in range(40)]
+
+    def first_share_only(_, take_over, shares):
+        take_over(shares[0])
+        raise InterruptedError
+
+    with embedded_database(spark) as url:
+        database = ReportDatabase(spark, url, connections=2, transaction_rows=10)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(database_module, "concurrently", first_share_only)
+            database.append(frame(REPORTS, rows), "load")
+        assert 0 < database.read().count() < len(rows)
+        database.append(frame(REPORTS, rows), "load")
+        assert_rows(database.read(), rows)
+
+
 def test_a_task_that_is_run_twice_doubles_no_rows(frame, database, monkeypatch):
     def written_twice(rows):
         once = checkpoint(rows)

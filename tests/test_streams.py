@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quarterlens.plans import prices as price_jobs
 from quarterlens.plans import selection
 from quarterlens.sources.schemas import INPUT_TABLES
 from quarterlens.sources.storage import Location
@@ -79,6 +80,65 @@ def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, sampl
         assert (folder / "stream_new_reports/progress/reports/commits").names() == ["0", "1", "2"]
 
 
+def test_a_single_file_may_grow_but_not_shrink(spark, tmp_path, lasting):
+    rows = [load("A", "2023-03-31", revenue=1), load("B", "2023-03-31", revenue=2)]
+    for count in (1, 2):
+        data = write_tables(tmp_path / "data", fundamentals=rows[:count])
+        assert sorted(column(loads.stream_new_reports(spark, data, lasting), "source_name")) == ["A", "B"][:count]
+    with pytest.raises(ValueError, match="lost rows"):
+        loads.stream_new_reports(spark, write_tables(tmp_path / "data", fundamentals=rows[1:]), lasting)
+
+
+def test_a_part_file_rewritten_at_the_same_size_is_merged(spark, tmp_path, lasting):
+    part, sizes = tmp_path / "data/price_bars.parquet/part-0.parquet", set()
+    part.parent.mkdir(parents=True)
+    for price, fetched in ((1.5, "2024-11-01"), (2.5, "2024-11-02")):
+        pq.write_table(arrow_table("price_bars", [bar("A", "2024-01-02", price, fetched)]), part, compression="none")
+        sizes.add(part.stat().st_size)
+        assert column(price_jobs.upsert_price_bars(spark, str(tmp_path / "data"), lasting), "close") == [price]
+    assert len(sizes) == 1
+
+
+def test_daily_batches_neither_read_nor_rewrite_old_years(spark, tmp_path, lasting, monkeypatch):
+    landing = Landing(tmp_path / "data", write_tables(tmp_path / "static"), "price_bars")
+    old = [bar("A", str(day("2020-01-01") + timedelta(days=2 * number)), 1.0) for number in range(300)]
+    landing.deliver(arrow_table("price_bars", old))
+    price_jobs.upsert_price_bars(spark, landing.data_dir, lasting)
+    bars.stream_trend_signals(spark, landing.data_dir, lasting)
+
+    # The old years' files are overwritten with made-up junk, so that any read of them fails.
+    output = Path(lasting.output_dir)
+    stored = {file: file.read_bytes() for table in ("bars", "archive") for file in output.glob(f"*/{table}/**/*.parquet")}
+    for file in stored:
+        file.write_bytes(b"junk")
+    days = [f"2024-01-{number:02d}" for number in range(1, 21)]
+    for on in days:
+        landing.deliver(arrow_table("price_bars", [bar("A", on, 11.0)]))
+    monkeypatch.setattr("quarterlens.streaming.runner._MAX_FILES_PER_BATCH", 1)
+    assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [2.0]
+    deliveries = {on: f"date = '{on}'" for on in days}
+    price_jobs.upsert_price_bars(spark, landing.data_dir, lasting, deliveries)
+
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert len(stored) == 2 * 7
+    assert price_jobs.upsert_price_bars(spark, landing.data_dir, lasting, deliveries).count() == 320
+
+
+def test_many_withdrawals_refill_a_tail_from_the_archive(spark, tmp_path, lasting):
+    landing = Landing(tmp_path / "data", write_tables(tmp_path / "static"), "price_bars")
+    days = [str(day("2020-01-01") + timedelta(days=number)) for number in range(300)]
+    corrected = bar("A", days[60], 260.0, "2025-01-01")
+    arrivals = (
+        ([bar("A", on, float(number)) for number, on in enumerate(days)], 199.5),
+        ([corrected], 199.5),
+        ([bar("A", on, None, "2025-01-01") for on in days[250:]], 150.5),
+    )
+    for arrived, average in arrivals:
+        landing.deliver(arrow_table("price_bars", arrived))
+        assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [average]
+
+
 def test_reports_that_are_equal_as_numbers_pass_once(spark, tmp_path):
     spellings = [{"revenue": "0", "ebitda": "NaN"}, {"revenue": "-0.0", "ebitda": ""}, {"revenue": "0.00"}]
     rows = [load("A", "2023-03-31", f"202{year}-06-01", **figures) for year, figures in enumerate(spellings, 3)]
