@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from quarterlens.functions import derive, double, summarize
 from quarterlens.llm.batches import scramble
 from quarterlens.llm.formulas import let, words
-from quarterlens.llm.tables import DOC_KEY, fetch_documents, look_up, parts, settle, spread_out
+from quarterlens.llm.tables import DOC_KEY, fetch_documents, parts, settle, spread_out
 from quarterlens.operators.ordering import number_rows, running_totals
+from quarterlens.operators.skew import look_up
 
 # Never null, so that documents without a source join like any others.
 _SOURCE_KEY = "coalesce(concat('+', source), '')"
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 def words_taken(mix: Mix) -> DataFrame:
     """For each input row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
     taken = summarize(mix.spans, ["row_id"], taken="sum(length)")
-    targeted = look_up(mix.documents, mix.sources.drop("source"), "source_key", "row_id")
+    targeted = look_up(mix.documents, mix.sources.drop("source"), ["source_key"], "row_id")
     counted = targeted.join(taken, "row_id", "left")
     return counted.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 

@@ -13,7 +13,8 @@ from quarterlens.functions import derive, summarize
 from quarterlens.llm.batches import measure_texts
 from quarterlens.llm.components import connected_components
 from quarterlens.llm.gray_index import near_links
-from quarterlens.llm.tables import DOC_KEY, fetch_documents, look_up, settle, with_extremes
+from quarterlens.llm.tables import DOC_KEY, fetch_documents, settle, with_extremes
+from quarterlens.operators.skew import look_up
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -54,4 +55,4 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     fingerprint = measure_texts(lambda texts: [simhash(text, shingle_words) for text in texts], "bigint")
     marked = settle(docs.select(F.expr(DOC_KEY).alias("doc_key"), fingerprint.alias("fingerprint")))
     roots = connected_components(near_links(marked, max_distance)).withColumnRenamed("node", "fingerprint")
-    return derive(look_up(marked, roots, "fingerprint", "doc_key"), root="coalesce(root, fingerprint)")
+    return derive(look_up(marked, roots, ["fingerprint"], "doc_key"), root="coalesce(root, fingerprint)")

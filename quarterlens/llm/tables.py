@@ -7,11 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterlens.functions import derive
+from quarterlens.operators.skew import SALT, salted
 from quarterlens.sources.storage import checkpoint
 
-SALTS = 256
-
 # Tells documents apart even if ids are null or repeated, and orders them by id, nulls last.
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS doc_id, xxhash64(text) AS digest)"
 
@@ -51,24 +49,13 @@ def with_extremes(
     group = Window.partitionBy(*keys)
     if salt_by is None:
         return rows.withColumns({name: pick(column).over(group) for name, (pick, column) in extremes.items()})
-    salted = _salted(rows, salt_by)
-    partial = salted.groupBy(*keys, "_salt").agg(*(pick(col).alias(name) for name, (pick, col) in extremes.items()))
+    split = salted(rows, salt_by)
+    partial = split.groupBy(*keys, SALT).agg(*(pick(column).alias(name) for name, (pick, column) in extremes.items()))
     whole = partial.withColumns({name: pick(name).over(group) for name, (pick, _) in extremes.items()})
-    return salted.join(whole, [*keys, "_salt"]).drop("_salt")
-
-
-def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left-join a table with one row per ``key``, splitting a frequent key by a hash of the column ``salt_by``."""
-    salted = _salted(rows, salt_by)
-    answers = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+    return split.join(whole, [*keys, SALT]).drop(SALT)
 
 
 def fetch_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``chosen``."""
     keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS document").dropDuplicates(["doc_key"])
     return keyed.join(chosen.select("doc_key"), "doc_key").select("document.*")
-
-
-def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
-    return derive(rows, _salt=f"pmod(xxhash64({salt_by}), {SALTS})")
