@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,11 +34,11 @@ _BATCH_MODULES = (statements, prices, reports, features, datasets, modelling, ba
 _JOB_MODULES = (*_BATCH_MODULES, handovers, evaluation, portfolio, crawl, loads, bars, scores)
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -46,10 +47,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then print the first rows of its result or save it whole."""
-    jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="quarterlens", description="Fundamental equity analytics on Spark.")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    """Run one job of these modules, then print the first rows of its result or save it whole."""
+    jobs = find_jobs(modules)
+    parser = argparse.ArgumentParser(prog="quarterlens", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         about = inspect.getdoc(job)

@@ -133,11 +133,11 @@ def _current_figures(
     spark: SparkSession, data_dir: str, folder: Location, settings: Settings, crawls: Sequence[str]
 ) -> DataFrame:
     """The store with each crawl merged over it. A crawl is merged again when anything beneath it changes."""
-    table = _table_with_store(figures.as_figures(_current_store(spark, data_dir)), data_dir, folder / "figures", settings)
+    stored, universe = figures.as_figures(_current_store(spark, data_dir)), read_universe(spark, data_dir, settings)
+    table = _table_with_store(stored, data_dir, folder / "figures", settings)
     for merged, crawl in enumerate(crawls, start=1):
-        crawled = statements.crawled_figures(read_pages(spark, data_dir, crawl), read_universe(spark, data_dir, settings))
         batch = _crawl_batch(spark, data_dir, settings, "fundamentals", *crawls[:merged])
         if not table.has(batch):
-            crawled = checkpoint(crawled)
+            crawled = checkpoint(statements.crawled_figures(read_pages(spark, data_dir, crawl), universe))
             table.replace(batch, crawled, crawled.select(*REPORT_KEY))
     return table.read()

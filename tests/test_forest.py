@@ -84,7 +84,8 @@ def test_a_leaf_size_may_be_a_share_of_the_rows(spark, split):
 
 def noisy_examples(spark, count: int):
     features = (f"double(hash(id, {number})) AS {name}" for number, name in enumerate(FEATURES))
-    return spark.range(count).selectExpr("string(id) AS ticker", "'2020Q1' AS quarter", "id % 97 = 0 AS label", *features)
+    keys = ("string(id) AS ticker", "'2020Q1' AS quarter")
+    return spark.range(count).selectExpr(*keys, "id % 97 = 0 AS label", *features)
 
 
 def test_unpruned_trees_keep_their_one_row_leaves_on_many_rows(spark):

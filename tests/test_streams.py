@@ -108,7 +108,8 @@ def test_daily_batches_neither_read_nor_rewrite_old_years(spark, tmp_path, lasti
 
     # The old years' files are overwritten with made-up junk, so that any read of them fails.
     output = Path(lasting.output_dir)
-    stored = {file: file.read_bytes() for table in ("bars", "archive") for file in output.glob(f"*/{table}/**/*.parquet")}
+    files = [*output.glob("*/bars/**/*.parquet"), *output.glob("*/archive/**/*.parquet")]
+    stored = {file: file.read_bytes() for file in files}
     for file in stored:
         file.write_bytes(b"junk")
     days = [f"2024-01-{number:02d}" for number in range(1, 21)]

@@ -43,8 +43,8 @@ def test_pooled_returns(spark, runs):
 
 def test_pick_threshold_sweep(spark, runs):
     sweep = evaluation.pick_threshold_sweep(spark, runs).where("run_id = 1 AND cutoff_percent IN (45, 50, 70, 90)")
-    expected = [(45, 4, 0.75, 1.0, 0.125), (50, 3, 2 / 3, 2 / 3, 0.1), (70, 1, 1.0, 1 / 3, 0.2), (90, 0, None, 0.0, None)]
-    assert_rows(sweep.drop("run_id"), expected)
+    expected = [(45, 4, 0.75, 1.0, 0.125), (50, 3, 2 / 3, 2 / 3, 0.1), (70, 1, 1.0, 1 / 3, 0.2)]
+    assert_rows(sweep.drop("run_id"), [*expected, (90, 0, None, 0.0, None)])
 
 
 def test_compare_run_settings(spark, runs):
@@ -63,7 +63,8 @@ def test_stream_run_quality(spark, runs):
 def test_top_picks(spark, tmp_path):
     rows = [score(1, ticker, 0, True, 0.6, 0.3, 0.1) for ticker in "aZCBBA"]
     rows += [score(1, "Y", 0, None, 0.9, None), score(1, "N", 1, True, 0.4)]
-    picks = portfolio.top_picks(spark, write_tables(tmp_path, predictions=rows)).select("rank", "ticker", "excess_return")
+    data = write_tables(tmp_path, predictions=rows)
+    picks = portfolio.top_picks(spark, data).select("rank", "ticker", "excess_return")
     assert_rows(picks, [(1, "Y", None), (2, "A", 0.2), (3, "B", 0.2), (4, "C", 0.2), (5, "Z", 0.2)])
 
 
