@@ -25,7 +25,7 @@ _VARIANCE_FLOOR = 1e-4
 
 @dataclass(frozen=True)
 class Gaussian:
-    """A class: its mean, the inverse of its covariance's Cholesky factor, and its log prior less that factor's log det."""
+    """A class: its mean, the inverse Cholesky factor of its covariance, and the log of its weighted peak."""
 
     mean: np.ndarray
     whitening: np.ndarray

@@ -79,7 +79,8 @@ def _places(lengths: DataFrame, capacity: int, search: Search) -> DataFrame:
     packings = pools.selectExpr("pool", "items.length AS lengths", "CAST(NULL AS ARRAY<INT>) AS bins")
     homes = f"sequence(0, {search.islands - 1})"
     for epoch in range(search.epochs):
-        arrived = spread_out(derive(packings, island=f"explode({homes})"), pool_count * search.islands, "pool", "island")
+        sent = derive(packings, island=f"explode({homes})")
+        arrived = spread_out(sent, pool_count * search.islands, "pool", "island")
         packings = arrived.groupBy("pool", "island").applyInArrow(_breeder(capacity, search, epoch), _PACKINGS)
         homes = f"IF(elite, array(island, (island + 1) % {search.islands}), array(island))"
     winners = summarize(packings.where("elite"), ["pool"], bins="min_by(bins, struct(cost, island))")

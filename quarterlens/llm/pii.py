@@ -107,7 +107,11 @@ RECOGNIZERS = (
     Recognizer("routing", r"\b[0-9]{9}\b", _passes_routing_checksum, 0.25, "routing|aba|bank"),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_issued_ssn, 0.55, "ssn|social security|taxpayer"),
     Recognizer(
-        "local_phone", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", _has_phone_length, 0.3, _PHONE_WORDS
+        "local_phone",
+        r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        _has_phone_length,
+        0.3,
+        _PHONE_WORDS,
     ),
 )
 

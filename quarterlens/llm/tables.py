@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
 from quarterlens.operators.skew import SALT, salted
 from quarterlens.sources.storage import checkpoint

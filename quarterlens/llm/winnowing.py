@@ -25,7 +25,8 @@ def fingerprint(text: str, gram: int = 5, window: int = 8) -> str:
     """
     if not 1 <= gram <= _MAX_GRAM or window < 1:
         raise ValueError(f"gram must be 1 to {_MAX_GRAM} and window at least 1")
-    chosen = f"transform(array_distinct({_window_minima('grams', window)}), k -> struct(grams[k] AS hash, k AS position))"
+    minima = _window_minima("grams", window)
+    chosen = f"transform(array_distinct({minima}), k -> struct(grams[k] AS hash, k AS position))"
     return let(
         f"IF(size(hashes) = 0, array(), {let(chosen, grams=_rolling_hashes('hashes', gram))})",
         hashes=f"transform(regexp_extract_all(lower(coalesce({text}, '')), {string(_WORD)}, 0), w -> xxhash64(w))",

@@ -67,7 +67,8 @@ def write_corpus(folder: Path, documents: Iterable[tuple], labels: Iterable[tupl
     kinds = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(kinds)), folder / "documents.parquet")
     marks = pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"})
-    pq.write_table(pa.Table.from_pylist([dict(zip(marks.names, row)) for row in labels], marks), folder / "labels.parquet")
+    marked = [dict(zip(marks.names, row)) for row in labels]
+    pq.write_table(pa.Table.from_pylist(marked, marks), folder / "labels.parquet")
     return str(folder)
 
 

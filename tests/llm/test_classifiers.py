@@ -108,4 +108,5 @@ def test_odd_rows_and_odd_labels_give_defined_scores(frame, odd_docs, no_docs, s
 
 def test_one_quality_class_gives_its_smoothed_share(frame):
     docs = frame(DOCUMENTS, [(1, "One.", None), (2, "Two words.", None), (3, None, None)])
-    assert column(discriminant.score_quality(docs, frame(LABELS, [(1, 1), (2, 1)])), "score") == pytest.approx([0.75] * 3)
+    scores = discriminant.score_quality(docs, frame(LABELS, [(1, 1), (2, 1)]))
+    assert column(scores, "score") == pytest.approx([0.75] * 3)

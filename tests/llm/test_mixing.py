@@ -52,7 +52,8 @@ def test_blocks_hold_the_planned_words_whatever_the_partitioning(frame):
     assert {block["source"] for block in blocks} == {"a", "b", "c"}
     assert sum(len(block["words"]) != 7 for block in blocks) <= 2 * 3
     sizes = Counter(block["shard"] for block in blocks)
-    assert [(b["shard"], b["slot"]) for b in blocks] == [(s, slot) for s in range(len(sizes)) for slot in range(sizes[s])]
+    places = [(shard, slot) for shard in range(len(sizes)) for slot in range(sizes[shard])]
+    assert [(block["shard"], block["slot"]) for block in blocks] == places
     assert len({tuple(sorted(b["source"] for b in blocks if b["shard"] == shard)) for shard in sizes}) > 5
 
     turned = frame(DOCUMENTS, rows[::-1]).repartition(5)

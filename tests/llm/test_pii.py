@@ -58,12 +58,8 @@ def test_checksums_confirm_candidates(frame):
 
 
 def test_context_moves_the_score_but_cannot_drop_an_evident_kind(frame):
-    assert found(frame, "555-010-9999", "Call 555-010-9999", f"Call {'x' * 40} 555-010-9999", "recall 555-010-9999") == [
-        [],
-        [("local_phone", "555-010-9999", 0.65)],
-        [],
-        [],
-    ]
+    texts = (f"{before}555-010-9999" for before in ("", "Call ", f"Call {'x' * 40} ", "recall "))
+    assert found(frame, *texts) == [[], [("local_phone", "555-010-9999", 0.65)], [], []]
     assert found(frame, "123-45-6789 is my SSN", "order 123-45-6789", "666-45-6789", "version 1.2.3.4") == [
         [("ssn", "123-45-6789", 0.9)],
         [],

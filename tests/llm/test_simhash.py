@@ -32,7 +32,8 @@ def smallest_reachable(nodes, links):
 
 def test_the_job_matches_a_comparison_of_all_pairs(spark, small_sample, small_texts):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in small_texts.items()}
-    roots = smallest_reachable(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4])
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4]
+    roots = smallest_reachable(prints, links)
     assert len(set(roots.values())) < len(roots)
     assert_rows(jobs.group_near_duplicates(spark, small_sample), [(n, f"{prints[n]:016x}", roots[n]) for n in prints])
 
