@@ -93,6 +93,7 @@ def text_statistics(texts: list[bytes]) -> list[np.ndarray]:
     kinds = total.symbols, total.stops, total.exclamations, total.capitals, total.digits, total.other_marks
     shares = [
         *(count / chars for count in kinds),
+        total.echoes / words,
         total.finished_lines / lines,
         total.repeated_lines / lines,
         np.array([repeated_words(own) for own in split]) / words,

@@ -32,6 +32,7 @@ _PRIOR_WEIGHTS = {
     "exclamations per word": -4.0,
     "capitals per letter": -5.0,
     "digits per character": -4.0,
+    "echoes per word": -8.0,
 }
 PRIOR = ChainModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([[0.5, 0.0], [0.0, 0.5]]))
 
@@ -106,14 +107,15 @@ def _features(lines: Counts) -> np.ndarray:
             np.minimum(lines.exclamations / lines.words, 1),
             extra_capitals / np.maximum(lines.capitals + lines.other_letters, 1),
             lines.digits / lines.word_chars,
+            lines.echoes / lines.words,
         ]
     )
 
 
 def _clear_cases(lines: Counts) -> np.ndarray:
-    """1 for plain sentences, 0 for repeats, stubs, menus, shouting and figures, and ``UNKNOWN`` in between."""
-    *_, symbols, exclamations, capitals, digits = _features(lines).T
-    noise = np.maximum.reduce([symbols, exclamations, capitals, digits])
+    """1 for plain sentences, 0 for repeats, stubs, menus, shouting, figures and stutter, and else ``UNKNOWN``."""
+    *_, symbols, exclamations, capitals, digits, echoes = _features(lines).T
+    noise = np.maximum.reduce([symbols, exclamations, capitals, digits, echoes])
     boilerplate = lines.repeated_lines | (noise > 0.6) | (lines.words <= 3) & ~lines.finished_lines
     content = (lines.words >= 8) & lines.finished_lines & (noise < 0.1)
     return np.select([boilerplate, content], [0, 1], UNKNOWN)

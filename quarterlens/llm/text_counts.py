@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,10 @@ _REPEAT_WINDOW = 5
 
 
 class Counts(NamedTuple):
-    """One array per count, with an element for each line or each text. The first eight count code points."""
+    """One array per count, with an element for each line or each text. The first eight count code points.
+
+    ``echoes`` counts the words that equal the word before them on their line.
+    """
 
     spaces: np.ndarray
     symbols: np.ndarray
@@ -27,6 +31,7 @@ class Counts(NamedTuple):
     other_marks: np.ndarray
     word_chars: np.ndarray
     words: np.ndarray
+    echoes: np.ndarray
     lines: np.ndarray
     finished_lines: np.ndarray
     repeated_lines: np.ndarray
@@ -53,15 +58,17 @@ def count_lines(texts: list[bytes]) -> tuple[Counts, np.ndarray]:
     filled = words > 0
     last_class = classes[word_ends[np.cumsum(words)[filled] - 1]]
 
-    repeated, owner = [], []
+    repeated, echoes, owner = [], [], []
     for number, text in enumerate(texts):
         lines, first_seen = text.split(b"\n"), {}
         repeated += [first_seen.setdefault(line, place) != place for place, line in enumerate(lines)]
+        echoes += [sum(map(eq, own, own[1:])) for own in map(bytes.split, lines)]
         owner += [number] * len(lines)
     counts = Counts(
         *by_class[:, filled],
         word_chars=by_class[_SYMBOL:, filled].sum(axis=0),
         words=words[filled],
+        echoes=np.array(echoes, np.int64)[filled],
         lines=np.ones(len(last_class), bool),
         finished_lines=(last_class == _STOP) | (last_class == _EXCLAMATION),
         repeated_lines=np.array(repeated, bool)[filled],
