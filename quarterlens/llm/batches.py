@@ -14,16 +14,16 @@ from pyspark.sql.types import DataType
 
 from quarterlens.llm.formulas import utf8
 
-_CHUNK_BYTES = 1 << 17
 
-
-def measure_texts(measure: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
+def measure_texts(measure: Callable[[list[bytes]], Sequence], result_type: str, chunk_bytes: int = 1 << 17) -> Column:
     """A column with what ``measure`` returns for each whole ``text``, given as UTF-8. Null counts as empty."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def measured(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(measure(chunk), arrow_type) for chunk in _chunks(texts)])
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in _chunks(texts, chunk_bytes):
+                yield pa.array(measure(chunk), arrow_type)
 
     return F.arrow_udf(measured, spark_type)(F.expr(utf8("text")))
 
@@ -40,8 +40,8 @@ def probability(log_odds: np.ndarray | float) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
+def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[list[bytes]]:
+    chunk_of = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // chunk_bytes
     starts = [0, *(np.flatnonzero(np.diff(chunk_of)) + 1), len(texts)]
     for start, stop in zip(starts, starts[1:]):
         yield texts[start:stop].to_pylist()

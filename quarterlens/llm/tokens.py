@@ -6,6 +6,8 @@ import os
 import struct
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -14,12 +16,16 @@ from quarterlens.llm.batches import measure_texts
 ID_BYTES = 4
 
 _DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_REMEMBERED_WORDS = 1_000_000
+_CHUNK_BYTES = 4 << 20
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_BYTES = 40
 
 # Punctuation that is split off the end of a word. Apostrophes and the marks of special tokens are not.
 _TRAILING_MARKS = b'!"#$%&()*+,-./:;=?@[\\]^_`{}~'
 
+# Latin, Greek and Cyrillic letters. Unlike marks and Hangul, they never combine with a neighbour.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+
 # Has the same ids whole and word by word only if case and white space mean nothing and punctuation ends a word.
 _PROBE = "The  CAT's\tmat, (isn't it?!)\n\nÉté 2024... naïve; x-ray.\r\n end\x0b\x0cof text. "
 
@@ -29,16 +35,20 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        spellings = _spellings(tokenizer)
+        self.letters, self.spelling = frozenset(spellings), str.maketrans(spellings)
 
     def of_whole(self, text: bytes) -> bytes:
         """The tokenizer's ids for a text, as little-endian unsigned 32-bit numbers."""
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    def of_words(self, text: bytes) -> bytes:
-        """The same ids, word by word, for a tokenizer that ignores case and white space."""
-        return b"".join(map(self.__getitem__, text.split()))
+    def of_words(self, texts: list[bytes]) -> list[bytes]:
+        """The same ids for many texts, from their distinct words, if the tokenizer ignores case and white space."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_TRAILING_MARKS)
@@ -46,7 +56,11 @@ class WordIds(dict):
             return self[stem] + self[word[len(stem) :]]
         if word != word.lower() and b"<" not in word:
             return self[word.lower()]
-        ids = self.of_whole(word)
+        text = word.decode(errors="replace")
+        if self.letters.issuperset(text):
+            ids = _packed([token.id for token in self.model.tokenize(text.translate(self.spelling))])
+        else:
+            ids = self.of_whole(word)
         if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_WORD_BYTES:
             self[word] = ids
         return ids
@@ -62,18 +76,37 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None
     """
     path = vocabulary or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
     trial = WordIds(Tokenizer.from_file(str(path)))
-    by_word = trial.of_words(_PROBE.encode()) == trial.of_whole(_PROBE.encode())
+    by_word = trial.of_words([_PROBE.encode()]) == [trial.of_whole(_PROBE.encode())]
     shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": trial.tokenizer})
-    ending, step = struct.pack("<I", end_id), max_tokens * ID_BYTES
+    ending, step = _packed([end_id]), max_tokens * ID_BYTES
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
         # A broadcast value outlives a task, and with it the words that this process has seen.
-        encoder = shared.value.setdefault("encoder", WordIds(shared.value["tokenizer"]))
-        encode = encoder.of_words if by_word else encoder.of_whole
-        encoded = (encode(text) + ending for text in texts)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordIds(shared.value["tokenizer"])
+        encoder = shared.value["encoder"]
+        encoded = (ids + ending for ids in (encoder.of_words(texts) if by_word else map(encoder.of_whole, texts)))
         return [[ids[start : start + step] for start in range(0, len(ids), step)] for ids in encoded]
 
-    pieces = docs.select("doc_id", measure_texts(cut, "array<binary>").alias("pieces"))
+    pieces = docs.select("doc_id", measure_texts(cut, "array<binary>", _CHUNK_BYTES).alias("pieces"))
     return pieces.selectExpr("doc_id", "posexplode_outer(pieces) AS (piece, ids)").selectExpr(
         "doc_id", "piece", f"piece * {max_tokens}L AS start", f"length(ids) DIV {ID_BYTES} AS length", "ids"
     )
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """How each letter inside a word reaches the tokenizer's model.
+
+    Normalising and splitting are most of a tokenizer's work, and a word of these letters can skip both.
+    """
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(map(str.isalpha, added)):
+        return {}
+    normalized = {letter: tokenizer.normalizer.normalize_str(f"a{letter}a") for letter in _LETTERS}
+    pieces = {letter: tokenizer.pre_tokenizer.pre_tokenize_str(word) for letter, word in normalized.items()}
+    words = {letter: found[0][0] for letter, found in pieces.items() if len(found) == 1}
+    return {letter: word[1:-1] for letter, word in words.items() if word[0] == word[-1] == "a"}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -21,6 +21,7 @@ from tests.support import assert_rows, records
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(VOCABULARIES / "word_bpe_49k.json"))
+ENCODER = WordIds(TOKENIZER)
 
 
 def expected_pieces(texts, size, tokenizer=TOKENIZER):
@@ -50,8 +51,14 @@ def hard_lengths(bins):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from([*"aAsStT'.,!-_1 \n\x0b\x1c\xa0<|>éΣİ̸́=", "<|endoftext|>", "<|ENDOFTEXT|>"])))
 def test_encoding_word_by_word_changes_no_id(parts):
-    encoder, text = WordIds(TOKENIZER), "".join(parts).encode()
-    assert encoder.of_words(text) == encoder.of_whole(text)
+    text = "".join(parts).encode()
+    assert ENCODER.of_words([text, b"", text]) == [ENCODER.of_whole(text), b"", ENCODER.of_whole(text)]
+
+
+def test_words_of_plain_letters_skip_normalising_with_the_same_ids():
+    rng, letters = random.Random(17), sorted(ENCODER.letters)
+    words = [f"{letter}{''.join(rng.choices(letters, k=count))}".encode() for letter in letters for count in range(4)]
+    assert set("aZéßΣж") <= ENCODER.letters and ENCODER.of_words(words) == list(map(ENCODER.of_whole, words))
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(frame):
