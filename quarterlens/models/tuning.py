@@ -27,7 +27,8 @@ from quarterlens.sources.tables import small_table
 
 TUNED_SETTINGS = ("max_depth", "min_split", "min_leaf", "trees")
 
-# Only one forest's nodes are held and broadcast at a time.
+# One forest's nodes are held and broadcast at a time, while the next two are being fitted.
+_FORESTS_AT_ONCE = 3
 _holding_nodes = threading.Lock()
 
 
@@ -64,7 +65,7 @@ def search_grid(
             for depth, split, trees, accuracy in cuts
         }
 
-    by_fit = concurrently(examples.sparkSession, validate, product(grid.min_leaf, range(folds)))
+    by_fit = concurrently(examples.sparkSession, validate, product(grid.min_leaf, range(folds)), _FORESTS_AT_ONCE)
     means = {}
     for spec in grid.points(base):
         accuracies = [fit[spec] for fit in by_fit if spec in fit]

@@ -32,13 +32,15 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run one Spark action per item side by side and return the results in order.
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _MAX_THREADS
+) -> list[Result]:
+    """Run one Spark action per item, ``at_once`` of them side by side, and return the results in order.
 
     Independent fits and writes each leave executors idle between their stages; together they
     fill the gaps. The threads inherit the caller's job group, so cancelling it stops them all.
     """
-    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in started]
 

@@ -49,7 +49,7 @@ class Location:
         files, path = self._open()
         status = files.getFileStatus(path)
         if not status.isDirectory():
-            return f"{self.path}-{status.getLen()}-{status.getModificationTime()}"
+            return f"{status.getPath()}-{status.getLen()}-{status.getModificationTime()}"
         listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
         return f"{count}-{digest}"
