@@ -34,7 +34,7 @@ _MAX_DEPTH = 30
 
 # MLlib handles a level's nodes in one place, which stalls on the wide levels of large trees. A
 # deep forest is therefore fitted as several groves side by side, each with room for about this many leaves.
-_GROVE_LEAVES = 400_000
+_GROVE_LEAVES = 50 * 2**15
 _MIN_GROVE_TREES = 25
 
 # Beyond this depth, nodes cost more than rows.
