@@ -1,8 +1,8 @@
 """Score toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
 FTRL (McMahan et al., KDD 2013) gives every coordinate its own learning rate, and its L1 threshold leaves
-nearly all weights at exactly zero, so the model is small. It learns one example at a time. Here each task
-learns from its own share of the examples, and the tasks' states are averaged after every epoch.
+nearly all weights at exactly zero, so the model is small. It learns one example at a time. Here several
+learners take a share of the examples each, side by side, and their states are averaged after every epoch.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 _GRAMS = ((0,), (0, 1), (0, 2))
 
 _STATE_SLICES = 16
+_BATCH_EXAMPLES = 4096
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ class Training:
         alpha, beta: a coordinate's rate is alpha / (beta + root of its summed squared gradients).
         l1, l2: penalties.
         max_train_rows: the labelled documents that are used at most, as a seeded sample.
-        task_rows: examples per learning task.
-        epochs: times that the tasks' states are averaged.
-        passes: times that a task goes through each batch of its examples in an epoch.
+        task_rows: examples per learner, on average.
+        epochs: times that the learners' states are averaged.
+        passes: times that a learner goes through each batch of its examples in an epoch.
         seed: seed of the sample and of its order.
     """
 
@@ -89,8 +91,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     known = summarize(labels.where("label IN (0, 1)"), ["doc_id"], label="int(max(label))")
     sample = settle(known.orderBy(turn).limit(training.max_train_rows))
     examples = docs.selectExpr("doc_id", f"{utf8('text')} AS text").join(F.broadcast(sample), "doc_id")
-    dealt = examples.repartition(parts(sample.count(), training.task_rows), "doc_id")
-    examples = settle(dealt.sortWithinPartitions(turn, "text"))
+    dealt = examples.withColumn("learner", F.pmod(turn, F.lit(parts(sample.count(), training.task_rows))))
+    examples = settle(dealt.repartition("learner").sortWithinPartitions("learner", turn, "text"))
 
     state = np.zeros((2**training.hash_bits, 2), np.float32)
     for _ in range(training.epochs):
@@ -131,17 +133,17 @@ def hashed_grams(text: bytes, hash_bits: int) -> np.ndarray:
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
-    """Let each task learn from ``state``, and average the results slice by slice."""
+    """Let each learner go on from ``state``, and average the results slice by slice. Partitions play no part."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, learnt = shared.value.copy(), False
-        for batch in batches:
-            features = [hashed_grams(text.as_py(), training.hash_bits) for text in batch["text"]]
-            for example in list(zip(features, batch["label"].to_pylist())) * training.passes:
-                training.learn(own, *example)
-                learnt = True
-        if learnt:
+        rows = (row for batch in batches for row in zip(batch["learner"], batch["text"], batch["label"]))
+        for _, share in groupby(rows, key=lambda row: row[0].as_py()):
+            own = shared.value.copy()
+            hashed = ((hashed_grams(text.as_py(), training.hash_bits), label.as_py()) for _, text, label in share)
+            while held := list(islice(hashed, _BATCH_EXAMPLES)):
+                for example in held * training.passes:
+                    training.learn(own, *example)
             slices = [part.tobytes() for part in np.array_split(own, _STATE_SLICES)]
             yield pa.record_batch({"slice": np.arange(_STATE_SLICES), "sums": slices})
 
