@@ -1,4 +1,4 @@
-"""Windows over histories that nothing keeps short, such as a company's reports with all restatements."""
+"""Windows and joins over histories that nothing keeps short, such as a company's reports with all restatements."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarterlens.functions import derive, summarize
 from quarterlens.functions.dates import QUARTERS_PER_YEAR
 from quarterlens.operators.ordering import number_rows
+from quarterlens.operators.skew import look_up
 
 # A history up to this long goes to one task whole.
 SHORT_HISTORY = 5000
@@ -42,6 +43,12 @@ class Histories:
         block_rows = max(SHORT_HISTORY, math.isqrt(longest)) if longest > SHORT_HISTORY else None
         return Histories(self.keys, self.order, block_rows)
 
+    def left_join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the columns of a table with one row per value of ``keys``. Long histories are spread over many tasks."""
+        if self.block_rows is None:
+            return rows.join(table, list(keys), "left")
+        return look_up(rows, table, keys, salt_by=f"struct({', '.join(self.order)})")
+
     def apply(
         self, rows: DataFrame, transform: Callable[[DataFrame, WindowSpec], DataFrame], filled: Sequence[str] = ()
     ) -> DataFrame:

@@ -76,9 +76,9 @@ def current_reports(loads: DataFrame) -> DataFrame:
     return keep_last(loads, REPORT_KEY, ["loaded_at"])
 
 
-def with_tickers(reports: DataFrame, universe: DataFrame) -> DataFrame:
+def with_tickers(reports: DataFrame, histories: Histories, universe: DataFrame) -> DataFrame:
     """Add the price symbol as ``ticker``; null for a company that is not listed."""
-    return reports.join(universe.selectExpr("source_name", "upper(ticker) AS ticker"), "source_name", "left")
+    return histories.left_join(reports, universe.selectExpr("source_name", "upper(ticker) AS ticker"), ["source_name"])
 
 
 def with_calendar_keys(rows: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def graham_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def _priced_reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Reports with trailing totals and the latest ``close`` by their quarter's end, even after the study period."""
-    market = Market(spark, data_dir, settings)
-    reports = with_tickers(features.with_trailing_totals(*read_reports(spark, data_dir)), market.universe)
+    market, (reports, histories) = Market(spark, data_dir, settings), read_reports(spark, data_dir)
+    listed = with_tickers(features.with_trailing_totals(reports, histories), histories, market.universe)
     priced_in = f"least({quarter_label('date')}, {string(market.last_quarter)})"
-    return with_prices(derive(reports, quarter=priced_in), market.closes())
+    return with_prices(derive(listed, quarter=priced_in), histories, market.closes())

@@ -9,12 +9,13 @@ import pytest
 from quarterlens.columns import METRICS
 from quarterlens.operators import features as operators
 from quarterlens.operators.histories import SHORT_HISTORY
-from quarterlens.operators.reports import COMPANY_HISTORIES, company_histories
+from quarterlens.operators.panel import with_prices
+from quarterlens.operators.reports import COMPANY_HISTORIES, company_histories, with_tickers
 from quarterlens.operators.series import forward_returns
 from quarterlens.plans import features, features_sql, reports, reports_sql
 from quarterlens.sources.tables import read_table
 from tests.builders import bar, index_bar, load, quarter_end
-from tests.support import assert_matches_sql, assert_rows, instant, write_tables
+from tests.support import assert_matches_sql, assert_rows, column, configured, instant, write_tables
 
 LOADED = instant("2024-01-01")
 
@@ -45,6 +46,30 @@ def test_any_block_size_gives_the_result_of_whole_histories(frame, block_rows):
         assert_rows(operator(replace(COMPANY_HISTORIES, block_rows=block_rows)).drop("loaded_at"), whole)
 
 
+def test_joins_spread_one_much_restated_report_over_the_tasks(spark, frame):
+    restated = 2 * SHORT_HISTORY
+    loads = spark.range(restated + 2).selectExpr(
+        "CASE id WHEN 0 THEN 'unlisted' WHEN 1 THEN 'unpriced' ELSE 'busy' END AS source_name",
+        "DATE '2023-03-31' AS date",
+        "timestamp_seconds(id) AS loaded_at",
+        "'2023Q1' AS quarter",
+    )
+    universe = frame("source_name STRING, ticker STRING", [("busy", "b"), ("unpriced", "u")])
+    closes = frame("ticker STRING, quarter STRING, close DOUBLE", [("B", "2023Q1", 7.0), ("B", "2023Q2", 8.0)])
+    histories = COMPANY_HISTORIES.sized_for(restated)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        listed = with_tickers(loads, histories, universe)
+        priced = with_prices(listed, histories, closes)
+        for joined in (listed, priced):
+            tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            assert max(column(tasks, "count")) < restated / 4
+        assert_rows(
+            priced.groupBy("source_name", "ticker", "close").count(),
+            [("busy", "B", 7.0, restated), ("unlisted", None, None, 1), ("unpriced", "U", None, 1)],
+        )
+
+
 def hourly(number: int) -> str:
     return (LOADED + timedelta(hours=number)).isoformat()
 
@@ -75,4 +100,5 @@ def test_jobs_on_a_company_that_restates_without_end(spark, tmp_path):
     assert_matches_sql(features.build_quarterly_panel(spark, data), data, features_sql.QUARTERLY_PANEL)
     assert_matches_sql(features.build_keystats(spark, data), data, features_sql.KEY_STATISTICS)
     assert_matches_sql(features.valuation_metrics(spark, data), data, features_sql.VALUATIONS)
+    assert_matches_sql(reports.load_fundamentals(spark, data), data, reports_sql.DISTINCT_REPORTS)
     assert_matches_sql(reports.restatement_history(spark, data), data, reports_sql.RESTATEMENTS)
