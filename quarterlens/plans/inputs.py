@@ -20,7 +20,7 @@ from quarterlens.operators.splits import split_chronologically, train_and_test
 from quarterlens.operators.statements import parse_pages
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
-from quarterlens.sources.stages import read_stage
+from quarterlens.sources.stages import read_stage, share_stage
 from quarterlens.sources.storage import Location, checkpoint
 from quarterlens.sources.tables import read_index_bars, read_price_bars, read_table, read_universe, table_path
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
@@ -34,7 +34,10 @@ LONG_TEST_SIZE = 0.3
 
 
 class Market:
-    """The listed companies, their quotes, the trading calendar and the index over the study period."""
+    """The listed companies, their quotes, the trading calendar and the index over the study period.
+
+    With a ``market_dir`` in the settings, quotes and calendar are worked out once for all jobs and read from there.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         bars = read_price_bars(spark, data_dir, settings)
@@ -42,8 +45,13 @@ class Market:
         self.index_bars = read_index_bars(spark, data_dir, settings)
         # Refetches are merged first, so a much-fetched ticker cannot skew the join.
         self._all_quotes = prices.latest_quotes(bars)
+        if settings.market_dir:
+            folder = Location(spark, settings.market_dir) / price_version(spark, data_dir, settings)
+            self._all_quotes = share_stage(self._all_quotes, folder / "quotes")
+            self.calendar = share_stage(prices.trading_calendar(self._all_quotes, self.universe), folder / "calendar")
+        else:
+            self.calendar = prices.trading_calendar(bars, self.universe)
         self.quotes = prices.only_listed(self._all_quotes, self.universe)
-        self.calendar = prices.trading_calendar(bars, self.universe)
         self.first_quarter = quarter_of(settings.price_start)
         self.last_quarter = quarter_of(settings.price_end - timedelta(days=1))
 

@@ -11,7 +11,7 @@ _DATES = ("price_start", "price_end", "cutoff")
 _AMOUNTS = ("outperformance", "initial_capital", "contribution", "commission", "tax_rate")
 _FRACTIONS = ("commission", "tax_rate")
 _COUNTS = ("trees", "max_train_rows", "table_buckets")
-_LOCATIONS = ("output_dir", "ticker_file", "reports_dir", "keystats_dir", "database_url")
+_LOCATIONS = ("output_dir", "ticker_file", "market_dir", "reports_dir", "keystats_dir", "database_url")
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,8 @@ class Settings:
         output_dir: where jobs keep tables, models and reports. A rerun with the same folder
             resumes. If unset, each run gets a new folder under ``spark.checkpoint.dir``.
         ticker_file: a two-column CSV ticker list to use in place of the ``universe`` table.
+        market_dir: where jobs share the merged quotes and the trading calendar. The first job that
+            needs them stores them, in one scan of the bars; they are stored anew when an input changes.
         reports_dir: the output folder of ``ingest_statements``. The panel and the key statistics are
             then built from its reports as well as from the ``fundamentals`` table.
         keystats_dir: the output folder of ``build_keystats``, for batch jobs to read in place of
@@ -60,6 +62,7 @@ class Settings:
     read_statements: bool = True
     output_dir: str | None = None
     ticker_file: str | None = None
+    market_dir: str | None = None
     reports_dir: str | None = None
     keystats_dir: str | None = None
     database_url: str | None = None

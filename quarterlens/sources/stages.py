@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from quarterlens.functions import identifier
 from quarterlens.session import concurrently
-from quarterlens.sources.storage import Location
+from quarterlens.sources.storage import Location, unique_name
 
 _log = logging.getLogger(__name__)
 
@@ -78,3 +78,12 @@ def resume_stage(stage: Location, schema: StructType | str, build: Callable[[],
     else:
         write_stage(build(), stage)
     return read_stage(stage, schema)
+
+
+def share_stage(rows: DataFrame, folder: Location) -> DataFrame:
+    """Read a finished copy of the rows from the folder, writing one first if there is none.
+
+    Every writer takes a new subfolder, so jobs that start together or stop halfway cannot harm each other.
+    """
+    finished = next((name for name in folder.names() if is_finished(folder / name)), None)
+    return read_stage(folder / finished, rows.schema) if finished else store(rows, folder / unique_name())
