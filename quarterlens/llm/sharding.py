@@ -33,13 +33,15 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 137, bucket
     """Add ``shard`` and ``slot`` (from 0, without gaps). Row counts of shards are at most one apart.
 
     The order depends on ids, sizes and ``seed``, not on the input's partitioning. Equal texts scatter
-    like any others. Rows that share a ``doc_id``, null included, each get their own slot but fall into
-    one bucket. All columns are kept, except that those with the two new names are replaced.
+    like any others. Rows without a ``doc_id`` scatter by their text. Rows that share one each get their own
+    slot but fall into one bucket. All columns are kept, except that those with the two new names are replaced.
     """
-    total, size = records.selectExpr("count(*)", f"sum({RECORD_SIZE})").first()
+    total, named, size = records.selectExpr("count(*)", "count(doc_id)", f"sum({RECORD_SIZE})").first()
     buckets = max(shards * _LEAST_BUCKETS_PER_SHARD, parts(size, bucket_bytes))
     kept = records.drop("shard", "slot")
-    scattered = kept.selectExpr(f"pmod(xxhash64({seed}L, doc_id), {buckets}) AS bucket", "struct(*) AS record")
+    # The hash skips nulls, so both forms agree on rows with an id. The short one lets the count skip the texts.
+    identity = "doc_id" if named == total else "doc_id, IF(doc_id IS NULL, text, NULL)"
+    scattered = kept.selectExpr(f"pmod(xxhash64({seed}L, {identity}), {buckets}) AS bucket", "struct(*) AS record")
 
     # A bucket's shuffle depends only on its row count, so it is worked out beside the records and sent along.
     counts = summarize(scattered, ["bucket"], n="count(*)")

@@ -52,6 +52,14 @@ def test_the_order_is_random_but_follows_from_the_seed_alone(spark):
     assert 0.45 < (np.diff(first) > 0).mean() < 0.55
 
 
+def test_rows_without_an_id_spread_over_all_shards(spark):
+    docs = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "concat('text ', id) AS text")
+    rows = records(sharding.shuffle_into_shards(docs, 10))
+    unnamed = Counter(row["shard"] for row in rows if row["doc_id"] is None)
+    assert all(60 < unnamed[shard] < 140 for shard in range(10))
+    assert_even_and_gapless(rows, 10)
+
+
 def test_records_are_shuffled_once_and_stay_in_the_jvm(spark, small_sample):
     shuffled = sharding.shuffle_into_shards(jobs.read_documents(spark, small_sample), 4)
     assert plan_of(shuffled).split("Union")[0].count("Exchange") == 1
