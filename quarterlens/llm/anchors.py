@@ -48,21 +48,21 @@ class Sieve:
     def send(self, rows: pa.Table, ranges: int) -> pa.Table:
         """This task's anchors, each once, or twice if two of its documents have it."""
         _, owner, _, _, anchors = self._runs(rows)
-        order = np.argsort(anchors)
-        anchors, docs = anchors[order], rows["doc_id"].to_numpy()[owner[order]]
-        again = anchors[1:] == anchors[:-1]
-        twice = _distinct(anchors[1:][again & (docs[1:] != docs[:-1])])
-        anchors = np.sort(np.concatenate([_distinct(anchors), twice]))
-        numbers, starts = np.unique((anchors >> 32) * ranges >> 32, return_index=True)
-        parcels = pa.array([parcel.tobytes() for parcel in np.split(anchors, starts[1:])], pa.binary())
+        tags = _tags(anchors, ranges)
+        order = np.argsort(tags)
+        tags, docs = tags[order], rows["doc_id"].to_numpy()[owner[order]]
+        twice = _distinct(tags[1:][(tags[1:] == tags[:-1]) & (docs[1:] != docs[:-1])])
+        tags = np.sort(np.concatenate([_distinct(tags), twice]))
+        numbers, starts = np.unique(tags >> 32, return_index=True)
+        parcels = pa.array([parcel.tobytes() for parcel in np.split(tags.astype(np.uint32), starts[1:])], pa.binary())
         home = pa.repeat(rows["home"][0], len(numbers))
         return pa.table({"home": home, "anchor_range": numbers.astype(np.int64), "anchors": parcels})
 
-    def cut(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def cut(self, rows: pa.Table, answers: pa.Table, ranges: int) -> pa.Table:
         """The stretches of this task's windows whose anchors are among the ``answers``."""
         rows = rows.sort_by("doc_id")
         text, owner, first, stop, anchors = self._runs(rows)
-        shared = _among(anchors, np.frombuffer(b"".join(answers["anchors"].to_pylist()), np.uint64))
+        shared = _among(_tags(anchors, ranges), _unpacked(answers))
         owner, first, stop, anchors = owner[shared], first[shared], stop[shared], anchors[shared]
         opens = (owner != np.roll(owner, 1)) | (first != np.roll(stop, 1)) | (anchors % self.stride == 0)
         owner, first, anchors = owner[opens], first[opens], anchors[opens]
@@ -120,8 +120,8 @@ def reduce_stretches(stretches: DataFrame, sieve: Sieve) -> DataFrame:
 
     # Anchors travel in packed parcels, from their documents' task to their range's task and back.
     sent = homes.applyInArrow(lambda rows: sieve.send(rows, tasks), _PARCELS)
-    shared = sent.groupBy("anchor_range").applyInArrow(_answer, _PARCELS)
-    cut = homes.cogroup(shared.groupBy("home")).applyInArrow(lambda rows, found: sieve.cut(rows, found), _STRETCHES)
+    shared = sent.groupBy("anchor_range").applyInArrow(_answer, _PARCELS).groupBy("home")
+    cut = homes.cogroup(shared).applyInArrow(lambda rows, found: sieve.cut(rows, found, tasks), _STRETCHES)
 
     # Each task has already settled its own copies, so a frequent stretch arrives from one document per task.
     first_doc = "min(doc_id) OVER (PARTITION BY data, IF(data IS NULL, doc_id, NULL))"
@@ -130,7 +130,7 @@ def reduce_stretches(stretches: DataFrame, sieve: Sieve) -> DataFrame:
 
 def _answer(parcels: pa.Table) -> pa.Table:
     """Return each parcel with only those anchors that came more than once."""
-    contents = [np.frombuffer(parcel, np.uint64) for parcel in parcels["anchors"].to_pylist()]
+    contents = [np.frombuffer(parcel, np.uint32) for parcel in parcels["anchors"].to_pylist()]
     arrived = np.concatenate(contents)
     ordered = np.sort(arrived)
     shared = np.split(_among(arrived, ordered[1:][ordered[1:] == ordered[:-1]]), np.cumsum([*map(len, contents)]))
@@ -138,6 +138,21 @@ def _answer(parcels: pa.Table) -> pa.Table:
     return parcels.drop_columns("anchors").append_column("anchors", answers).filter(pc.not_equal(answers, b""))
 
 
+def _tags(anchors: np.ndarray, ranges: int) -> np.ndarray:
+    """Each anchor's range in the upper 32 bits and its own lower 32. A parcel has one range, so only those travel.
+
+    There are more ranges in a larger corpus, so the share of anchors that collide in one stays the same.
+    """
+    return (anchors >> 32) * ranges >> 32 << 32 | anchors.astype(np.uint32)
+
+
+def _unpacked(parcels: pa.Table) -> np.ndarray:
+    """The tags in some parcels."""
+    lower = np.frombuffer(b"".join(parcels["anchors"].to_pylist()), np.uint32)
+    counts = pc.binary_length(parcels["anchors"]).to_numpy() // lower.itemsize
+    return np.repeat(parcels["anchor_range"].to_numpy().astype(np.uint64), counts) << 32 | lower
+
+
 def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
