@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from quarterlens.functions import derive, double, summarize
 from quarterlens.llm.batches import scramble
 from quarterlens.llm.formulas import let, words
-from quarterlens.llm.tables import DOC_KEY, fetch_documents, parts, settle, spread_out
+from quarterlens.llm.tables import DOC_KEY, fetch_documents, join_large, parts, settle, spread_out
 from quarterlens.operators.ordering import number_rows, running_totals
 from quarterlens.operators.skew import look_up
 
@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     weighted = derive(sizes.join(given, "source_key", "left"), weight="greatest(weight, 0D)")
     sources = _with_targets(settle(weighted), recipe)
 
-    drawn = _block_spans(documents, recipe).join(_slots(sources, recipe), ["source_key", "block"])
+    drawn = join_large(_block_spans(documents, recipe), _slots(sources, recipe), ["source_key", "block"])
     spans = derive(drawn.where("offset < block_size"), length="least(length, block_size - offset)")
     return Mix(sources, documents, spans.drop("source_key", "block_size"))
 
@@ -96,14 +96,15 @@ def words_taken(mix: Mix) -> DataFrame:
     """For each input row: ``doc_id``, ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
     taken = summarize(mix.spans, ["row_id"], taken="sum(length)")
     targeted = look_up(mix.documents, mix.sources.drop("source"), ["source_key"], "row_id")
-    counted = targeted.join(taken, "row_id", "left")
+    counted = join_large(targeted, taken, ["row_id"], "left")
     return counted.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix itself: ``shard``, ``slot``, ``source`` and the block's ``words``."""
     wanted = summarize(mix.spans, ["doc_key"], spans="collect_list(struct(shard, slot, source, offset, start, length))")
-    texts = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text").dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+    keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text").dropDuplicates(["doc_key"])
+    texts = join_large(keyed, wanted, ["doc_key"])
     part = "struct(s.shard, s.slot, s.source, s.offset, slice(every, int(s.start) + 1, int(s.length)) AS words)"
     cut = let(f"transform(spans, s -> {part})", every=words("text"))
     return summarize(

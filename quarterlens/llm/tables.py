@@ -37,6 +37,14 @@ def spread_out(rows: DataFrame, groups: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def join_large(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, by sorting and merging, which can spill.
+
+    Spark would judge them by their compressed size, and broadcast one that takes several times that in memory.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def with_extremes(
     rows: DataFrame, keys: Sequence[str], salt_by: str | None, **extremes: tuple[Callable[[str], Column], str]
 ) -> DataFrame:
@@ -57,4 +65,4 @@ def with_extremes(
 def fetch_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_key`` in ``chosen``."""
     keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "struct(*) AS document").dropDuplicates(["doc_key"])
-    return keyed.join(chosen.select("doc_key"), "doc_key").select("document.*")
+    return join_large(keyed, chosen.select("doc_key"), ["doc_key"]).select("document.*")

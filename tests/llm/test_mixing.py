@@ -1,13 +1,14 @@
 """The mix meets hand-worked targets, and its blocks hold the words that the plan says."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from quarterlens.llm import jobs, mixing
-from tests.llm.corpus import DOCUMENTS, odd_rows, write_corpus
+from tests.llm.corpus import DOCUMENTS, odd_rows, plan_of, write_corpus
 from tests.support import assert_rows, records
 
 SMALL = mixing.Recipe(block_words=7, shard_blocks=5, planned_shards=3)
@@ -69,6 +70,13 @@ def test_two_full_epochs_take_every_odd_row_twice(odd_docs):
     assert_rows(mixed.select("doc_id", "text", "source"), 2 * [row for row in odd_rows() if (row[1] or "").strip()])
 
 
+def test_no_table_of_documents_or_blocks_is_broadcast(odd_docs):
+    mix = mixing.mix_sources(odd_docs, mixing.cycled_weights(odd_docs, [1]))
+    plans = plan_of(mixing.words_taken(mix)) + plan_of(mixing.mixed_documents(odd_docs, mix))
+    joins = re.findall(r"(\w+Join) \[(?:row_id|doc_key|source_key#\d+, block)#", plans)
+    assert len(joins) >= 4 and set(joins) == {"SortMergeJoin"}
+
+
 def test_an_empty_table_gives_an_empty_mix(no_docs):
     mix = mixing.mix_sources(no_docs, mixing.cycled_weights(no_docs, [1]))
     assert mixing.words_taken(mix).count() == 0
