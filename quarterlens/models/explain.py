@@ -74,7 +74,7 @@ def measure_segments(forest: Forest, examples: DataFrame, trees: int = 10, depth
     expression that names the deepest such node of a row, so one pass measures them all.
     """
     spark = examples.sparkSession
-    nodes = forest_nodes(spark, forest)
+    nodes = forest_nodes(spark, forest, trees)
     rules = []
 
     def route(tree: int, node: int, path: str) -> str:
@@ -88,7 +88,7 @@ def measure_segments(forest: Forest, examples: DataFrame, trees: int = 10, depth
         left, right = route(tree, nodes.left[node], path + "L"), route(tree, nodes.right[node], path + "R")
         return f"IF({feature} <= {double(threshold)}, {left}, {right})"
 
-    routes = ", ".join(route(tree, root, "T") for tree, root in enumerate(nodes.roots[:trees]))
+    routes = ", ".join(route(tree, root, "T") for tree, root in enumerate(nodes.roots))
     routed = examples.selectExpr("label", f"posexplode(CAST(array({routes}) AS ARRAY<STRING>)) AS (tree, reached)")
     deepest = summarize(routed, ["tree", "reached"], node_rows="count(*)", positives="count_if(label)")
     passed = deepest.selectExpr("*", "explode(transform(sequence(1, length(reached)), n -> left(reached, n))) AS path")

@@ -14,6 +14,8 @@ import math
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions import derive, double
-from quarterlens.models.node_tables import without_small_splits
+from quarterlens.models.node_tables import NODES, saved_nodes, without_small_splits
 from quarterlens.operators.examples import EXAMPLE_KEY
 from quarterlens.session import concurrently
 from quarterlens.settings import DEFAULTS
 from quarterlens.sources.storage import Location, checkpoint, shared_folder, unique_name
+from quarterlens.sources.tables import small_table
 
 _log = logging.getLogger(__name__)
 
@@ -56,6 +59,7 @@ class ForestSpec:
         min_split: the fewest rows in a node that is split.
         max_train_rows: the most rows to learn from; beyond that, a seeded sample is taken.
         partitions: tasks that share the fit, or ``None`` to choose by rows and depth.
+        max_bins: how many quantiles of each feature a split may choose from.
     """
 
     trees: int = DEFAULTS.trees
@@ -65,6 +69,7 @@ class ForestSpec:
     seed: int = DEFAULTS.seed
     max_train_rows: int = DEFAULTS.max_train_rows
     partitions: int | None = DEFAULTS.fit_partitions
+    max_bins: int = DEFAULTS.max_bins
 
     @property
     def depth(self) -> int:
@@ -113,6 +118,7 @@ class Forest:
         paths = [f"groves/{unique_name()}" for _ in self.groves]
         concurrently(folder.spark, lambda pair: pair[0].save((folder / pair[1]).path), zip(self.groves, paths))
         card = {"features": self.features, "spec": asdict(self.spec), "train_rows": self.train_rows, "groves": paths}
+        card["grove_trees"] = [grove.getNumTrees for grove in self.groves]
         versions = folder / "versions"
         (versions / f"{len(versions.names()):06d}.json").write_text(json.dumps(card, indent=2))
 
@@ -124,21 +130,24 @@ class Forest:
     @classmethod
     def load(cls, folder: Location) -> Forest:
         """Read the newest version in the folder."""
-        versions = (folder / "versions").names()
-        if not versions:
-            raise FileNotFoundError(f"no forest is stored in {folder.path}")
-        card = json.loads((folder / "versions" / versions[-1]).read_text())
+        card = _newest_card(folder)
         paths = [(folder / path).path for path in card["groves"]]
         groves = concurrently(folder.spark, RandomForestRegressionModel.load, paths)
         return cls(tuple(card["features"]), ForestSpec(**card["spec"]), card["train_rows"], tuple(groves))
 
+    @staticmethod
+    def read_nodes(folder: Location) -> DataFrame:
+        """The nodes of the folder's newest version as a table, without loading the model."""
+        card = _newest_card(folder)
+        firsts = accumulate(card["grove_trees"], initial=0)
+        groves = [saved_nodes(folder / path, first) for path, first in zip(card["groves"], firsts)]
+        return reduce(DataFrame.union, groves) if groves else small_table(folder.spark, [], NODES)
+
     def _weighted_groves(self) -> list[tuple[RandomForestRegressionModel, float]]:
         return [(grove, grove.getNumTrees / self.spec.trees) for grove in self.groves]
 
 
-def fit_forest(
-    examples: DataFrame, features: Sequence[str], spec: ForestSpec = ForestSpec(), exact_split: bool = False
-) -> Forest:
+def fit_forest(examples: DataFrame, features: Sequence[str], spec: ForestSpec = ForestSpec()) -> Forest:
     """Fit a forest to the ``label`` of rows that are unique in ``ticker`` and ``quarter``.
 
     MLlib draws its bootstrap samples by partition and position. The rows are laid out by key in a
@@ -146,8 +155,7 @@ def fit_forest(
     cluster, and a task that is run again draws the same samples.
 
     MLlib splits any node that can fill two leaves, so a larger ``min_split`` is met by cutting the
-    trees back, which takes a few seconds. Where it is larger by a single row, as in the tuned
-    settings, that is done only with ``exact_split``.
+    trees back. That gives the trees that stopping early would, since no split depends on those below it.
     """
     spark = examples.sparkSession
     rows = examples.selectExpr(*EXAMPLE_KEY, *features, "double(label) AS _label")
@@ -165,7 +173,7 @@ def fit_forest(
     # MLlib checkpoints the row-to-node assignment of deep trees.
     shared_folder(spark)
     sizes = spec.grove_sizes()
-    needs_cut = spec.min_split > 2 * math.ceil(spec.min_leaf) + (0 if exact_split else 1)
+    needs_cut = spec.min_split > 2 * math.ceil(spec.min_leaf)
     _log.info("fitting %s on %d of %d rows and %d features", spec, used, count, len(features))
 
     def fit_grove(number: int) -> RandomForestRegressionModel:
@@ -189,6 +197,13 @@ def score_with_each(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame
     return _with_decision(rows.selectExpr(*columns, f"inline(array({runs}))"))
 
 
+def _newest_card(folder: Location) -> dict:
+    versions = (folder / "versions").names()
+    if not versions:
+        raise FileNotFoundError(f"no forest is stored in {folder.path}")
+    return json.loads((folder / "versions" / versions[-1]).read_text())
+
+
 def _with_decision(rows: DataFrame) -> DataFrame:
     return derive(rows, p0="1 - p1", prediction="p1 > 0.5D")
 
@@ -218,6 +233,7 @@ def _estimator(spec: ForestSpec, feature_count: int) -> RandomForestRegressor:
         predictionCol="_vote",
         numTrees=spec.trees,
         maxDepth=spec.depth,
+        maxBins=spec.max_bins,
         minInstancesPerNode=leaf_rows,
         minWeightFractionPerNode=leaf_share,
         featureSubsetStrategy=str(math.isqrt(feature_count)),

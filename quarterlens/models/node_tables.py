@@ -2,45 +2,54 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quarterlens.sources.storage import scratch_folder
+from quarterlens.sources.storage import Location, scratch_folder
 
 LEAF = -1
+NODES = "tree INT, node INT, feature INT, threshold DOUBLE, left INT, right INT, samples BIGINT, p1 DOUBLE"
+
+_SAVED = """treeID INT, nodeData STRUCT<
+    id INT, prediction DOUBLE, impurity DOUBLE, impurityStats ARRAY<DOUBLE>, rawCount BIGINT, gain DOUBLE,
+    leftChild INT, rightChild INT,
+    split STRUCT<featureIndex INT, leftCategoriesOrThreshold ARRAY<DOUBLE>, numCategories INT>>"""
 
-_COLUMNS = (
-    "treeID AS tree",
-    "nodeData.id AS node",
-    "nodeData.split.featureIndex AS feature",
-    "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-    "nodeData.leftChild AS left",
-    "nodeData.rightChild AS right",
-    "nodeData.rawCount AS samples",
-    "nodeData.prediction AS p1",
-)
-
-
-def read_nodes(spark: SparkSession, model: RandomForestRegressionModel) -> pd.DataFrame:
-    """The model's nodes, ordered by ``tree`` and ``node``."""
-    with scratch_folder(spark, "nodes") as saved:
-        model.save(saved.path)
-        table = spark.read.parquet((saved / "data").path).selectExpr(*_COLUMNS).toArrow()
-    return table.to_pandas().sort_values(["tree", "node"])
+
+def saved_nodes(model: Location, first_tree: int) -> DataFrame:
+    """The :data:`NODES` of a saved model, with its trees numbered from ``first_tree``."""
+    return _read(model / "data").selectExpr(
+        f"treeID + {first_tree} AS tree",
+        "nodeData.id AS node",
+        "nodeData.split.featureIndex AS feature",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.rawCount AS samples",
+        "nodeData.prediction AS p1",
+    )
 
 
 def without_small_splits(
     spark: SparkSession, model: RandomForestRegressionModel, min_split: int
 ) -> RandomForestRegressionModel:
-    """The model with every node of fewer than ``min_split`` rows turned into a leaf."""
-    node = F.col("nodeData")
+    """The model with every node of fewer than ``min_split`` rows turned into a leaf.
+
+    The model is saved once. One pass over its nodes both cuts and counts them, and only a model
+    that lost a split is loaded again.
+    """
+    node, tally = F.col("nodeData"), Observation()
+    too_small = (node["rawCount"] < min_split) & (node["leftChild"] != LEAF)
     leaf = node.withField("leftChild", F.lit(LEAF)).withField("rightChild", F.lit(LEAF))
     with scratch_folder(spark, "nodes") as folder:
-        model.save((folder / "whole").path)
-        model.save((folder / "cut").path)
-        nodes = spark.read.parquet((folder / "whole/data").path)
-        cut = nodes.withColumn("nodeData", F.when(node["rawCount"] < min_split, leaf).otherwise(node))
-        cut.write.parquet((folder / "cut/data").path, mode="overwrite")
-        return RandomForestRegressionModel.load((folder / "cut").path)
+        saved, uncut = folder / "model", folder / "uncut"
+        model.save(saved.path)
+        (saved / "data").move_to(uncut)
+        nodes = _read(uncut).observe(tally, F.count_if(too_small).alias("cuts"))
+        nodes.withColumn("nodeData", F.when(too_small, leaf).otherwise(node)).write.parquet((saved / "data").path)
+        return RandomForestRegressionModel.load(saved.path) if tally.get["cuts"] else model
+
+
+def _read(table: Location) -> DataFrame:
+    return table.spark.read.schema(_SAVED).parquet(table.path)

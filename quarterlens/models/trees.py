@@ -1,23 +1,33 @@
-"""The nodes of a fitted forest as flat arrays, for looking inside its trees."""
+"""Looking inside a forest's trees. Executors read them from the table of nodes that is stored with the model."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from quarterlens.functions import derive, summarize
 from quarterlens.models.forest import Forest
-from quarterlens.models.node_tables import read_nodes
-from quarterlens.session import concurrently
+from quarterlens.models.node_tables import LEAF
+from quarterlens.operators.examples import EXAMPLE_KEY
+from quarterlens.sources.storage import scratch_folder
+
+# What one task of :func:`sum_over_trees` holds at a time.
+_TREES_PER_TASK = 25
+_ROWS_PER_TASK = 50_000
 
 
 class Nodes(NamedTuple):
-    """``roots`` has one entry per tree and the others one per node; nodes are named by position.
+    """Some trees as flat arrays: ``roots`` has one entry per tree and the others one per node, named by position.
 
     Values up to the ``threshold`` of ``feature`` go ``left``. A leaf's feature is ``LEAF``.
     ``samples`` counts the bootstrap draws that reached the node and ``p1`` is their share of true labels.
+    A node comes before its children.
     """
 
     roots: np.ndarray
@@ -28,12 +38,75 @@ class Nodes(NamedTuple):
     samples: np.ndarray
     p1: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table) -> Nodes:
+        """The whole trees in some rows of a node table."""
+        table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
+        columns = {name: table[name].to_numpy() for name in ("node", *cls._fields[1:])}
+        root = np.arange(len(table)) - columns.pop("node")
+        return cls(np.unique(root), **{**columns, "left": root + columns["left"], "right": root + columns["right"]})
+
+
+@contextmanager
+def node_table(spark: SparkSession, forest: Forest) -> Iterator[DataFrame]:
+    """The nodes of a forest that is not kept, in a table that lasts as long as the context."""
+    with scratch_folder(spark, "nodes") as folder:
+        forest.save(folder)
+        yield Forest.read_nodes(folder)
+
+
+def forest_nodes(spark: SparkSession, forest: Forest, trees: int | None = None) -> Nodes:
+    """Collect all trees, or the first ones. They are no larger than the model, which ``max_train_rows`` bounds."""
+    with node_table(spark, forest) as nodes:
+        return Nodes.of(nodes.where(f"tree < {forest.spec.trees if trees is None else trees}").toArrow())
+
+
+def tree_shapes(nodes: DataFrame) -> DataFrame:
+    """Per tree, the bootstrap draws it grew from, its size, and the fewest draws in any split and any leaf."""
+    splits, leaves = f"FILTER (WHERE feature <> {LEAF})", f"FILTER (WHERE feature = {LEAF})"
+    return summarize(
+        nodes,
+        ["tree"],
+        draws="max(samples)",
+        leaves=f"count(*) {leaves}",
+        pure_leaves=f"count_if(p1 IN (0, 1)) {leaves}",
+        features_used=f"size(collect_set(feature) {splits})",
+        smallest_split=f"min(samples) {splits}",
+        smallest_leaf=f"min(samples) {leaves}",
+    )
+
+
+def sum_over_trees(
+    nodes: DataFrame,
+    forest: Forest,
+    rows: DataFrame,
+    measure: Callable[[int, Nodes, np.ndarray], np.ndarray],
+    amounts: Sequence[str],
+) -> DataFrame:
+    """Add ``amounts`` to rows that are unique in ``ticker`` and ``quarter``, each summed over the forest's trees.
+
+    Trees are dealt into batches and rows into blocks, and a task takes one of each, so nothing is
+    collected or broadcast. ``measure`` gets the number of a batch's first tree, the batch, and a block's
+    matrix of features. It returns the batch's share: a matrix with one column per amount.
+    """
+    features, batches = list(forest.features), math.ceil(forest.spec.trees / _TREES_PER_TASK)
+    blocks, cell = max(math.ceil(rows.count() / _ROWS_PER_TASK), 1), ["batch", "block"]
+
+    def measure_cell(batch: pa.Table, block: pa.Table) -> pa.Table:
+        shares = np.zeros((len(block), len(amounts)))
+        if len(batch) and len(block):
+            values = np.column_stack([block[name].to_numpy() for name in features]).astype(float)
+            shares = measure(batch["tree"].to_numpy().min(), Nodes.of(batch), values)
+        return pa.table({**{name: block[name] for name in EXAMPLE_KEY}, **dict(zip(amounts, shares.T))})
 
-def forest_nodes(spark: SparkSession, forest: Forest) -> Nodes:
-    """The nodes of all trees. They are as large as the model, which ``max_train_rows`` bounds."""
-    if not forest.groves:
-        return Nodes(*(np.empty(0, dtype=int) for _ in Nodes._fields))
-    nodes = pd.concat(concurrently(spark, lambda grove: read_nodes(spark, grove), forest.groves), ignore_index=True)
-    root = nodes.index - nodes["node"]
-    nodes = nodes.assign(left=root + nodes["left"], right=root + nodes["right"])
-    return Nodes(np.flatnonzero(nodes["node"] == 0), *(nodes[name].to_numpy() for name in Nodes._fields[1:]))
+    trees = derive(nodes, batch=f"int(tree DIV {_TREES_PER_TASK})", block=f"explode(sequence(0, {blocks - 1}))")
+    inputs = derive(
+        rows.select(*EXAMPLE_KEY, *features),
+        batch=f"explode(sequence(0, {batches - 1}))",
+        block=f"pmod(hash({', '.join(EXAMPLE_KEY)}), {blocks})",
+    )
+    # The task count is given, because Spark would merge these tasks by their bytes rather than by their work.
+    trees, inputs = (side.repartition(batches * blocks, *cell).groupBy(*cell) for side in (trees, inputs))
+    columns = ", ".join(["ticker STRING, quarter STRING", *(f"{name} DOUBLE" for name in amounts)])
+    shares = trees.cogroup(inputs).applyInArrow(measure_cell, columns)
+    return rows.join(summarize(shares, EXAMPLE_KEY, **{name: f"sum({name})" for name in amounts}), EXAMPLE_KEY)

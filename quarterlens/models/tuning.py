@@ -8,28 +8,26 @@ grid point is read off it: 9 fits instead of 243 for the default grid.
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from quarterlens.functions import summarize
+from quarterlens.functions.arithmetic import NOISE
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
 from quarterlens.models.node_tables import LEAF
-from quarterlens.models.trees import forest_nodes
+from quarterlens.models.trees import Nodes, node_table, sum_over_trees
 from quarterlens.operators.splits import assign_folds
 from quarterlens.session import concurrently
 from quarterlens.sources.tables import small_table
 
 TUNED_SETTINGS = ("max_depth", "min_split", "min_leaf", "trees")
 
-# One forest's nodes are held and broadcast at a time, while the next two are being fitted.
+# MLlib holds a forest in memory while it grows.
 _FORESTS_AT_ONCE = 3
-_holding_nodes = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -48,6 +46,10 @@ class Grid:
             for depth, leaf, split, trees in sorted(product(self.max_depth, self.min_leaf, self.min_split, self.trees))
         ]
 
+    def cuts(self) -> list[tuple[int, int, int]]:
+        """The combinations of depth, split size and trees, which can all be read off one forest."""
+        return sorted(set(product(self.max_depth, self.min_split, self.trees)))
+
 
 def search_grid(
     examples: DataFrame, features: Sequence[str], grid: Grid, base: ForestSpec, folds: int = 3
@@ -76,33 +78,29 @@ def search_grid(
 def accuracy_of_cuts(forest: Forest, test: DataFrame, grid: Grid) -> DataFrame:
     """The test ``accuracy`` of the forest cut back to each ``max_depth``, ``min_split`` and ``trees``.
 
-    MLlib scores only whole trees, so tasks walk their rows down the broadcast nodes with numpy,
-    one level at a time, and emit a count for each cut.
+    MLlib scores only whole trees. So the forest is stored, and tasks read a few trees each and walk a
+    block of rows down them. Only one accuracy per cut is collected.
     """
-    spark = test.sparkSession
-    features, depths, min_splits, sizes = list(forest.features), grid.max_depth, grid.min_split, grid.trees
-
-    def count_correct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        roots, feature, threshold, left, right, samples, p1 = shared_nodes.value
-        for batch in batches:
-            values, labels, counts = batch[features].to_numpy(float), batch["label"].to_numpy(), []
-            for min_split in min_splits:
-                splits = (feature != LEAF) & (samples >= min_split)
-                at = np.tile(roots, (len(batch), 1))
-                for depth in range(1, max(depths) + 1):
-                    goes_left = np.take_along_axis(values, feature[at], axis=1) <= threshold[at]
-                    at = np.where(splits[at], np.where(goes_left, left[at], right[at]), at)
-                    for trees in sizes if depth in depths else ():
-                        picked = p1[at[:, :trees]].sum(axis=1) > trees / 2
-                        counts.append((depth, min_split, trees, len(batch), (picked == labels).sum()))
-            yield pd.DataFrame(counts, columns=["max_depth", "min_split", "trees", "size", "correct"])
-
-    cut = "max_depth INT, min_split INT, trees INT"
-    with _holding_nodes:
-        shared_nodes = spark.sparkContext.broadcast(tuple(forest_nodes(spark, forest)))
-        try:
-            counted = test.select("label", *features).mapInPandas(count_correct, f"{cut}, size BIGINT, correct BIGINT")
-            cuts = summarize(counted, counted.columns[:3], accuracy="sum(correct) / sum(size)").collect()
-        finally:
-            shared_nodes.destroy()
-    return small_table(spark, cuts, f"{cut}, accuracy DOUBLE")
+    spark, votes = test.sparkSession, {f"votes_{number}": cut for number, cut in enumerate(grid.cuts())}
+    # A tie is no pick, in whatever order the votes were added up.
+    hits = [f"avg(int(({name} > {trees} / 2 + {NOISE}) = label))" for name, (_, _, trees) in votes.items()]
+    with node_table(spark, forest) as nodes:
+        voted = sum_over_trees(nodes, forest, test, partial(_votes_of_cuts, grid.cuts()), list(votes))
+        (accuracies,) = voted.selectExpr(*hits).collect()
+    measured = [(*cut, accuracy) for cut, accuracy in zip(grid.cuts(), accuracies) if accuracy is not None]
+    return small_table(spark, measured, "max_depth INT, min_split INT, trees INT, accuracy DOUBLE")
+
+
+def _votes_of_cuts(cuts: list[tuple[int, int, int]], first_tree: int, nodes: Nodes, values: np.ndarray) -> np.ndarray:
+    """Per row and cut, the summed probabilities of these trees. All rows go down all trees a level at a time."""
+    at, sums = np.tile(nodes.roots, (len(values), 1)), np.empty((len(values), len(cuts)))
+    votes = {min_split: nodes.p1[at] for _, min_split, _ in cuts}
+    for level in range(max(depth for depth, _, _ in cuts) + 1):
+        for column, (depth, min_split, trees) in enumerate(cuts):
+            if depth == level:
+                sums[:, column] = votes[min_split][:, : max(trees - first_tree, 0)].sum(axis=1)
+        feature, samples = nodes.feature[at], nodes.samples[at]
+        goes_left = np.take_along_axis(values, feature, axis=1) <= nodes.threshold[at]
+        at = np.where(feature == LEAF, at, np.where(goes_left, nodes.left[at], nodes.right[at]))
+        votes = {min_split: np.where(samples >= min_split, nodes.p1[at], vote) for min_split, vote in votes.items()}
+    return sums

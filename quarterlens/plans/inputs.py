@@ -157,7 +157,7 @@ def read_train_and_test(
 def tuned_spec(settings: Settings) -> ForestSpec:
     """The shallow forest that did best in tuning, with the settings' size, seed and bounds."""
     bounds = {"max_train_rows": settings.max_train_rows, "partitions": settings.fit_partitions}
-    return ForestSpec(trees=settings.trees, seed=settings.seed, **bounds)
+    return ForestSpec(trees=settings.trees, seed=settings.seed, max_bins=settings.max_bins, **bounds)
 
 
 def latest_quarters(settings: Settings) -> list[str]:

@@ -15,6 +15,7 @@ from quarterlens.columns import BACKTEST_FEATURES, FEATURE_PRESETS, FEATURES, OU
 from quarterlens.functions import derive
 from quarterlens.models import explain
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest, score_with_each
+from quarterlens.models.trees import tree_shapes
 from quarterlens.models.tuning import TUNED_SETTINGS, Grid, search_grid
 from quarterlens.models.validation import cross_validate, walk_forward
 from quarterlens.operators.evaluation import CELL_COUNTS, class_quality, confusion_cells, outcome_counts
@@ -73,6 +74,17 @@ def tree_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return explain.measure_segments(fit_forest(train, BACKTEST_FEATURES, tuned_spec(settings)), train)
 
 
+def forest_tree_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the tuned forest as ``model`` and show how far each of its trees grew, to spot rules that rest on few rows.
+
+    Sizes count bootstrap draws. They are measured on the stored nodes, so they describe what later jobs load.
+    """
+    model = job_folder(spark, "forest_tree_audit", settings) / "model"
+    train, _ = read_train_and_test(spark, data_dir, settings, BACKTEST_FEATURES)
+    fit_forest(train, BACKTEST_FEATURES, tuned_spec(settings)).save(model)
+    return tree_shapes(Forest.read_nodes(model))
+
+
 def feature_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, counts: Sequence[int] = FEATURE_COUNTS
 ) -> DataFrame:
@@ -142,7 +154,7 @@ def grid_search_forest(
     folder = job_folder(spark, "grid_search_forest", settings)
     results = store(grid_results(train, BACKTEST_FEATURES, grid, settings), folder / "results")
     best = spec_of(results.where("is_best").first(), settings)
-    fit_forest(train, BACKTEST_FEATURES, best, exact_split=True).save(folder / "model")
+    fit_forest(train, BACKTEST_FEATURES, best).save(folder / "model")
     return results
 
 

@@ -27,6 +27,8 @@ class Settings:
         seed: seed of every random choice.
         max_train_rows: a forest learns from at most this many of its training rows, a seeded sample.
             It bounds the size of unpruned trees. All rows are still counted and scored.
+        max_bins: how many quantiles of each feature a split may choose from. More give finer
+            thresholds, and a fit takes longer in proportion.
         fit_partitions: tasks that share one fit. If unset, it follows from the rows and the depth.
         initial_capital: money paid into a portfolio in its first quarter.
         contribution: money paid in every later quarter.
@@ -54,6 +56,7 @@ class Settings:
     trees: int = 100
     seed: int = 137
     max_train_rows: int = 200_000
+    max_bins: int = 32
     fit_partitions: int | None = None
     initial_capital: float = 10000.0
     contribution: float = 3000.0
@@ -74,8 +77,9 @@ class Settings:
             (_AMOUNTS, "a finite number", lambda value: type(value) in (int, float) and math.isfinite(value)),
             (_AMOUNTS, "zero or more", lambda value: value >= 0),
             (_FRACTIONS, "at most 1", lambda value: value <= 1),
-            ((*_COUNTS, "seed"), "a whole number", lambda value: type(value) is int),
+            ((*_COUNTS, "seed", "max_bins"), "a whole number", lambda value: type(value) is int),
             (_COUNTS, "at least 1", lambda value: value >= 1),
+            (("max_bins",), "at least 2", lambda value: value >= 2),
             (("fit_partitions",), "at least 1", lambda value: value is None or type(value) is int and value >= 1),
             (("read_statements",), "true or false", lambda value: type(value) is bool),
             (_LOCATIONS, "text", lambda value: value is None or isinstance(value, str)),

@@ -77,6 +77,14 @@ class Location:
         if not files.rename(draft, path):
             raise OSError(f"could not publish {self.path}")
 
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new name that is not taken, on the same file system."""
+        (files, path), (_, new_path) = self._open(), target._open()
+        if files.exists(new_path):
+            raise FileExistsError(target.path)
+        if not (files.mkdirs(new_path.getParent()) and files.rename(path, new_path)):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

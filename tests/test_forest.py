@@ -1,9 +1,11 @@
 """The forest against a textbook one, and the properties that the jobs rely on."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
 
 from quarterlens.columns import BACKTEST_FEATURES
 from quarterlens.models.explain import with_shuffled_values
@@ -11,12 +13,12 @@ from quarterlens.models.forest import Forest, ForestSpec, fit_forest
 from quarterlens.models.node_tables import LEAF
 from quarterlens.models.trees import forest_nodes
 from quarterlens.models.tuning import Grid, accuracy_of_cuts
-from quarterlens.plans.inputs import read_train_and_test
-from quarterlens.plans.modelling import grid_search_forest
-from quarterlens.settings import DEFAULTS
+from quarterlens.plans.inputs import read_train_and_test, tuned_spec
+from quarterlens.plans.modelling import forest_tree_audit, grid_search_forest
+from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.storage import shared_folder
 from tests.exact_forest import exact_forest
-from tests.support import assert_same, column, records
+from tests.support import assert_rows, assert_same, column, records
 
 FEATURES = list(BACKTEST_FEATURES)
 SMALL = ForestSpec(trees=5)
@@ -106,6 +108,58 @@ def test_the_tuned_forest_has_leaves_of_two_rows(spark, split):
     assert forest_nodes(spark, fit_forest(split[0], FEATURES, ForestSpec(trees=20))).samples.min() == 2
 
 
+def test_the_tuned_forest_splits_no_node_under_five_rows(spark, split):
+    tuned, loose = (fit_forest(split[0], FEATURES, ForestSpec(min_split=size)) for size in (5, 4))
+    cut, uncut = (forest_nodes(spark, forest) for forest in (tuned, loose))
+    assert [nodes.samples[nodes.feature != LEAF].min() for nodes in (cut, uncut)] == [5, 4]
+    rows = records(split[0], "ticker", "quarter")
+    assert_same(probabilities(tuned, split[0]), [walk(uncut, row, 5, 5, 100) for row in rows])
+    assert probabilities(tuned, split[0]) != probabilities(loose, split[0])
+    assert tuned.importances() != loose.importances()
+
+
+@pytest.mark.parametrize(
+    ("spec", "steps"),
+    [
+        (replace(SMALL, min_split=4), []),
+        (replace(SMALL, max_depth=1), ["write"]),
+        (replace(SMALL, min_split=300), ["write", "read"]),
+    ],
+    ids=["implied by the leaves", "nothing to cut", "cut"],
+)
+def test_a_cut_saves_once_and_loads_only_what_changed(split, monkeypatch, spec, steps):
+    taken = []
+
+    def noting(name: str):
+        original = getattr(RandomForestRegressionModel, name)
+        return lambda *arguments: taken.append(name) or original(*arguments)
+
+    for name in ("write", "read"):
+        monkeypatch.setattr(RandomForestRegressionModel, name, noting(name))
+    fit_forest(split[0], FEATURES, spec)
+    assert taken == steps
+
+
+def test_more_bins_find_a_finer_threshold(spark):
+    keys = ("string(id) AS ticker", "'2020Q1' AS quarter")
+    examples = spark.range(6000).selectExpr(*keys, "double(id % 300) AS x", "id % 300 > 41 AS label")
+    specs = (replace(tuned_spec(Settings(trees=3, max_bins=bins)), max_depth=1) for bins in (32, 300))
+    coarse, fine = (forest_nodes(spark, fit_forest(examples, ["x"], spec)) for spec in specs)
+    assert set(fine.threshold[fine.roots]) == {41.5} and 41.5 not in coarse.threshold
+
+
+def test_the_audit_describes_every_stored_tree(spark, sample, lasting, folder):
+    audit = forest_tree_audit(spark, sample, lasting)
+    nodes, expected = forest_nodes(spark, Forest.load(folder / "forest_tree_audit/model")), []
+    for tree, own in enumerate(np.split(np.arange(len(nodes.p1)), nodes.roots[1:])):
+        splits, leaves = own[nodes.feature[own] != LEAF], own[nodes.feature[own] == LEAF]
+        sizes = (nodes.samples[own[0]], len(leaves), np.isin(nodes.p1[leaves], (0, 1)).sum())
+        smallest = (nodes.samples[splits].min(), nodes.samples[leaves].min())
+        expected.append((tree, *sizes, len(set(nodes.feature[splits])), *smallest))
+    assert_rows(audit, expected)
+    assert len(expected) == 100 and min(column(audit, "smallest_split")) == 5
+
+
 def test_the_stored_winner_scores_like_the_cut_that_was_validated(spark, sample, split, lasting, folder):
     grid = Grid(max_depth=(8,), min_split=(10,), min_leaf=(1,), trees=(9,))
     grid_search_forest(spark, sample, lasting, grid)
@@ -127,7 +181,10 @@ def test_the_newest_saved_forest_loads_with_its_features(deep_forest, split, fol
     assert probabilities(loaded, split[1]) == probabilities(deep_forest, split[1])
 
 
-def test_cuts_of_a_forest_score_like_walking_each_tree(spark, deep_forest, split):
+@pytest.mark.parametrize(("trees", "block_rows"), [(25, 50_000), (4, 100)])
+def test_cuts_of_a_forest_score_like_walking_each_tree(spark, deep_forest, split, monkeypatch, trees, block_rows):
+    monkeypatch.setattr("quarterlens.models.trees._TREES_PER_TASK", trees)
+    monkeypatch.setattr("quarterlens.models.trees._ROWS_PER_TASK", block_rows)
     nodes, rows = forest_nodes(spark, deep_forest), records(split[1], "ticker", "quarter")
     assert_same([walk(nodes, row, 9, 2, 31) for row in rows], probabilities(deep_forest, split[1]))
     cuts = accuracy_of_cuts(deep_forest, split[1], Grid((2, 9), (2, 40), (1,), (7, 31))).collect()
@@ -136,6 +193,20 @@ def test_cuts_of_a_forest_score_like_walking_each_tree(spark, deep_forest, split
         assert_same(accuracy, np.mean([(walk(nodes, row, *cut) > 0.5) == row["label"] for row in rows]))
 
 
+def test_cuts_are_measured_without_collecting_or_broadcasting_a_node(spark, deep_forest, split, monkeypatch):
+    kind, collected = type(split[1]), []
+
+    def collect(rows, original=kind.collect):
+        collected.append(original(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(kind, "collect", collect)
+    for owner, name in ((kind, "toArrow"), (kind, "toPandas"), (type(spark.sparkContext), "broadcast")):
+        monkeypatch.setattr(owner, name, None)
+    accuracy_of_cuts(deep_forest, split[1], Grid())
+    assert list(map(len, collected)) == [1]
+
+
 def test_every_shuffle_is_a_different_permutation_of_all_rows(spark):
     rows = spark.range(200).selectExpr("string(id) AS ticker", "'2020Q1' AS quarter", "id AS x")
     shuffled = records(with_shuffled_values(rows, ["x"], repeats=3, seed=1))

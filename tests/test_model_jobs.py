@@ -192,6 +192,7 @@ def test_jobs_keep_their_shape_without_examples(spark, settings, tmp_path):
         modelling.impurity_importance: 47,
         modelling.permutation_importance: 8,
         modelling.tree_segments: 0,
+        modelling.forest_tree_audit: 0,
         modelling.feature_sweep: 11,
         modelling.recursive_feature_elimination: 10,
         modelling.compare_feature_presets: 4,

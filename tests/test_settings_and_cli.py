@@ -28,6 +28,7 @@ def test_absent_keys_keep_their_defaults():
         {"outperformance": "0.1"},
         {"tax_rate": 19},
         {"trees": 0},
+        {"max_bins": 1},
         {"read_statements": "False"},
         {"price_end": "2002-01-01"},
         {"cutoff": 2023},
