@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterlens.sources.storage import Location, scratch_folder
@@ -36,19 +36,20 @@ def without_small_splits(
 ) -> RandomForestRegressionModel:
     """The model with every node of fewer than ``min_split`` rows turned into a leaf.
 
-    The model is saved once. One pass over its nodes both cuts and counts them, and only a model
-    that lost a split is loaded again.
+    The model is saved once. Only if it has such a split is its node table rewritten and the model loaded again.
     """
-    node, tally = F.col("nodeData"), Observation()
+    node = F.col("nodeData")
     too_small = (node["rawCount"] < min_split) & (node["leftChild"] != LEAF)
     leaf = node.withField("leftChild", F.lit(LEAF)).withField("rightChild", F.lit(LEAF))
     with scratch_folder(spark, "nodes") as folder:
         saved, uncut = folder / "model", folder / "uncut"
         model.save(saved.path)
         (saved / "data").move_to(uncut)
-        nodes = _read(uncut).observe(tally, F.count_if(too_small).alias("cuts"))
+        nodes = _read(uncut)
+        if nodes.where(too_small).isEmpty():
+            return model
         nodes.withColumn("nodeData", F.when(too_small, leaf).otherwise(node)).write.parquet((saved / "data").path)
-        return RandomForestRegressionModel.load(saved.path) if tally.get["cuts"] else model
+        return RandomForestRegressionModel.load(saved.path)
 
 
 def _read(table: Location) -> DataFrame:
