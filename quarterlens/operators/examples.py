@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterlens.columns import OUTCOMES
 from quarterlens.functions import derive, double, summarize
 from quarterlens.functions.arithmetic import finite, is_infinite, outperforms
-from quarterlens.functions.dates import date_literal
+from quarterlens.functions.dates import date_literal, first_day_of
 
 EXAMPLE_KEY = ["ticker", "quarter"]
 
@@ -21,10 +21,13 @@ EXTREME_PE = 10000
 
 
 def split_by_cutoff(keystats: DataFrame, cutoff: date) -> dict[str, DataFrame]:
-    """The ``in_sample`` rows, dated through the cutoff, and the later ``out_of_sample`` rows."""
+    """The ``in_sample`` rows, dated through the cutoff, and the later ``out_of_sample`` rows.
+
+    The ``year`` is tested as well, so that a table stored by year is read only where it can match.
+    """
     return {
-        "in_sample": keystats.where(f"date <= {date_literal(cutoff)}"),
-        "out_of_sample": keystats.where(f"date > {date_literal(cutoff)}"),
+        "in_sample": keystats.where(f"year <= {cutoff.year} AND date <= {date_literal(cutoff)}"),
+        "out_of_sample": keystats.where(f"year >= {cutoff.year} AND date > {date_literal(cutoff)}"),
     }
 
 
@@ -57,8 +60,12 @@ def labelled_examples(
 
 
 def candidates(keystats: DataFrame, quarters: Sequence[str]) -> DataFrame:
-    """The rows of some quarters that can be scored. Outcomes are zeroed, so unknown ones drop no row."""
-    chosen = keystats.where(F.col("quarter").isin(*quarters))
+    """The rows of some quarters that can be scored. Outcomes are zeroed, so unknown ones drop no row.
+
+    Of a table stored by year, only these quarters' years are read.
+    """
+    years = sorted({first_day_of(quarter).year for quarter in quarters})
+    chosen = keystats.where(F.col("year").isin(*years) & F.col("quarter").isin(*quarters))
     return zero_infinities(drop_incomplete(derive(chosen, **dict.fromkeys(OUTCOMES, "0D"))))
 
 

@@ -19,7 +19,7 @@ from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, digest, input_version, price_version, read_loads, read_reports
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
-from quarterlens.sources.stages import store, store_splits
+from quarterlens.sources.stages import BY_YEAR, in_year_files, store, store_splits
 from quarterlens.sources.storage import checkpoint, job_folder
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
 
@@ -28,12 +28,15 @@ PANEL_BUILT_ON = date(2024, 7, 1)
 
 
 def build_quarterly_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join reports to quarter-end stock and index prices, add the next year's returns and store the ``panel``."""
+    """Join reports to quarter-end stock and index prices, add the next year's returns and store the ``panel``.
+
+    It has a folder per year, and its files are ordered by date.
+    """
     market = Market(spark, data_dir, settings)
     reports, histories = read_reports(spark, data_dir, settings)
     panel = quarterly_panel(reports, histories, market.universe, market.quarter_prices(), settings.outperformance)
-    ordered = panel.orderBy("date", "source_name", "loaded_at")
-    return store(ordered, job_folder(spark, "build_quarterly_panel", settings) / "panel")
+    ordered = panel.orderBy("year", "date", "source_name", "loaded_at")
+    return store(ordered, job_folder(spark, "build_quarterly_panel", settings) / "panel", partition_by=BY_YEAR)
 
 
 def refresh_quarterly_panel(
@@ -64,7 +67,10 @@ def refresh_quarterly_panel(
 
 
 def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the 55-column model input from raw reports and prices; store ``in_sample`` and ``out_of_sample``."""
+    """Build the 55-column model input from raw reports and prices; store ``in_sample`` and ``out_of_sample``.
+
+    Both have a folder per year, so that scoring the latest quarters leaves the history unread.
+    """
     market = Market(spark, data_dir, settings)
     # The trends already hold each quarter-end close, so the daily bars are reduced only once.
     trends = checkpoint(quarter_end_trends(market.quotes, market.calendar))
@@ -72,7 +78,8 @@ def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     reports, histories = read_reports(spark, data_dir, settings)
     panel = quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
     keystats = checkpoint(features.key_statistics(panel, histories, trends))
-    return store_splits(split_by_cutoff(keystats, settings.cutoff), job_folder(spark, "build_keystats", settings))
+    splits = {name: in_year_files(rows) for name, rows in split_by_cutoff(keystats, settings.cutoff).items()}
+    return store_splits(splits, job_folder(spark, "build_keystats", settings), partition_by=BY_YEAR)
 
 
 def impute_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ finished stages that it finds, so it resumes after a stop and redoes only what a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from quarterlens.plans.selection import fit_selection_forest
 from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
-from quarterlens.sources.stages import resume_stage
+from quarterlens.sources.stages import BY_YEAR, in_year_files, resume_stage
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import read_settings
 
@@ -50,8 +50,8 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
     folder, market = job_folder(spark, "research_run", settings), Market(spark, data_dir, settings)
     digests = _stage_digests(spark, data_dir, settings)
 
-    def stage(name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return resume_stage(folder / name / digests[name], schema, build)
+    def stage(name: str, schema: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        return resume_stage(folder / name / digests[name], schema, build, partition_by)
 
     def report_branch() -> DataFrame:
         return stage("reports", schemas.REPORTS, lambda: _reports(spark, data_dir, market.universe, settings))
@@ -68,8 +68,11 @@ def research_run_end_to_end(spark: SparkSession, data_dir: str, settings: Settin
         quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
         return quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
 
+    def build_keystats() -> DataFrame:
+        return in_year_files(key_statistics(panel, histories, trends))
+
     panel = stage("panel", schemas.PANEL, build_panel)
-    keystats = stage("keystats", schemas.KEYSTATS, lambda: key_statistics(panel, histories, trends))
+    keystats = stage("keystats", schemas.KEYSTATS, build_keystats, BY_YEAR)
     return stage("picks", schemas.PICKS, lambda: _picks(keystats, settings))
 
 

@@ -1,9 +1,14 @@
-"""Whole tables that one job hands to the next, as Parquet or as CSV."""
+"""Whole tables that one job hands to the next, as Parquet or as CSV.
+
+A stage is a plain folder that any tool can read. It is replaced by renaming a finished draft, so a
+write that fails leaves it as it was.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from quarterlens.functions import identifier
 from quarterlens.session import concurrently
-from quarterlens.sources.storage import Location, unique_name
+from quarterlens.sources.storage import Location, scratch_folder, unique_name
 
 _log = logging.getLogger(__name__)
 
@@ -22,21 +27,69 @@ WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # Spark takes quoted empty text for null unless it is read as some other text.
 _EMPTY_TEXT = "\0"
 
+# The layout of stages that are read a period at a time.
+BY_YEAR = ("year",)
+
 
-def write_stage(rows: DataFrame, stage: Location, file_format: str = "parquet") -> None:
-    """Replace the stage with these rows."""
-    rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).mode("overwrite").save(stage.path)
+@contextmanager
+def replacing(stage: Location) -> Iterator[Location]:
+    """A draft folder that takes the stage's place if the block ends without an error, with all that it holds.
+
+    The earlier content is not deleted but kept beside the stage, under ``_NAME.replaced``. Should the process
+    stop between the two renames, :func:`current` still finds it. There must be one writer at a time.
+    """
+    outgoing = stage.beside("outgoing")
+
+    def retire() -> None:
+        if outgoing.exists():
+            earlier = stage.beside("replaced")
+            outgoing.move_to(earlier / f"{len(earlier.names()):06d}-{unique_name()}")
+
+    with scratch_folder(stage.spark, "draft", near=stage) as draft:
+        yield draft
+        if stage.exists():
+            retire()
+            stage.move_to(outgoing)
+        draft.move_to(stage)
+    retire()
     _log.info("wrote %s", stage.path)
 
 
+def current(stage: Location) -> Location:
+    """Where the stage's content lies now: in its place, unless a replacement was cut short."""
+    if stage.exists():
+        return stage
+    outgoing = stage.beside("outgoing")
+    return outgoing if outgoing.exists() else stage
+
+
+def write_stage(
+    rows: DataFrame, stage: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Replace the stage with these rows, wholly or not at all, in one subfolder per value of ``partition_by``."""
+    with replacing(stage) as draft:
+        rows.write.save(draft.path, file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[file_format])
+
+
 def read_stage(stage: Location, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """Read a stage with a declared schema. CSV keeps every value, and fails on a header or row that does not fit."""
-    reader = stage.spark.read.schema(schema)
-    if file_format != "csv":
-        return reader.load(stage.path, file_format)
-    rows = reader.csv(stage.path, **_CSV, enforceSchema=False, mode="FAILFAST", emptyValue=_EMPTY_TEXT)
-    # This filter drops nothing. It uses every column, so that every column is parsed and checked.
-    return rows.dropna(thresh=0).replace(_EMPTY_TEXT, "")
+    """Read a stage with a declared schema. CSV keeps every value, and fails on a header or row that does not fit.
+
+    A filter on a partition column skips whole subfolders. Such a column keeps its declared place.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader, path = stage.spark.read.schema(fields), current(stage).path
+    if file_format == "csv":
+        rows = reader.csv(path, **_CSV, enforceSchema=False, mode="FAILFAST", emptyValue=_EMPTY_TEXT)
+        # This filter drops nothing. It uses every column, so that every column is parsed and checked.
+        rows = rows.dropna(thresh=0).replace(_EMPTY_TEXT, "")
+    else:
+        rows = reader.load(path, file_format)
+    return rows if rows.columns == fields.names else rows.selectExpr(*map(identifier, fields.names))
+
+
+def in_year_files(rows: DataFrame) -> DataFrame:
+    """Arrange rows for a write :data:`BY_YEAR`: a small year becomes one file, and many tasks share a large one."""
+    return rows.hint("rebalance", *BY_YEAR)
 
 
 def read_csv_by_header(stage: Location, schema: str) -> DataFrame:
@@ -45,17 +98,21 @@ def read_csv_by_header(stage: Location, schema: str) -> DataFrame:
     return texts.select(*(F.col(identifier(field.name)).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
-def store(rows: DataFrame, stage: Location, file_format: str = "parquet") -> DataFrame:
+def store(
+    rows: DataFrame, stage: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the stage and go on from the written files, so that nothing is computed twice."""
-    write_stage(rows, stage, file_format)
+    write_stage(rows, stage, file_format, partition_by)
     return read_stage(stage, rows.schema, file_format)
 
 
-def store_splits(splits: Mapping[str, DataFrame], folder: Location, file_format: str = "parquet") -> DataFrame:
+def store_splits(
+    splits: Mapping[str, DataFrame], folder: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store each part of a table under its name, and read them back together with that name as ``split``."""
 
     def store_split(name: str) -> DataFrame:
-        return store(splits[name], folder / name, file_format).withColumn("split", F.lit(name))
+        return store(splits[name], folder / name, file_format, partition_by).withColumn("split", F.lit(name))
 
     return reduce(DataFrame.unionByName, concurrently(folder.spark, store_split, splits))
 
@@ -68,15 +125,17 @@ def store_all(folder: Location, /, **builders: Callable[[], DataFrame]) -> dict[
 
 def is_finished(stage: Location) -> bool:
     """Whether a write of this stage ran to its end."""
-    return (stage / "_SUCCESS").exists()
+    return (current(stage) / "_SUCCESS").exists()
 
 
-def resume_stage(stage: Location, schema: StructType | str, build: Callable[[], DataFrame]) -> DataFrame:
+def resume_stage(
+    stage: Location, schema: StructType | str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Read a stage, building it first unless an earlier run finished it."""
     if is_finished(stage):
         _log.info("reusing %s", stage.path)
     else:
-        write_stage(build(), stage)
+        write_stage(build(), stage, partition_by=partition_by)
     return read_stage(stage, schema)
 
 

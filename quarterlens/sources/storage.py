@@ -27,6 +27,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def beside(self, suffix: str) -> Location:
+        """A neighbour that is named after this one, and that Spark skips when it lists their folder."""
+        _, path = self._open()
+        return Location(self.spark, path.getParent().toString() or ".") / f"_{path.getName()}.{suffix}"
+
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        files, path = self._open()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         files, path = self._open()
@@ -120,9 +130,10 @@ def job_folder(spark: SparkSession, job: str, settings: Settings = DEFAULTS) ->
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
-    """A new shared folder that is removed after use."""
-    folder = shared_folder(spark) / f"{purpose}-{unique_name()}"
+def scratch_folder(spark: SparkSession, purpose: str, near: Location | None = None) -> Iterator[Location]:
+    """A new folder, in the shared one or beside ``near``, that is removed after use."""
+    name = f"{purpose}-{unique_name()}"
+    folder = near.beside(name) if near else shared_folder(spark) / name
     files, path = folder._open()
     try:
         yield folder
