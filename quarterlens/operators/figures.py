@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarterlens.columns import METRICS
 from quarterlens.functions import derive, identifier, string, summarize
 from quarterlens.operators.reports import REPORT_KEY
 from quarterlens.operators.series import GROWTH_LAGS, forward_fill, growth
+from quarterlens.sources.tables import small_table
+from quarterlens.sources.versioned import PARTITION_COLUMN
 
 
 def as_figures(reports: DataFrame) -> DataFrame:
@@ -17,12 +22,33 @@ def as_figures(reports: DataFrame) -> DataFrame:
     return reports.selectExpr(*REPORT_KEY, f"map({entries}) AS figures")
 
 
-def as_columns(reports: DataFrame) -> DataFrame:
-    """A view with one column per metric: the store's, then all others by name. A taken name gets a prefix."""
-    shown = {metric for (metric,) in reports.selectExpr("explode(map_keys(figures))").distinct().collect()}
-    metrics = [*METRICS, *sorted(shown - set(METRICS))]
-    names = (identifier(f"metric_{metric}" if metric in ("", *REPORT_KEY) else metric) for metric in metrics)
-    return reports.selectExpr(*REPORT_KEY, *(f"figures[{string(key)}] AS {name}" for key, name in zip(metrics, names)))
+def shown_metrics(reports: DataFrame) -> DataFrame:
+    """Every ``metric`` of the store or of some report, even without a value, and its wide ``column_name``."""
+    standard = small_table(reports.sparkSession, zip(METRICS), "metric STRING")
+    metrics = reports.selectExpr("explode(map_keys(figures)) AS metric").union(standard).distinct()
+    return derive(metrics, column_name=_column_name("metric"))
+
+
+def as_columns(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The reports with these metric columns in place of the map.
+
+    A map can only be searched entry by entry, once per column. Parsing it as a record places each
+    entry by its name instead, so a row costs what it holds plus its width rather than their product.
+    """
+    record = StructType([StructField(name, DoubleType()) for name in columns])
+    named = F.expr(f"to_json(transform_keys(figures, (metric, value) -> {_column_name('metric')}))")
+    return reports.select(*REPORT_KEY, F.from_json(named, record).alias("figures")).select(*REPORT_KEY, "figures.*")
+
+
+def column_coverage(wide: DataFrame) -> DataFrame:
+    """Per metric column with any value: its ``reports`` and ``companies``, and its first and last date."""
+    record = f"struct({', '.join(identifier(name) for name in wide.columns if name not in REPORT_KEY)})"
+    # Nulls are left out of the JSON, so a rare metric makes no row for the reports that lack it.
+    present = f"json_object_keys(to_json({record}, map('ignoreNullFields', 'true')))"
+    cells = wide.selectExpr(*REPORT_KEY, f"explode_outer({present}) AS column_name")
+    span = {"first_date": "min(date)", "last_date": "max(date)"}
+    counted = summarize(cells, ["column_name"], reports="count(*)", companies="count(DISTINCT source_name)", **span)
+    return counted.where("column_name IS NOT NULL")
 
 
 def figure_growth(reports: DataFrame) -> DataFrame:
@@ -38,3 +64,9 @@ def figure_growth(reports: DataFrame) -> DataFrame:
     history = Window.partitionBy("source_name", "metric").orderBy("date")
     rates = growth(forward_fill(own, ["filled"], history).where("filled IS NOT NULL"), ["filled"], history)
     return rates.withColumnsRenamed({f"filled_{suffix}": suffix for suffix in GROWTH_LAGS})
+
+
+def _column_name(metric: str) -> str:
+    """The metric's name, with a prefix if it is empty, taken, or could be mistaken for such a prefixed name."""
+    taken = string(rf"\A(metric_)*({'|'.join(('', *REPORT_KEY, PARTITION_COLUMN))})\z")
+    return f"IF({metric} RLIKE {taken}, concat('metric_', {metric}), {metric})"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,13 @@ from quarterlens.operators.reports import REPORT_KEY, changes_against, current_r
 from quarterlens.plans.inputs import CRAWLS, ingested_reports, input_version, read_loads, read_pages
 from quarterlens.session import all_at_once
 from quarterlens.settings import DEFAULTS, Settings
+from quarterlens.sources import schemas
 from quarterlens.sources.exports import write_company_folders
 from quarterlens.sources.stages import resume_stage, store, write_stage
 from quarterlens.sources.storage import Location, checkpoint, job_folder
 from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import VersionedTable, hash_buckets
+from quarterlens.sources.wide import WideReports
 
 
 def ingest_statements(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,15 +84,27 @@ def merge_crawl_changes(spark: SparkSession, data_dir: str, settings: Settings =
     return changes
 
 
-def evolve_fundamentals_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every metric that pages show as a column of one wide table of current reports.
+def evolve_fundamentals_schema(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, crawls: Sequence[str] = CRAWLS[:1]
+) -> DataFrame:
+    """Store every metric that pages show as a column of one wide table of current reports, and read it back.
 
-    The table starts with the store's metrics. A crawl that brings new ones adds them as columns,
-    which are null for the companies and dates that do not report them. It is a view of the stored
-    ``figures``, which hold any number of metrics without a change of schema.
+    The table, under ``wide``, starts with the store's metrics. A crawl that brings new ones adds them as
+    columns, which are null for the companies and dates that do not report them. The same reports are kept
+    as maps under ``figures``, for jobs that work on all metrics without naming them.
     """
     folder = job_folder(spark, "evolve_fundamentals_schema", settings)
-    return figures.as_columns(_current_figures(spark, data_dir, folder, settings, CRAWLS[:1]))
+    return _wide_reports(spark, data_dir, folder, settings, crawls).read()
+
+
+def fundamentals_column_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge both crawls into the wide table, and tell for each column which load added it and how well it is filled.
+
+    That shows which of the late metrics have enough history to become features.
+    """
+    wide = _wide_reports(spark, data_dir, job_folder(spark, "fundamentals_column_history", settings), settings, CRAWLS)
+    filled = wide.metrics().join(figures.column_coverage(wide.read()), "column_name", "left")
+    return filled.fillna(0, ["reports", "companies"])
 
 
 def crawled_metric_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,8 +114,11 @@ def crawled_metric_growth(spark: SparkSession, data_dir: str, settings: Settings
     after pages stop showing it, and growth counts reports, not calendar time.
     """
     folder = job_folder(spark, "crawled_metric_growth", settings)
-    reports = _current_figures(spark, data_dir, folder, settings, CRAWLS)
-    return store(figures.figure_growth(reports), folder / "features")
+    table = _figure_table(folder, settings)
+    for _, batch, reports in _loads_of_figures(spark, data_dir, settings, CRAWLS):
+        if not table.has(batch):
+            table.replace(batch, reports(), reports().select(*REPORT_KEY))
+    return store(figures.figure_growth(table.read()), folder / "features")
 
 
 def group_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +147,38 @@ def _table_with_store(current: DataFrame, data_dir: str, folder: Location, setti
     return table
 
 
-def _current_figures(
+def _figure_table(folder: Location, settings: Settings) -> VersionedTable:
+    return VersionedTable(folder / "figures", schemas.FIGURES, hash_buckets("source_name", settings.table_buckets))
+
+
+def _wide_reports(
     spark: SparkSession, data_dir: str, folder: Location, settings: Settings, crawls: Sequence[str]
-) -> DataFrame:
-    """The store with each crawl merged over it. A crawl is merged again when anything beneath it changes."""
-    stored, universe = figures.as_figures(_current_store(spark, data_dir)), read_universe(spark, data_dir, settings)
-    table = _table_with_store(stored, data_dir, folder / "figures", settings)
-    for merged, crawl in enumerate(crawls, start=1):
-        batch = _crawl_batch(spark, data_dir, settings, "fundamentals", *crawls[:merged])
-        if not table.has(batch):
-            crawled = checkpoint(statements.crawled_figures(read_pages(spark, data_dir, crawl), universe))
-            table.replace(batch, crawled, crawled.select(*REPORT_KEY))
-    return table.read()
+) -> WideReports:
+    maps, wide = _figure_table(folder, settings), WideReports(folder / "wide", settings.table_buckets)
+    for load, batch, reports in _loads_of_figures(spark, data_dir, settings, crawls):
+        if not (maps.has(batch) and wide.has(batch)):
+            as_maps = partial(maps.replace, batch, reports(), reports().select(*REPORT_KEY))
+            all_at_once(spark, as_maps, partial(wide.merge, batch, load, reports()))
+    return wide
+
+
+def _loads_of_figures(
+    spark: SparkSession, data_dir: str, settings: Settings, crawls: Sequence[str]
+) -> Iterator[tuple[str, str, Callable[[], DataFrame]]]:
+    """The store and then each crawl: its table, its batch name, and its reports, worked out once if they are needed.
+
+    A crawl's batch is named after everything beneath it too, so it is merged again when any of that changes.
+    """
+
+    @cache
+    def reports(table: str) -> DataFrame:
+        if table not in crawls:
+            return checkpoint(figures.as_figures(_current_store(spark, data_dir)))
+        universe = read_universe(spark, data_dir, settings)
+        return checkpoint(statements.crawled_figures(read_pages(spark, data_dir, table), universe))
+
+    tables = ["fundamentals"]
+    yield tables[0], f"store-{input_version(spark, data_dir, settings, *tables)}", partial(reports, tables[0])
+    for crawl in crawls:
+        tables.append(crawl)
+        yield crawl, _crawl_batch(spark, data_dir, settings, *tables), partial(reports, crawl)

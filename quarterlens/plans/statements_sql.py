@@ -140,8 +140,8 @@ FROM (
 )
 """
 
-GROWTH_OF_ALL_METRICS = f"""
-WITH loads AS (
+_CURRENT_CELLS = f"""
+loads AS (
     SELECT 0 AS number, source_name, date, unnest({list(METRICS)}) AS metric, unnest([{METRIC_LIST}]) AS value
     FROM ({CURRENT_REPORTS})
     UNION ALL SELECT 1, * FROM ({_CRAWLED_FIGURES})
@@ -149,7 +149,25 @@ WITH loads AS (
 ), cells AS (
     SELECT source_name, date, metric, max(value) AS value
     FROM (SELECT * FROM loads QUALIFY number = max(number) OVER (PARTITION BY source_name, date)) GROUP BY ALL
-), carried AS (
+)"""
+
+COLUMN_HISTORY = f"""
+WITH {_CURRENT_CELLS},
+listed AS (
+    SELECT metric, min(number) AS number
+    FROM (SELECT metric, number FROM loads UNION ALL SELECT unnest({list(METRICS)}), 0) GROUP BY metric
+)
+SELECT CASE WHEN regexp_full_match(metric, '(metric_)*(|source_name|date|table_part)') THEN 'metric_' || metric
+            ELSE metric END AS column_name,
+       (row_number() OVER (ORDER BY number, list_position({list(METRICS)}, metric), metric) - 1)::INT AS position,
+       metric, ['fundamentals', 'statement_pages', 'later_pages'][number + 1] AS added_by,
+       count(value) AS reports, count(DISTINCT source_name) AS companies,
+       min(date) AS first_date, max(date) AS last_date
+FROM listed LEFT JOIN (SELECT * FROM cells WHERE value IS NOT NULL) USING (metric) GROUP BY metric, number
+"""
+
+GROWTH_OF_ALL_METRICS = f"""
+WITH {_CURRENT_CELLS}, carried AS (
     SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY source_name, metric ORDER BY date) AS filled
     FROM (SELECT DISTINCT source_name, date FROM cells)
     JOIN (SELECT DISTINCT source_name, metric FROM cells) USING (source_name)

@@ -43,6 +43,7 @@ _TREND_COLUMNS = f"date DATE, close DOUBLE, {_all_of('DOUBLE', MOVING_AVERAGES)}
 TRENDS = f"ticker STRING, quarter STRING, {_TREND_COLUMNS}"
 LATEST_TRENDS = f"ticker STRING, {_TREND_COLUMNS}"
 REPORTS = f"source_name STRING, date DATE, loaded_at TIMESTAMP, {_all_of('DOUBLE', METRICS)}"
+FIGURES = "source_name STRING, date DATE, figures MAP<STRING, DOUBLE>"
 REPORTS_BY_COMPANY = (
     "source_name STRING, fetches ARRAY<STRUCT<fetched_at TIMESTAMP, page_id BIGINT>>, "
     f"reports ARRAY<STRUCT<date DATE, as_of TIMESTAMP, {_all_of('DOUBLE', METRICS)}>>"
