@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterlens.sources import database as database_module
 from quarterlens.sources.database import ReportDatabase, embedded_database
@@ -121,6 +122,19 @@ def test_the_database_keeps_text_and_repeats(frame, database):
     assert_rows(database.read(), [*rows, later])
 
 
+def test_rows_that_nearly_all_share_a_date_are_read_by_even_tasks(spark, frame):
+    rows = [report(f"{name}{number}", "1") for name in ("a", "B ", "É'", "Z%") for number in range(250)]
+    rows += [report("OLD", "2", "1999-12-31"), *[report("a7", None)] * 3]
+    with embedded_database(spark) as url:
+        database = ReportDatabase(spark, url, connections=4)
+        database.append(frame(REPORTS, rows))
+        database.execute("""INSERT INTO fundamentals ("revenue") VALUES ('keyless')""")
+        sizes = column(database.read().groupBy(F.spark_partition_id()).count(), "count")
+        assert len(sizes) == 4 and max(sizes) - min(sizes) <= 8
+        assert_rows(database.read(), [*rows, (None, None, "keyless")])
+        assert database.read().where("revenue = '2'").count() == 1
+
+
 def test_a_refused_company_leaves_no_rows_and_is_reported(frame, database):
     database.append(frame(REPORTS, [report("BAD", "0")]))
     database.execute("""ALTER TABLE fundamentals ADD CONSTRAINT no_junk CHECK ("revenue" <> 'junk')""")
