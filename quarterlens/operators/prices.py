@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarterlens.functions import derive, string, summarize
 from quarterlens.functions.dates import date_literal, label_of_quarter, number_of_quarter, quarter_label, quarter_number
 from quarterlens.operators.dedupe import keep_last
+from quarterlens.operators.series import forward_fill
 
 # The date of the row that stands in for a listed ticker without any price.
 PLACEHOLDER_DATE = date(1900, 1, 1)
@@ -37,28 +38,30 @@ def listed_tickers(universe: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, universe: DataFrame) -> DataFrame:
     """The rows whose ticker is listed."""
-    return rows.join(listed_tickers(universe), "ticker", "left_semi")
+    # Spark would move a semi-join beneath an aggregate in some branches only, which then share no shuffle.
+    return rows.join(listed_tickers(universe).distinct(), "ticker")
 
 
 def latest_quotes(bars: DataFrame) -> DataFrame:
     """The adjusted close of each ticker and date as fetched last, even if that is null."""
     # Later joins imply this filter. Stating it keeps their branches alike, so that they share the shuffle.
-    fetches = bars.where("ticker IS NOT NULL").selectExpr("ticker", "date", "adj_close AS close", "fetched_at")
+    keyed = bars.where("ticker IS NOT NULL AND date IS NOT NULL")
+    fetches = keyed.selectExpr("ticker", "date", "adj_close AS close", "fetched_at")
     return keep_last(fetches, ["ticker", "date"], ["fetched_at"]).drop("fetched_at")
 
 
-def trading_calendar(bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """The calendar of every date on which a listed ticker has a bar; a quarter ends on the last of its dates.
+def trading_calendar(quotes: DataFrame, universe: DataFrame) -> DataFrame:
+    """The calendar of every date on which a listed ticker has a quote; a quarter ends on the last of its dates.
 
-    Each ticker's dates are packed into 64-day bit masks first, so the join with the list is small.
+    Each ticker's dates are packed into 64-day bit masks first, so the join with the list is small. Days with
+    and without a price get a mask each. That keeps the closes in use, so Spark does not prune this branch
+    into a scan of its own, but reads the shuffle that the quotes' other readers need anyway.
     """
-    masks = summarize(
-        derive(bars, word="shiftright(unix_date(date), 6)"),
-        ["ticker", "word"],
-        mask="bit_or(shiftleft(1L, unix_date(date) & 63))",
-    )
+    bits = "bit_or(IF(close IS {}, shiftleft(1L, unix_date(date) & 63), 0L))"
+    words = derive(quotes, word="shiftright(unix_date(date), 6)")
+    masks = summarize(words, ["ticker", "word"], priced=bits.format("NOT NULL"), empty=bits.format("NULL"))
     dates = (
-        summarize(only_listed(masks, universe), ["word"], mask="bit_or(mask)")
+        summarize(only_listed(masks, universe), ["word"], mask="bit_or(priced | empty)")
         .selectExpr("word", "mask", "explode(sequence(0, 63)) AS bit")
         .where("bit_get(mask, bit) = 1")
     )
@@ -72,12 +75,35 @@ def trading_calendar(bars: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
+def day_coverage(quotes: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """Per trading day, its tickers with and without a price, and whether the day is ``thin`` or lacks the index.
+
+    A day is thin if it has under half as many prices as the best day of its quarter.
+    """
+    days = summarize(quotes, ["date"], priced="count(close)", empty="count_if(close IS NULL)")
+    return with_index_close(derive(days, quarter=quarter_label("date")), index_bars).selectExpr(
+        "date",
+        "quarter",
+        "priced",
+        "empty",
+        "date = max(date) OVER (PARTITION BY quarter) AS is_quarter_end",
+        "2 * priced < max(priced) OVER (PARTITION BY quarter) AS thin",
+        "index_close IS NOT NULL AS has_index",
+    )
+
+
 def with_index_close(rows: DataFrame, index_bars: DataFrame) -> DataFrame:
     """Add ``index_close``, the adjusted index on exactly the row's ``date``. The index has one bar per day."""
     levels = F.broadcast(index_bars.selectExpr("date", "adj_close AS index_close"))
     return rows.join(levels, "date", "left").select(*rows.columns, "index_close")
 
 
+def index_levels(calendar: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """``date, day, level``: the latest adjusted index close by each trading day. Both tables have one row per date."""
+    dated = calendar.select("date", "day").join(index_bars.selectExpr("date", "adj_close AS level"), "date", "full")
+    return forward_fill(dated, ["level"], Window.orderBy("date")).where("day IS NOT NULL")
+
+
 def price_spans(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     """``ticker, first_day, last_day, close``: the runs of calendar days for which each price holds.
 
@@ -85,7 +111,7 @@ def price_spans(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     A ticker without any price has none.
     """
     priced = quotes.where("close IS NOT NULL").join(F.broadcast(calendar.select("date", "day", "days")), "date")
-    return _spans(priced, "day", "0", "days - 1").toDF("ticker", "first_day", "last_day", "close")
+    return _spans(priced, "day", "0", "days - 1", order="date").toDF("ticker", "first_day", "last_day", "close")
 
 
 def daily_prices(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -153,9 +179,12 @@ def with_placeholders(prices: DataFrame, unpriced: DataFrame) -> DataFrame:
     return keyed.select("ticker", "date", "year", "quarter", "close", "placeholder")
 
 
-def _spans(priced: DataFrame, step: str, first: str, last: str) -> DataFrame:
-    """``ticker, first, last, close``: each price holds from its step until the next price's step."""
-    history = ticker_history(step)
+def _spans(priced: DataFrame, step: str, first: str, last: str, order: str | None = None) -> DataFrame:
+    """``ticker, first, last, close``: each price holds from its step until the next price's step.
+
+    ``order`` may name another column that rises with the step, by which the rows may already be sorted.
+    """
+    history = ticker_history(order or step)
     marked = priced.withColumns({"_next": F.lead(step).over(history), "_previous": F.lag(step).over(history)})
     held = f"struct(greatest({step}, {first}) AS first, least(_next - 1, {last}) AS last, close)"
     unlisted = f"struct({first} AS first, least({step} - 1, {last}) AS last, double(NULL) AS close)"

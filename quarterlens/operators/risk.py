@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterlens.functions import derive, summarize
 from quarterlens.functions.arithmetic import without_noise
 from quarterlens.functions.dates import QUARTERS_PER_YEAR, quarter_number
-from quarterlens.operators.prices import price_spans
-from quarterlens.operators.series import forward_fill
+from quarterlens.operators.prices import index_levels, price_spans
 from quarterlens.operators.skew import look_up
 
 TRADING_DAYS_PER_YEAR = 252
@@ -30,7 +29,7 @@ def list_risk(lists: DataFrame, quotes: DataFrame, calendar: DataFrame, index_ba
 
     so_far = "OVER (PARTITION BY list_id ORDER BY day)"
     moves = derive(
-        values.join(F.broadcast(_index_levels(calendar, index_bars)), "day"),
+        values.join(F.broadcast(index_levels(calendar, index_bars)), "day"),
         drawdown=f"1 - value / max(value) {so_far}",
         own=f"IF(lag(value) {so_far} > 0, value / lag(value) {so_far} - 1, NULL)",
         market=f"IF(lag(level) {so_far} > 0, level / lag(level) {so_far} - 1, NULL)",
@@ -63,9 +62,3 @@ def _value_paths(held: DataFrame, quotes: DataFrame, calendar: DataFrame, period
     years = summarize(wanted, ["ticker", "quarter"], closes="sort_array(collect_list(struct(day, close)))")
     path = "transform(closes, quote -> struct(quote.day AS day, quote.close / closes[0].close AS value)) AS path"
     return years.where("closes[0].close > 0").selectExpr("ticker", "quarter", path)
-
-
-def _index_levels(calendar: DataFrame, index_bars: DataFrame) -> DataFrame:
-    """``day, level``: the latest adjusted index close by each trading day. Both tables have one row per date."""
-    dated = calendar.join(index_bars.selectExpr("date", "adj_close AS level"), "date", "full")
-    return forward_fill(dated, ["level"], Window.orderBy("date")).where("day IS NOT NULL").select("day", "level")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterlens.columns import MOVING_AVERAGES, TREND_FLAGS
-from quarterlens.functions import derive, summarize
+from quarterlens.functions import derive, string, summarize
 from quarterlens.functions.arithmetic import exceeds
-from quarterlens.operators.prices import price_spans
+from quarterlens.operators.prices import price_spans, ticker_history
 
 LONGEST_AVERAGE = max(MOVING_AVERAGES.values())
 
@@ -45,6 +45,20 @@ def quarter_end_trends(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_trend_flags(averages.drop("day"))
 
 
+def crossovers(averages: DataFrame) -> DataFrame:
+    """One row per ticker, day and trend flag that differs from the day before, with the ``direction`` of the cross.
+
+    ``averages`` has the close and its moving averages for every trading day. A flag counts only once both of
+    its sides exist. The window is the one that the averages used, so there is no further shuffle.
+    """
+    known = {flag: f"IF({a} + {b} IS NULL, NULL, {exceeds(a, b)})" for flag, (a, b) in TREND_FLAGS.items()}
+    changes = {flag: F.col(flag) - F.lag(flag).over(ticker_history()) for flag in TREND_FLAGS}
+    moved = derive(averages, **known).withColumns(changes).where(" OR ".join(f"{flag} <> 0" for flag in TREND_FLAGS))
+    signals = ", ".join(f"struct({string(flag)} AS signal, {flag} AS change)" for flag in TREND_FLAGS)
+    crosses = moved.selectExpr("ticker", "date", "close", f"inline(array({signals}))").where("change <> 0")
+    return crosses.selectExpr("ticker", "date", "signal", "IF(change > 0, 'up', 'down') AS direction", "close")
+
+
 def latest_trends(quotes: DataFrame) -> DataFrame:
     """Each ticker's last price, with averages and flags over its own latest priced dates."""
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("date"))

@@ -20,6 +20,7 @@ from quarterlens.operators.splits import split_chronologically, train_and_test
 from quarterlens.operators.statements import parse_pages
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
+from quarterlens.sources.bucketed import share_bucketed
 from quarterlens.sources.stages import read_stage, share_stage
 from quarterlens.sources.storage import Location, checkpoint
 from quarterlens.sources.tables import read_index_bars, read_price_bars, read_table, read_universe, table_path
@@ -36,22 +37,23 @@ LONG_TEST_SIZE = 0.3
 class Market:
     """The listed companies, their quotes, the trading calendar and the index over the study period.
 
-    With a ``market_dir`` in the settings, quotes and calendar are worked out once for all jobs and read from there.
+    The bars are scanned once per plan, because the calendar reads the shuffle that merges their refetches. With
+    a ``market_dir`` in the settings, they are scanned once for all jobs. The quotes are then stored bucketed by
+    ticker and sorted by date, and a ticker's windows run where its quotes are read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
-        bars = read_price_bars(spark, data_dir, settings)
         self.universe = read_universe(spark, data_dir, settings)
         self.index_bars = read_index_bars(spark, data_dir, settings)
-        # Refetches are merged first, so a much-fetched ticker cannot skew the join.
-        self._all_quotes = prices.latest_quotes(bars)
+        # Refetches are merged first, so a much-fetched ticker can skew neither the join nor a bucket.
+        merged = prices.latest_quotes(read_price_bars(spark, data_dir, settings))
+        self.quotes = prices.only_listed(merged, self.universe)
         if settings.market_dir:
             folder = Location(spark, settings.market_dir) / price_version(spark, data_dir, settings)
-            self._all_quotes = share_stage(self._all_quotes, folder / "quotes")
-            self.calendar = share_stage(prices.trading_calendar(self._all_quotes, self.universe), folder / "calendar")
+            self.quotes = share_bucketed(self.quotes, folder / "quotes", ["ticker", "date"], settings.quote_buckets)
+            self.calendar = share_stage(prices.trading_calendar(self.quotes, self.universe), folder / "calendar")
         else:
-            self.calendar = prices.trading_calendar(bars, self.universe)
-        self.quotes = prices.only_listed(self._all_quotes, self.universe)
+            self.calendar = prices.trading_calendar(merged, self.universe)
         self.first_quarter = quarter_of(settings.price_start)
         self.last_quarter = quarter_of(settings.price_end - timedelta(days=1))
 
@@ -61,7 +63,7 @@ class Market:
 
     def unpriced(self) -> DataFrame:
         """The listed companies without any price, with the reason."""
-        return prices.unpriced_companies(self.universe, self._all_quotes)
+        return prices.unpriced_companies(self.universe, self.quotes)
 
     def closes(self) -> DataFrame:
         """Every priced ticker's latest price by the end of each quarter of the study period."""

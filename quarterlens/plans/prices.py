@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,14 @@ from quarterlens.columns import MOVING_AVERAGES
 from quarterlens.functions import derive
 from quarterlens.functions.dates import quarter_number, utc_midnight
 from quarterlens.operators import prices, sheets
+from quarterlens.operators.events import event_returns, report_events
 from quarterlens.operators.panel import price_outcomes
 from quarterlens.operators.picks import list_returns
 from quarterlens.operators.profiling import price_coverage
 from quarterlens.operators.risk import list_risk
 from quarterlens.operators.series import rolling_means
-from quarterlens.operators.trends import quarter_end_trends
-from quarterlens.plans.inputs import Market, input_version
+from quarterlens.operators.trends import crossovers, quarter_end_trends
+from quarterlens.plans.inputs import Market, input_version, read_loads
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.exports import write_sheets
 from quarterlens.sources.stages import store, write_stage
@@ -63,6 +65,15 @@ def stale_price_audit(spark: SparkSession, data_dir: str, settings: Settings = D
     return prices.filled_days(market.quotes, market.calendar)
 
 
+def trading_day_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how well each day of the shared calendar is priced, since one stray bar makes a trading day for all.
+
+    Such a day shifts every moving average, and at a quarter's end it leaves that quarter without an index price.
+    """
+    market = Market(spark, data_dir, settings)
+    return prices.day_coverage(market.quotes, market.index_bars)
+
+
 def stack_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stack every listed ticker's daily series into one table, with a placeholder for those without prices."""
     market = Market(spark, data_dir, settings)
@@ -91,6 +102,15 @@ def trend_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return quarter_end_trends(market.quotes, market.calendar)
 
 
+def trend_crossovers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every day on which one of a ticker's five trend signals turned, which quarter-end flags cannot show.
+
+    It works on stored, bucketed quotes: those in the settings' ``market_dir``, or else its own under ``market``.
+    """
+    stored = settings.market_dir or (job_folder(spark, "trend_crossovers", settings) / "market").path
+    return crossovers(moving_averages(spark, data_dir, replace(settings, market_dir=stored)))
+
+
 def realized_returns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, index_column: str = "close"
 ) -> DataFrame:
@@ -103,7 +123,17 @@ def realized_returns(
 def pick_list_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every saved pick list daily through its holding year, and give its drawdown, volatility and beta."""
     market, index_bars = Market(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
-    return list_risk(_saved_lists(spark, data_dir), market.quotes, checkpoint(market.calendar), index_bars)
+    return list_risk(_saved_lists(spark, data_dir), market.quotes, market.calendar, index_bars)
+
+
+def report_event_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how each stock moved against the index before and after one of its reports became known.
+
+    A backtest that buys at the quarter's end earns ``excess_before`` too, although nobody had the report yet.
+    """
+    market, index_bars = Market(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
+    events = report_events(read_loads(spark, data_dir), market.universe)
+    return event_returns(events, market.quotes, market.calendar, index_bars)
 
 
 def upsert_price_bars(
@@ -127,9 +157,10 @@ def export_price_matrix(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, width: int = sheets.SHEET_WIDTH
 ) -> DataFrame:
     """Export adjusted closes as date-by-ticker CSV ``sheets`` of at most ``width`` tickers each."""
-    market, folder = Market(spark, data_dir, settings), job_folder(spark, "export_price_matrix", settings)
-    layout = sheets.sheet_layout(prices.priced_tickers(market.quotes), width)
-    matrix = store(sheets.pivot_sheets(market.quotes, layout), folder / "matrix")
+    folder = job_folder(spark, "export_price_matrix", settings)
+    quotes = checkpoint(Market(spark, data_dir, settings).quotes)
+    layout = sheets.sheet_layout(prices.priced_tickers(quotes), width)
+    matrix = store(sheets.pivot_sheets(quotes, layout), folder / "matrix")
     write_sheets(sheets.sheet_lines(matrix, layout), folder / "sheets")
     return matrix
 

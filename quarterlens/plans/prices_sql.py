@@ -105,6 +105,25 @@ SELECT ticker, quarter, date, close, ma15, ma50, ma200, {FLAGS}
 FROM ({DAILY_AVERAGES}) JOIN ({_QUARTER_ENDS}) USING (date)
 """
 
+_CROSSES = " UNION ALL ".join(
+    f"""SELECT ticker, date, '{flag}' AS signal, close,
+               ({x} - {y} > 1e-9 * abs({y}))::INT AS above FROM averages"""
+    for flag, (x, y) in TREND_FLAGS.items()
+)
+
+TREND_CROSSOVERS = f"""
+WITH averages AS MATERIALIZED ({DAILY_AVERAGES})
+SELECT ticker, date, signal, CASE above WHEN 1 THEN 'up' ELSE 'down' END AS direction, close
+FROM ({_CROSSES}) QUALIFY above <> lag(above) OVER (PARTITION BY ticker, signal ORDER BY date)
+"""
+
+TRADING_DAY_COVERAGE = f"""
+SELECT date, quarter, count(adj_close) AS priced, count(*) - count(adj_close) AS empty,
+       date = max(date) OVER q AS is_quarter_end, 2 * priced < max(priced) OVER q AS thin,
+       date IN (SELECT date FROM index_bars WHERE adj_close IS NOT NULL) AS has_index
+FROM ({LISTED_BARS}) GROUP BY date, quarter WINDOW q AS (PARTITION BY quarter)
+"""
+
 REALIZED_RETURNS = f"""
 WITH closes AS ({QUARTER_END_PRICES}),
 lists AS (SELECT *, (left(quarter, 4)::INT + 1) || right(quarter, 2) AS year_later FROM pick_lists),
@@ -185,3 +204,33 @@ SELECT list_id, quarter, max(holdings) AS holdings, count(*) AS days, {snapped("
        {snapped("covar_samp(own, market) / nullif(var_samp(market) FILTER (own IS NOT NULL), 0)")} AS beta
 FROM moves GROUP BY list_id, quarter
 """
+
+_EXCESS = "CASE WHEN a.close > 0 AND a.level > 0 THEN b.close / a.close - b.level / a.level END"
+
+EVENT_RETURNS = f"""
+WITH days AS MATERIALIZED (
+    SELECT p.*, level, row_number() OVER (PARTITION BY ticker ORDER BY p.date) AS day
+    FROM ({DAILY_PRICES}) p
+    ASOF LEFT JOIN (SELECT date, adj_close AS level FROM index_bars WHERE adj_close IS NOT NULL) i ON p.date >= i.date
+), known AS (
+    SELECT source_name, date, upper(ticker) AS ticker, min(loaded_at)::DATE AS known_on
+    FROM fundamentals JOIN universe ON source_name = left(rtrim(date_ticker, ' '), -11)
+    WHERE upper(ticker) IN (SELECT ticker FROM days) GROUP BY ALL
+), events AS (
+    SELECT k.*, e.date AS entry_date, e.day AS entry_day, r.day AS report_day
+    FROM known k
+    ASOF LEFT JOIN days r ON k.ticker = r.ticker AND k.date >= r.date
+    ASOF LEFT JOIN days e ON k.ticker = e.ticker AND greatest(k.date, k.known_on) < e.date
+), periods AS (
+    SELECT *, CASE horizon WHEN 0 THEN report_day ELSE entry_day END AS first_day, entry_day + horizon AS last_day
+    FROM (SELECT *, unnest([0, 5, 21, 63, 252]) AS horizon FROM events)
+), earned AS (
+    SELECT p.*, {snapped(_EXCESS)} AS excess
+    FROM periods p
+    LEFT JOIN days a ON a.ticker = p.ticker AND a.day = first_day
+    LEFT JOIN days b ON b.ticker = p.ticker AND b.day = last_day
+)
+SELECT source_name, date, ticker, known_on, entry_date,
+       {", ".join(f"max(excess) FILTER (horizon = {n}) AS excess_{n or 'before'}" for n in (0, 5, 21, 63, 252))}
+FROM earned GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from datetime import date
 _DATES = ("price_start", "price_end", "cutoff")
 _AMOUNTS = ("outperformance", "initial_capital", "contribution", "commission", "tax_rate")
 _FRACTIONS = ("commission", "tax_rate")
-_COUNTS = ("trees", "max_train_rows", "table_buckets")
+_COUNTS = ("trees", "max_train_rows", "table_buckets", "quote_buckets")
 _LOCATIONS = ("output_dir", "ticker_file", "market_dir", "reports_dir", "keystats_dir", "database_url")
 
 
@@ -47,6 +47,8 @@ class Settings:
         database_url: JDBC address of the report database; an embedded one is used if unset.
         table_buckets: hash buckets of tables that are updated in place. An update rewrites
             only the buckets it touches, so aim at a few gigabytes per bucket.
+        quote_buckets: buckets of the quotes in ``market_dir``. One task reads each, so aim at a few
+            hundred megabytes per bucket, and at no fewer buckets than cores.
     """
 
     price_start: date = date(2003, 1, 1)
@@ -70,6 +72,7 @@ class Settings:
     keystats_dir: str | None = None
     database_url: str | None = None
     table_buckets: int = 8
+    quote_buckets: int = 8
 
     def __post_init__(self) -> None:
         rules = (

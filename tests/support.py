@@ -114,6 +114,12 @@ def assert_quantiles(profile: Mapping, values: np.ndarray) -> None:
         assert (values < profile[name]).sum() - slack <= rank <= (values <= profile[name]).sum() + slack
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as it finally ran, without the first drafts that adaptive execution replaced."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 @contextmanager
 def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

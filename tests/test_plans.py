@@ -7,7 +7,7 @@ import pytest
 from quarterlens.operators.ordering import in_range_blocks
 from quarterlens.plans import datasets, evaluation, features, portfolio, prices, reports, selection, statements
 from quarterlens.settings import Settings
-from tests.support import column, configured
+from tests.support import column, configured, executed_plan
 
 # The most shuffles that each job may need when no table is small enough to broadcast on its own.
 SHUFFLE_BUDGETS = {
@@ -33,12 +33,6 @@ SHUFFLE_BUDGETS = {
 }
 
 
-def executed_plan(rows) -> str:
-    """The plan as it finally ran, without the first drafts that adaptive execution replaced."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("job", SHUFFLE_BUDGETS, ids=lambda job: job.__name__)
 def test_plans_stay_lean_without_automatic_broadcasts(spark, sample, job):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -48,11 +42,12 @@ def test_plans_stay_lean_without_automatic_broadcasts(spark, sample, job):
     assert len(re.findall(r"- Exchange ", plan)) <= SHUFFLE_BUDGETS[job]
 
 
-def test_price_scans_are_filtered_and_pruned(spark, sample):
+@pytest.mark.parametrize("job", [prices.quarter_end_prices, prices.stack_prices, prices.trend_flags])
+def test_the_one_price_scan_is_filtered_and_pruned(spark, sample, job):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = executed_plan(prices.quarter_end_prices(spark, sample))
-    scans = [line for line in plan.splitlines() if "price_bars" in line]
-    assert scans and all("LessThan(date,2024-10-31)" in scan and "volume" not in scan for scan in scans)
+        plan = executed_plan(job(spark, sample))
+    (scan,) = [line for line in plan.splitlines() if "price_bars" in line]
+    assert "LessThan(date,2024-10-31)" in scan and "volume" not in scan
 
 
 def test_pages_are_parsed_once(spark, sample):

@@ -55,6 +55,22 @@ def test_missing_tickers_and_their_placeholders(spark, market):
     )
 
 
+def test_every_listed_bar_makes_a_trading_day(spark, market):
+    coverage = prices.trading_day_coverage(spark, market).drop("quarter")
+    priced, empty_end = (1, 0, False, False), (0, 1, True, True)
+    days = [(*priced, False), (*empty_end, True), (*priced, True), (*empty_end, False)]
+    assert_rows(coverage, [(date, *counts) for date, counts in zip(CALENDAR, days)])
+
+
+def test_a_cross_needs_both_sides_on_the_day_before(spark, tmp_path):
+    closes = [*range(1, 17), 1, 1, 99]
+    dates = [day("2020-01-01") + timedelta(days) for days in range(len(closes))]
+    bars = [bar("A", str(date), float(close)) for date, close in zip(dates, closes)]
+    crosses = prices.trend_crossovers(spark, write_tables(tmp_path, universe=[("A", "A")], price_bars=bars))
+    signal = "close_above_ma15"
+    assert_rows(crosses, [("A", dates[16], signal, "down", 1.0), ("A", dates[18], signal, "up", 99.0)])
+
+
 def test_quarters_end_on_their_last_bar_and_the_index_must_match_that_day(spark, market):
     assert_rows(
         prices.quarter_end_prices(spark, market),

@@ -1,21 +1,48 @@
-"""Price jobs that share stored quotes give the same rows, leave the bars alone and notice new ones."""
+"""Price jobs read the bars once. With stored quotes they read none, skip a shuffle and notice new bars."""
 
+import re
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quarterlens import Settings
-from quarterlens.plans import prices, prices_sql
+from quarterlens.plans import features, features_sql, inputs, prices, prices_sql
+from quarterlens.session import concurrently
+from quarterlens.sources.bucketed import share_bucketed
 from quarterlens.sources.stages import share_stage
+from quarterlens.sources.tables import read_price_bars
 from tests.builders import bar, index_bar
-from tests.support import assert_matches_sql, assert_rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, configured, executed_plan, write_tables
 
 MARCH, JUNE = "2023-03-31", "2023-06-30"
 JOBS = {
     prices.quarter_end_prices: prices_sql.QUARTER_END_PRICES,
     prices.missing_tickers: prices_sql.MISSING_TICKERS,
     prices.trend_flags: prices_sql.QUARTER_END_TRENDS,
+    features.build_quarterly_panel: features_sql.QUARTERLY_PANEL,
+    features.build_keystats: features_sql.KEY_STATISTICS,
 }
+READERS_OF_BARS = (
+    *JOBS,
+    prices.ingest_stock_prices,
+    prices.stale_price_audit,
+    prices.trading_day_coverage,
+    prices.stack_prices,
+    prices.index_beaters,
+    prices.moving_averages,
+    prices.trend_crossovers,
+    prices.realized_returns,
+    prices.pick_list_risk,
+    prices.report_event_returns,
+    prices.export_price_matrix,
+    features.refresh_quarterly_panel,
+    features.valuation_metrics,
+    features.graham_screen,
+)
+WINDOW_JOBS = (prices.moving_averages, prices.trend_crossovers, prices.trend_flags, prices.index_beaters)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +50,51 @@ def sharing(tmp_path_factory) -> Settings:
     return Settings(market_dir=str(tmp_path_factory.mktemp("market")))
 
 
+@pytest.mark.parametrize("config", [{}, NO_BROADCASTS], ids=["small ticker list", "large ticker list"])
+def test_every_job_reads_each_bar_once(spark, sample, monkeypatch, config):
+    data, tallies = str(Path(sample).with_name("sf0.001")), [spark.sparkContext.accumulator(0) for _ in READERS_OF_BARS]
+
+    def counted_bars(spark, data_dir, settings):
+        bars, tally = read_price_bars(spark, data_dir, settings), tallies[settings.seed]
+        return bars.mapInArrow(lambda batches: (tally.add(len(batch)) or batch for batch in batches), bars.schema)
+
+    def run(number: int) -> None:
+        READERS_OF_BARS[number](spark, data, Settings(seed=number)).write.format("noop").mode("append").save()
+
+    monkeypatch.setattr(inputs, "read_price_bars", counted_bars)
+    with configured(spark, config):
+        concurrently(spark, run, range(len(READERS_OF_BARS)))
+    bars = read_price_bars(spark, data).count()
+    scans = {job.__name__: tally.value / bars for job, tally in zip(READERS_OF_BARS, tallies)}
+    assert scans == dict.fromkeys(scans, 1)
+
+
+@pytest.mark.parametrize("job", WINDOW_JOBS, ids=lambda job: job.__name__)
+def test_no_shuffle_lies_between_stored_quotes_and_a_tickers_windows(spark, sample, sharing, job):
+    with configured(spark, NO_BROADCASTS):
+        plan = executed_plan(job(spark, sample, sharing))
+    assert "Bucketed: true" in plan and re.search(r"windowspecdefinition\(ticker", plan)
+    assert "- Exchange " not in plan
+
+
+def test_stored_quotes_reach_their_window_without_a_sort(spark, sample, sharing):
+    plan = executed_plan(inputs.Market(spark, sample, sharing).daily_prices())
+    assert "Window" in plan and "Sort " not in plan
+
+
+def test_a_bucketed_copy_keeps_its_layout_in_a_session_that_does_not_know_it(spark, folder):
+    rows = spark.range(500).selectExpr("string(id % 50) AS key", "-id AS step")
+    for file in share_bucketed(rows, folder, ["key", "step"], buckets=3).inputFiles():
+        stored = pq.read_table(file.removeprefix("file://"))
+        assert stored == stored.sort_by([("key", "ascending"), ("step", "ascending")])
+    for table in spark.catalog.listTables(pattern="quarterlens_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    found = share_bucketed(rows.limit(0), folder, ["key", "step"], buckets=7)
+    assert len(found.inputFiles()) == 3
+    assert "SelectedBucketsCount: 1 out of 3" in executed_plan(found.where("key = '7'").groupBy("key").count())
+    assert_rows(found.groupBy("key").count(), [(str(key), 10) for key in range(50)])
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_jobs_give_their_usual_rows_without_reading_the_bars(spark, untidy_sample, sharing, job):
     rows = job(spark, untidy_sample, sharing)
