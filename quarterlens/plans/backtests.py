@@ -16,13 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.columns import BACKTEST_FEATURES, FEATURES, INTUITIVE_FEATURES, SELECTION_FEATURES
 from quarterlens.functions import derive, double, summarize
 from quarterlens.models import explain
+from quarterlens.models.challengers import Scaling, fit_logistic, fit_network
 from quarterlens.models.forest import Forest, fit_forest
 from quarterlens.models.validation import cross_validate
 from quarterlens.operators import evaluation, ledger, picks, splits
-from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, model_input, read_examples, tuned_spec
-from quarterlens.session import concurrently
+from quarterlens.operators.examples import EXAMPLE_KEY
+from quarterlens.plans.inputs import (
+    LONG_TEST_SIZE,
+    TEST_SIZE,
+    model_input,
+    read_examples,
+    read_train_and_test,
+    tuned_spec,
+)
+from quarterlens.session import all_at_once, concurrently
 from quarterlens.settings import DEFAULTS, Settings
-from quarterlens.sources.stages import store, store_all
+from quarterlens.sources.stages import store, store_all, write_stage
 from quarterlens.sources.storage import Location, job_folder
 from quarterlens.sources.tables import small_table
 
@@ -76,6 +85,9 @@ FOREST_VARIANTS = {
     "selection features": Scenario(features=SELECTION_FEATURES),
 }
 
+# The models of :func:`challenger_models`.
+CONTENDERS = ("forest", "logistic", "network")
+
 
 def backtest_forest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, scenario: Scenario = STANDARD_SCENARIOS[4]
@@ -144,6 +156,51 @@ def compare_forest_variants(
     return small_table(spark, enumerate(variants, 1), "scenario INT, variant STRING").join(results, "scenario")
 
 
+def challenger_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Train a linear model and a neural network beside the tuned forest, and score the held-out quarters with each.
+
+    Stores these ``scores``, and a ``comparison`` of each model's trades, accuracy, precision, ROC areas and
+    portfolio outperformance. There are no scores unless the training rows have both labels.
+    """
+    folder, features = job_folder(spark, "challenger_models", settings), BACKTEST_FEATURES
+    train, test = read_train_and_test(spark, data_dir, settings, features)
+    scaling, columns = Scaling.of(train, features), [f"{name}_p1" for name in CONTENDERS]
+    if scaling.two_classes:
+        models = all_at_once(
+            spark,
+            lambda: fit_forest(train, features, tuned_spec(settings)),
+            lambda: fit_logistic(train, scaling),
+            lambda: fit_network(train, scaling, settings.seed),
+        )
+        for model, column in zip(models, columns):
+            test = model.with_probability(test, column)
+    else:
+        test = derive(test.limit(0), **dict.fromkeys(columns, "0D"))
+    scores = store(derive(test.drop("split", *features), train_rows=f"{scaling.train_rows}L"), folder / "scores")
+    write_stage(_compare_contenders(scores, settings), folder / "comparison")
+    return scores.select(*EXAMPLE_KEY, "label", "train_rows", *columns)
+
+
+def _compare_contenders(scores: DataFrame, settings: Settings) -> DataFrame:
+    runs = ", ".join(f"struct({run_id}L AS run_id, {name}_p1 AS p1)" for run_id, name in enumerate(CONTENDERS))
+    scored = derive(scores.selectExpr("*", f"inline(array({runs}))"), prediction="p1 > 0.5D")
+    return (
+        small_table(scores.sparkSession, enumerate(CONTENDERS), "run_id BIGINT, model STRING")
+        .join(evaluation.outcome_counts(scored), "run_id")
+        .join(evaluation.roc_areas(scored), "run_id")
+        .join(ledger.performance(_returns_and_terms(scored, settings)), "run_id")
+        .selectExpr(
+            "model",
+            "trades",
+            f"{evaluation.ACCURACY} AS accuracy",
+            f"{evaluation.PRECISION} AS precision",
+            "auc",
+            "auc_p1",
+            "outperformance",
+        )
+    )
+
+
 def _run_scenarios(
     examples: DataFrame, scenarios: Mapping[int, Scenario], settings: Settings, folder: Location
 ) -> DataFrame:

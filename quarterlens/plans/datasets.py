@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.columns import BACKTEST_FEATURES, FEATURES, OUTCOMES, SELECTION_FEATURES
 from quarterlens.functions import derive
 from quarterlens.operators import splits
-from quarterlens.operators.examples import EXAMPLE_KEY, candidates, cleaning_report, split_by_cutoff
+from quarterlens.operators.drift import measure_drift
+from quarterlens.operators.examples import EXAMPLE_KEY, candidates, cleaning_report, split_by_cutoff, zero_outliers
 from quarterlens.operators.factors import screen_factors
 from quarterlens.operators.profiling import profile_features, profile_nulls
 from quarterlens.plans.inputs import LONG_TEST_SIZE, TEST_SIZE, latest_quarters, read_examples, read_keystats
@@ -45,6 +46,17 @@ def factor_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return screen_factors(read_examples(spark, data_dir, settings), FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each feature of every quarter after the cutoff has moved from the training set.
+
+    A ``psi`` over 0.25 is commonly taken to mean that the model has not seen such data.
+    """
+    later = split_by_cutoff(read_keystats(spark, data_dir, settings), settings.cutoff)["out_of_sample"]
+    quarters = splits.distinct_quarters(later)
+    recent = zero_outliers(candidates(later, quarters))
+    return measure_drift(read_examples(spark, data_dir, settings), recent, quarters, FEATURES)
+
+
 def scoring_slice(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, quarters: Sequence[str] | None = None
 ) -> DataFrame:

@@ -90,3 +90,44 @@ SELECT quarter, feature, count(*) AS examples,
        count(*) FILTER (upwards <= k) AS bottom_rows, {snapped("avg(excess) FILTER (upwards <= k)")} AS bottom_excess
 FROM ranked GROUP BY quarter, feature
 """
+
+_FEATURE_CELLS = f"unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) + 0 AS value"
+
+FEATURE_DRIFT = f"""
+WITH baseline AS (SELECT {_FEATURE_CELLS} FROM ({TRAINING_SET})),
+recent AS (
+    SELECT quarter, feature,
+           CASE WHEN isinf(value) OR feature = 'trailing_pe' AND abs(value) > 10000 THEN 0 ELSE value END AS value
+    FROM (
+        SELECT quarter, {_FEATURE_CELLS} FROM keystats
+        WHERE date > '2023-09-30' AND COLUMNS(* EXCLUDE (fwd_return, index_fwd_return)) IS NOT NULL
+    )
+), cuts AS (
+    SELECT feature, list_distinct([ordered[(k * len(ordered) + 9) // 10] FOR k IN range(1, 10)]) AS points
+    FROM (SELECT feature, list(value ORDER BY value) AS ordered FROM baseline GROUP BY feature)
+), sides AS (
+    SELECT *, len([point FOR point IN points IF point < value]) AS bin
+    FROM (
+        SELECT quarter, feature, value, 0 AS old, 1 AS new FROM recent
+        UNION ALL
+        SELECT quarter, feature, value, 1, 0
+        FROM baseline JOIN (SELECT DISTINCT quarter, feature FROM recent) USING (feature)
+    ) JOIN cuts USING (feature)
+), totals AS (
+    SELECT quarter, feature, sum(old)::BIGINT AS baseline_rows, sum(new)::BIGINT AS candidates,
+           max(len(points)) + 1 AS bins, max(gap) AS gap
+    FROM (
+        SELECT *, abs(sum(old) OVER upto / sum(old) OVER w - sum(new) OVER upto / sum(new) OVER w) AS gap
+        FROM sides WINDOW w AS (PARTITION BY quarter, feature), upto AS (PARTITION BY quarter, feature ORDER BY value)
+    ) GROUP BY ALL
+), shares AS (
+    SELECT *, (coalesce(old, 0) + 0.5::DOUBLE) / (baseline_rows + 0.5::DOUBLE * bins) AS a,
+              (coalesce(new, 0) + 0.5::DOUBLE) / (candidates + 0.5::DOUBLE * bins) AS b
+    FROM (SELECT *, unnest(range(bins)) AS bin FROM totals)
+    LEFT JOIN (SELECT quarter, feature, bin, sum(old) AS old, sum(new) AS new FROM sides GROUP BY ALL)
+    USING (quarter, feature, bin)
+)
+SELECT quarter, feature, baseline_rows, candidates,
+       {snapped("sum((a - b) * ln(a / b))")} AS psi, {snapped("max(gap)")} AS ks
+FROM shares GROUP BY ALL
+"""

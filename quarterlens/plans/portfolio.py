@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.operators import ledger, picks
+from quarterlens.operators.luck import Lottery, luck_test
 from quarterlens.plans.inputs import read_scores
+from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.tables import read_table
 
 
@@ -19,6 +21,11 @@ def pooled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.pooled_means(read_scores(spark, data_dir))
 
 
+def backtest_luck_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell skill from luck: how often would as many random picks per quarter have done as well as each run's?"""
+    return luck_test(read_scores(spark, data_dir), Lottery(settings.seed))
+
+
 def top_picks(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Narrow each run's quarterly picks to those it is most confident about."""
     return picks.most_confident(read_scores(spark, data_dir), count)

@@ -96,3 +96,23 @@ SELECT source_name, date, loaded_at, action, {METRIC_LIST} FROM merged
 """
 
 DATABASE_ROWS = f"SELECT rtrim(date_ticker, ' ') AS date_ticker, date, {METRIC_LIST} FROM fundamentals"
+
+CHECKED_REPORTS = f"""
+WITH checks AS (
+    SELECT source_name, date, loaded_at, unnest([
+        ('totalassets', totalassets, totalliabilities + shareholderequity, 0.2),
+        ('epsearningspershare', epsearningspershare, netincome / nullif(sharesoutstanding, 0), 0.02),
+        ('grossmargin', grossmargin, 100 * grossprofit / nullif(revenue, 0), 1),
+        ('operatingmargin', operatingmargin, 100 * operatingincome / nullif(revenue, 0), 1),
+        ('currentratio', currentratio, totalcurrentassets / nullif(totalcurrentliabilities, 0), 0.02),
+        ('debtequityratio', debtequityratio, longtermdebt / nullif(shareholderequity, 0), 0.02)
+    ]::STRUCT(name TEXT, reported DOUBLE, derived DOUBLE, slack DOUBLE)[], recursive := true)
+    FROM ({CURRENT_REPORTS})
+), judged AS (
+    SELECT *, abs(reported - derived) > slack + 0.02::DOUBLE * abs(derived) + 1e-9 AS fails FROM checks
+)
+SELECT source_name, date, year(date)::INT AS year, loaded_at, count(fails)::INT AS checked,
+       coalesce(list(name ORDER BY name) FILTER (fails), []) AS failed,
+       CASE WHEN bool_or(fails) THEN 'quarantined' ELSE 'published' END AS status
+FROM judged GROUP BY source_name, date, loaded_at
+"""

@@ -11,6 +11,7 @@ from quarterlens.functions import summarize
 from quarterlens.functions.arithmetic import defined
 from quarterlens.functions.dates import QUARTERS_PER_YEAR, first_day_of, quarter_of
 from quarterlens.models.forest import Forest, fit_forest
+from quarterlens.models.shapley import contributions
 from quarterlens.operators.examples import EXAMPLE_KEY, candidates, labelled_examples
 from quarterlens.operators.picks import PICKED_TICKERS, index_year_returns, stock_year_returns
 from quarterlens.operators.prices import quarterly_closes
@@ -18,7 +19,7 @@ from quarterlens.operators.sheets import unpivot_sheets
 from quarterlens.plans.inputs import latest_quarters, model_input, read_keystats, tuned_spec
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store
-from quarterlens.sources.storage import job_folder
+from quarterlens.sources.storage import checkpoint, job_folder
 from quarterlens.sources.tables import read_table, small_table
 
 
@@ -36,6 +37,27 @@ def select_stocks(
     return store(lists, job_folder(spark, "select_stocks", settings) / "pick_lists")
 
 
+def explain_picks(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    quarters: Sequence[str] | None = None,
+    features: Sequence[str] = SELECTION_FEATURES,
+) -> DataFrame:
+    """Show why each candidate of ``select_stocks`` is picked or passed over, as one contribution per feature.
+
+    The contributions are Shapley values, and add up to the distance of its score ``p1`` from the
+    ``baseline``. The explained forest is stored as ``model``. Without examples there is nothing to explain.
+    """
+    keystats, model = read_keystats(spark, data_dir, settings), job_folder(spark, "explain_picks", settings) / "model"
+    forest = fit_selection_forest(keystats, settings, features)
+    forest.save(model)
+    rows = candidates(keystats, quarters or latest_quarters(settings)).where(f"{forest.train_rows} > 0")
+    scored = checkpoint(forest.score(rows.select(*EXAMPLE_KEY, *features)))
+    shares = ("feature", "value", "contribution", "baseline", "p1", "prediction AS picked")
+    return contributions(Forest.read_nodes(model), forest, scored).selectExpr(*EXAMPLE_KEY, *shares)
+
+
 def replay_selection(
     spark: SparkSession,
     data_dir: str,

@@ -199,7 +199,9 @@ def test_jobs_keep_their_shape_without_examples(spark, settings, tmp_path):
         modelling.grid_search_forest: 81,
         backtests.backtest_forest: 0,
         backtests.compare_scenarios: 4,
+        backtests.challenger_models: 0,
         selection.select_stocks: 4,
+        selection.explain_picks: 0,
         selection.replay_selection: 1,
     }
     data = write_tables(tmp_path / "data", keystats=UNUSABLE)
