@@ -1,12 +1,5 @@
 """Prepare a text corpus for language-model training: filter, de-duplicate, redact, mix, pack and shard it.
 
-The operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Nothing else in
+Most operators take a DataFrame with an integer ``doc_id`` and a string ``text``. Nothing else in
 the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

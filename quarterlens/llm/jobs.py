@@ -1,4 +1,4 @@
-"""The corpus jobs: each applies one operator to the ``documents`` table of a data folder."""
+"""The corpus jobs: each applies one operator to the ``documents`` or another table of a data folder."""
 
 from __future__ import annotations
 
@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterlens.functions import derive, double, string
 from quarterlens.llm import (
+    alignment,
     discriminant,
     mixing,
     packing,
     pii,
+    prefix_trie,
     quality_rules,
     repeats,
+    search,
     sharding,
     simhash,
     tokens,
     toxicity,
 )
 from quarterlens.llm.formulas import utf8
+from quarterlens.llm.vocabularies import Vocabulary
 from quarterlens.sources.storage import job_folder
 from quarterlens.sources.tables import table_path
 
@@ -26,6 +30,10 @@ SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 24
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.3
+EMBEDDING_SCALE = 1024
+QUERY_STRIDE = 100
+NEIGHBOURS = 10
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # A fixed quarter of the documents, whose labels no model sees.
 _HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
@@ -36,6 +44,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of chat data: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every tokenized document in a training sequence of at most 4,096 tokens."""
     pieces = tokens.token_pieces(read_documents(spark, data_dir), SEQUENCE_TOKENS)
@@ -107,6 +120,26 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs, quality_rules.fit_line_model(docs)).drop("content_lines")
 
 
+def share_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct opening of the ``conversations``, with who shares it and what sharing saves."""
+    return prefix_trie.with_end_digests(prefix_trie.prefix_trie(read_conversations(spark, data_dir)))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth id of the ``embeddings``, find the ten other vectors with the highest inner product."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = embeddings.selectExpr("vec_id", f"{search.quantized('embedding', EMBEDDING_SCALE)} AS vector")
+    return search.top_k(vectors.where(f"vec_id % {QUERY_STRIDE} = 0"), vectors, NEIGHBOURS, skip_own=True)
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and tell how well the whole corpus supports its links."""
+    aligned = alignment.align_tokens(read_documents(spark, data_dir), *map(Vocabulary.load, ALIGNED_VOCABULARIES))
+    digested = derive(aligned, groups_sha256="IF(n_groups = 0, '', sha2(groups, 256))").drop("groups")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return alignment.with_link_support(digested).select("doc_id", *counts, "groups_sha256")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     return labels.where(f"NOT ({_HELD_OUT})").selectExpr("doc_id", f"{column} AS label")

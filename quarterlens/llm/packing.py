@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 
 from quarterlens.functions import derive, identifier, summarize
 from quarterlens.llm.genetic import Island
-from quarterlens.llm.tables import parts, settle, spread_out
-from quarterlens.sources.storage import job_folder
+from quarterlens.llm.tables import parts, settle, spread_out, store_columns
 
 _PACKINGS = "pool BIGINT, island INT, elite BOOLEAN, cost ARRAY<BIGINT>, lengths ARRAY<INT>, bins ARRAY<INT>"
 
@@ -51,7 +50,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     are carried along, and columns with the two new names are replaced. Any other length is an error.
     """
     carried = [f"piece.{identifier(name)}" for name in pieces.drop("sequence_id", "offset").columns]
-    stored = _store(pieces.selectExpr("monotonically_increasing_id() AS piece_id", "struct(*) AS piece"))
+    stored = store_columns(pieces.selectExpr("monotonically_increasing_id() AS piece_id", "struct(*) AS piece"))
     fitting = f"IF(piece.length BETWEEN 1 AND {capacity}, piece.length, raise_error('length must be 1 to {capacity}'))"
     places = _places(stored.selectExpr("piece_id", f"CAST({fitting} AS INT) AS length"), capacity, search)
     return stored.join(settle(places), "piece_id").selectExpr(*carried, "sequence_id", "offset")
@@ -64,13 +63,6 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.selectExpr("sequence_id", f"{joined} AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """Fix the rows and their numbers in a columnar table, from which lengths can be read without the ids."""
-    path = job_folder(rows.sparkSession, "pieces").path
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def _places(lengths: DataFrame, capacity: int, search: Search) -> DataFrame:
     pool_count = parts(lengths.count(), search.pool_pieces)
     pooled = derive(lengths, pool=f"pmod(xxhash64(piece_id, {search.seed}), {pool_count})")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 
 from quarterlens.operators.skew import SALT, salted
-from quarterlens.sources.storage import checkpoint
+from quarterlens.sources.storage import checkpoint, job_folder
 
 # Tells documents apart even if ids are null or repeated, and orders them by id, nulls last.
 DOC_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS doc_id, xxhash64(text) AS digest)"
@@ -16,7 +16,11 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint the rows, and let Spark free the shuffles behind them at once: no retry can need them."""
+    """Checkpoint the rows, and let Spark free the shuffles behind them at once: no retry can need them.
+
+    Spark offers that only as a setting of the session, which is on while the checkpoint runs. A query that another
+    thread starts meanwhile also has its shuffles freed when it ends, and so computes them again if it is rerun.
+    """
     conf = rows.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
@@ -26,6 +30,13 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_columns(rows: DataFrame) -> DataFrame:
+    """Fix the rows in a compressed table in the shared folder. Unlike a checkpoint, it can be read column by column."""
+    path = job_folder(rows.sparkSession, "columns").path
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def parts(total: int | None, each: int) -> int:
     """How many parts of size ``each`` hold ``total``; one at least."""
     return max(1, -(-(total or 0) // each))
