@@ -9,6 +9,7 @@ from quarterlens.llm import (
     alignment,
     discriminant,
     mixing,
+    neighbours,
     packing,
     pii,
     prefix_trie,
@@ -97,6 +98,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_decisions(toxicity.score_toxicity(docs, model), TOXICITY_THRESHOLD)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its winnowed fingerprint, and tell how much of it the next document shares."""
+    return neighbours.compare_neighbours(neighbours.in_ring(read_documents(spark, data_dir)))
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))

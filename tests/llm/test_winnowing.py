@@ -1,13 +1,17 @@
 """Fingerprints equal those of a sequential winnowing with a rolling hash, and keep its guarantee."""
 
 import random
+import re
 
 import pytest
 import xxhash
 
+from quarterlens.functions import derive
+from quarterlens.llm import jobs
+from quarterlens.llm.neighbours import compare_neighbours, in_ring, of_next
 from quarterlens.llm.winnowing import as_text, fingerprint, likeness
-from tests.llm.corpus import odd_rows, runs_python
-from tests.support import column, records
+from tests.llm.corpus import DOCUMENTS, odd_rows, prose, runs_python
+from tests.support import assert_rows, column, records
 
 
 def sequential(words, gram, window):
@@ -25,6 +29,25 @@ def sequential(words, gram, window):
     return [{"hash": grams[place], "position": place} for place in chosen]
 
 
+def plain_marks(text):
+    return sequential(re.findall(r"[\u3040-\u9fff]|[\w\u0307]+", text.lower()), 5, 8)
+
+
+def plain_comparison(text, other):
+    """The first text's fingerprint as text, and its likeness to the other's."""
+    own, theirs = ({mark["hash"] for mark in plain_marks(side)} for side in (text, other))
+    listed = ",".join(f"{mark['hash'] % 2**64:X}:{mark['position']}" for mark in plain_marks(text))
+    return listed, len(own & theirs) / len(own | theirs) if own | theirs else 1.0
+
+
+def with_successors(rows):
+    def order(row):
+        return row[0] is None, row[0], xxhash.xxh64_intdigest(row[1].encode(), 42) ^ 2**63
+
+    rows = sorted(((doc_id, text or "") for doc_id, text, *_ in rows), key=order)
+    return [(doc_id, text, after) for (doc_id, text), (_, after) in zip(rows, rows[1:] + rows[:1])]
+
+
 def fingerprints(frame, texts, *sizes):
     docs = frame("doc_id INT, text STRING", enumerate(texts))
     return column(docs.selectExpr("doc_id", f"{fingerprint('text', *sizes)} AS marks"), "marks", "doc_id")
@@ -67,3 +90,28 @@ def test_odd_rows_have_fingerprints_that_follow_their_texts(odd_docs, no_docs):
     assert all(bool(marks) == bool((text or "").strip()) for text, marks in pairs)
     assert not runs_python(marked)
     assert no_docs.selectExpr(fingerprint("text")).count() == 0
+
+
+def test_every_document_meets_its_successor_for_ids_of_any_size(frame):
+    rng = random.Random(8)
+    passages = [prose(rng, 30) for _ in range(12)]
+    rows = [(rng.randrange(-(2**63), 2**63), " ".join(rng.sample(passages, n % 3)), None) for n in range(3000)]
+    ring = derive(in_ring(frame(DOCUMENTS, rows).repartition(5)), joined=f"concat(text, ' ', {of_next('text')})")
+    expected = [
+        (doc_id, len(text), *plain_comparison(text, after), *plain_comparison(f"{text} {after}", text))
+        for doc_id, text, after in with_successors(rows)
+    ]
+    columns = ("doc_id", "n_chars", "fingerprint", "near_next", "joined_fingerprint", "near_joined")
+    assert_rows(compare_neighbours(ring, ["joined"]).select(*columns), expected)
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 256])
+def test_null_and_repeated_ids_have_a_place_in_the_ring(odd_docs, block_rows):
+    expected = [(n, len(text), *plain_comparison(text, after)) for n, text, after in with_successors(odd_rows())]
+    assert_rows(compare_neighbours(in_ring(odd_docs, block_rows)), expected)
+
+
+def test_the_job_stays_in_the_jvm_and_an_empty_table_stays_empty(spark, small_sample, small_texts, no_docs):
+    compared = jobs.fingerprint_documents(spark, small_sample)
+    assert sorted(column(compared, "doc_id")) == sorted(small_texts) and not runs_python(compared)
+    assert compare_neighbours(in_ring(no_docs)).collect() == []
