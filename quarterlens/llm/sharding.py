@@ -1,8 +1,8 @@
 """Shuffle records into equal shards by a two-pass external shuffle, in SQL functions alone.
 
-Pass one scatters the records into memory-sized buckets by a seeded hash. Pass two gives each bucket a
-Fisher-Yates shuffle and writes it. Laid end to end, the buckets are a uniformly random order of all
-records, which is cut into shards. The records cross the network once.
+Pass one scatters the records into memory-sized buckets by a seeded hash. In pass two each bucket gets a task of
+its own, which gives it a Fisher-Yates shuffle and writes it. Laid end to end, the buckets are a uniformly random
+order of all records, which is cut into shards. The records cross the network once.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from quarterlens.operators.ordering import running_totals
 # A record's bytes: its text and its id.
 RECORD_SIZE = "coalesce(octet_length(text), 0) + 8L"
 
-_LEAST_BUCKETS_PER_SHARD = 4
-
 
 def write_shards(
     records: DataFrame, path: str, shards: int, seed: int = 137, bucket_bytes: int = 32 << 20
@@ -35,13 +33,15 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 137, bucket
     The order depends on ids, sizes and ``seed``, not on the input's partitioning. Equal texts scatter
     like any others. Rows without a ``doc_id`` scatter by their text. Rows that share one each get their own
     slot but fall into one bucket. All columns are kept, except that those with the two new names are replaced.
+    Null and empty texts are records like any other, and an empty table gives no shards.
     """
     total, named, size = records.selectExpr("count(*)", "count(doc_id)", f"sum({RECORD_SIZE})").first()
-    buckets = max(shards * _LEAST_BUCKETS_PER_SHARD, parts(size, bucket_bytes))
+    buckets = parts(size, bucket_bytes)
     kept = records.drop("shard", "slot")
     # The hash skips nulls, so both forms agree on rows with an id. The short one lets the count skip the texts.
     identity = "doc_id" if named == total else "doc_id, IF(doc_id IS NULL, text, NULL)"
-    scattered = kept.selectExpr(f"pmod(xxhash64({seed}L, {identity}), {buckets}) AS bucket", "struct(*) AS record")
+    bucket = f"int(pmod(xxhash64({seed}L, {identity}), {buckets}))"
+    scattered = kept.selectExpr(f"{bucket} AS bucket", "struct(*) AS record")
 
     # A bucket's shuffle depends only on its row count, so it is worked out beside the records and sent along.
     counts = summarize(scattered, ["bucket"], n="count(*)")
@@ -49,7 +49,7 @@ def shuffle_into_shards(records: DataFrame, shards: int, seed: int = 137, bucket
     moves = counts.selectExpr("*", f"posexplode({fisher_yates('n', f'{seed}L, bucket')}) AS (step, place)")
     moves = moves.selectExpr("bucket", "step", "n_so_far - n + place AS position")
 
-    together = scattered.unionByName(moves, allowMissingColumns=True).repartition("bucket")
+    together = scattered.unionByName(moves, allowMissingColumns=True).repartitionById(buckets, "bucket")
     arrival = "row_number() OVER (PARTITION BY bucket ORDER BY step, record.doc_id, record.text) - 1"
     numbered = derive(together, step=f"coalesce(step, {arrival})")
     placed = derive(numbered, position="max(position) OVER (PARTITION BY step, bucket)").where("record IS NOT NULL")

@@ -4,10 +4,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import xxhash
+from pyspark.sql import functions as F
 
 from quarterlens.llm import jobs, sharding
 from tests.llm.corpus import odd_rows, plan_of, runs_python
-from tests.support import assert_rows, records
+from tests.support import assert_rows, column, records
 
 
 def assert_even_and_gapless(rows, shards):
@@ -27,6 +29,32 @@ def test_traced_swaps_end_where_real_swaps_do(spark):
         assert bucket["places"] == np.argsort(items).tolist()
 
 
+def spark_hash(*numbers: np.integer) -> int:
+    state = 42
+    for number in numbers:
+        state = xxhash.xxh64_intdigest(number.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
+def test_shards_and_slots_are_those_of_a_plain_two_pass_shuffle(spark):
+    seed, buckets, order = np.int64(5), [[] for _ in range(30)], []
+    for doc_id in range(1000):
+        buckets[spark_hash(seed, np.int64(doc_id)) % 30].append(doc_id)
+    for number, items in enumerate(buckets):
+        for step in range(len(items)):
+            drawn = spark_hash(seed, np.int32(number), np.int64(step)) % (step + 1)
+            items[step], items[drawn] = items[drawn], items[step]
+        order += items
+    shards = [[doc_id for place, doc_id in enumerate(order) if place * 7 // 1000 == shard] for shard in range(7)]
+
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('x', 22) AS text")
+    shuffled = sharding.shuffle_into_shards(docs, 7, seed=5, bucket_bytes=1000)
+    expected = [(doc_id, shard, slot) for shard, ids in enumerate(shards) for slot, doc_id in enumerate(ids)]
+    assert_rows(shuffled.select("doc_id", "shard", "slot"), expected)
+    tasks = column(shuffled.select("slot", F.spark_partition_id().alias("task")), "task")
+    assert Counter(tasks) == dict(enumerate(map(len, buckets)))
+
+
 def test_the_job_lists_every_document_of_the_files(spark, small_sample, small_texts):
     listed = jobs.shuffle_shards(spark, small_sample)
     texts = [(doc_id, text.encode()) for doc_id, text in small_texts.items()]
