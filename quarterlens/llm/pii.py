@@ -22,6 +22,28 @@ _DOUBT = 0.2
 # Words that suggest a number is the name of a thing, not a fact about a person.
 _DOUBTING_WORDS = "version|release|build|isbn|sku|serial|invoice|order|tracking|part"
 
+# The length of an IBAN, and the countries whose accounts have it.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -79,7 +101,35 @@ def _is_issued_ssn(text: str) -> str:
     return f"NOT {text} RLIKE '^(000|666|9)|-00-|0000$'"
 
 
+def _looks_random(text: str) -> str:
+    """Unlike words, numbers and placeholders, a secret mixes letters with digits and has many different characters."""
+    return f"{text} RLIKE '[0-9]' AND {text} RLIKE '[A-Za-z]' AND size(array_distinct(split({text}, ''))) >= 6"
+
+
+def _iban_pattern() -> str:
+    """A candidate ends at its country's length, so that it cannot run on into a word. Other countries may have any."""
+    known = (
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_LENGTHS.items()
+    )
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join((*known, other))})\b"
+
+
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax"
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex"
+_SECRET_WORDS = r"\w*(?:token|secret|password|passwd|pwd|key|credentials?)|auth|authorization|bearer"
+
+# The usual layouts of a card number: four groups of four digits, or groups of four, six and five.
+_CARD_LAYOUT = "[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
+
+# Formats of access keys that name their issuer, of signed web tokens and of private key blocks.
+_KEY_FORMATS = (
+    r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
+    r"\b(?:gh[opsur]_|github_pat_|glpat-|sk-|sk_live_|xox[abprs]-|AIza)[\w-]{20,}+",
+    r"\beyJ[\w-]{8,2000}+\.[\w-]{8,}+\.[\w-]{8,}+",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\w+/=]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+)
 
 # Kinds whose form is proof enough: no context takes them below the default threshold.
 EVIDENT = (
@@ -91,18 +141,20 @@ EVIDENT = (
         "email|mail|contact|write",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts, 0.75, "ip|host|server|client|address"),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _passes_luhn, 0.75, "card|credit|debit|visa|mastercard|amex"),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", _passes_luhn, 0.75, _CARD_WORDS),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_phone_length, 0.75, _PHONE_WORDS),
 )
 
 RECOGNIZERS = (
     *EVIDENT,
+    Recognizer("iban", _iban_pattern(), _passes_mod_97, 0.8, "iban|bank|account|transfer"),
+    # A card at either end of a longer run of digits, such as before its expiry date. The whole run fails its check.
     Recognizer(
-        "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        _passes_mod_97,
-        0.8,
-        "iban|bank|account|transfer",
+        "card_number",
+        f"(?=[2-6])(?:(?<![0-9][ -]?){_CARD_LAYOUT}(?=[ -][0-9])|(?<=[0-9][ -]){_CARD_LAYOUT}(?![ -]?[0-9]))",
+        _passes_luhn,
+        0.6,
+        _CARD_WORDS,
     ),
     Recognizer("routing", r"\b[0-9]{9}\b", _passes_routing_checksum, 0.25, "routing|aba|bank"),
     Recognizer("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", _is_issued_ssn, 0.55, "ssn|social security|taxpayer"),
@@ -113,6 +165,15 @@ RECOGNIZERS = (
         0.3,
         _PHONE_WORDS,
     ),
+    Recognizer("access_key", f"(?=[Aegsx-])(?:{'|'.join(_KEY_FORMATS)})", _looks_random, 0.85, _SECRET_WORDS),
+    # Any assigned value is a candidate, and the name that it is assigned to decides.
+    Recognizer(
+        "secret",
+        r"""(?<=[=:"' ])(?<=[=:] ?["']?|Bearer )[\w+~!@#$%^&*-][\w+~!@#$%^&*/.=-]{7,}+""",
+        _looks_random,
+        0.4,
+        _SECRET_WORDS,
+    ),
 )
 
 
@@ -123,7 +184,8 @@ def with_personal_data(
 
     Places count code points, and ``end`` is exclusive. Spans are ordered by start, then as the recognizers
     are; those of different kinds may overlap. Each kind's candidates are its leftmost matches, and one that
-    fails its check is not tried again in part. Null and empty texts have none. Rows are treated one by one.
+    fails its check is not tried again in part. Null and empty texts have none. Rows are treated one by one,
+    so repeated ones each get their spans and an empty table stays empty.
     """
     return derive(docs, spans=_spans("coalesce(text, '')", threshold, recognizers))
 

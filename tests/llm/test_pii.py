@@ -1,4 +1,4 @@
-"""Spans equal those of a plain search in Python. All addresses and numbers here are made up."""
+"""Spans equal those of a plain search in Python. All addresses, numbers and credentials here are made up."""
 
 import hashlib
 import random
@@ -57,6 +57,35 @@ def test_checksums_confirm_candidates(frame):
     assert found(frame, *texts) == [[("iban", iban, 0.8)], [], [], [("routing", "011000015", 0.6)]]
 
 
+def test_what_follows_or_precedes_a_number_does_not_hide_it(frame):
+    texts = {
+        "IBAN BE68 5390 0754 7034 EUR 100": "IBAN [IBAN] EUR 100",
+        "BE68539007547034 BIC GEBABEBB": "[IBAN] BIC GEBABEBB",
+        "NO93 8601 1117 947 NOK, DE89370400440532013000 DE89370400440532013000": "[IBAN] NOK, [IBAN] [IBAN]",
+        "card 4111 1111 1111 1111 12/27": "card [CARD_NUMBER] 12/27",
+        "12/27 3782-822463-10005.": "12/27 [CARD_NUMBER].",
+        "card 4111 1111 1111 1112 12/27": "card 4111 1111 1111 1112 12/27",
+    }
+    redacted = pii.redact(frame("doc_id INT, text STRING", enumerate(texts)))
+    assert column(redacted, "text", "doc_id") == list(texts.values())
+
+
+def test_secrets_are_found_by_their_name_or_their_format(frame):
+    # None of these values is or ever was a credential.
+    value = "0123456789abcdef" * 2
+    secrets = {
+        f'token = "{value}"': 'token = "[SECRET]"',
+        f"DB_PASSWORD={value} for this build": "DB_PASSWORD=[SECRET] for this build",
+        f"{{'apiKey': '{value}'}}": "{'apiKey': '[SECRET]'}",
+        f"Authorization: Bearer {value}": "Authorization: Bearer [SECRET]",
+        f"use ghp_{value} or AKIA{value[:16].upper()}.": "use [ACCESS_KEY] or [ACCESS_KEY].",
+        f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END PRIVATE KEY-----": "[ACCESS_KEY]",
+    }
+    harmless = [f"commit: {value}", "password: forgotten", "token = xxxxxxxx1", "key: https://a1.example/b"]
+    redacted = pii.redact(frame("doc_id INT, text STRING", enumerate([*secrets, *harmless])))
+    assert column(redacted, "text", "doc_id") == [*secrets.values(), *harmless]
+
+
 def test_context_moves_the_score_but_cannot_drop_an_evident_kind(frame):
     texts = (f"{before}555-010-9999" for before in ("", "Call ", f"Call {'x' * 40} ", "recall "))
     assert found(frame, *texts) == [[], [("local_phone", "555-010-9999", 0.65)], [], []]
