@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences: filter, de-duplicate, redact, mix and pack.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``, and again in the same way after a stop.
+
+Every stage reads whole texts of any length and accepts null and empty ones, repeated rows and an empty table.
+All but the last pass other columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -12,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterlens.functions import derive
 from quarterlens.llm import mixing, packing, pii, quality_rules, simhash, tokens
 from quarterlens.llm.jobs import SEQUENCE_TOKENS, SOURCE_WEIGHTS, read_documents
+from quarterlens.plans.inputs import digest
 from quarterlens.session import build_session
+from quarterlens.sources.stages import is_finished, write_stage
 from quarterlens.sources.storage import Location, job_folder
+from quarterlens.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,20 +66,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of ``sf_dir``, and return the last one's table.
 
-    Each stage is written as Parquet to a folder of its name and read again by the next. They lie in the
-    new folder ``output_dir``, by default one under ``spark.checkpoint.dir``. An empty table stays empty.
+    Each stage is written as Parquet to ``NAME/VERSION`` in ``output_dir``, by default a new folder under
+    ``spark.checkpoint.dir``, and read again by the next. The version stands for the input's files and the stages so
+    far, so a rerun reuses what is finished unless the input has changed. An empty table stays empty.
     """
     folder = Location(spark, output_dir) if output_dir else job_folder(spark, "corpus")
-    docs = read_documents(spark, sf_dir)
+    docs, version = read_documents(spark, sf_dir), Location(spark, table_path(sf_dir, "documents")).fingerprint()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
-        docs = spark.read.parquet((folder / name).path)
+        version = digest(version, name)
+        table = folder / name / version
+        if not is_finished(table):
+            write_stage(stage(spark, docs, sf_dir), table)
+        docs = spark.read.parquet(table.path)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder that holds documents.parquet")
-    parser.add_argument("output_dir", help="new folder for the stages' tables")
+    parser.add_argument("output_dir", help="folder for the stages' tables")
     options = parser.parse_args()
     run(build_session(), options.data_dir, options.output_dir)
