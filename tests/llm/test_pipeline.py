@@ -1,13 +1,18 @@
-"""Each stage's decisions reach the packed sequences. The addresses here are made up."""
+"""Each stage's decisions reach the packed sequences. Addresses, numbers and credentials here are made up."""
 
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import odd_rows, prose, with_clashing_columns, write_corpus
 from tests.llm.test_packing import expected_pieces, sequence_count
 from tests.support import assert_rows, read_rows, records
 
+PRIVATE = 'Pay BE68 5390 0754 7034 EUR 100 or by card 4111 1111 1111 1111 12/27 with token = "0123456789abcdef".'
+REDACTED = 'Pay [IBAN] EUR 100 or by card [CARD_NUMBER] 12/27 with token = "[SECRET]".'
+
 
 def test_planted_cases_and_odd_rows_are_handled_stage_by_stage(spark, tmp_path):
     rng = random.Random(15)
@@ -17,7 +22,7 @@ def test_planted_cases_and_odd_rows_are_handled_stage_by_stage(spark, tmp_path):
         (200, long_text, "a"),
         (201, f"{long_text} Again.", "b"),
         (202, " | ".join(prose(rng, 100).split()), "c"),
-        (203, f"{letter} Write to jo@mail.example from 10.1.2.3.", "a"),
+        (203, f"{letter} Write to jo@mail.example from 10.1.2.3. {PRIVATE}", "a"),
     ]
     raw = spark.read.parquet(write_corpus(tmp_path, [*clean, *planted, *odd_rows()]) + "/documents.parquet")
     docs = with_clashing_columns(raw)
@@ -34,7 +39,8 @@ def test_planted_cases_and_odd_rows_are_handled_stage_by_stage(spark, tmp_path):
     assert ids(good) - ids(distinct) == Counter([2, 2, 201])
     assert ids(redacted) == ids(distinct)
     (changed,) = [row for row in redacted if row not in distinct]
-    assert changed["text"] == f"{letter} Write to [EMAIL] from [IP]." and changed["n_chars"] == len(changed["text"])
+    assert changed["text"] == f"{letter} Write to [EMAIL] from [IP]. {REDACTED}"
+    assert changed["n_chars"] == len(changed["text"])
 
     assert all(row in redacted for row in mixed) and max(Counter(row["text"] for row in mixed).values()) == 2
     before, after = (sum(len(row["text"].split()) for row in rows) for rows in (redacted, mixed))
@@ -45,5 +51,33 @@ def test_planted_cases_and_odd_rows_are_handled_stage_by_stage(spark, tmp_path):
     assert sequence_count(records(packed), 4096) > 0
 
 
+def test_a_stopped_run_reuses_its_finished_stages_until_the_input_changes(spark, tmp_path, monkeypatch):
+    names, calls = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def passing_on(name: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where("raise_error('stop') IS NULL") if calls == names else docs
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passing_on(name)) for name in names])
+    data, output = write_corpus(tmp_path, [(1, "one", None)]), str(tmp_path / "out")
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run(spark, data, output)
+    assert corpus_pipeline.run(spark, data, output).count() == 1 and calls == [*names, names[-1]]
+    write_corpus(tmp_path, [(1, "one", None), (2, "two", None)])
+    assert corpus_pipeline.run(spark, data, output).count() == 2 and calls == [*names, names[-1], *names]
+
+
+def test_the_later_stages_take_null_and_empty_texts_too(spark, odd_docs):
+    _, *filters, last = (stage for _, stage in corpus_pipeline.STAGES)
+    for stage in filters:
+        kept = stage(spark, odd_docs, "")
+        rows = set(map(tuple, kept.select("doc_id", "text", "source").collect()))
+        assert kept.columns == odd_docs.columns and rows and rows <= set(odd_rows())
+    assert last(spark, odd_docs, "").where("piece = 0").count() == len(odd_rows())
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).count() == 0
