@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 
 from quarterlens.functions import derive
 from quarterlens.llm.batches import scramble
+from quarterlens.llm.parcels import PARCELS, Routes, among
 from quarterlens.llm.tables import parts, settle
 
 _STRETCHES = "doc_id BIGINT, start BIGINT, length BIGINT, anchor BIGINT, data BINARY"
-_PARCELS = "home BIGINT, anchor_range BIGINT, anchors BINARY"
 
 _WINDOWS_AT_ONCE = 1 << 14
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -36,33 +36,31 @@ class Sieve:
     Attributes:
         window: bytes in a repeat, at least.
         task_bytes: text that a task handles, on average.
+        fan_out: other tasks that a task exchanges anchors with, at most.
         gram: bytes in an anchor. Longer grams are more exact, but there are more anchors to compare.
         stride: anchors per stretch, on average. With 1, all windows of a stretch have its ``anchor``.
     """
 
     window: int
     task_bytes: int
+    fan_out: int
     gram: int
     stride: int
 
-    def send(self, rows: pa.Table, ranges: int) -> pa.Table:
+    def send(self, rows: pa.Table, routes: Routes) -> pa.Table:
         """This task's anchors, each once, or twice if two of its documents have it."""
         _, owner, _, _, anchors = self._runs(rows)
-        tags = _tags(anchors, ranges)
+        tags = routes.tags(anchors)
         order = np.argsort(tags)
         tags, docs = tags[order], rows["doc_id"].to_numpy()[owner[order]]
-        twice = _distinct(tags[1:][(tags[1:] == tags[:-1]) & (docs[1:] != docs[:-1])])
-        tags = np.sort(np.concatenate([_distinct(tags), twice]))
-        numbers, starts = np.unique(tags >> 32, return_index=True)
-        parcels = pa.array([parcel.tobytes() for parcel in np.split(tags.astype(np.uint32), starts[1:])], pa.binary())
-        home = pa.repeat(rows["home"][0], len(numbers))
-        return pa.table({"home": home, "anchor_range": numbers.astype(np.int64), "anchors": parcels})
-
-    def cut(self, rows: pa.Table, answers: pa.Table, ranges: int) -> pa.Table:
+        news = np.append(True, (tags[1:] != tags[:-1]) | (docs[1:] != docs[:-1]))
+        return routes.send(rows["home"][0].as_py(), tags[news])
+
+    def cut(self, rows: pa.Table, answers: pa.Table, routes: Routes) -> pa.Table:
         """The stretches of this task's windows whose anchors are among the ``answers``."""
         rows = rows.sort_by("doc_id")
         text, owner, first, stop, anchors = self._runs(rows)
-        shared = _among(_tags(anchors, ranges), _unpacked(answers))
+        shared = among(routes.tags(anchors), routes.unpack(answers))
         owner, first, stop, anchors = owner[shared], first[shared], stop[shared], anchors[shared]
         opens = (owner != np.roll(owner, 1)) | (first != np.roll(stop, 1)) | (anchors % self.stride == 0)
         owner, first, anchors = owner[opens], first[opens], anchors[opens]
@@ -116,46 +114,15 @@ class Sieve:
 def reduce_stretches(stretches: DataFrame, sieve: Sieve) -> DataFrame:
     """The parts that may repeat in another document. ``data`` is null where an earlier one has just these bytes."""
     tasks = parts(stretches.selectExpr("sum(length(data))").first()[0], sieve.task_bytes)
-    homes = stretches.selectExpr("doc_id", "start", "data", f"pmod(xxhash64(doc_id), {tasks}) AS home").groupBy("home")
-
-    # Anchors travel in packed parcels, from their documents' task to their range's task and back.
-    sent = homes.applyInArrow(lambda rows: sieve.send(rows, tasks), _PARCELS)
-    shared = sent.groupBy("anchor_range").applyInArrow(_answer, _PARCELS).groupBy("home")
-    cut = homes.cogroup(shared).applyInArrow(lambda rows, found: sieve.cut(rows, found, tasks), _STRETCHES)
-
-    # Each task has already settled its own copies, so a frequent stretch arrives from one document per task.
-    first_doc = "min(doc_id) OVER (PARTITION BY data, IF(data IS NULL, doc_id, NULL))"
-    return settle(derive(cut, data=f"IF(doc_id = {first_doc}, data, NULL)"))
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    """Return each parcel with only those anchors that came more than once."""
-    contents = [np.frombuffer(parcel, np.uint32) for parcel in parcels["anchors"].to_pylist()]
-    arrived = np.concatenate(contents)
-    ordered = np.sort(arrived)
-    shared = np.split(_among(arrived, ordered[1:][ordered[1:] == ordered[:-1]]), np.cumsum([*map(len, contents)]))
-    answers = pa.array([content[keep].tobytes() for content, keep in zip(contents, shared)], pa.binary())
-    return parcels.drop_columns("anchors").append_column("anchors", answers).filter(pc.not_equal(answers, b""))
-
-
-def _tags(anchors: np.ndarray, ranges: int) -> np.ndarray:
-    """Each anchor's range in the upper 32 bits and its own lower 32. A parcel has one range, so only those travel.
-
-    There are more ranges in a larger corpus, so the share of anchors that collide in one stays the same.
-    """
-    return (anchors >> 32) * ranges >> 32 << 32 | anchors.astype(np.uint32)
-
-
-def _unpacked(parcels: pa.Table) -> np.ndarray:
-    """The tags in some parcels."""
-    lower = np.frombuffer(b"".join(parcels["anchors"].to_pylist()), np.uint32)
-    counts = pc.binary_length(parcels["anchors"]).to_numpy() // lower.itemsize
-    return np.repeat(parcels["anchor_range"].to_numpy().astype(np.uint64), counts) << 32 | lower
-
-
-def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
-def _distinct(ascending: np.ndarray) -> np.ndarray:
-    return np.concatenate([ascending[:1], ascending[1:][ascending[1:] != ascending[:-1]]])
+    routes = Routes.between(tasks, sieve.fan_out)
+    home = f"pmod(xxhash64(doc_id), {routes.tasks})"
+    homes = stretches.selectExpr("doc_id", "start", "data", f"{home} AS home").groupBy("home")
+    shared = routes.answers(homes.applyInArrow(lambda rows: sieve.send(rows, routes), PARCELS)).groupBy("sender")
+    cut = homes.cogroup(shared).applyInArrow(lambda rows, found: sieve.cut(rows, found, routes), _STRETCHES)
+
+    # Each task has already settled its own copies. They are now settled among ever larger groups of tasks,
+    # so a frequent stretch never meets in more than ``fan_out`` documents at once.
+    for hop in range(1, routes.hops + 1):
+        first_doc = f"min(doc_id) OVER (PARTITION BY data, IF(data IS NULL, doc_id, {home} DIV {routes.fan_out**hop}))"
+        cut = derive(cut, data=f"IF(doc_id = {first_doc}, data, NULL)")
+    return settle(cut)

@@ -21,16 +21,20 @@ from quarterlens.functions import derive, identifier, summarize
 from quarterlens.llm.anchors import Sieve, reduce_stretches
 from quarterlens.llm.formulas import utf8
 from quarterlens.llm.tables import parts, settle, with_extremes
+from quarterlens.operators.skew import look_up
 
 # The first ranks come from sorting this many bytes of each suffix.
 _SEED_BYTES = 16
 
+# An anchor is crowded if fewer than this many of its size would fill a task.
+_ANCHORS_PER_TASK = 32
+
 _CLEANED = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, task_bytes: int = 4 << 20, task_stretches: int = 16_384
+    docs: DataFrame, min_bytes: int = 50, task_bytes: int = 4 << 20, task_stretches: int = 16_384, fan_out: int = 4096
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -38,15 +42,15 @@ def remove_repeats(
     ``kept``, the other bytes, which may be cut within a character. Strings are judged on the input and never
     cross documents. A null text is empty. Rows that share an id count as one document: they remove nothing from
     each other, and lose the same places. Rows without an id stay whole and remove nothing.
-    The last two arguments size the tasks that sieve and sort, and do not change the result.
+    An empty table stays empty. The last three arguments size the tasks, and do not change the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     whole = docs.selectExpr("bigint(doc_id) AS doc_id", "0L AS start", f"{utf8('text')} AS data")
     whole = whole.where(f"doc_id IS NOT NULL AND length(data) >= {min_bytes}")
-    coarse = reduce_stretches(whole, Sieve(min_bytes, task_bytes, gram=max(min_bytes // 2 - 1, 1), stride=4))
+    coarse = reduce_stretches(whole, Sieve(min_bytes, task_bytes, fan_out, gram=max(min_bytes // 2 - 1, 1), stride=4))
     left = coarse.where("data IS NOT NULL")
-    fine = reduce_stretches(left, Sieve(min_bytes, task_bytes, gram=max(min_bytes * 4 // 5, 1), stride=1))
+    fine = reduce_stretches(left, Sieve(min_bytes, task_bytes, fan_out, gram=max(min_bytes * 4 // 5, 1), stride=1))
 
     copies = coarse.unionByName(fine).where("data IS NULL").select("doc_id", "start", "length")
     spans = copies.unionByName(_repeated_windows(fine.where("data IS NOT NULL"), min_bytes, task_stretches))
@@ -62,19 +66,19 @@ def _repeated_windows(stretches: DataFrame, min_bytes: int, task_stretches: int)
     """The windows of these stretches that also start in an earlier document.
 
     Only stretches with the same anchor can match. They are shuffled together once, and all sorts then run
-    in place. The positions of an anchor with too many stretches for a task are shuffled and salted instead.
+    in place. The positions of a crowded anchor are shuffled and salted instead.
     """
-    anchors = summarize(stretches, ["anchor"], stretches="count(*)", shared="min(doc_id) < max(doc_id)")
-    contested = stretches.join(settle(anchors.where("shared")), "anchor")
-
     # Periodic text keeps one anchor for long, so stretches are cut to at most ``min_bytes`` windows.
-    contested = derive(contested, skipped=f"explode(sequence(0, length(data) - {min_bytes}, {min_bytes}))")
-    contested = derive(contested, start="start + skipped", data=f"substring(data, skipped + 1, {2 * min_bytes - 1})")
+    pieces = derive(stretches, skipped=f"explode(sequence(0, length(data) - {min_bytes}, {min_bytes}))")
+    pieces = derive(pieces, start="start + skipped", data=f"substring(data, skipped + 1, {2 * min_bytes - 1})")
+    too_many = f"count(*) > {task_stretches} / {_ANCHORS_PER_TASK}"
+    anchors = summarize(pieces, ["anchor"], crowded=too_many, shared="min(doc_id) < max(doc_id)")
+    contested = look_up(pieces, settle(anchors.where("shared")), ["anchor"], "struct(doc_id, start)").where("shared")
     contested = settle(derive(contested, stretch="monotonically_increasing_id()").drop("length", "shared", "skipped"))
 
     found = stretches.selectExpr("doc_id", "start").limit(0)
-    for crowded, count in contested.groupBy(F.expr(f"stretches > {task_stretches}")).count().collect():
-        chosen = contested.where(f"(stretches > {task_stretches}) = {crowded}")
+    for crowded, count in contested.groupBy("crowded").count().collect():
+        chosen = contested.where(f"crowded = {crowded}")
         dealt = chosen.repartition(parts(count, task_stretches), "stretch" if crowded else "anchor")
         found = found.unionByName(double_prefixes(dealt, min_bytes, "stretch" if crowded else None))
     return derive(found, length=f"{min_bytes}L")

@@ -5,12 +5,15 @@ import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quarterlens.llm import jobs, jobs_sql
+from quarterlens.llm import jobs, jobs_sql, repeats
+from quarterlens.llm.parcels import Routes
 from quarterlens.llm.repeats import remove_repeats
 from tests.llm.corpus import DOCUMENTS, odd_rows, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, column
 
 
 def by_dictionary(rows, size):
@@ -48,6 +51,37 @@ def test_patchwork_texts_lose_exactly_the_repeated_bytes(frame, size, task_stret
     assert_rows(cleaned.select("doc_id", "kept", "removed"), by_dictionary(rows, size))
 
 
+def test_anchors_that_take_several_hops_find_the_same_bytes(frame):
+    rows = patchwork(100, 50)
+    assert Routes.between(sum(len(text) for _, text, _ in rows) // 1500, 3).hops == 3
+    cleaned = remove_repeats(frame(DOCUMENTS, rows), task_bytes=1500, fan_out=3)
+    assert_rows(cleaned.select("doc_id", "kept", "removed"), by_dictionary(rows, 50))
+
+
+@pytest.mark.parametrize("tasks", [1, 60, 4000, 25_000_000])
+def test_a_task_sends_no_more_parcels_in_a_larger_corpus(tasks):
+    routes = Routes.between(tasks, 64)
+    sender, tags = tasks // 3, np.sort(routes.tags(np.random.default_rng(1).integers(0, 2**64, 50_000, np.uint64)))
+    for hop in range(routes.hops):
+        parcels = routes.send(sender, tags, hop)
+        assert len(parcels) <= 64 and list(routes.unpack(parcels, hop)) == list(tags)
+        sender, tags = parcels["receiver"][-1].as_py(), routes.unpack(parcels[-1:], hop)
+    assert tasks <= routes.tasks < 1.2 * tasks + 1 and set(tags >> 32) == {sender}
+
+
+def test_long_periodic_texts_are_spread_over_many_tasks(frame, monkeypatch):
+    rows, sizes = [(doc_id, "ab" * (15_000 + doc_id), None) for doc_id in range(3)], []
+
+    def double_prefixes(stretches, *others, original=repeats.double_prefixes):
+        sizes.extend(column(stretches.groupBy(F.spark_partition_id()).count(), "count"))
+        return original(stretches, *others)
+
+    monkeypatch.setattr(repeats, "double_prefixes", double_prefixes)
+    cleaned = remove_repeats(frame(DOCUMENTS, rows), task_stretches=200)
+    assert_rows(cleaned.select("doc_id", "kept", "removed"), by_dictionary(rows, 50))
+    assert sum(sizes) >= 1800 and max(sizes) < 300
+
+
 def test_the_job_matches_its_sql(spark, small_sample):
     with duckdb.connect() as database:
         database.read_parquet(str(Path(small_sample, "documents.parquet"))).create_view("documents")
