@@ -7,12 +7,21 @@ bins: offspring inherit whole bins, never the places of single items. Items come
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 
-_MOST_INJECTED = 16
-_MUTATED_BINS = 3
+# A crossover injects at most this share of the donor's bins and dissolves at most this share of the host's
+# unfilled ones, but may always take a few.
+_INJECTED_SHARE = 1 / 64
+_MUTATED_SHARE = 1 / 16
+_FEW_BINS = 3
+
+# Bins that are offered a trade per displaced item, and items that such a bin considers giving up.
+_TRADING_BINS = 2
+_TRADED_ITEMS = 3
+
 _LENGTH_JITTER = 0.1
 _UNPLACED = -1
 
@@ -54,17 +63,50 @@ class Island:
     def cross(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """Inject well-filled bins of ``donor`` into ``host``.
 
-        Host bins that now hold a duplicate are dissolved, and as a mutation so are a few with much
-        room. Their other items go back in by best fit.
+        Host bins that now hold a duplicate are dissolved, and as a mutation so are some with much
+        room. Their other items may trade places with placed ones, and what is left goes back in by best fit.
         """
         donor_loads, host_loads = self._loads(donor), self._loads(host)
         well_filled = self.random.permutation(np.flatnonzero(donor_loads >= np.median(donor_loads)))
-        injected = np.isin(donor, well_filled[: self.random.integers(1, _MOST_INJECTED + 1)])
-        mutated = np.argsort((host_loads - self.capacity) * self.random.random(len(host_loads)))[:_MUTATED_BINS]
+        injected = np.isin(donor, well_filled[: self._some(len(donor_loads) * _INJECTED_SHARE)])
+        roomy = np.argsort((host_loads - self.capacity) * self.random.random(len(host_loads)))
+        mutated = roomy[: self._some(np.count_nonzero(host_loads < self.capacity) * _MUTATED_SHARE)]
         dissolved = np.isin(host, np.concatenate([host[injected], mutated]))
-        child = np.where(injected, donor + len(host_loads), np.where(dissolved, _UNPLACED, host))
+        child = self.trade(np.where(injected, donor + len(host_loads), np.where(dissolved, _UNPLACED, host)))
         return self.best_fit(child, np.flatnonzero(child == _UNPLACED))
 
+    def trade(self, bins: np.ndarray) -> np.ndarray:
+        """Let some unfilled bins give up an item for the one or two unplaced ones that fill them exactly.
+
+        Best fit alone cannot use a gap that is smaller than every item. An item that is given up can be traded on.
+        """
+        loads, free = self._loads(bins), defaultdict(list)
+        unplaced = np.flatnonzero(bins == _UNPLACED)
+        for item in unplaced.tolist():
+            free[self.lengths[item]].append(item)
+        # Length 0 stands for taking no second item.
+        stock = np.bincount(np.append(self.lengths[unplaced], 0), minlength=self.capacity + 1)
+        unfilled = self.random.permutation(np.flatnonzero((loads > 0) & (loads < self.capacity)))
+        offered, members = unfilled[: _TRADING_BINS * len(unplaced)], defaultdict(list)
+        for item in self.random.permutation(np.flatnonzero(np.isin(bins, offered))).tolist():
+            members[bins[item]].append(item)
+
+        for number, items in members.items():
+            for item in items[:_TRADED_ITEMS]:
+                gap = self.capacity - loads[number] + self.lengths[item]
+                pairs = stock[: gap + 1] * stock[gap::-1]
+                pairs[gap // 2] *= gap % 2 or stock[gap // 2] > 1
+                if len(fitting := pairs.nonzero()[0]):
+                    first = fitting[self.random.integers(len(fitting))]
+                    for length in filter(None, (first, gap - first)):
+                        bins[free[length].pop()] = number
+                        stock[length] -= 1
+                    bins[item] = _UNPLACED
+                    free[self.lengths[item]].append(item)
+                    stock[self.lengths[item]] += 1
+                    break
+        return bins
+
     def best_fit(self, bins: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Put the unplaced ``items``, in order, each into the fullest bin that has room, or into a new one."""
         loads = self._loads(bins)
@@ -84,6 +126,9 @@ class Island:
         bins[items] = chosen
         return (np.cumsum(np.bincount(bins) > 0) - 1)[bins].astype(np.int32)
 
+    def _some(self, most: float) -> int:
+        return self.random.integers(1, max(int(most), _FEW_BINS), endpoint=True)
+
     def _loads(self, bins: np.ndarray) -> np.ndarray:
         placed = bins != _UNPLACED
         return np.bincount(bins[placed], self.lengths[placed]).astype(np.int64)

@@ -48,6 +48,7 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     Every row is placed once, repeated rows each on their own, and a sequence is filled from offset 0
     without gaps. No pool needs more sequences than best fit by falling length would. Other columns
     are carried along, and columns with the two new names are replaced. Any other length is an error.
+    An empty table stays empty.
     """
     carried = [f"piece.{identifier(name)}" for name in pieces.drop("sequence_id", "offset").columns]
     stored = store_columns(pieces.selectExpr("monotonically_increasing_id() AS piece_id", "struct(*) AS piece"))
@@ -63,18 +64,23 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.selectExpr("sequence_id", f"{joined} AS ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
-def _places(lengths: DataFrame, capacity: int, search: Search) -> DataFrame:
-    pool_count = parts(lengths.count(), search.pool_pieces)
-    pooled = derive(lengths, pool=f"pmod(xxhash64(piece_id, {search.seed}), {pool_count})")
-    pools = summarize(pooled, ["pool"], items="sort_array(collect_list(struct(length, piece_id)), false)")
-
-    packings = pools.selectExpr("pool", "items.length AS lengths", "CAST(NULL AS ARRAY<INT>) AS bins")
-    homes = f"sequence(0, {search.islands - 1})"
+def evolve_pools(pools: DataFrame, pool_count: int, capacity: int, search: Search) -> DataFrame:
+    """The last packings of every ``island`` of each ``pool`` of falling ``lengths``; an island's best is ``elite``."""
+    packings, homes = derive(pools, bins="CAST(NULL AS ARRAY<INT>)"), f"sequence(0, {search.islands - 1})"
     for epoch in range(search.epochs):
         sent = derive(packings, island=f"explode({homes})")
         arrived = spread_out(sent, pool_count * search.islands, "pool", "island")
         packings = arrived.groupBy("pool", "island").applyInArrow(_breeder(capacity, search, epoch), _PACKINGS)
         homes = f"IF(elite, array(island, (island + 1) % {search.islands}), array(island))"
+    return packings
+
+
+def _places(lengths: DataFrame, capacity: int, search: Search) -> DataFrame:
+    pool_count = parts(lengths.count(), search.pool_pieces)
+    pooled = derive(lengths, pool=f"pmod(xxhash64(piece_id, {search.seed}), {pool_count})")
+    pools = summarize(pooled, ["pool"], items="sort_array(collect_list(struct(length, piece_id)), false)")
+
+    packings = evolve_pools(pools.selectExpr("pool", "items.length AS lengths"), pool_count, capacity, search)
     winners = summarize(packings.where("elite"), ["pool"], bins="min_by(bins, struct(cost, island))")
 
     binned = pools.join(winners, "pool").selectExpr("pool", "inline(arrays_zip(items, bins))")

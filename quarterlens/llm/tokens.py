@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 from pathlib import Path
 
@@ -26,8 +28,15 @@ _TRAILING_MARKS = b'!"#$%&()*+,-./:;=?@[\\]^_`{}~'
 # Latin, Greek and Cyrillic letters. Unlike marks and Hangul, they never combine with a neighbour.
 _LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 
-# Has the same ids whole and word by word only if case and white space mean nothing and punctuation ends a word.
-_PROBE = "The  CAT's\tmat, (isn't it?!)\n\nÉté 2024... naïve; x-ray.\r\n end\x0b\x0cof text. "
+# The steps before the model under which case and white space mean nothing and punctuation ends a word.
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 class WordIds(dict):
@@ -75,9 +84,9 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None
     row gets its own pieces, whatever its id, and other columns are ignored.
     """
     path = vocabulary or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
-    trial = WordIds(Tokenizer.from_file(str(path)))
-    by_word = trial.of_words([_PROBE.encode()]) == [trial.of_whole(_PROBE.encode())]
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": trial.tokenizer})
+    tokenizer = Tokenizer.from_file(str(path))
+    by_word = encodes_word_by_word(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
     ending, step = _packed([end_id]), max_tokens * ID_BYTES
 
     def cut(texts: list[bytes]) -> list[list[bytes]]:
@@ -94,6 +103,16 @@ def token_pieces(docs: DataFrame, max_tokens: int, vocabulary: str | None = None
     )
 
 
+def encodes_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer's configuration is one for which :meth:`WordIds.of_words` gives its own ids."""
+    config = json.loads(tokenizer.to_str())
+    normalizers, splitters = (config[stage] or {} for stage in ("normalizer", "pre_tokenizer"))
+    steps = [*normalizers.get("normalizers", ()), *splitters.get("pretokenizers", ())]
+    added = [re.fullmatch(r"<\|\w+\|>", own["content"]) and not own["normalized"] for own in config["added_tokens"]]
+    varying = config["truncation"] or config["padding"] or config["model"].get("dropout")
+    return steps == _WORD_STEPS and all(added) and not varying
+
+
 def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
     """How each letter inside a word reaches the tokenizer's model.
 

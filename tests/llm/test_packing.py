@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +15,10 @@ from tokenizers import Tokenizer
 
 from quarterlens.llm import jobs
 from quarterlens.llm.genetic import Island
-from quarterlens.llm.packing import Search, pack, sequences
-from quarterlens.llm.tokens import WordIds, token_pieces
+from quarterlens.llm.packing import Search, evolve_pools, pack, sequences
+from quarterlens.llm.tokens import WordIds, encodes_word_by_word, token_pieces
 from tests.llm.corpus import DOCUMENTS, odd_rows
-from tests.support import assert_rows, records
+from tests.support import assert_rows, column, records
 
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = Tokenizer.from_file(str(VOCABULARIES / "word_bpe_49k.json"))
@@ -67,6 +68,14 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(frame):
     assert_rows(pieces, expected_pieces([(1, text)], 4, Tokenizer.from_file(str(path))))
 
 
+@pytest.mark.parametrize("change", [lambda own: own.add_tokens(["new york"]), lambda own: own.enable_truncation(512)])
+def test_words_are_encoded_apart_only_under_a_configuration_that_allows_it(change):
+    tokenizer = Tokenizer.from_str(TOKENIZER.to_str())
+    assert encodes_word_by_word(tokenizer)
+    change(tokenizer)
+    assert not encodes_word_by_word(tokenizer)
+
+
 def test_the_job_packs_the_sample_into_the_fewest_sequences(spark, small_sample, small_texts):
     packed = jobs.pack_sequences(spark, small_sample)
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(small_texts.items(), 4096)]
@@ -100,6 +109,39 @@ def test_breeding_improves_on_every_founder_and_keeps_bins_within_capacity():
     assert all(0 < load <= 1000 for bins in bred for load in np.bincount(bins, island.lengths))
 
 
+def test_the_default_search_closes_most_of_the_gap_on_a_full_pool(frame):
+    lengths = hard_lengths(2730)
+    best_fit = Island(np.array(lengths), 1000, np.random.default_rng(0)).founders(1)[0].max() + 1
+    found = sequence_count(records(pack(frame("length INT", zip(lengths)), 1000)), 1000)
+    assert found - 2730 < 0.2 * (best_fit - 2730)
+
+
+def test_small_cases_reach_the_optimum_of_all_orders():
+    def bins_in_order(lengths) -> int:
+        count, room = 0, 0
+        for length in lengths:
+            count, room = (count, room - length) if length <= room else (count + 1, 40 - length)
+        return count
+
+    rng, beaten = np.random.default_rng(4), 0
+    for lengths in -np.sort(-rng.integers(8, 21, (150, 7))):
+        island, optimum = Island(lengths, 40, rng), min(map(bins_in_order, set(permutations(lengths.tolist()))))
+        founders = island.founders(Search.population)
+        assert island.cost(island.evolve(founders, Search.population, 3 * Search.offspring)[0])[0] == optimum
+        beaten += island.cost(founders[0])[0] > optimum
+    assert beaten
+
+
+def test_migration_carries_the_best_packing_round_the_ring(frame):
+    def best_costs(epochs: int) -> list:
+        packings = evolve_pools(pool, 1, 1000, Search(islands=4, epochs=epochs, offspring=0))
+        return column(packings.where("elite"), "cost", "island")
+
+    pool = frame("pool BIGINT, lengths ARRAY<INT>", [(0, hard_lengths(300))])
+    alone = best_costs(1)
+    assert best_costs(2) == [min(alone[island - 1], alone[island]) for island in range(4)] != alone
+
+
 def test_an_empty_table_has_no_pieces(no_docs):
     assert pack(token_pieces(no_docs, 8), 8).count() == 0
 
