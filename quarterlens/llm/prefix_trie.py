@@ -3,7 +3,7 @@
 Turns are reduced to digests where they are read, so no text is shuffled. Conversations are sorted by their
 turns and cut into shards of equal size: a shard is a range of prefixes, and a very common opening or
 conversation simply spans several. A task packs each shard into a double-array trie. Neighbouring shards
-share only the upper nodes along their border, whose parts are then merged by a window.
+share only the upper nodes along their border, whose parts are then summed.
 
 A conversation is cut into segments of bounded length. Each starts with a stem, a digest of all turns
 before it, and so continues the trie below the node that the stem stands for.
@@ -25,6 +25,7 @@ from quarterlens.llm.double_array import PARTS, SYMBOL, shard_parts
 from quarterlens.llm.tables import join_large, parts, settle, spread_out, with_extremes
 from quarterlens.operators.histories import longest_history
 from quarterlens.operators.ordering import number_rows, running_totals
+from quarterlens.operators.skew import look_up
 
 NODE_KEY = ["conv_id", "depth"]
 
@@ -144,9 +145,10 @@ def _node_parts(segments: DataFrame, shard_segments: int) -> tuple[DataFrame, Da
     shards = spread_out(dealt, parts(total, shard_segments), "shard").groupBy("shard")
     found = settle(shards.applyInArrow(shard_parts, PARTS))
 
-    merged = {name: f"sum({name}) OVER (PARTITION BY key)" for name in ("n_convs", *_BELOW)}
-    merged |= {"conv_id": "min(conv_id) OVER (PARTITION BY key)", "leads": "shard = min(shard) OVER (PARTITION BY key)"}
-    return derive(found.where("key IS NULL"), leads="true"), derive(found.where("key IS NOT NULL"), **merged)
+    outer, sums = found.where("key IS NOT NULL"), {name: f"sum({name})" for name in ("n_convs", *_BELOW)}
+    merged = summarize(outer, ["key"], conv_id="min(conv_id)", first_shard="min(shard)", **sums)
+    shared = derive(look_up(outer.drop("conv_id", *sums), merged, ["key"], "shard"), leads="shard = first_shard")
+    return derive(found.where("key IS NULL"), leads="true"), settle(shared.select(*found.columns, "leads"))
 
 
 def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
