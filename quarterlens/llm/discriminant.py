@@ -47,7 +47,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.75, shr
 
     The score is the probability of label 1 and depends on the text alone; null counts as empty. Texts are read
     once. Repeated rows each count, and other columns are ignored. Without examples of both classes, all rows
-    get the share of label 1, smoothed by one example of each.
+    get the share of label 1, smoothed by one example of each. An empty table stays empty. A task needs about
+    30 times its longest text in memory.
     """
     measured = settle(docs.select("doc_id", measure_texts(text_statistics, "array<double>").alias("statistics")))
     examples = measured.join(labels.select("doc_id", "label").where("label IN (0, 1)"), "doc_id")

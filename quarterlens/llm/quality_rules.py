@@ -69,7 +69,7 @@ def judge_documents(docs: DataFrame, model: ChainModel, min_content_share: float
     ``base_failed`` marks texts with under 10 words or over 20% of their words in repeated five-word windows;
     null and empty texts are among them. The others are kept if content lines hold ``min_content_share`` of
     their words. ``content_lines`` labels the lines that hold a word. Rows are treated one by one, without
-    a shuffle, and other columns are ignored.
+    a shuffle, and other columns are ignored. A task needs about 30 times its longest text in memory.
     """
     return docs.select("doc_id", _verdict(model, min_content_share).alias("verdict")).select("doc_id", "verdict.*")
 

@@ -104,7 +104,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, the probability of label 1.
 
-    It depends on the whole text and nothing else; null counts as empty. Rows are treated one by one.
+    It depends on the whole text and nothing else; null counts as empty. Rows are treated one by one,
+    other columns are ignored and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"coordinates": model.coordinates, "weights": model.weights})
     hash_bits = model.hash_bits

@@ -2,7 +2,9 @@
 
 import math
 import random
+import re
 import zlib
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -110,3 +112,33 @@ def test_one_quality_class_gives_its_smoothed_share(frame):
     docs = frame(DOCUMENTS, [(1, "One.", None), (2, "Two words.", None), (3, None, None)])
     scores = discriminant.score_quality(docs, frame(LABELS, [(1, 1), (2, 1)]))
     assert column(scores, "score") == pytest.approx([0.75] * 3)
+
+
+def test_toxicity_scores_are_those_of_plain_learners_over_unhashed_grams(frame):
+    def grams(text: str) -> set[tuple]:
+        words = re.findall(r"\w+", text.lower())
+        return {(), *zip(words), *zip(words, words[1:]), *((a, None, b) for a, b in zip(words, words[2:]))}
+
+    def weight(z: float, n: float) -> float:
+        return 0.0 if abs(z) <= 0.4 else (math.copysign(0.4, z) - z) / (1 + math.sqrt(n))
+
+    def score(state: dict, text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(*state.get(gram, (0, 0))) for gram in grams(text))))
+
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["Rude,", "kind", "not", "été!", "very"], k=rng.randint(0, 7))) for _ in range(60)]
+    marks = [int("Rude, very" in text) for text in texts]
+    docs = frame(DOCUMENTS, [(doc_id, text, None) for doc_id, text in enumerate(texts)])
+    turns, state = sorted(docs.selectExpr("xxhash64(doc_id, 137)", "doc_id").collect()), {}
+    for _ in range(2):
+        learners = [defaultdict(lambda: (0, 0), state) for _ in range(3)]
+        for turn, doc_id in turns * 3:
+            own = learners[turn % 3]
+            slope = score(own, texts[doc_id]) - marks[doc_id]
+            for gram in grams(texts[doc_id]):
+                z, n = own[gram]
+                own[gram] = z + slope - (math.sqrt(n + slope**2) - math.sqrt(n)) * weight(z, n), n + slope**2
+        state = {gram: np.mean([own[gram] for own in learners], axis=0) for gram in set().union(*learners)}
+
+    scores = toxicity_scores(docs, frame(LABELS, enumerate(marks)), l1=0.4, task_rows=20, epochs=2, passes=3)
+    assert column(scores, "score", "doc_id") == pytest.approx([score(state, text) for text in texts], abs=1e-4)
