@@ -26,9 +26,6 @@ from quarterlens.operators.skew import look_up
 # The first ranks come from sorting this many bytes of each suffix.
 _SEED_BYTES = 16
 
-# An anchor is crowded if fewer than this many of its size would fill a task.
-_ANCHORS_PER_TASK = 32
-
 _CLEANED = "struct<kept: binary, removed: array<struct<start: bigint, end: bigint>>>"
 _RUNS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -66,13 +63,12 @@ def _repeated_windows(stretches: DataFrame, min_bytes: int, task_stretches: int)
     """The windows of these stretches that also start in an earlier document.
 
     Only stretches with the same anchor can match. They are shuffled together once, and all sorts then run
-    in place. The positions of a crowded anchor are shuffled and salted instead.
+    in place. The positions of an anchor with too many stretches for a task are shuffled and salted instead.
     """
     # Periodic text keeps one anchor for long, so stretches are cut to at most ``min_bytes`` windows.
     pieces = derive(stretches, skipped=f"explode(sequence(0, length(data) - {min_bytes}, {min_bytes}))")
     pieces = derive(pieces, start="start + skipped", data=f"substring(data, skipped + 1, {2 * min_bytes - 1})")
-    too_many = f"count(*) > {task_stretches} / {_ANCHORS_PER_TASK}"
-    anchors = summarize(pieces, ["anchor"], crowded=too_many, shared="min(doc_id) < max(doc_id)")
+    anchors = summarize(pieces, ["anchor"], crowded=f"count(*) > {task_stretches}", shared="min(doc_id) < max(doc_id)")
     contested = look_up(pieces, settle(anchors.where("shared")), ["anchor"], "struct(doc_id, start)").where("shared")
     contested = settle(derive(contested, stretch="monotonically_increasing_id()").drop("length", "shared", "skipped"))
 
