@@ -100,7 +100,8 @@ def double_prefixes(stretches: DataFrame, min_bytes: int, salt_by: str | None) -
         f"substring(data, offset + 1, {half}) AS rank",
         f"substring(data, offset + {half + 1}, {known - half}) AS next_rank",
     )
-    alike = ["rank", "next_rank", "anchor"]
+    # With the anchor first, the rows that a sort compares lie close together in memory.
+    alike = ["anchor", "rank", "next_rank"]
     for step in steps:
         extremes = {"head": (F.min, "place"), "first_doc": (F.min, "doc_id"), "last_doc": (F.max, "doc_id")}
         ranked = with_extremes(pairs, alike, salt_by, **extremes).where("first_doc < last_doc")
