@@ -78,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     Every source gives its target, rounded to a word. Null is a source like any other, and a source
     without a positive weight gives nothing. Null and empty texts have size 0 and are never taken.
     Repeated rows each count, and other columns are ignored. The plan depends on the rows and the
-    recipe, not on their order or partitioning.
+    recipe, not on their order or partitioning. An empty table gives an empty mix.
     """
     measures = ("doc_id", "source", f"{_SOURCE_KEY} AS source_key", f"CAST(size({words('text')}) AS BIGINT) AS size")
     documents = settle(docs.selectExpr("monotonically_increasing_id() AS row_id", f"{DOC_KEY} AS doc_key", *measures))

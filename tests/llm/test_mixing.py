@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from quarterlens.llm import jobs, mixing
+from quarterlens.llm.tables import DOC_KEY
 from tests.llm.corpus import DOCUMENTS, odd_rows, plan_of, write_corpus
 from tests.support import assert_rows, records
 
@@ -41,6 +42,22 @@ def test_the_excess_of_exhausted_sources_is_reshared_by_weight(spark, tmp_path):
     assert taken == {"B": 100, "a": 267, "é": 533, None: 600}
 
 
+def test_the_mix_is_made_of_the_blocks_of_plainly_joined_sources(frame):
+    sizes = {"a": 200, "b": 45, "c": 155}
+    docs = frame(DOCUMENTS, numbered_words(sizes))
+    mix = mixing.mix_sources(docs, frame("source STRING, weight DOUBLE", [(name, 1.0) for name in sizes]), SMALL)
+    blocks = records(mixing.mixed_blocks(docs, mix))
+    laid_out = records(docs.selectExpr("*", f"xxhash64({DOC_KEY}, {SMALL.seed}) AS turn"), "turn")
+    for source, target in {"a": 255, "b": 90, "c": 255}.items():
+        words = [word for row in laid_out if row["source"] == source for word in row["text"].split()]
+        plain = {words[first]: words[first : first + 7] for first in range(0, len(words), 7)}
+        own = [block["words"] for block in blocks if block["source"] == source]
+        cut_short = [block for block in own if block != plain[block[0]]]
+        assert len(cut_short) <= 1 and all(block == plain[block[0]][: len(block)] for block in cut_short)
+        uses = Counter(block[0] for block in own)
+        assert sum(map(len, own)) == target and uses.keys() == plain.keys() and max(uses.values()) == 2
+
+
 def test_blocks_hold_the_planned_words_whatever_the_partitioning(frame):
     rows = numbered_words({"a": 400, "b": 90, "c": 210, "unwanted": 30})
     docs, weights = frame(DOCUMENTS, rows), frame("source STRING, weight DOUBLE", [("a", 1.0), ("b", 1.0), ("c", 2.0)])
