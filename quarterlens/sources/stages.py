@@ -94,7 +94,7 @@ def in_year_files(rows: DataFrame) -> DataFrame:
 
 def read_csv_by_header(stage: Location, schema: str) -> DataFrame:
     """Read CSV from other tools: the declared columns are found by name, and others, such as row numbers, dropped."""
-    texts = stage.spark.read.csv(stage.path, **_CSV, enforceSchema=False, mode="FAILFAST")
+    texts = stage.spark.read.csv(current(stage).path, **_CSV, enforceSchema=False, mode="FAILFAST")
     return texts.select(*(F.col(identifier(field.name)).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
