@@ -144,7 +144,8 @@ def test_a_second_report_in_a_quarter_counts_before_it_is_dropped(spark, tmp_pat
     )
     for split, size in (("in_sample", 1), ("out_of_sample", 4)):
         stored = read_rows(Path(folder.path, "build_keystats", split))
-        assert len(stored) == size and tuple(stored[0]) == KEYSTATS_COLUMNS
+        # The year names the folders, so a reader without a declared schema finds it last.
+        assert len(stored) == size and list(stored[0]) == sorted(KEYSTATS_COLUMNS, key="year".__eq__)
 
 
 def test_a_refreshed_panel_equals_a_rebuild_and_stays_so(spark, sample, lasting, folder):
