@@ -36,7 +36,7 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
     has the A id and the B id of every two tokens that overlap, as little-endian unsigned numbers of 16 bits, or
     of 32 if a vocabulary needs that.
 
-    A text that is null, empty or not spelled exactly by both sides has no tokens. A task needs about 150 times
+    A text that is null, empty or not spelled exactly by both sides has no tokens. A task needs about 200 times
     its longest text in memory. Every row gets a result, whatever its id, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"vocabularies": (vars(first), vars(second))})
