@@ -61,7 +61,7 @@ class Challenger:
 
 def fit_logistic(train: DataFrame, scaling: Scaling) -> Challenger:
     """Minimise the summed log loss plus half the squared weights. MLlib takes the mean loss, hence the division."""
-    estimator = LogisticRegression(regParam=1 / scaling.train_rows, standardization=False, tol=1e-9, **_COLUMNS)
+    estimator = LogisticRegression(regParam=1 / scaling.train_rows, standardization=False, **_COLUMNS)
     return _fit(estimator, train, scaling.inputs, scaling.train_rows)
 
 
