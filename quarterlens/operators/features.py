@@ -98,10 +98,11 @@ def first_report_per_quarter(panel: DataFrame, history: WindowSpec) -> DataFrame
     return marked.where("NOT (quarter <=> _previous)").drop("_previous")
 
 
-def key_statistics(panel: DataFrame, histories: Histories, trends: DataFrame) -> DataFrame:
+def key_statistics(panel: DataFrame, histories: Histories, trends: DataFrame | None = None) -> DataFrame:
     """The model input: keys, outcomes and all features, one row per ticker and quarter.
 
-    Extra reports within a quarter count in growth and trailing totals before they are dropped.
+    Extra reports within a quarter count in growth and trailing totals before they are dropped. The trend flags
+    are joined from ``trends``. Leave it out if the panel carries them: its rows then need no further shuffle.
     """
 
     def look_back(rows: DataFrame, history: WindowSpec) -> DataFrame:
@@ -110,5 +111,6 @@ def key_statistics(panel: DataFrame, histories: Histories, trends: DataFrame) ->
 
     rows = impute(panel.where("ticker IS NOT NULL"), histories)
     rows = with_graham_number(with_valuation(histories.apply(rows, look_back, filled=YEARLY_GROWTH_METRICS)))
-    flagged = rows.join(trends.select("ticker", "quarter", *TREND_FLAGS), ["ticker", "quarter"], "left")
-    return flagged.selectExpr(*KEYSTATS_COLUMNS).fillna(0, list(TREND_FLAGS))
+    if trends is not None:
+        rows = rows.join(trends.select("ticker", "quarter", *TREND_FLAGS), ["ticker", "quarter"], "left")
+    return rows.selectExpr(*KEYSTATS_COLUMNS).fillna(0, list(TREND_FLAGS))

@@ -76,9 +76,14 @@ def current_reports(loads: DataFrame) -> DataFrame:
     return keep_last(loads, REPORT_KEY, ["loaded_at"])
 
 
+def company_tickers(universe: DataFrame) -> DataFrame:
+    """Each listed company's ``source_name``, and its ``ticker`` as downloads spell it."""
+    return universe.selectExpr("source_name", "upper(ticker) AS ticker")
+
+
 def with_tickers(reports: DataFrame, histories: Histories, universe: DataFrame) -> DataFrame:
     """Add the price symbol as ``ticker``; null for a company that is not listed."""
-    return histories.left_join(reports, universe.selectExpr("source_name", "upper(ticker) AS ticker"), ["source_name"])
+    return histories.left_join(reports, company_tickers(universe), ["source_name"])
 
 
 def with_calendar_keys(rows: DataFrame) -> DataFrame:

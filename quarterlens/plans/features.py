@@ -6,14 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterlens.columns import METRICS, VALUATION_FEATURES
+from quarterlens.columns import METRICS, MOVING_AVERAGES, TREND_FLAGS, VALUATION_FEATURES
 from quarterlens.functions import derive, string
 from quarterlens.functions.dates import quarter_label
 from quarterlens.operators import features
 from quarterlens.operators.examples import split_by_cutoff
-from quarterlens.operators.panel import PANEL_KEY, panel_changes, quarterly_panel, with_prices
+from quarterlens.operators.histories import Histories
+from quarterlens.operators.panel import PANEL_KEY, panel_changes, quarterly_panel, with_market_data
 from quarterlens.operators.prices import with_index_close
-from quarterlens.operators.reports import changed_companies, distinct_reports, split_loads, with_tickers
+from quarterlens.operators.reports import changed_companies, distinct_reports, split_loads
 from quarterlens.operators.series import GROWTH_LAGS
 from quarterlens.operators.trends import quarter_end_trends
 from quarterlens.plans.inputs import Market, digest, input_version, price_version, read_loads, read_reports
@@ -71,17 +72,20 @@ def build_keystats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
     Both have a folder per year, so that scoring the latest quarters leaves the history unread.
     """
-    market = Market(spark, data_dir, settings)
-    # The trends already hold each quarter-end close, so the daily bars are reduced only once.
-    trends = checkpoint(quarter_end_trends(market.quotes, market.calendar))
-    quarter_prices = with_index_close(trends.select("ticker", "quarter", "date", "close"), market.index_bars)
-    reports, histories = read_reports(spark, data_dir, settings)
-    panel = quarterly_panel(reports, histories, market.universe, quarter_prices, settings.outperformance)
-    keystats = checkpoint(features.key_statistics(panel, histories, trends))
+    market, (reports, histories) = Market(spark, data_dir, settings), read_reports(spark, data_dir, settings)
+    keystats = checkpoint(keystats_from(market, reports, histories, settings.outperformance))
     splits = {name: in_year_files(rows) for name, rows in split_by_cutoff(keystats, settings.cutoff).items()}
     return store_splits(splits, job_folder(spark, "build_keystats", settings), partition_by=BY_YEAR)
 
 
+def keystats_from(market: Market, reports: DataFrame, histories: Histories, threshold: float) -> DataFrame:
+    """The model input of all periods. The trends hold each quarter-end close, so prices and flags come in one join."""
+    trends = quarter_end_trends(market.quotes, market.calendar)
+    quarter_ends = with_index_close(trends.drop(*MOVING_AVERAGES), market.index_bars)
+    panel = quarterly_panel(reports, histories, market.universe, quarter_ends, threshold, carried=list(TREND_FLAGS))
+    return features.key_statistics(panel, histories)
+
+
 def impute_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps in seven key metrics per company, from its history or from related figures."""
     return features.impute(*read_reports(spark, data_dir)).select(*PANEL_KEY, *features.FALLBACKS)
@@ -120,6 +124,6 @@ def graham_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def _priced_reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Reports with trailing totals and the latest ``close`` by their quarter's end, even after the study period."""
     market, (reports, histories) = Market(spark, data_dir, settings), read_reports(spark, data_dir)
-    listed = with_tickers(features.with_trailing_totals(reports, histories), histories, market.universe)
+    totals = features.with_trailing_totals(reports, histories)
     priced_in = f"least({quarter_label('date')}, {string(market.last_quarter)})"
-    return with_prices(derive(listed, quarter=priced_in), histories, market.closes())
+    return with_market_data(derive(totals, quarter=priced_in), histories, market.universe, market.closes())

@@ -9,7 +9,7 @@ import pytest
 from quarterlens.columns import METRICS
 from quarterlens.operators import features as operators
 from quarterlens.operators.histories import SHORT_HISTORY
-from quarterlens.operators.panel import with_prices
+from quarterlens.operators.panel import with_market_data, with_prices
 from quarterlens.operators.reports import COMPANY_HISTORIES, company_histories, with_tickers
 from quarterlens.operators.series import forward_returns
 from quarterlens.plans import features, features_sql, reports, reports_sql
@@ -70,6 +70,29 @@ def test_joins_spread_one_much_restated_report_over_the_tasks(spark, frame):
         )
 
 
+@pytest.mark.parametrize("block_rows", [None, 2])
+def test_reports_get_their_own_quarter_under_each_listing(frame, block_rows):
+    listings = [("twice", "a"), ("twice", "B"), ("same symbol", "A"), ("unpriced", "U")]
+    closes = [("A", "2023Q1", 1.0), ("A", "2023Q2", None), ("B", "2023Q1", 2.0), ("NOT LISTED", "2023Q1", 3.0)]
+    expected = [
+        ("twice", "2023Q1", "A", 1.0),
+        ("twice", "2023Q1", "B", 2.0),
+        ("same symbol", "2023Q1", "A", 1.0),
+        ("same symbol", "2023Q2", "A", None),
+        ("same symbol", "2023Q3", "A", None),
+        ("unpriced", "2023Q1", "U", None),
+        ("unlisted", "2023Q1", None, None),
+    ]
+    loads = {(name, quarter, quarter_end(0), LOADED) for name, quarter, _, _ in expected}
+    priced = with_market_data(
+        frame("source_name STRING, quarter STRING, date DATE, loaded_at TIMESTAMP", loads),
+        replace(COMPANY_HISTORIES, block_rows=block_rows),
+        frame("source_name STRING, ticker STRING", listings),
+        frame("ticker STRING, quarter STRING, close DOUBLE", closes),
+    )
+    assert_rows(priced.select("source_name", "quarter", "ticker", "close"), expected)
+
+
 def hourly(number: int) -> str:
     return (LOADED + timedelta(hours=number)).isoformat()
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarterlens import Settings
+from quarterlens.operators.panel import quarterly_panel
 from quarterlens.plans import features, features_sql, inputs, prices, prices_sql
 from quarterlens.session import concurrently
 from quarterlens.sources.bucketed import share_bucketed
@@ -77,6 +78,18 @@ def test_no_shuffle_lies_between_stored_quotes_and_a_tickers_windows(spark, samp
     assert "- Exchange " not in plan
 
 
+def test_prices_and_flags_reach_the_reports_in_one_row_per_company(spark, sample, sharing):
+    market, (reports, histories) = inputs.Market(spark, sample, sharing), inputs.read_reports(spark, sample)
+    panel = quarterly_panel(reports, histories, market.universe, market.quarter_prices(), 0.1)
+    keystats = features.keystats_from(market, reports, histories, 0.1)
+    for rows in (panel, keystats, features.valuation_metrics(spark, sample, sharing)):
+        with configured(spark, NO_BROADCASTS):
+            plan = re.sub(r"#\d+", "", executed_plan(rows))
+        # Reloads are merged, then reports go to their company. The list goes to its prices and back.
+        keys = re.findall(r"- Exchange hashpartitioning\((\w+(?:, [a-z]\w+)?)", plan)
+        assert sorted(keys) == ["source_name", "source_name", "source_name, date", "ticker"]
+
+
 def test_stored_quotes_reach_their_window_without_a_sort(spark, sample, sharing):
     plan = executed_plan(inputs.Market(spark, sample, sharing).daily_prices())
     assert "Window" in plan and "Sort " not in plan
