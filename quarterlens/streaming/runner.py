@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quarterlens.plans.inputs import digest
 from quarterlens.sources.schemas import INPUT_TABLES
-from quarterlens.sources.stages import is_finished, read_stage
+from quarterlens.sources.stages import is_finished, read_stage, replacing
 from quarterlens.sources.storage import Location
 from quarterlens.sources.tables import table_path
 
@@ -107,16 +107,21 @@ def catch_up(folder: Location, /, **writers: DataStreamWriter) -> None:
 
 
 def _deliver_file(file: Location, schema: str, folder: Location) -> Location:
+    def add_files(rows: DataFrame, target: Location) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(target.path, "append")
+
     arrivals, receipt = folder / "arrivals", folder / "delivered" / digest(file.fingerprint())
     if receipt.exists():
         return arrivals
-    rows, mode = read_stage(file, schema), "overwrite"
+    rows = read_stage(file, schema)
     if is_finished(arrivals):
         delivered = read_stage(arrivals, schema)
         if not delivered.exceptAll(rows).isEmpty():
             raise ValueError(f"{file.path} has lost rows that were already streamed; use a new output_dir")
-        rows, mode = rows.exceptAll(delivered), "append"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(arrivals.path, mode)
+        add_files(rows.exceptAll(delivered), arrivals)
+    else:
+        with replacing(arrivals) as draft:
+            add_files(rows, draft)
     receipt.write_text(file.path)
     return arrivals
 

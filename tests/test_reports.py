@@ -8,6 +8,7 @@ import pytest
 from quarterlens import Settings
 from quarterlens.columns import KEYSTATS_COLUMNS
 from quarterlens.plans import features, features_sql, reports
+from quarterlens.sources.exports import read_company_folders, write_company_folders
 from tests.builders import bar, history, index_bar, load, quarter_end
 from tests.support import (
     INF,
@@ -92,6 +93,24 @@ def test_exports_keep_any_name_and_a_rerun_replaces_only_its_companies(spark, tm
     assert [line.split(",")[0] for line in file.read_text().splitlines()] == ["date", MARCH, JUNE]
 
 
+def test_an_export_is_replaced_wholly_or_not_at_all_and_loses_no_file(frame, folder):
+    def export(*revenues: tuple[str, float], formula: str = "revenue") -> None:
+        rows = frame("source_name STRING, revenue DOUBLE", revenues)
+        write_company_folders(rows.selectExpr("source_name", f"DATE '{MARCH}' AS date", formula), folder / "export")
+
+    def exported():
+        return read_company_folders(folder / "export", "date DATE, revenue DOUBLE").drop("date")
+
+    export(("A", 1.0), ("B", 0.1 + 0.2))
+    first_files = {file.name for file in Path(folder.path).rglob("*.csv")}
+    with pytest.raises(Exception, match="stop"):
+        export(("A", 2.0), ("C", -1.0), formula="IF(revenue > 0, revenue, raise_error('stop')) AS revenue")
+    assert_rows(exported(), [("A", 1.0), ("B", 0.1 + 0.2)])
+    export(("A", 2.0), ("C", 3.0))
+    assert sorted(map(tuple, exported().collect())) == [("A", 2.0), ("B", 0.1 + 0.2), ("C", 3.0)]
+    assert first_files < {file.name for file in Path(folder.path).rglob("*.csv")}
+
+
 def test_imputation(spark, tmp_path):
     gaps = history("GAPS", epsearningspershare=[None, 2, None, 4], netincome=[9] * 4, sharesoutstanding=[1] * 4)
     never = history(

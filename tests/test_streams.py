@@ -198,3 +198,12 @@ def test_scores_come_from_the_same_model_after_a_restart(spark, tmp_path, lastin
     by_ticker = {row["ticker"]: (row["complete"], row["p1"], row["picked"]) for row in scored}
     assert len(scored) == 4 * 10 + 3
     assert by_ticker["LATE"] == by_ticker["EARLY"] and by_ticker["GAPPY"] == (False, None, None)
+
+
+def test_an_unfinished_copy_of_a_single_file_is_neither_streamed_nor_removed(spark, sample, lasting, folder):
+    # A made-up remnant of a write that stopped halfway.
+    (folder / "stream_run_quality/arrivals/remnant.parquet").write_text("cut off")
+    data = str(Path(sample).with_name("sf0.001"))
+    assert_matches_sql(scores.stream_run_quality(spark, data, lasting), data, results_sql.RUN_QUALITY)
+    (remnant,) = Path(folder.path).glob("*/_arrivals.replaced/*/remnant.parquet")
+    assert remnant.read_text() == "cut off"
