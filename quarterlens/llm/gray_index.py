@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +24,39 @@ from pyspark.sql import functions as F
 
 from quarterlens.functions import derive, summarize
 from quarterlens.llm.components import LINKS, merge, stars
-from quarterlens.llm.tables import settle
+from quarterlens.llm.tables import parts, settle, spread_out
 from quarterlens.operators.ordering import number_rows
 
 _UPPER_FANOUT = 32
 _LOWER_FANOUT = 4
 _MOST_KEY_BITS = 40
+_MOST_BLOCKS = 32
 _PAIRS_AT_ONCE = 8192
+_TASK_ENTRIES = 1 << 19
 
+# Sorting and storing an entry of the index is reckoned at this many comparisons of two fingerprints.
+_ENTRY_COST = 200
 
-def near_links(fingerprints: DataFrame, max_distance: int, key_blocks: int = 2, page_size: int = 4096) -> DataFrame:
+
+def near_links(
+    fingerprints: DataFrame, max_distance: int, key_blocks: int | None = None, page_size: int = 4096
+) -> DataFrame:
     """Links (``node``, ``root``) that connect exactly the fingerprints that chains of near ones connect.
 
     Near means at most ``max_distance`` differing bits. A pair of pages reports a spanning forest, not
     its pairs, so a dense group gives few links. The result's components do not depend on the last two
-    arguments: more ``key_blocks`` make the index larger and the search in it shorter.
+    arguments: more ``key_blocks`` make the index larger and the search in it shorter. By default they
+    follow from the number of rows.
     """
-    blocks = max_distance + key_blocks
-    if max_distance < 0 or not 1 <= key_blocks <= blocks <= 32:
-        raise ValueError("max_distance must be at least 0, key_blocks at least 1 and their sum at most 32")
-    width = min(64 // blocks, _MOST_KEY_BITS // key_blocks)
+    fewest = 2 if key_blocks is None else key_blocks
+    if max_distance < 0 or not 1 <= fewest <= _MOST_BLOCKS - max_distance:
+        raise ValueError(f"max_distance must be at least 0, key_blocks at least 1 and their sum at most {_MOST_BLOCKS}")
+    count = fingerprints.count()
+    key_blocks = key_blocks or cheapest_key_blocks(count, max_distance)
+    blocks, width = max_distance + key_blocks, _block_bits(max_distance, key_blocks)
     keys = list(combinations(range(blocks), key_blocks))
-    pages, page_count = _pages(fingerprints, keys, blocks, width, page_size)
+    distinct = spread_out(fingerprints.select("fingerprint").distinct(), parts(count * len(keys), _TASK_ENTRIES))
+    pages, page_count = _pages(distinct, keys, blocks, width, page_size)
 
     pairs = _page_pairs(pages.drop("members"), page_count, max_distance)
     pairs = pairs.join(pages.selectExpr("node AS first", "bit_order", "members AS first_members"), "first")
@@ -60,12 +72,28 @@ def near_links(fingerprints: DataFrame, max_distance: int, key_blocks: int = 2,
     return pairs.select("bit_order", "first_members", "second_members").mapInArrow(search, LINKS)
 
 
+def cheapest_key_blocks(count: int, max_distance: int) -> int:
+    """How many blocks, from two on, make the key for which indexing and searching ``count`` fingerprints costs least.
+
+    An entry is compared with those that share its key, so a fixed key would make the search quadratic in the end.
+    """
+
+    def cost(key_blocks: int) -> float:
+        sharing = count / 2 ** (key_blocks * _block_bits(max_distance, key_blocks))
+        return comb(max_distance + key_blocks, key_blocks) * (_ENTRY_COST + sharing)
+
+    return min(range(2, _MOST_BLOCKS - max_distance + 1), key=cost)
+
+
+def _block_bits(max_distance: int, key_blocks: int) -> int:
+    return min(64 // (max_distance + key_blocks), _MOST_KEY_BITS // key_blocks)
+
+
 def _pages(
-    fingerprints: DataFrame, keys: Sequence[Sequence[int]], blocks: int, width: int, page_size: int
+    distinct: DataFrame, keys: Sequence[Sequence[int]], blocks: int, width: int, page_size: int
 ) -> tuple[DataFrame, int]:
     """The index's pages in Gray order, each with its shared bits and range of keys, and a bound on their numbers."""
     codes = ", ".join(_reordered([*key, *sorted(set(range(blocks)) - set(key))], width) for key in keys)
-    distinct = fingerprints.select("fingerprint").distinct()
     entries = distinct.selectExpr("fingerprint", f"posexplode(array({codes})) AS (bit_order, rank)")
     for shift in (1, 2, 4, 8, 16, 32):
         entries = derive(entries, rank=f"rank ^ shiftrightunsigned(rank, {shift})")
@@ -103,7 +131,8 @@ def _page_pairs(pages: DataFrame, page_count: int, max_distance: int) -> DataFra
     span = 1
     while span * _UPPER_FANOUT < page_count:
         span *= _UPPER_FANOUT
-    pairs = pages.sparkSession.sql("SELECT 0L AS first, 0L AS second")
+    root = f"node DIV {span * _UPPER_FANOUT}"
+    pairs = pages.selectExpr(f"{root} AS first", f"{root} AS second").distinct()
     while span:
         factored = {"ones": "bit_and(ones)", "zeros": "bit_and(zeros)", "low": "min(low)", "high": "max(high)"}
         nodes = summarize(derive(pages, node=f"node DIV {span}"), ["node"], **factored)

@@ -9,9 +9,9 @@ import xxhash
 
 from quarterlens.llm import jobs, simhash
 from quarterlens.llm.components import LINKS, connected_components
-from quarterlens.llm.gray_index import near_links
+from quarterlens.llm.gray_index import cheapest_key_blocks, near_links
 from tests.llm.corpus import odd_rows
-from tests.support import assert_rows, records
+from tests.support import assert_rows, executed_plan, records
 
 
 def plain_fingerprint(text):
@@ -38,7 +38,9 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, small_sample, small_te
     assert_rows(jobs.group_near_duplicates(spark, small_sample), [(n, f"{prints[n]:016x}", roots[n]) for n in prints])
 
 
-@pytest.mark.parametrize(("distance", "key_blocks", "page_size"), [(4, 2, 4096), (4, 2, 20), (3, 1, 64)])
+@pytest.mark.parametrize(
+    ("distance", "key_blocks", "page_size"), [(4, 2, 4096), (4, 2, 20), (3, 1, 64), (4, 3, 500), (4, 4, 700)]
+)
 def test_the_index_loses_no_link_in_crowds_and_chains(frame, distance, key_blocks, page_size):
     rng = random.Random(7)
 
@@ -58,6 +60,24 @@ def test_the_index_loses_no_link_in_crowds_and_chains(frame, distance, key_block
     assert smallest_reachable(nodes, [(link["node"], link["root"]) for link in links]) == expected
 
 
+def test_keys_grow_with_the_corpus_so_that_one_never_fills_a_page():
+    key_bits = {2: 20, 3: 27, 4: 32, 5: 35}
+    chosen = {10**power: cheapest_key_blocks(10**power, max_distance=4) for power in range(13)}
+    assert list(chosen.values()) == sorted(chosen.values()) and set(chosen.values()) == set(key_bits)
+    assert all(count / 2 ** key_bits[blocks] < 512 for count, blocks in chosen.items())
+
+
+@pytest.mark.parametrize(("distance", "key_blocks"), [(-1, None), (31, None), (4, 0), (4, 29)])
+def test_impossible_layouts_are_refused(frame, distance, key_blocks):
+    with pytest.raises(ValueError, match="max_distance"):
+        near_links(frame("fingerprint BIGINT", []), distance, key_blocks)
+
+
+def test_the_descent_joins_on_keys_alone(spark):
+    plan = executed_plan(near_links(spark.range(300).selectExpr("xxhash64(id) AS fingerprint"), 4, page_size=50))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
+
+
 def test_components_span_many_tasks(frame):
     chain = random.Random(8).sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(900, 1100) if leaf != 1000), (5000, 5001)]
