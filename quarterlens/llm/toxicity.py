@@ -3,12 +3,16 @@
 FTRL (McMahan et al., KDD 2013) gives every coordinate its own learning rate, and its L1 threshold leaves
 nearly all weights at exactly zero, so the model is small. It learns one example at a time. Here several
 learners take a share of the examples each, side by side, and their states are averaged after every epoch.
+
+A text has hundreds of grams, and one rare word may decide its label. So that the others do not soak up that
+word's gradient, each gram enters with its log-count ratio between the classes (Wang and Manning, ACL 2012).
+These values are folded into the weights at the end, and scoring knows nothing of them.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 
@@ -31,6 +35,9 @@ _GRAMS = ((0,), (0, 1), (0, 2))
 _STATE_SLICES = 16
 _BATCH_EXAMPLES = 4096
 
+# Texts as their coordinates, each with its label.
+_Examples = Iterator[tuple[np.ndarray, int]]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -40,6 +47,8 @@ class Training:
         hash_bits: the model has 2 ** hash_bits coordinates, which bounds all that is broadcast or collected.
         alpha, beta: a coordinate's rate is alpha / (beta + root of its summed squared gradients).
         l1, l2: penalties.
+        prior_rows: neutral examples added to each gram's counts, so that chance gives no rare gram a large value.
+        pair_value: the value of a gram of two words, against that of a single word with the same counts.
         max_train_rows: the labelled documents that are used at most, as a seeded sample.
         task_rows: examples per learner, on average.
         epochs: times that the learners' states are averaged.
@@ -50,8 +59,10 @@ class Training:
     hash_bits: int = 20
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 4.0
     l2: float = 0.0
+    prior_rows: float = 8.0
+    pair_value: float = 0.25
     max_train_rows: int = 50_000
     task_rows: int = 4096
     epochs: int = 3
@@ -63,11 +74,19 @@ class Training:
         beyond_threshold = np.clip(pulls, -self.l1, self.l1) - pulls
         return beyond_threshold / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, features: np.ndarray, label: int) -> None:
-        """Update the ``state``, a row of both sums per coordinate, by one example."""
+    def values(self, counts: np.ndarray) -> np.ndarray:
+        """Each coordinate's value in a text that has it, from a row of the examples of either label that do."""
+        shares = (counts[0] + 1) / (counts[0].sum() + 2)
+        values = np.abs(np.diff(np.log(counts / shares + self.prior_rows))).ravel()
+        values[len(values) // 2 :] *= self.pair_value
+        values[0] = 1
+        return values
+
+    def learn(self, state: np.ndarray, features: np.ndarray, label: int, values: np.ndarray | float = 1.0) -> None:
+        """Update the ``state``, a row of both sums per coordinate, by one example with these values of its features."""
         pulls, squares = state.take(features, axis=0).T
         weights = self.weights(pulls, squares)
-        gradient = probability(weights.sum()) - label
+        gradient = (probability((weights * values).sum()) - label) * values
         grown = squares + gradient**2
         state[features, 0] = pulls + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
         state[features, 1] = grown
@@ -94,10 +113,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     dealt = examples.withColumn("learner", F.pmod(turn, F.lit(parts(sample.count(), training.task_rows))))
     examples = settle(dealt.repartition("learner").sortWithinPartitions("learner", turn, "text"))
 
-    state = np.zeros((2**training.hash_bits, 2), np.float32)
+    values, state = training.values(_class_counts(examples, training.hash_bits)), _zero_sums(training.hash_bits)
     for _ in range(training.epochs):
-        state = _epoch(examples, state, training)
-    weights = training.weights(*state.T)
+        state = _epoch(examples, state, values, training)
+    weights = training.weights(*state.T) * values
     return ToxicityModel(training.hash_bits, np.flatnonzero(weights), weights[weights != 0])
 
 
@@ -120,7 +139,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def hashed_grams(text: bytes, hash_bits: int) -> np.ndarray:
-    """The distinct coordinates of a text's grams, ascending. Coordinate 0, the intercept, is always there."""
+    """The distinct coordinates of a text's grams, ascending. Coordinate 0, the intercept, is always there.
+
+    Single words have the lower half of the coordinates to themselves, so the far more numerous pairs blur none.
+    """
     words = text.decode(errors="replace").lower().encode().translate(_SEPARATORS).split()
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     found = [np.zeros(1, np.uint64)]
@@ -128,31 +150,61 @@ def hashed_grams(text: bytes, hash_bits: int) -> np.ndarray:
         grams = np.full(max(len(words) - places[-1], 0), kind << 32, np.uint64)
         for place in places:
             grams = scramble(grams ^ hashes[place : place + len(grams)])
-        found.append(grams >> 64 - hash_bits)
+        found.append((grams >> 65 - hash_bits) + (len(places) > 1) * 2 ** (hash_bits - 1))
     coordinates = np.sort(np.concatenate(found).astype(np.int32))
     return coordinates[np.diff(coordinates, prepend=-1) > 0]
 
 
-def _epoch(examples: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
-    """Let each learner go on from ``state``, and average the results slice by slice. Partitions play no part."""
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+def _zero_sums(hash_bits: int) -> np.ndarray:
+    return np.zeros((2**hash_bits, 2), np.float32)
+
+
+def _class_counts(examples: DataFrame, hash_bits: int) -> np.ndarray:
+    """Per coordinate, how many examples of label 0 and of label 1 have it."""
+
+    def count(share: _Examples) -> np.ndarray:
+        counts = _zero_sums(hash_bits)
+        for features, label in share:
+            counts[features, label] += 1
+        return counts
+
+    return _over_learners(examples, hash_bits, count, np.sum)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _epoch(examples: DataFrame, state: np.ndarray, values: np.ndarray, training: Training) -> np.ndarray:
+    """Let each learner go on from ``state``, and average the results."""
+    shared = examples.sparkSession.sparkContext.broadcast({"state": state, "values": values})
+
+    def learn(share: _Examples) -> np.ndarray:
+        own = shared.value["state"].copy()
+        while held := list(islice(share, _BATCH_EXAMPLES)):
+            for features, label in held * training.passes:
+                training.learn(own, features, label, shared.value["values"].take(features))
+        return own
+
+    averaged = _over_learners(examples, training.hash_bits, learn, np.mean)
+    shared.destroy()
+    return averaged
+
+
+def _over_learners(
+    examples: DataFrame, hash_bits: int, work: Callable[[_Examples], np.ndarray], combine: Callable[..., np.ndarray]
+) -> np.ndarray:
+    """Get two sums per coordinate from each learner's share, and combine them slice by slice, in a fixed order."""
+
+    def per_learner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["learner"], batch["text"], batch["label"]))
         for _, share in groupby(rows, key=lambda row: row[0].as_py()):
-            own = shared.value.copy()
-            hashed = ((hashed_grams(text.as_py(), training.hash_bits), label.as_py()) for _, text, label in share)
-            while held := list(islice(hashed, _BATCH_EXAMPLES)):
-                for example in held * training.passes:
-                    training.learn(own, *example)
+            own = work((hashed_grams(text.as_py(), hash_bits), label.as_py()) for _, text, label in share)
             slices = [part.tobytes() for part in np.array_split(own, _STATE_SLICES)]
             yield pa.record_batch({"slice": np.arange(_STATE_SLICES), "sums": slices})
 
-    def average(slices: pa.Table) -> pa.Table:
+    def per_slice(slices: pa.Table) -> pa.Table:
         sums = [np.frombuffer(part, np.float32) for part in sorted(slices["sums"].to_pylist())]
-        return pa.table({"slice": slices["slice"][:1], "sums": [np.mean(sums, axis=0).tobytes()]})
+        return pa.table({"slice": slices["slice"][:1], "sums": [combine(sums, axis=0).tobytes()]})
 
     schema = "slice BIGINT, sums BINARY"
-    slices = sorted(examples.mapInArrow(learn, schema).groupBy("slice").applyInArrow(average, schema).collect())
-    shared.destroy()
-    return np.frombuffer(b"".join(row.sums for row in slices), np.float32).reshape(-1, 2) if slices else state
+    slices = sorted(examples.mapInArrow(per_learner, schema).groupBy("slice").applyInArrow(per_slice, schema).collect())
+    if not slices:
+        return _zero_sums(hash_bits)
+    return np.frombuffer(b"".join(row.sums for row in slices), np.float32).reshape(-1, 2)

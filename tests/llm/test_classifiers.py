@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +37,7 @@ def test_held_out_documents_are_classified_well(spark, sample, job, label, thres
     held_out = [row for row in read_rows(folder / "labels.parquet") if is_held_out(row["doc_id"])]
     truth, predicted = np.array([(row[label], rows[row["doc_id"]]["predicted"]) for row in held_out]).T
     assert (truth == predicted).mean() > 0.96
-    assert min(predicted[truth == 1].mean(), 1 - predicted[truth == 0].mean()) > 0.75
+    assert min(predicted[truth == 1].mean(), 1 - predicted[truth == 0].mean()) > 0.85
 
 
 @pytest.mark.parametrize("job", [job for job, *_ in JOBS])
@@ -122,8 +123,14 @@ def test_toxicity_scores_are_those_of_plain_learners_over_unhashed_grams(frame):
     def weight(z: float, n: float) -> float:
         return 0.0 if abs(z) <= 0.4 else (math.copysign(0.4, z) - z) / (1 + math.sqrt(n))
 
+    @cache
+    def value(gram: tuple) -> float:
+        holders = [mark for text, mark in zip(texts, marks) if gram in grams(text)]
+        clean, toxic = (holders.count(mark) * (len(marks) + 2) / (marks.count(mark) + 1) + 8 for mark in (0, 1))
+        return abs(math.log(toxic / clean)) * (1 if len(gram) == 1 else 0.25) if gram else 1
+
     def score(state: dict, text: str) -> float:
-        return 1 / (1 + math.exp(-sum(weight(*state.get(gram, (0, 0))) for gram in grams(text))))
+        return 1 / (1 + math.exp(-sum(weight(*state.get(gram, (0, 0))) * value(gram) for gram in grams(text))))
 
     rng = random.Random(9)
     texts = [" ".join(rng.choices(["Rude,", "kind", "not", "été!", "very"], k=rng.randint(0, 7))) for _ in range(60)]
@@ -134,9 +141,9 @@ def test_toxicity_scores_are_those_of_plain_learners_over_unhashed_grams(frame):
         learners = [defaultdict(lambda: (0, 0), state) for _ in range(3)]
         for turn, doc_id in turns * 3:
             own = learners[turn % 3]
-            slope = score(own, texts[doc_id]) - marks[doc_id]
+            error = score(own, texts[doc_id]) - marks[doc_id]
             for gram in grams(texts[doc_id]):
-                z, n = own[gram]
+                (z, n), slope = own[gram], error * value(gram)
                 own[gram] = z + slope - (math.sqrt(n + slope**2) - math.sqrt(n)) * weight(z, n), n + slope**2
         state = {gram: np.mean([own[gram] for own in learners], axis=0) for gram in set().union(*learners)}
 
