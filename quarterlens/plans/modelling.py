@@ -18,6 +18,7 @@ from quarterlens.models.forest import Forest, ForestSpec, fit_forest, score_with
 from quarterlens.models.trees import tree_shapes
 from quarterlens.models.tuning import TUNED_SETTINGS, Grid, search_grid
 from quarterlens.models.validation import cross_validate, walk_forward
+from quarterlens.models.votes import errors_by_leaf_size
 from quarterlens.operators.evaluation import CELL_COUNTS, class_quality, confusion_cells, outcome_counts
 from quarterlens.operators.examples import EXAMPLE_KEY
 from quarterlens.plans.inputs import model_input, read_examples, read_train_and_test, tuned_spec
@@ -85,6 +86,21 @@ def forest_tree_audit(spark: SparkSession, data_dir: str, settings: Settings = D
     return tree_shapes(Forest.read_nodes(model))
 
 
+def leaf_size_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, spec: ForestSpec | None = None
+) -> DataFrame:
+    """Show by leaf size how well a forest's rules hold in the held-out quarters, to choose its least sizes by.
+
+    Where ``test_error`` is far above ``claimed_error``, leaves of that size have learnt noise. The
+    forest, by default the tuned one, is stored as ``model``.
+    """
+    model = job_folder(spark, "leaf_size_errors", settings) / "model"
+    train, test = read_train_and_test(spark, data_dir, settings, BACKTEST_FEATURES)
+    forest = fit_forest(train, BACKTEST_FEATURES, spec or tuned_spec(settings))
+    forest.save(model)
+    return errors_by_leaf_size(Forest.read_nodes(model), forest, test)
+
+
 def feature_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, counts: Sequence[int] = FEATURE_COUNTS
 ) -> DataFrame:

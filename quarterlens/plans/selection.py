@@ -12,6 +12,7 @@ from quarterlens.functions.arithmetic import defined
 from quarterlens.functions.dates import QUARTERS_PER_YEAR, first_day_of, quarter_of
 from quarterlens.models.forest import Forest, fit_forest
 from quarterlens.models.shapley import contributions
+from quarterlens.models.votes import with_vote_spread
 from quarterlens.operators.examples import EXAMPLE_KEY, candidates, labelled_examples
 from quarterlens.operators.picks import PICKED_TICKERS, index_year_returns, stock_year_returns
 from quarterlens.operators.prices import quarterly_closes
@@ -19,7 +20,7 @@ from quarterlens.operators.sheets import unpivot_sheets
 from quarterlens.plans.inputs import latest_quarters, model_input, read_keystats, tuned_spec
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.stages import store
-from quarterlens.sources.storage import checkpoint, job_folder
+from quarterlens.sources.storage import Location, checkpoint, job_folder
 from quarterlens.sources.tables import read_table, small_table
 
 
@@ -50,14 +51,30 @@ def explain_picks(
     ``baseline``. The explained forest is stored as ``model``. Without examples there is nothing to explain.
     """
     keystats, model = read_keystats(spark, data_dir, settings), job_folder(spark, "explain_picks", settings) / "model"
-    forest = fit_selection_forest(keystats, settings, features)
-    forest.save(model)
-    rows = candidates(keystats, quarters or latest_quarters(settings)).where(f"{forest.train_rows} > 0")
-    scored = checkpoint(forest.score(rows.select(*EXAMPLE_KEY, *features)))
+    forest, scored = _store_and_score(keystats, model, settings, quarters, features)
     shares = ("feature", "value", "contribution", "baseline", "p1", "prediction AS picked")
     return contributions(Forest.read_nodes(model), forest, scored).selectExpr(*EXAMPLE_KEY, *shares)
 
 
+def pick_confidence(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    quarters: Sequence[str] | None = None,
+    features: Sequence[str] = SELECTION_FEATURES,
+) -> DataFrame:
+    """Show which decisions of ``select_stocks`` the trees agree on, and which another seed might reverse.
+
+    A decision is ``firm`` if its score ``p1`` is more than two standard errors from one half. The forest is
+    stored as ``model``. Without examples there are no rows.
+    """
+    keystats, model = read_keystats(spark, data_dir, settings), job_folder(spark, "pick_confidence", settings) / "model"
+    forest, scored = _store_and_score(keystats, model, settings, quarters, features)
+    agreement = ("trees_for", "standard_error", "abs(p1 - 0.5D) > 2 * standard_error AS firm")
+    spread = with_vote_spread(Forest.read_nodes(model), forest, scored)
+    return spread.selectExpr(*EXAMPLE_KEY, "p1", "prediction AS picked", *agreement)
+
+
 def replay_selection(
     spark: SparkSession,
     data_dir: str,
@@ -105,3 +122,13 @@ def pick_lists(scored: DataFrame, quarters: Sequence[str], forest: Forest, **agg
             *aggregates,
         )
     )
+
+
+def _store_and_score(
+    keystats: DataFrame, model: Location, settings: Settings, quarters: Sequence[str] | None, features: Sequence[str]
+) -> tuple[Forest, DataFrame]:
+    """The selection forest, stored as ``model``, and the candidates that it scored; none if it saw no examples."""
+    forest = fit_selection_forest(keystats, settings, features)
+    forest.save(model)
+    rows = candidates(keystats, quarters or latest_quarters(settings)).where(f"{forest.train_rows} > 0")
+    return forest, checkpoint(forest.score(rows.select(*EXAMPLE_KEY, *features)))
