@@ -56,10 +56,11 @@ def replacing(stage: Location) -> Iterator[Location]:
 
 
 def current(stage: Location) -> Location:
-    """Where the stage's content lies now: in its place, unless a replacement was cut short."""
+    """Where the stage's content lies now: in its place, unless a replacement of it or of its folder was cut short."""
     if stage.exists():
         return stage
-    outgoing = stage.beside("outgoing")
+    folder, name = stage.split()
+    outgoing = stage.beside("outgoing") if folder.exists() else folder.beside("outgoing") / name
     return outgoing if outgoing.exists() else stage
 
 
@@ -68,7 +69,7 @@ def write_stage(
 ) -> None:
     """Replace the stage with these rows, wholly or not at all, in one subfolder per value of ``partition_by``."""
     with replacing(stage) as draft:
-        rows.write.save(draft.path, file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[file_format])
+        _save(rows, draft, file_format, partition_by)
 
 
 def read_stage(stage: Location, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
@@ -109,12 +110,17 @@ def store(
 def store_splits(
     splits: Mapping[str, DataFrame], folder: Location, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store each part of a table under its name, and read them back together with that name as ``split``."""
+    """Store each part of a table under its name, and read them back together with that name as ``split``.
+
+    The whole folder is replaced in one step, so a row that changes sides is never in two parts or in none.
+    """
 
-    def store_split(name: str) -> DataFrame:
-        return store(splits[name], folder / name, file_format, partition_by).withColumn("split", F.lit(name))
+    def read_split(name: str) -> DataFrame:
+        return read_stage(folder / name, splits[name].schema, file_format).withColumn("split", F.lit(name))
 
-    return reduce(DataFrame.unionByName, concurrently(folder.spark, store_split, splits))
+    with replacing(folder) as draft:
+        concurrently(folder.spark, lambda name: _save(splits[name], draft / name, file_format, partition_by), splits)
+    return reduce(DataFrame.unionByName, concurrently(folder.spark, read_split, splits))
 
 
 def store_all(folder: Location, /, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -146,3 +152,7 @@ def share_stage(rows: DataFrame, folder: Location) -> DataFrame:
     """
     finished = next((name for name in folder.names() if is_finished(folder / name)), None)
     return read_stage(folder / finished, rows.schema) if finished else store(rows, folder / unique_name())
+
+
+def _save(rows: DataFrame, new_folder: Location, file_format: str, partition_by: Sequence[str]) -> None:
+    rows.write.save(new_folder.path, file_format, partitionBy=list(partition_by), **WRITE_OPTIONS[file_format])

@@ -27,10 +27,15 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def split(self) -> tuple[Location, str]:
+        """The folder that holds this one, and its name there. A root holds itself."""
+        _, path = self._open()
+        return Location(self.spark, (path.getParent() or path).toString() or "."), path.getName()
+
     def beside(self, suffix: str) -> Location:
         """A neighbour that is named after this one, and that Spark skips when it lists their folder."""
-        _, path = self._open()
-        return Location(self.spark, path.getParent().toString() or ".") / f"_{path.getName()}.{suffix}"
+        folder, name = self.split()
+        return folder / f"_{name}.{suffix}"
 
     def uri(self) -> str:
         """The absolute path, with its file system."""

@@ -1,6 +1,7 @@
 """Stages are replaced wholly or not at all, and those stored by year are read by year."""
 
 import re
+from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from quarterlens.plans import features, selection
 from quarterlens.plans.inputs import read_examples
 from quarterlens.sources import schemas
 from quarterlens.sources.exports import read_sheets, write_sheet_texts
-from quarterlens.sources.stages import BY_YEAR, is_finished, read_stage, store, write_stage
+from quarterlens.sources.stages import BY_YEAR, is_finished, read_stage, store, store_splits, write_stage
 from quarterlens.sources.storage import Location
 from tests.support import assert_rows, configured, read_rows, write_tables
 
@@ -24,6 +25,29 @@ def partition_filters(spark, rows) -> list[str]:
     return [re.sub(r"#\d+", "", found) for found in re.findall(r"PartitionFilters: \[(.*?)\]", plan)]
 
 
+@contextmanager
+def stopped_after(moves: int):
+    """Expect the block to stop at the rename that follows so many others."""
+    allowed = iter(range(moves))
+
+    def move_to(source, target, original=Location.move_to):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        original(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_to)
+        yield
+
+
+def ids_cut_at(spark, cutoff: int) -> dict:
+    return {"early": spark.range(0, cutoff, 1, 1), "late": spark.range(cutoff, 4, 1, 1)}
+
+
+def split_sizes(folder: Location, file_format: str = "parquet") -> list[int]:
+    return [read_stage(folder / name, "id BIGINT", file_format).count() for name in ("early", "late")]
+
+
 @pytest.fixture(scope="module")
 def built(spark, sample, tmp_path_factory) -> Settings:
     """Settings that point to key statistics built from the sample."""
@@ -62,17 +86,9 @@ def test_a_failed_rebuild_leaves_the_earlier_panel_readable(spark, sample, lasti
 
 
 @pytest.mark.parametrize(("moves", "found"), [(0, 1), (1, 1), (2, 2)])
-def test_a_stop_at_any_rename_leaves_one_whole_version(spark, folder, monkeypatch, moves, found):
+def test_a_stop_at_any_rename_leaves_one_whole_version(spark, folder, moves, found):
     write_stage(spark.range(1), folder)
-    allowed = iter(range(moves))
-
-    def move_to(source, target, original=Location.move_to):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        original(source, target)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "move_to", move_to)
+    with stopped_after(moves):
         write_stage(spark.range(2), folder)
     assert is_finished(folder) and read_stage(folder, "id BIGINT").count() == found
     assert store(spark.range(3), folder).count() == len(read_rows(folder.path)) == 3
@@ -80,6 +96,24 @@ def test_a_stop_at_any_rename_leaves_one_whole_version(spark, folder, monkeypatc
     assert [len(read_rows((kept / name).path)) for name in kept.names()] == [1, 2][:found]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_moved_cutoff_changes_no_split_if_one_of_them_fails(spark, folder, file_format):
+    store_splits(ids_cut_at(spark, 1), folder, file_format)
+    moved = ids_cut_at(spark, 3)
+    with pytest.raises(Exception, match="stop"):
+        store_splits({**moved, "late": moved["late"].selectExpr(FAILING_ID)}, folder, file_format)
+    assert split_sizes(folder, file_format) == [1, 3]
+
+
+@pytest.mark.parametrize(("moves", "sizes"), [(0, [1, 3]), (1, [1, 3]), (2, [3, 1])])
+def test_a_stop_at_any_rename_leaves_the_splits_of_one_cutoff(spark, folder, moves, sizes):
+    store_splits(ids_cut_at(spark, 1), folder)
+    with stopped_after(moves):
+        store_splits(ids_cut_at(spark, 3), folder)
+    assert split_sizes(folder) == sizes
+    assert_rows(store_splits(ids_cut_at(spark, 2), folder), [(0, "early"), (1, "early"), (2, "late"), (3, "late")])
+
+
 def test_a_stage_may_be_replaced_by_rows_that_are_read_from_it(spark, folder):
     doubled = store(spark.range(3), folder).selectExpr("2 * id AS id")
     assert_rows(store(doubled, folder), [(0,), (2,), (4,)])
