@@ -161,6 +161,14 @@ def test_variants_may_differ_in_split_and_features(spark, planted, settings):
     assert_rows(results.select("variant", "train_rows", "test_rows"), [("embargo", 960, 280), ("tail", 1050, 350)])
 
 
+def test_variants_with_the_same_holdout_draw_it_once(spark, planted, settings, monkeypatch):
+    draw, sizes = backtests.splits.split_randomly, []
+    monkeypatch.setattr(backtests.splits, "split_randomly", lambda *given: sizes.append(given[1]) or draw(*given))
+    variants = {f"depth {depth}": Scenario(max_depth=depth, trees=2) for depth in (1, 2)}
+    results = backtests.compare_forest_variants(spark, planted, settings, variants)
+    assert column(results, "test_rows") == [280, 280] and sizes == [0.2]
+
+
 def test_selection_lists_every_requested_quarter(spark, planted, settings):
     lists = selection.select_stocks(spark, planted, settings, ["2024Q1", "2031Q1"])
     chosen, empty = records(lists, "quarter")
