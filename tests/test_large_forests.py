@@ -8,9 +8,11 @@ import pytest
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
 from quarterlens.models.node_tables import LEAF
 from quarterlens.models.trees import forest_nodes
+from quarterlens.plans.backtests import STANDARD_SCENARIOS, compare_scenarios
 from quarterlens.streaming.runner import appending, catch_up
+from tests.builders import planted_keystats
 from tests.exact_forest import exact_forest
-from tests.support import assert_rows, assert_same, column, records
+from tests.support import assert_rows, assert_same, column, records, write_tables
 from tests.test_forest import FEATURES, probabilities, walk
 
 SPEC = ForestSpec(trees=30, max_depth=14, min_leaf=2, min_split=5)
@@ -82,3 +84,11 @@ def test_stored_large_trees_score_a_stream_like_a_table(spark, forest, split, fo
     stream = spark.readStream.schema(split[1].schema).parquet((folder / "rows").path)
     catch_up(folder, scores=appending(Forest.load(folder / "model").score(stream), folder / "scores"))
     assert_rows(spark.read.parquet((folder / "scores").path), forest.score(split[1]).collect())
+
+
+def test_unpruned_scenarios_learn_from_every_row_without_a_central_model(spark, tmp_path, lasting, monkeypatch):
+    monkeypatch.setattr("quarterlens.models.forest.RandomForestRegressor", None)
+    data, unpruned = write_tables(tmp_path, keystats=planted_keystats(200)), {n: STANDARD_SCENARIOS[n] for n in (1, 2)}
+    results = records(compare_scenarios(spark, data, replace(lasting, trees=20), unpruned))
+    assert [(row["train_rows"], row["test_rows"]) for row in results] == [(5600, 1400)] * 2
+    assert all(row["auc"] > 0.9 and row["outperformance"] > 0 for row in results)
