@@ -8,6 +8,7 @@ import pytest
 from quarterlens.models.forest import Forest, ForestSpec, fit_forest
 from quarterlens.models.node_tables import LEAF
 from quarterlens.models.trees import forest_nodes
+from quarterlens.models.tuning import Grid, accuracy_of_cuts
 from quarterlens.plans.backtests import STANDARD_SCENARIOS, compare_scenarios
 from quarterlens.streaming.runner import appending, catch_up
 from tests.builders import planted_keystats
@@ -92,3 +93,12 @@ def test_unpruned_scenarios_learn_from_every_row_without_a_central_model(spark,
     results = records(compare_scenarios(spark, data, replace(lasting, trees=20), unpruned))
     assert [(row["train_rows"], row["test_rows"]) for row in results] == [(5600, 1400)] * 2
     assert all(row["auc"] > 0.9 and row["outperformance"] > 0 for row in results)
+
+
+def test_grid_points_are_read_off_large_trees_where_they_lie(spark, forest, split, monkeypatch):
+    nodes, rows = forest_nodes(spark, forest), records(split[1])
+    monkeypatch.setattr(Forest, "save", None)
+    cuts = accuracy_of_cuts(forest, split[1], Grid((3, 14), (5, 400), (2,), (7, 30))).collect()
+    assert len(cuts) == 8
+    for *cut, accuracy in cuts:
+        assert_same(accuracy, np.mean([(walk(nodes, row, *cut) > 0.5 + 1e-12) == row["label"] for row in rows]))
