@@ -133,6 +133,13 @@ def test_quotes_are_stored_again_only_when_bars_or_period_change(spark, tmp_path
     check([1.0], copies=3, price_end=date(2023, 4, 1))
 
 
+def test_a_longer_ticker_list_gets_more_buckets(spark, tmp_path):
+    universe = [(f"T{number}", f"T{number}") for number in range(5000)]
+    data = write_tables(tmp_path, universe=universe, price_bars=[bar("T1", MARCH, 1.0)])
+    prices.trend_crossovers(spark, data, Settings(market_dir=str(tmp_path / "market")))
+    assert [copy.name.partition("-")[0] for copy in tmp_path.glob("market/*/quotes/*")] == ["16"]
+
+
 def test_a_copy_that_was_left_unfinished_is_neither_read_nor_removed(spark, folder):
     # A made-up remnant of a write that stopped halfway.
     remnant = folder / "0" / "part-0.parquet"
