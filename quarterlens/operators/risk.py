@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,33 @@ from quarterlens.operators.skew import look_up
 
 TRADING_DAYS_PER_YEAR = 252
 
+# Each holding becomes a year of days, which Spark cannot foresee, so tasks are counted out by holdings.
+_HOLDINGS_PER_TASK = 10_000
+
+# A much-held ticker and a long list are each worked on in parts of about this many holdings.
+_HOLDINGS_PER_PART = 2_000
+
 
 def list_risk(lists: DataFrame, quotes: DataFrame, calendar: DataFrame, index_bars: DataFrame) -> DataFrame:
     """Each list's final value, deepest drawdown, yearly volatility and beta against the index.
 
     A list is bought in equal amounts on its quarter's last trading day and held for a year. Tickers without
-    a positive price on that day are left out, and so is a list of only those. A stock's year is worked out once,
-    however many lists hold it, and a list's holdings are averaged before they meet in one task.
+    a positive price on that day are left out, and so is a list of only those. A stock's history is worked out once,
+    however many lists hold it. Its years travel as arrays, and are unfolded into days only where they are added up.
     """
-    periods = _holding_periods(calendar)
-    held = lists.selectExpr("list_id", "quarter", "explode(array_distinct(array_compact(tickers))) AS ticker")
-    paths = look_up(held, _value_paths(held, quotes, calendar, periods), ["ticker", "quarter"], "list_id")
-    daily = paths.selectExpr("list_id", "quarter", "inline(path)")
-    values = summarize(daily, ["list_id", "quarter", "day"], value="avg(value)", holdings="count(*)")
+    tickers = "posexplode(array_distinct(array_compact(tickers))) AS (place, ticker)"
+    held = lists.selectExpr("list_id", "quarter", tickers)
+    tasks = max(math.ceil(held.count() / _HOLDINGS_PER_TASK), 1)
+    years = derive(_held_years(held, quotes, calendar, tasks), part=f"place DIV {_HOLDINGS_PER_PART}")
+    daily = years.repartition(tasks, "list_id", "part").selectExpr("*", "posexplode(closes) AS (age, close)")
+    sums = summarize(
+        derive(daily, day="bought_on + age"),
+        ["list_id", "quarter", "part", "day"],
+        worth="sum(close / cost)",
+        holdings="count(*)",
+    )
+    by_list, mean = sums.repartition(tasks, "list_id"), "sum(worth) / sum(holdings)"
+    values = summarize(by_list, ["list_id", "quarter", "day"], value=mean, holdings="sum(holdings)")
 
     so_far = "OVER (PARTITION BY list_id ORDER BY day)"
     moves = derive(
@@ -47,18 +63,26 @@ def list_risk(lists: DataFrame, quotes: DataFrame, calendar: DataFrame, index_ba
 
 
 def _holding_periods(calendar: DataFrame) -> DataFrame:
-    """``quarter, day``: the days on which a list of that quarter is held; at most five rows per trading day."""
+    """``quarter, bought_on, length``: the first day on which a list of that quarter is held, and how many days."""
     now = quarter_number("date")
     purchases = calendar.where("is_quarter_end").selectExpr("quarter", f"{now} AS bought_in", "day AS bought_on")
     days = calendar.selectExpr("day", f"explode(sequence({now} - {QUARTERS_PER_YEAR}, {now})) AS bought_in")
-    return days.join(F.broadcast(purchases), "bought_in").where("day >= bought_on").select("quarter", "day")
+    held = days.join(F.broadcast(purchases), "bought_in").where("day >= bought_on")
+    return summarize(held, ["quarter", "bought_on"], length="int(count(*))")
+
+
+def _held_years(held: DataFrame, quotes: DataFrame, calendar: DataFrame, tasks: int) -> DataFrame:
+    """The holdings that have a positive ``cost``, with their ``closes`` on each day from ``bought_on``."""
+    parts = summarize(held, ["ticker"], parts=f"ceil(count(*) / {_HOLDINGS_PER_PART})")
+    dealt = derive(look_up(held, parts, ["ticker"], "list_id"), part="pmod(xxhash64(list_id), parts)")
+    dated = dealt.join(F.broadcast(_holding_periods(calendar)), "quarter")
 
+    spans = "sort_array(collect_list(struct(first_day, last_day, close)))"
+    filled = f"flatten(transform({spans}, span -> array_repeat(span.close, span.last_day - span.first_day + 1)))"
+    histories = summarize(price_spans(quotes, calendar), ["ticker"], history=filled)
+    copies = histories.join(parts, "ticker").selectExpr("ticker", "history", "explode(sequence(0, parts - 1)) AS part")
 
-def _value_paths(held: DataFrame, quotes: DataFrame, calendar: DataFrame, periods: DataFrame) -> DataFrame:
-    """``ticker, quarter, path``: what one unit of money in a held stock is worth on each day of the period."""
-    spans = price_spans(quotes, calendar).join(summarize(held, ["ticker"], wanted="collect_set(quarter)"), "ticker")
-    days = derive(spans, day="explode(sequence(first_day, last_day))").join(F.broadcast(periods), "day")
-    wanted = days.where("array_contains(wanted, quarter)")
-    years = summarize(wanted, ["ticker", "quarter"], closes="sort_array(collect_list(struct(day, close)))")
-    path = "transform(closes, quote -> struct(quote.day AS day, quote.close / closes[0].close AS value)) AS path"
-    return years.where("closes[0].close > 0").selectExpr("ticker", "quarter", path)
+    dated, copies = (side.repartition(tasks, "ticker", "part") for side in (dated, copies))
+    year = ("get(history, bought_on) AS cost", "slice(history, bought_on + 1, length) AS closes")
+    years = copies.join(dated, ["ticker", "part"]).selectExpr("list_id", "quarter", "place", "bought_on", *year)
+    return years.where("cost > 0")

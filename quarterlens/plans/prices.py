@@ -19,7 +19,7 @@ from quarterlens.operators.profiling import price_coverage
 from quarterlens.operators.risk import list_risk
 from quarterlens.operators.series import rolling_means
 from quarterlens.operators.trends import crossovers, quarter_end_trends
-from quarterlens.plans.inputs import Market, input_version, read_loads
+from quarterlens.plans.inputs import Market, input_version, quote_bucket_count, read_loads
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources.exports import write_sheets
 from quarterlens.sources.stages import store, write_stage
@@ -123,7 +123,10 @@ def realized_returns(
 def pick_list_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Value every saved pick list daily through its holding year, and give its drawdown, volatility and beta."""
     market, index_bars = Market(spark, data_dir, settings), read_table(spark, data_dir, "index_bars")
-    return list_risk(_saved_lists(spark, data_dir), market.quotes, market.calendar, index_bars)
+    quotes = market.quotes
+    if not settings.market_dir:
+        quotes = quotes.repartition(quote_bucket_count(market.universe, settings), "ticker")
+    return list_risk(_saved_lists(spark, data_dir), quotes, market.calendar, index_bars)
 
 
 def report_event_returns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

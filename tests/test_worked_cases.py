@@ -5,10 +5,10 @@ from statistics import stdev
 
 import pytest
 
-from quarterlens.plans import datasets, evaluation, portfolio, prices, reports, statements
+from quarterlens.plans import datasets, evaluation, portfolio, prices, prices_sql, reports, statements
 from quarterlens.streaming import bars, crawl, scores
 from tests.builders import bar, grid_html, index_bar, keystat, load, page, page_html, quarter_end, run, score
-from tests.support import INF, assert_rows, day, instant, write_tables
+from tests.support import INF, assert_matches_sql, assert_rows, day, instant, write_tables
 
 MARCH, JUNE = "2023-03-31", "2023-06-30"
 
@@ -142,6 +142,22 @@ def test_pick_list_risk(spark, tmp_path):
     assert_rows(prices.pick_list_risk(spark, data), [(1, "2020Q1", 2, 4, 1.5, 0.5, volatility, 7.5)])
 
 
+def test_list_risk_takes_more_tasks_for_more_holdings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarterlens.operators.risk._HOLDINGS_PER_TASK", 5)
+    monkeypatch.setattr("quarterlens.operators.risk._HOLDINGS_PER_PART", 2)
+    days, tickers = ["2020-03-31", "2020-06-30", "2020-12-01", "2021-03-31", "2021-06-30"], list("ABCDE")
+    data = write_tables(
+        tmp_path,
+        universe=zip(tickers, tickers),
+        price_bars=[bar(name, on, float(ord(name) * (n + 2) % 7)) for name in tickers for n, on in enumerate(days)],
+        index_bars=map(index_bar, days, [100.0, 90.0, 110.0, 115.0, 132.0]),
+        pick_lists=[(size, f"2020Q{1 + size % 2}", tickers[:size]) for size in range(1, 6)],
+    )
+    risks = prices.pick_list_risk(spark, data)
+    assert_matches_sql(risks, data, prices_sql.LIST_RISK)
+    assert risks.rdd.getNumPartitions() == 3
+
+
 def test_factor_screen(spark, tmp_path):
     # Ranks from the middle are -2, -2, 0, 0, 1.5, 2.5 against -2.5, -1.5, -0.5, 0.5, 2.5, 1.5.
     pairs = [(0.0, 0.1), (-0.0, 0.2), (1.0, 0.3), (1.0, 0.4), (2.0, 0.6), (3.0, 0.5)]
