@@ -1,17 +1,23 @@
 """One row per key.
 
-This is an aggregation rather than a ranking window, so copies are merged before the shuffle and
-a key with very many rows costs no more than any other.
+:func:`keep_last` is an aggregation rather than a ranking window, so copies are merged before the shuffle and
+a key with very many rows costs no more than any other. Where most keys are unique, that merges next to nothing
+and only widens and spills the rows; the other two functions sort instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from quarterlens.functions import identifier, summarize
 
+# A key with about this many rows is frequent, and has this many in the sample that finds it.
+_FREQUENT_ROWS = 100_000
+_FREQUENT_DRAWS = 100
+
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``, nulls included. Rows tied in ``order`` must be copies."""
@@ -19,3 +25,26 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     chosen = {name: f"max_by({identifier(name)}, {rank})" for name in rows.columns if name not in keys}
     return summarize(rows, list(keys), **chosen).selectExpr(*map(identifier, rows.columns))
+
+
+def keep_last_of_few(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`keep_last`, where no key has many rows."""
+    return _last_by_sorting(rows.repartition(*keys), keys, order)
+
+
+def keep_last_sorted(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int) -> DataFrame:
+    """Like :func:`keep_last`, in one shuffle that also leaves the result in even, sorted ranges of keys.
+
+    Only frequent keys are merged before the shuffle. A sample finds them, which affects no result.
+    """
+    key_hash = F.xxhash64(*keys)
+    drawn = rows.select(key_hash.alias("key")).sample(_FREQUENT_DRAWS / _FREQUENT_ROWS, seed=0).groupBy("key").count()
+    if frequent := [row.key for row in drawn.where(F.col("count") >= _FREQUENT_DRAWS).collect()]:
+        is_frequent = key_hash.isin(frequent)
+        rows = rows.where(~is_frequent).unionByName(keep_last(rows.where(is_frequent), keys, order))
+    return _last_by_sorting(rows.repartitionByRange(ranges, *keys), keys, order)
+
+
+def _last_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_place", F.row_number().over(last_first)).where("_place = 1").drop("_place")

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quarterlens.functions import derive
-from quarterlens.operators.dedupe import keep_last
+from quarterlens.operators.dedupe import keep_last, keep_last_of_few, keep_last_sorted
 from quarterlens.sources.storage import Location, unique_name
 
 _log = logging.getLogger(__name__)
 
 PARTITION_COLUMN = "table_part"
 
+# A larger batch of an upsert is merged and written in ranges of this many rows.
+_RANGE_ROWS = 500_000
+
 
 def hash_buckets(column: str, buckets: int) -> str:
     """A partition formula that keeps all rows with one value of the column together."""
@@ -79,16 +83,21 @@ class VersionedTable:
             self._commit(batch, self._joined_to(kept, rows), rewritten=touched)
 
     def _commit(self, batch: str, rows: DataFrame, rewritten: Collection[str]) -> None:
-        target = f"data/{unique_name()}"
         # Rebalancing splits a large partition over many tasks and merges small ones.
-        partitioned = derive(rows, **{PARTITION_COLUMN: self._state["partition"]}).hint("rebalance", PARTITION_COLUMN)
+        self._commit_as_laid_out(batch, self._partitioned(rows).hint("rebalance", PARTITION_COLUMN), rewritten)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **{PARTITION_COLUMN: self._state["partition"]})
+
+    def _commit_as_laid_out(self, batch: str, partitioned: DataFrame, rewritten: Collection[str]) -> None:
+        target = f"data/{unique_name()}"
         partitioned.write.partitionBy(PARTITION_COLUMN).parquet((self._folder / target).path)
 
         folders = {part: paths for part, paths in self._state["folders"].items() if part not in rewritten}
         for name in (self._folder / target).names():
             part = name.removeprefix(f"{PARTITION_COLUMN}=")
             folders[part] = [*folders.get(part, []), f"{target}/{name}"]
-        state = {**self._state, "schema": rows.schema.jsonValue(), "folders": folders}
+        state = {**self._state, "schema": partitioned.drop(PARTITION_COLUMN).schema.jsonValue(), "folders": folders}
         commit = f"{len(self._commits):010d}-{batch}.json"
         (self._folder / "commits" / commit).write_text(json.dumps(state))
         self._commits[batch], self._state = commit, state
@@ -142,7 +151,12 @@ class KeyedTable(VersionedTable):
             crowded = {part for part, layers in self._state["folders"].items() if len(layers) >= self._max_layers}
             crowded = crowded and crowded & self._partitions_of(rows)
             merged = self._joined_to(self._files(self._state, crowded), rows)
-            self._commit(batch, keep_last(merged, self._keys, self._order), rewritten=crowded)
+            if (ranges := math.ceil(merged.count() / _RANGE_ROWS)) > 1:
+                keys = [PARTITION_COLUMN, *self._keys]
+                latest = keep_last_sorted(self._partitioned(merged), keys, self._order, ranges)
+                self._commit_as_laid_out(batch, latest, rewritten=crowded)
+            else:
+                self._commit(batch, keep_last(merged, self._keys, self._order), rewritten=crowded)
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """The same as :meth:`upsert`, since keys must stay unique."""
@@ -151,4 +165,6 @@ class KeyedTable(VersionedTable):
     def _rows(self, state: dict, partitions: Collection[str]) -> DataFrame:
         layered = {part for part in partitions if len(state["folders"][part]) > 1}
         plain = self._files(state, set(partitions) - layered)
-        return plain.unionByName(keep_last(self._files(state, layered), self._keys, self._order)) if layered else plain
+        if not layered:
+            return plain
+        return plain.unionByName(keep_last_of_few(self._files(state, layered), self._keys, self._order))

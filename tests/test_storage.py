@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,19 @@ def test_layers_are_merged_without_changing_the_rows(frame, folder):
     assert_rows(table.read(), [(1, 4, 4.0), *((key, 1, 0.0) for key in (3, 5, 7, 9))])
 
 
+def test_a_large_batch_is_merged_into_sorted_ranges(spark, frame, folder):
+    # Half of the rows are versions of key 0; each other key has two.
+    rows = spark.range(600_000).selectExpr("int(IF(id < 300000, 0, id % 150000 + 1)) AS key", "int(id) AS version")
+    table = keyed_table(folder)
+    table.upsert("large", rows.selectExpr("*", "IF(version >= 450000, NULL, 1D) AS x"))
+    for file in table.read().inputFiles():
+        keys = pq.ParquetFile(file.removeprefix("file://")).read()["key"].to_pylist()
+        assert keys == list(range(keys[0], keys[-1] + 1, 2))
+    table.upsert("late", frame(ROWS, [(0, 5, 5.0), (1, 10**6, 2.0)]))
+    assert tuple(table.read().selectExpr("count(*)", "count(x)").first()) == (150_001, 2)
+    assert_rows(table.read().where("key < 3"), [(0, 299_999, 1.0), (1, 10**6, 2.0), (2, 450_001, None)])
+
+
 def test_output_and_checkpoints_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert job_folder(spark, "job").path.startswith(shared)
