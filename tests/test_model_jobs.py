@@ -7,6 +7,7 @@ import pytest
 
 from quarterlens import Settings
 from quarterlens.columns import BACKTEST_FEATURES
+from quarterlens.models import forest
 from quarterlens.models.forest import Forest
 from quarterlens.models.tuning import Grid
 from quarterlens.plans import backtests, modelling, portfolio, selection
@@ -96,6 +97,15 @@ def test_sweep_refits_on_prefixes_of_one_ranking(spark, planted, settings):
     assert len(read_rows(Path(settings.output_dir, "feature_sweep", "confusion_matrix"))) == 3 * 4
 
 
+def test_sweep_draws_the_rows_of_all_its_fits_once(spark, planted, settings, monkeypatch):
+    bounded, sample, draws = replace(settings, trees=3, max_train_rows=500), forest._sample, []
+    monkeypatch.setattr(forest, "_sample", lambda *given: draws.append(given[1]) or sample(*given))
+    shared = records(modelling.feature_sweep(spark, planted, bounded, counts=(3,)), "n_features")
+    assert draws == [TRAIN_ROWS]
+    monkeypatch.setattr(modelling, "training_rows", lambda examples, *_: examples)
+    assert records(modelling.feature_sweep(spark, planted, bounded, counts=(3,)), "n_features") == shared
+
+
 def test_elimination_keeps_the_signal_to_the_end(spark, planted, settings):
     sets = records(modelling.recursive_feature_elimination(spark, planted, settings, counts=(3, 2, 1)), "n_features")
     assert (sets[0]["features"], sets[0]["dropped"]) == (["price_book"], None)
