@@ -65,6 +65,14 @@ class VersionedTable:
         state = self._load(self._commits[batch])
         return self._rows(state, state["folders"])
 
+    def read_written(self, batch: str) -> DataFrame:
+        """The rows that a committed batch wrote: its own, and those of the partitions that it rewrote."""
+        names = sorted(self._commits.values())
+        place = names.index(self._commits[batch])
+        state, before = self._load(names[place]), self._load(names[place - 1])["folders"] if place else {}
+        new = {part: sorted(set(paths) - set(before.get(part, ()))) for part, paths in state["folders"].items()}
+        return self._files({**state, "folders": new}, new)
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, reading only their partitions."""
         return self._rows(self._state, self._partitions_of(keys)).join(keys, keys.columns, "left_semi")

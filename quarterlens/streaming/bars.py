@@ -11,15 +11,18 @@ from quarterlens.operators.prices import only_listed, with_index_close
 from quarterlens.operators.trends import LONGEST_AVERAGE, latest_trends
 from quarterlens.settings import DEFAULTS, Settings
 from quarterlens.sources import schemas
-from quarterlens.sources.storage import job_folder
+from quarterlens.sources.storage import checkpoint, job_folder
 from quarterlens.sources.tables import read_table, read_universe
 from quarterlens.sources.versioned import KeyedTable, VersionedTable, hash_buckets
-from quarterlens.streaming.runner import cached, catch_up, for_each_batch, stream_table
+from quarterlens.streaming.runner import cached, catch_up, for_each_batch, for_each_file_batch, stream_table
 
 # Prices in a ticker's tail. Those beyond the longest average make up for withdrawn ones.
 _TAIL_PRICES = LONGEST_AVERAGE + 20
 
-_PER_TICKER = "OVER (PARTITION BY ticker)"
+# All windows over a ticker's quotes have this order, so that they share one shuffle and one sort.
+_NEWEST_FIRST = "PARTITION BY ticker ORDER BY date DESC, fetched_at DESC"
+_SO_FAR = f"OVER ({_NEWEST_FIRST} ROWS UNBOUNDED PRECEDING)"
+_PER_TICKER = f"OVER ({_NEWEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 _WITHIN_HORIZON = "horizon IS NULL OR date >= horizon"
 
 
@@ -60,17 +63,19 @@ def stream_trend_signals(spark: SparkSession, data_dir: str, settings: Settings
 
     def update(batch: str, arrived: DataFrame) -> None:
         archive.upsert(batch, arrived)
-        tickers = arrived.select("ticker").distinct()
-        with cached(_extended(tails.read_matching(tickers), arrived)) as (recent, _):
+        # The archive has merged the refetches, so no ticker brings more than a quote per date to its windows.
+        quotes = archive.read_written(batch)
+        tickers = checkpoint(quotes.select("ticker").distinct())
+        with cached(_trimmed(_extended(tails.read_matching(tickers), quotes))) as (recent, _):
             sizes = summarize(recent.where("horizon IS NOT NULL"), ["ticker"], prices="count(close)")
             with cached(sizes.where(f"prices < {LONGEST_AVERAGE}")) as (short, any_short):
                 if any_short:
-                    refilled = _uncut(archive.read().join(short, "ticker", "left_semi"))
+                    refilled = _trimmed(_uncut(archive.read().join(short, "ticker", "left_semi")))
                     recent = recent.join(short, "ticker", "left_anti").unionByName(refilled)
-                tails.replace(batch, _trimmed(recent), tickers)
+                tails.replace(batch, recent, tickers)
         signals.replace(batch, latest_trends(tails.read_matching(tickers)), tickers)
 
-    catch_up(folder, tails=for_each_batch(bars, update, reduce=lambda rows: keep_last(rows, keys, order)))
+    catch_up(folder, tails=for_each_file_batch(bars, update))
     return signals.read()
 
 
@@ -80,12 +85,13 @@ def _uncut(quotes: DataFrame) -> DataFrame:
 
 
 def _extended(tails: DataFrame, arrived: DataFrame) -> DataFrame:
-    latest = {"close": "max_by(close, fetched_at)", "fetched_at": "max(fetched_at)", "horizon": "max(horizon)"}
-    merged = summarize(tails.unionByName(_uncut(arrived)), ["ticker", "date"], **latest)
-    return derive(merged, horizon=f"max(horizon) {_PER_TICKER}").where(_WITHIN_HORIZON)
+    marks = {"horizon": f"max(horizon) {_PER_TICKER}", "replaced": f"date <=> lag(date) OVER ({_NEWEST_FIRST})"}
+    marked = derive(tails.unionByName(_uncut(arrived)), **marks)
+    return marked.where("NOT replaced").where(_WITHIN_HORIZON).drop("replaced")
 
 
 def _trimmed(tails: DataFrame) -> DataFrame:
-    aged = derive(tails, age="count(close) OVER (PARTITION BY ticker ORDER BY date DESC)")
+    aged = derive(tails, age=f"count(close) {_SO_FAR}")
+    young = aged.where(f"age <= {_TAIL_PRICES}")
     horizon = f"greatest(horizon, max(IF(age = {_TAIL_PRICES}, date, NULL)) {_PER_TICKER})"
-    return derive(aged, horizon=horizon).where(_WITHIN_HORIZON).drop("age")
+    return derive(young, horizon=horizon).where(_WITHIN_HORIZON).drop("age")

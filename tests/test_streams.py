@@ -140,6 +140,17 @@ def test_many_withdrawals_refill_a_tail_from_the_archive(spark, tmp_path, lastin
         assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [average]
 
 
+def test_a_long_history_is_cached_only_as_its_tail(spark, tmp_path, lasting, monkeypatch):
+    landing = Landing(tmp_path / "data", write_tables(tmp_path / "static"), "price_bars")
+    days = [str(day("2020-01-01") + timedelta(days=number)) for number in range(600)]
+    fetches = [bar("A", on, price, f"2024-0{price:.0f}-01") for on in days for price in (1.0, 2.0)]
+    landing.deliver(arrow_table("price_bars", fetches))
+    kind, sizes = type(spark.range(0)), []
+    monkeypatch.setattr(kind, "persist", lambda rows, keep=kind.persist: sizes.append(rows.count()) or keep(rows))
+    assert column(bars.stream_trend_signals(spark, landing.data_dir, lasting), "ma200") == [2.0]
+    assert max(sizes) == 220
+
+
 def test_reports_that_are_equal_as_numbers_pass_once(spark, tmp_path):
     spellings = [{"revenue": "0", "ebitda": "NaN"}, {"revenue": "-0.0", "ebitda": ""}, {"revenue": "0.00"}]
     rows = [load("A", "2023-03-31", f"202{year}-06-01", **figures) for year, figures in enumerate(spellings, 3)]
