@@ -5,10 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from quarterlens.models.forest import Forest, ForestSpec, fit_forest
+from quarterlens.models.forest import Forest, ForestSpec, fit_forest, fit_leaf_sizes, training_rows
+from quarterlens.models.growing import grow_trees
 from quarterlens.models.node_tables import LEAF
 from quarterlens.models.trees import forest_nodes
-from quarterlens.models.tuning import Grid, accuracy_of_cuts
+from quarterlens.models.tuning import Grid, accuracy_of_cuts, search_grid
 from quarterlens.plans.backtests import STANDARD_SCENARIOS, compare_scenarios
 from quarterlens.streaming.runner import appending, catch_up
 from tests.builders import planted_keystats
@@ -102,3 +103,36 @@ def test_grid_points_are_read_off_large_trees_where_they_lie(spark, forest, spli
     assert len(cuts) == 8
     for *cut, accuracy in cuts:
         assert_same(accuracy, np.mean([(walk(nodes, row, *cut) > 0.5 + 1e-12) == row["label"] for row in rows]))
+
+
+@pytest.mark.parametrize("branch_rows", [65_536, 2000])
+def test_leaf_sizes_grown_together_give_the_trees_of_separate_fits(spark, split, monkeypatch, branch_rows):
+    # Leaves of 45% of the rows already disagree with the others near the root.
+    spec, sizes = replace(SPEC, trees=3), (4, 1, 0.45, 2)
+    apart = [fit_forest(split[0], FEATURES, replace(spec, min_leaf=size)) for size in sizes]
+    monkeypatch.setattr("quarterlens.models.growing._BRANCH_ROWS", branch_rows)
+    monkeypatch.setattr("quarterlens.models.growing._DRAWS_PER_TASK", 7000)
+    together = fit_leaf_sizes(training_rows(split[0], FEATURES, spec), FEATURES, spec, sizes)
+    for alone, shared in zip(apart, together, strict=True):
+        assert shared.spec == alone.spec
+        assert shared.grown.orderBy("tree").collect() == alone.grown.orderBy("tree").collect()
+
+
+def test_a_crowded_node_below_the_minimum_split_is_a_leaf(spark, split, monkeypatch):
+    monkeypatch.setattr("quarterlens.models.growing._BRANCH_ROWS", 2000)
+    nodes = forest_nodes(spark, fit_forest(split[0], FEATURES, replace(SPEC, trees=2, min_split=8000)))
+    assert list(nodes.feature != LEAF) == list(nodes.samples >= 8000)
+
+
+def test_a_grid_search_lays_out_each_fold_once_for_all_leaf_sizes(split, monkeypatch):
+    counts = []
+
+    def counted(rows, count, *others):
+        counts.append(count)
+        return grow_trees(rows, count, *others)
+
+    monkeypatch.setattr("quarterlens.models.forest.grow_trees", counted)
+    dated = split[0].selectExpr("*", "DATE'2020-03-31' AS date")
+    accuracies = search_grid(dated, FEATURES, Grid((10,), (2,), (1, 2, 4), (6,)), SPEC)
+    assert counts == [6000] * 3
+    assert len(set(accuracies.values())) == 3 and min(accuracies.values()) > 0.7
