@@ -1,5 +1,6 @@
 """Forests whose trees are too large for MLlib. All examples are made up for the tests."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -10,7 +11,7 @@ from quarterlens.models.growing import grow_trees
 from quarterlens.models.node_tables import LEAF
 from quarterlens.models.trees import forest_nodes
 from quarterlens.models.tuning import Grid, accuracy_of_cuts, search_grid
-from quarterlens.plans.backtests import STANDARD_SCENARIOS, compare_scenarios
+from quarterlens.plans.backtests import STANDARD_SCENARIOS, Scenario, compare_scenarios
 from quarterlens.streaming.runner import appending, catch_up
 from tests.builders import planted_keystats
 from tests.exact_forest import exact_forest
@@ -136,3 +137,22 @@ def test_a_grid_search_lays_out_each_fold_once_for_all_leaf_sizes(split, monkeyp
     accuracies = search_grid(dated, FEATURES, Grid((10,), (2,), (1, 2, 4), (6,)), SPEC)
     assert counts == [6000] * 3
     assert len(set(accuracies.values())) == 3 and min(accuracies.values()) > 0.7
+
+
+def test_scenarios_do_not_wait_for_the_draw_of_another_holdout(spark, tmp_path, lasting, monkeypatch):
+    fitting = threading.Event()
+
+    def divide(scenario, *given, original=Scenario.train_and_test):
+        assert scenario.split != "random" or fitting.wait(120)
+        return original(scenario, *given)
+
+    def fit(scenario, *given, original=Scenario.fit_on):
+        fitting.set()
+        return original(scenario, *given)
+
+    monkeypatch.setattr(Scenario, "train_and_test", divide)
+    monkeypatch.setattr(Scenario, "fit_on", fit)
+    scenarios = {1: Scenario("random", max_depth=2), 2: Scenario("quarters", 0.4, max_depth=2)}
+    data = write_tables(tmp_path, keystats=planted_keystats(20))
+    results = records(compare_scenarios(spark, data, replace(lasting, trees=2), scenarios), "scenario")
+    assert [(row["train_rows"], row["test_rows"]) for row in results] == [(560, 140), (420, 280)]
